@@ -61,6 +61,7 @@ def train_and_register(
         grain=GRAIN,
         supplier_encoding=SUPPLIER_ENCODING,
         train_rows=int(histogram.rows.sum()),
+        test_delayed=metrics["true_positives"] + metrics["false_negatives"],
         model_version=version,
         finished_at=F.current_timestamp(),
         **asdict(params),

@@ -38,10 +38,14 @@ SELECT event_id, tenant_id, event_type, entity_id, payload, {utc("event_time")}
        {PAYLOAD_TEXT} AS payload_text
 FROM erp_events"""
 
+# DuckDB's JSON reader forgives a comma before a closing bracket, which JSON does not.
+_IS_JSON = r"""json_valid(msg_value)
+    AND NOT regexp_matches(regexp_replace(msg_value, '"(\\.|[^"\\])*"', '0', 'g'), ',\s*[\]}]')"""
+
 DECODED_MESSAGES = rf"""
 WITH bodies AS (
     SELECT * REPLACE ({utc("received_at")} AS received_at),
-           CASE WHEN json_valid(msg_value) THEN msg_value::JSON END AS body
+           CASE WHEN {_IS_JSON} THEN msg_value::JSON END AS body
     FROM erp_messages
 ), fields AS (
     SELECT * EXCLUDE (body),

@@ -18,15 +18,15 @@ def column_names(schema: str) -> list[str]:
 
 
 def single_row(spark: SparkSession, schema: str, **values: Any) -> DataFrame:
-    """One row of literals or expressions; columns without a value are null."""
+    """One row that takes each of its columns from `values`, literals or expressions."""
     fields = StructType.fromDDL(schema).fields
-    columns = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in fields]
+    columns = [F.lit(values[f.name]).cast(f.dataType).alias(f.name) for f in fields]
     return spark.range(1, numPartitions=1).select(*columns)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return single_row(spark, schema).limit(0)
+    return single_row(spark, schema, **dict.fromkeys(column_names(schema))).limit(0)
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ import math
 from datetime import datetime
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -30,6 +31,11 @@ def records(result: DataFrame | pa.Table) -> list[dict]:
     return [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
 
 
+def table_of(result: DataFrame) -> pd.DataFrame:
+    """A result as a pandas table."""
+    return result.toArrow().to_pandas()
+
+
 def _sort_key(row: tuple):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from quayside.session import build_session
+from tests.odd_tables import odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +26,15 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    """A platform that has a model but no data yet."""
+    model = {name: odd_rows()[name] for name in ("model_trees", "supplier_scores")}
+    return write_tables(tmp_path_factory.mktemp("empty"), model)
