@@ -17,7 +17,7 @@ from quayside.session import build_session
 from quayside.sources.lake import Lake
 from quayside.sources.tables import Table
 from quayside.sources.topics import KafkaTopic
-from quayside.streaming import alerts, ingest, summaries
+from quayside.streaming import alerts, ingest, matches, summaries
 from quayside.streaming.runner import StreamRun
 from quayside.streaming.serving import start_predictions
 
@@ -112,7 +112,7 @@ def merge(spark: SparkSession, live_root: str, bronze: str = "", raw_messages: s
         live.merge_events(decode_messages(Table(raw_messages, schemas.MESSAGES).read(spark)))
     live.update_summary(spark)
     live.update_orders(spark)
-    print(f"the live tables are at version {max(live.silver.versions(spark), default=0)}")
+    print(f"the live tables are at version {live.silver.version(spark)}")
 
 
 def materialize(spark: SparkSession, summary_export: str, output: str) -> None:
@@ -153,7 +153,9 @@ def register(spark: SparkSession, signups: str, accounts_root: str, output: str)
     """Register signups in the account tables, and store the outcome of each."""
     waiting = Table(signups, schemas.SIGNUPS).read(spark)
     outcomes = Table(output)
-    outcomes.replace(accounts.register_signups(waiting, accounts.AccountTables(accounts_root)))
+    if outcomes.exists(spark):
+        raise SystemExit(f"{output} exists already")
+    outcomes.create(accounts.register_signups(waiting, accounts.AccountTables(accounts_root)))
     outcomes.read(spark).groupBy("status").count().show(truncate=False)
 
 
@@ -190,12 +192,12 @@ def stream_health(
 
 
 def stream_summary(
-    spark: SparkSession, bronze: str, live_root: str, checkpoint: str, every: str = ""
+    spark: SparkSession, bronze: str, output: str, checkpoint: str, every: str = ""
 ) -> None:
-    """Keep the live silver table, daily summary and online features current from bronze."""
+    """Keep the daily summary and the online features current from bronze."""
     stream = Table(bronze, schemas.BRONZE).read_stream(spark)
-    run = StreamRun(checkpoint, every)
-    summaries.start_summary(stream, LiveLake(live_root), run, online_features=True).awaitTermination()
+    tables, run = summaries.StreamedSummary(output), StreamRun(checkpoint, every)
+    summaries.start_summary(stream, tables, run, online_features=True).awaitTermination()
 
 
 def stream_alerts(
@@ -204,7 +206,7 @@ def stream_alerts(
     """Keep the delay matches, supplier weeks and stock shortages current from bronze."""
     stream = Table(bronze, schemas.BRONZE).read_stream(spark)
     watches = {
-        "delay_matches": (alerts.start_delay_matches, alerts.delay_match_table),
+        "delay_matches": (matches.start_delay_matches, matches.DelayMatches),
         "delay_windows": (alerts.start_delay_windows, alerts.delay_window_table),
         "low_stock_episodes": (alerts.start_low_stock_episodes, alerts.episode_table),
     }
@@ -242,7 +244,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> No
         raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(sorted(known))}")
     result = known[name](spark, data_dir)
     if output:
-        print(f"wrote {Table(output).replace(result)} rows")
+        print(f"wrote {Table(output).create(result)} rows")
     else:
         result.show(truncate=40)
 

@@ -1,5 +1,7 @@
 """UTC calendar expressions that ignore the session time zone."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,16 @@ _COMPLETE_TIME = rf"^{_DAY}T\d\d:\d\d{_SECONDS}(?:{_OFFSET})\z"
 _PARTIAL_TIME = rf"^({_DAY})(?:[T ](\d\d:\d\d)({_SECONDS})?({_OFFSET})?)?\z"
 
 
+def to_micros(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
+    return duration // timedelta(microseconds=1)
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Elapsed microseconds. Subtracting timestamps would count local clock changes as well."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
 def time_slot(instant: Column | str, seconds: int) -> Column:
     """The number of the slot that holds `instant`, for slots of `seconds` from the epoch."""
     return F.floor(F.unix_seconds(instant) / seconds)

@@ -1 +1 @@
-"""Batch jobs: they take tables, write tables, and report what they did. All can be rerun."""
+"""Batch jobs: they take tables, write tables, and report what they did."""

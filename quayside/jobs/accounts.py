@@ -104,9 +104,9 @@ def _get_or_create_role(spark: SparkSession, table: Table) -> str:
 def extract_tenant(
     spark: SparkSession, tables: Mapping[str, DataFrame], tenant_id: str | None, root: str
 ) -> dict[str, Table]:
-    """Write one tenant's rows of each table, with all columns, to `root/NAME`."""
+    """Write one tenant's rows of each table, with all columns, to the new table `root/NAME`."""
     extracts = {name: Table(f"{root}/{name}") for name in tables}
     map_concurrently(
-        spark, lambda name: extracts[name].replace(for_tenant(tables[name], tenant_id)), tables
+        spark, lambda name: extracts[name].create(for_tenant(tables[name], tenant_id)), tables
     )
     return extracts

@@ -8,13 +8,27 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.operators.joins import matching, stack
 from quayside.plans.changes import ADDITIVE_SUMMARY, add_up_summary, summary_terms
-from quayside.plans.features import TENANT_TYPE_FEATURES
 from quayside.plans.orders import ORDER_KEYS, labelled_orders
-from quayside.plans.silver import accepted, first_copies, rejected
-from quayside.plans.summaries import SUMMARY_KEYS, for_export
+from quayside.plans.silver import accepted, dead_letters_beside, first_copies, rejected
+from quayside.plans.summaries import SUMMARY_KEYS
 from quayside.sources.keyed import KeyedTable
 from quayside.sources.scratch import cached
-from quayside.sources.tables import column_names
+
+
+def summary_table(path: str) -> KeyedTable:
+    """A daily tenant summary that `correct_summary` can keep current."""
+    return KeyedTable(path, ADDITIVE_SUMMARY, SUMMARY_KEYS)
+
+
+def correct_summary(summary: KeyedTable, silver_changes: DataFrame, version: int) -> None:
+    """Add signed silver rows to the groups that they fall in; emptied groups are deleted."""
+    totals = add_up_summary(summary_terms(silver_changes))
+    occupied = F.col("event_count") > 0
+    if not summary.version(silver_changes.sparkSession):
+        summary.upsert(totals.where(occupied), version=version)
+        return
+    with cached(totals) as deltas, cached(summary.read_matching(deltas.select(*SUMMARY_KEYS))) as old:
+        summary.replace_rows(old, add_up_summary(old.unionByName(deltas)).where(occupied), version)
 
 
 @dataclass(frozen=True)
@@ -40,84 +54,62 @@ class LiveLake:
     @property
     def summary(self) -> KeyedTable:
         """The daily tenant summary, with the sums behind its mean."""
-        return KeyedTable(f"{self.root}/daily_tenant_summary", ADDITIVE_SUMMARY, SUMMARY_KEYS)
+        return summary_table(f"{self.root}/daily_tenant_summary")
 
     @property
     def orders(self) -> KeyedTable:
         """One labelled row per order event."""
         return KeyedTable(f"{self.root}/labelled_orders", schemas.LABELLED_ORDERS, ("event_id",))
 
-    @property
-    def online_features(self) -> KeyedTable:
-        """The newest unexpired features per tenant and event type."""
-        path = f"{self.root}/online_features"
-        return KeyedTable(path, schemas.ONLINE_FEATURES, TENANT_TYPE_FEATURES.entity)
-
     def merge_events(self, events: DataFrame) -> None:
         """Merge bronze rows into silver and the dead letters, by event id.
 
-        Only the stored rows with an incoming id are shuffled, and only differences are written.
+        The stored tables are scanned once for the incoming ids. Only those rows are compared, and
+        only differences are written.
         """
         spark = events.sparkSession
-        if not self.dead_letter.versions(spark):
-            self._store(events.limit(0), events)
+        if not self.silver.version(spark):
+            self.silver.upsert(accepted(first_copies(events)))
+            self.dead_letter.upsert(dead_letters_beside(events, self.silver.read(spark)))
             return
-        with cached(events) as incoming, cached(incoming.select("event_id").distinct()) as ids:
-            found = [table.read_matching(ids) for table in (self.silver, self.dead_letter)]
-            with cached(stack(found).select(*schemas.ENVELOPE_COLUMNS)) as stored:
-                self._store(stored, incoming)
+        with cached(events) as incoming:
+            ids = incoming.select("event_id")
+            found = stack([self.silver.read_matching(ids), self.dead_letter.read_matching(ids)])
+            with (
+                cached(found.select(*schemas.ENVELOPE_COLUMNS)) as stored,
+                cached(first_copies(stored.unionByName(incoming))) as kept,
+            ):
+                self.dead_letter.replace_rows(rejected(stored), rejected(kept))
+                self.silver.replace_rows(accepted(stored), accepted(kept))
 
     def update_summary(self, spark: SparkSession) -> None:
         """Add silver's new rows to the summary, and take its removed rows out."""
-        pending = self._pending(spark, self.summary)
-        if pending is None:
-            return
-        changes, version = pending
-        with (
-            cached(add_up_summary(summary_terms(changes))) as deltas,
-            cached(self.summary.read_matching(deltas.select(*SUMMARY_KEYS))) as old,
-        ):
-            new = add_up_summary(old.unionByName(deltas)).where(F.col("event_count") > 0)
-            self.summary.replace_rows(old, new, version)
+        seen, latest = self.summary.version(spark), self.silver.version(spark)
+        if seen < latest:
+            correct_summary(self.summary, self.silver.changes(spark, seen, latest), latest)
 
     def update_orders(self, spark: SparkSession) -> None:
         """Label afresh the orders whose id occurs in a changed order event or delay report."""
-        pending = self._pending(spark, self.orders)
-        if pending is None:
+        seen, latest = self.orders.version(spark), self.silver.version(spark)
+        if seen == latest:
             return
-        changes, version = pending
-        events, old = _with_order_id(self.silver.read(spark, version)), self.orders.read(spark)
-        if not self.orders.versions(spark):
-            self.orders.replace_rows(old, labelled_orders(events), version)
+        if not seen:
+            self.orders.upsert(labelled_orders(self.silver.read(spark, latest)), version=latest)
             return
-        with cached(_with_order_id(changes).select(*ORDER_KEYS).distinct()) as touched:
-            new = labelled_orders(matching(events, touched))
-            self.orders.replace_rows(matching(old, touched), new, version)
-
-    def update_online_features(self, spark: SparkSession) -> None:
-        """Bring the online table in line with the summary, dropping expired rows."""
-        self.online_features.sync(TENANT_TYPE_FEATURES.latest(for_export(self.read_summary(spark))))
-
-    def read_summary(self, spark: SparkSession, version: int | None = None) -> DataFrame:
-        """The daily tenant summary in its published columns."""
-        published = column_names(schemas.DAILY_TENANT_SUMMARY)
-        return self.summary.read(spark, version).select(*published)
-
-    def _store(self, stored: DataFrame, incoming: DataFrame) -> None:
-        with cached(first_copies(stored.unionByName(incoming))) as kept:
-            self.dead_letter.replace_rows(rejected(stored), rejected(kept))
-            self.silver.replace_rows(accepted(stored), accepted(kept))
-
-    def _pending(self, spark: SparkSession, follower: KeyedTable) -> tuple[DataFrame, int] | None:
-        """The silver changes that `follower` has not seen and the version they lead to, if any."""
-        seen = max(follower.versions(spark), default=0)
-        latest = max(self.silver.versions(spark), default=0)
-        return (self.silver.changes(spark, seen, latest), latest) if latest > seen else None
+        changes = _with_order_id(self.silver.changes(spark, seen, latest))
+        with cached(changes.select("tenant_id", "order_id").distinct()) as touched:
+            events = self.silver.read(
+                spark, latest, only=lambda rows: matching(_with_order_id(rows), touched)
+            )
+            old = self.orders.read_matching(touched.toDF(*ORDER_KEYS))
+            # Labelling reads its events twice, but silver should be scanned only once.
+            with cached(events.drop("payload")) as concerned:
+                self.orders.replace_rows(old, labelled_orders(concerned), latest)
 
 
 def _with_order_id(events: DataFrame) -> DataFrame:
-    """Order events and delay reports, both with the order that they concern in `po_entity_id`."""
+    """Order events and delay reports, each with the `order_id` that it concerns."""
     is_order = F.col("event_type") == schemas.ORDER_CREATED
     concerned = events.where(is_order | (F.col("event_type") == schemas.SHIPMENT_DELAYED))
     order_id = F.when(is_order, F.col("entity_id")).otherwise(F.col("po_entity_id"))
-    return concerned.withColumn("po_entity_id", order_id)
+    return concerned.withColumn("order_id", order_id)

@@ -120,6 +120,6 @@ def refresh(bronze: DataFrame, lake: Lake) -> tuple[SilverReport, GoldReport]:
 def backfill_orders(messages: DataFrame, lake: Lake) -> OrderLevelReport:
     """Build bronze, silver, the dead letters and the order table of a new lake from raw messages."""
     spark = messages.sparkSession
-    lake.bronze.replace(decode_messages(messages))
+    lake.bronze.create(decode_messages(messages))
     rebuild_silver(lake.bronze.read(spark), lake)
     return rebuild_order_level(spark, lake)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from quayside.operators.joins import not_matching
 from quayside.plans.envelope import encode_events, to_events, unusable_messages
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import Table
@@ -20,5 +19,4 @@ def publish_outbox(outbox: DataFrame, destination: Table | KafkaTopic) -> int:
 
 def quarantine_messages(messages: DataFrame, quarantine: Table) -> int:
     """Store the unusable messages that are not stored yet; returns their number."""
-    stored = quarantine.read_or_empty(messages.sparkSession).select("msg_partition", "msg_offset")
-    return quarantine.append(not_matching(unusable_messages(messages), stored))
+    return quarantine.insert_missing(unusable_messages(messages), ["msg_partition", "msg_offset"])

@@ -17,9 +17,10 @@ def answer_requests(
 ) -> int:
     """Score and explain the acceptable requests; returns their number.
 
-    The answers replace `responses`, and exactly those answers are appended to the log.
+    The answers become the new table `responses`, and exactly those are appended to the log. A
+    second run with the same `responses` fails before it can log anything twice.
     """
-    responses.replace(model.explain(accepted_requests(requests, users)))
+    responses.create(model.explain(accepted_requests(requests, users)))
     logged = prediction_log.append(with_log_columns(responses.read(requests.sparkSession)))
     log.info("logged %d predictions", logged)
     return logged

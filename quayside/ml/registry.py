@@ -92,7 +92,8 @@ class ModelRegistry:
         version = max(self.versions(spark), default=0) + 1
         folder = files.version_folder(f"{self.root}/versions", version)
         model.supplier_scores.select("supplier", "risk_score").write.parquet(f"{folder}/scores")
-        tree_rows(spark, model.ensemble, version).write.parquet(f"{folder}/trees")
+        trees = tree_rows(spark, model.ensemble, version)
+        files.write_with_marker(trees, f"{folder}/trees")
         return version
 
     def load(self, spark: SparkSession, version: int | None = None) -> DelayModel:

@@ -6,11 +6,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.dates import to_micros
 from quayside.operators.joins import splittable_join
 
 # A history row is copied into at most this many time slots, plus one.
 _SLOTS_PER_LIFETIME = 32
-_MICROSECOND = timedelta(microseconds=1)
 
 
 def join_as_of(
@@ -29,7 +29,7 @@ def join_as_of(
     which it is the answer. The periods are cut into slots, which makes the rest an equi-join on key
     and slot: `rows` is never sorted by key, and a hot key spreads over its slots.
     """
-    youngest, oldest = min_age // _MICROSECOND, max_age // _MICROSECOND
+    youngest, oldest = to_micros(min_age), to_micros(max_age)
     slot_width = max((oldest - youngest) // _SLOTS_PER_LIFETIME, 1)
 
     def slot(micros: Column) -> Column:

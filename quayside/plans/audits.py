@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import utc_day
+from quayside.functions.dates import micros_between, utc_day
 from quayside.functions.numbers import or_zero, total
 from quayside.functions.rules import first_reason
 from quayside.functions.text import normal_name
@@ -139,7 +139,7 @@ def supplier_name_variants(silver: DataFrame) -> DataFrame:
 
 def ingest_lag(messages: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Seconds from event to arrival per day of arrival. Quantile ranks are within 1/`accuracy`."""
-    lag = (F.unix_micros("received_at") - F.unix_micros("event_time")) / 1_000_000
+    lag = micros_between("event_time", "received_at") / 1_000_000
     lags = decode_messages(messages, keep=["received_at"]).select(
         utc_day("received_at").alias("received_date"), lag.alias("lag")
     )

@@ -43,6 +43,11 @@ def add_up_summary(terms: DataFrame) -> DataFrame:
     )
 
 
+def published_summary(additive: DataFrame) -> DataFrame:
+    """Rows of `ADDITIVE_SUMMARY` in the columns of the daily tenant summary."""
+    return additive.drop("quantity_total", "quantity_count")
+
+
 def old_and_new(change_set: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key whose values differ, with the structs `old` and `new`; null if absent."""
     values = F.struct(*(name for name in change_set.columns if name not in (*keys, SIGN)))

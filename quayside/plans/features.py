@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import utc_midnight
+from quayside.functions.dates import micros_between, to_micros, utc_midnight
 from quayside.operators.asof import join_as_of
 from quayside.operators.ranking import first_per_key
 from quayside.schemas import LOW_STOCK, ORDER_CREATED, SHIPMENT_DELAYED
@@ -59,11 +59,8 @@ class FeatureView:
         rows = self._rows(source)
         if at is None:
             at = rows.agg(F.max("feature_time")).scalar()
-        age = F.unix_micros(at) - F.unix_micros("feature_time")
-        microsecond = timedelta(microseconds=1)
-        alive = rows.withColumn("age", age).where(
-            F.col("age").between(self.available_after // microsecond, self.lifetime // microsecond)
-        )
+        servable = F.col("age").between(to_micros(self.available_after), to_micros(self.lifetime))
+        alive = rows.withColumn("age", micros_between("feature_time", at)).where(servable)
         return first_per_key(alive, self.entity, ["age", *self.features]).drop("age")
 
     def _rows(self, source: DataFrame) -> DataFrame:

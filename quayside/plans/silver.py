@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import parse_amount, parse_whole_number, total
 from quayside.functions.rules import first_reason
 from quayside.functions.text import payload_text
-from quayside.operators.joins import not_matching
+from quayside.operators.joins import splittable_join
 from quayside.operators.ranking import first_per_key, sort_key
 from quayside.plans.envelope import envelope_rules, is_valid
 from quayside.schemas import ENVELOPE_COLUMNS
@@ -96,8 +96,9 @@ def dead_letters_beside(
     ordering, and the bulk of bronze is neither cached nor shuffled a second time.
     """
     candidates = unique_events(bronze.where(~is_valid()), keep_null_ids)
-    kept_ids = silver.select("event_id")
-    return rejected(not_matching(candidates, kept_ids, nulls_match=not keep_null_ids))
+    kept = silver.select("event_id")
+    missing = splittable_join(candidates, kept, ["event_id"], "anti", nulls_match=not keep_null_ids)
+    return rejected(missing)
 
 
 def clean_events(bronze: DataFrame, *keys: str) -> DataFrame:

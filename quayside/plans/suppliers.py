@@ -54,14 +54,15 @@ def rolling_delay_rate(orders: DataFrame, spans: Sequence[int] = (30, 90)) -> Da
 
 def top_by_spend(orders: DataFrame, tenants: DataFrame, limit: int = 5) -> DataFrame:
     """Each tenant's largest named suppliers, with their share of its spend and their delay rate."""
-    groups = (
+    groups = materialize(
         orders.where(F.col("supplier").isNotNull())
         .groupBy("tenant_id", "supplier")
         .agg(
             F.count("*").alias("order_count"),
             total("amount_usd").alias("spend_usd"),
             F.avg("was_delayed").alias("delay_rate"),
-        )
+        ),
+        "supplier-spend",
     )
     whole = groups.groupBy("tenant_id").agg(F.sum("spend_usd").cast("double").alias("whole"))
     named = whole.join(tenants.select("tenant_id", "tenant_name"), "tenant_id", "left")

@@ -91,7 +91,8 @@ def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(scratch_folder(spark, "lake"))
     bronze = common.bronze(spark, data_dir)
     jobs.refresh(bronze, lake)
-    _, report = jobs.refresh(bronze.unionByName(common.waiting_events(spark, data_dir)), lake)
+    lake.bronze.append(common.waiting_events(spark, data_dir))
+    _, report = jobs.refresh(bronze.unionByName(lake.bronze.read(spark)), lake)
     tables = {name: lake.gold(name).read(spark) for name in report.rows_written}
     return _stacked(tables, "table_name", _STACKED_SUMMARY_COLUMNS).select(
         "table_name",
@@ -149,7 +150,7 @@ def late_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = LiveLake(scratch_folder(spark, "live"))
     lake.merge_events(common.bronze(spark, data_dir))
     lake.update_summary(spark)
-    last_published_day = lake.read_summary(spark).agg(F.max("event_date")).scalar()
+    last_published_day = lake.summary.read(spark).agg(F.max("event_date")).scalar()
     lake.merge_events(common.waiting_events(spark, data_dir))
     lake.update_summary(spark)
     return changes.summary_corrections(lake.summary.last_changes(spark), last_published_day)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import schemas
-from quayside.jobs.incremental import LiveLake
+from quayside.plans.changes import published_summary
 from quayside.plans.silver import with_payload_text
 from quayside.queries import common
 from quayside.sources.inputs import input_table, read_input
 from quayside.sources.lake import Lake
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import Table
-from quayside.streaming import alerts, ingest, serving, summaries
+from quayside.streaming import alerts, ingest, matches, serving, summaries
 from quayside.streaming.runner import StreamRun
 
 
@@ -48,25 +48,25 @@ def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_tenant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily tenant summary current from the bronze stream."""
     events, output, run = _prepare(spark, data_dir, "erp_events")
-    lake = LiveLake(output)
-    summaries.start_summary(events, lake, run).awaitTermination()
-    return lake.read_summary(spark)
+    tables = summaries.StreamedSummary(output)
+    summaries.start_summary(events, tables, run).awaitTermination()
+    return published_summary(tables.summary.read(spark))
 
 
 def stream_online_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest features of each tenant and event type current from the bronze stream."""
     events, output, run = _prepare(spark, data_dir, "erp_events")
-    lake = LiveLake(output)
-    summaries.start_summary(events, lake, run, online_features=True).awaitTermination()
-    return lake.online_features.read(spark)
+    tables = summaries.StreamedSummary(output)
+    summaries.start_summary(events, tables, run, online_features=True).awaitTermination()
+    return tables.online_features.read(spark)
 
 
 def stream_order_delay_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair delay reports with their orders as both arrive, to notify buyers."""
     events, output, run = _prepare(spark, data_dir, "erp_events")
-    table = alerts.delay_match_table(output)
-    alerts.start_delay_matches(events, table, run).awaitTermination()
-    return table.read(spark)
+    tables = matches.DelayMatches(output)
+    matches.start_delay_matches(events, tables, run).awaitTermination()
+    return tables.pairs.read(spark)
 
 
 def stream_supplier_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:

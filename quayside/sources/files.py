@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
 
@@ -38,6 +38,11 @@ def version_folder(parent: str, version: int) -> str:
     return f"{parent}/v{version:08d}-{uuid.uuid4().hex[:12]}"
 
 
+def write_with_marker(rows: DataFrame, folder: str) -> None:
+    """Write a new Parquet folder with its commit marker, even on a cluster that turns those off."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+
+
 def committed_versions(spark: SparkSession, parent: str, last_part: str = "") -> dict[int, str]:
     """The finished `version_folder`s under `parent`, by ascending version.
 

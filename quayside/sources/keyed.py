@@ -1,11 +1,12 @@
 """Upserts and deletes on plain Parquet, by appending change sets instead of rewriting rows."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import matching, not_matching
+from quayside.operators.joins import matching, splittable_join
 from quayside.sources import files
 from quayside.sources.tables import column_names, no_rows
 
@@ -13,115 +14,119 @@ SIGN = "change_sign"
 _VERSION = "change_version"
 
 
+def signed(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """A change set: added rows with `change_sign` 1, and removed rows with -1."""
+    changes = added.withColumn(SIGN, F.lit(1))
+    if removed is None:
+        return changes
+    return changes.unionByName(removed.withColumn(SIGN, F.lit(-1)), allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, where null is a key value like any other.
 
-    Each write adds one numbered change set, in which added rows have `change_sign` 1 and removed
-    rows -1. A write therefore costs only its own rows, becomes visible at once or not at all, and
-    can be followed by the tables that are derived from this one. Every `snapshot_every` writes, the
-    current rows are stored whole, so a read never combines more change sets than that. Nothing is
-    deleted. There must be one writer at a time.
+    Each write adds one numbered, `signed` change set. A write therefore costs only its own rows,
+    becomes visible at once or not at all, and can be followed by the tables that are derived from
+    this one. Writing a `version` that exists does nothing, which makes retries safe. Every
+    `snapshot_every` writes, the current rows are stored whole, so a read never combines more change
+    sets than that. Nothing is deleted. There must be one writer at a time.
     """
 
     path: str
     schema: str
     keys: tuple[str, ...]
-    snapshot_every: int = 50
+    snapshot_every: int = 100
 
-    def versions(self, spark: SparkSession) -> list[int]:
-        """The numbers of the committed change sets, ascending."""
-        return list(self._change_sets(spark))
+    def version(self, spark: SparkSession) -> int:
+        """The number of the newest change set, 0 before the first."""
+        return max(self._committed(spark, "changes"), default=0)
 
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were at `version`."""
-        return self._resolve(*self._parts(spark, version))
+    def read(
+        self,
+        spark: SparkSession,
+        version: int | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows, or those at `version`, that pass the row filter `only`.
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of `wanted` in its columns, which must be keys.
-
-        The stored rows are narrowed before the change sets are combined, so only matches move.
+        The filter meets the bulk of the table at the scan, so rows that fail it are not shuffled.
         """
-        if not set(wanted.columns) <= set(self.keys):
-            raise ValueError(f"{wanted.columns} are not all among the keys {self.keys}")
-        parts = self._parts(wanted.sparkSession)
-        return self._resolve(*(matching(part, wanted, nulls_match=True) for part in parts))
+        folders = self._folders(spark, version)
+        rows = only(self._scan(spark, folders[:1]))
+        if len(folders) > 1:
+            later = self._scan(spark, folders[1:])
+            newest = F.max_by(F.struct(*later.columns), F.struct(_VERSION, SIGN))
+            changed = later.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
+            changed_keys = later.select(*self.keys)
+            untouched = splittable_join(rows, changed_keys, self.keys, "anti", nulls_match=True)
+            rows = untouched.unionByName(only(changed))
+        return rows.where(F.col(SIGN) > 0).select(*column_names(self.schema))
+
+    def read_matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows that equal some row of `wanted` in all of its columns."""
+        spark = wanted.sparkSession
+        return self.read(spark, version, lambda rows: matching(rows, wanted, nulls_match=True))
 
     def changes(self, spark: SparkSession, after: int, until: int) -> DataFrame:
         """The signed rows of the change sets that lead from version `after` to version `until`."""
-        folders = [path for n, path in self._change_sets(spark).items() if after < n <= until]
+        change_sets = self._committed(spark, "changes")
+        folders = [path for number, path in change_sets.items() if after < number <= until]
         return self._scan(spark, folders).drop(_VERSION)
 
     def last_changes(self, spark: SparkSession) -> DataFrame:
         """The signed rows of the newest change set."""
-        latest = max(self.versions(spark), default=0)
+        latest = self.version(spark)
         return self.changes(spark, latest - 1, latest)
 
-    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> int:
-        """Store `rows` under their keys and drop the keys of `removed`; returns the new version.
+    def upsert(
+        self, rows: DataFrame, removed: DataFrame | None = None, version: int | None = None
+    ) -> None:
+        """Store `rows` under their keys, and drop the keys that `removed` holds.
 
         No stored row is read, so the change set does not tell which rows were replaced.
         """
-        return self._commit(self._signed(rows, removed), None)
+        self._commit(signed(rows, removed), version)
 
-    def replace_rows(self, old: DataFrame, new: DataFrame, version: int | None = None) -> int:
+    def replace_rows(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
         """Turn the stored rows `old` into `new`, writing only the rows that differ."""
-        if not self.versions(new.sparkSession):
-            return self._commit(self._signed(new, None), version)
-        net = self._signed(new, old).groupBy(*self._columns).agg(F.sum(SIGN).cast("int").alias(SIGN))
-        return self._commit(net.where(F.col(SIGN) != 0), version)
+        changes = signed(new)
+        if self.version(new.sparkSession):
+            net = F.sum(SIGN).cast("int").alias(SIGN)
+            changes = signed(new, old).groupBy(*column_names(self.schema)).agg(net)
+        self._commit(changes.where(F.col(SIGN) != 0), version)
 
-    def sync(self, rows: DataFrame) -> int:
+    def sync(self, rows: DataFrame) -> None:
         """Make the table hold exactly `rows`, writing only the rows that differ."""
-        return self.replace_rows(self.read(rows.sparkSession), rows)
-
-    @property
-    def _columns(self) -> list[str]:
-        return column_names(self.schema)
-
-    def _change_sets(self, spark: SparkSession) -> dict[int, str]:
-        return files.committed_versions(spark, f"{self.path}/changes")
-
-    def _signed(self, added: DataFrame, removed: DataFrame | None) -> DataFrame:
-        signed = added.select(*self._columns, F.lit(1).alias(SIGN))
-        if removed is None:
-            return signed
-        return signed.unionByName(removed.select(*self._columns, F.lit(-1).alias(SIGN)))
-
-    def _commit(self, signed: DataFrame, version: int | None) -> int:
-        spark = signed.sparkSession
-        version = version or max(self.versions(spark), default=0) + 1
-        self._store(signed, "changes", version)
+        self.replace_rows(self.read(rows.sparkSession), rows)
+
+    def _committed(self, spark: SparkSession, kind: str) -> dict[int, str]:
+        return files.committed_versions(spark, f"{self.path}/{kind}")
+
+    def _commit(self, changes: DataFrame, version: int | None) -> None:
+        spark = changes.sparkSession
+        latest = self.version(spark)
+        version = latest + 1 if version is None else version
+        if version < latest:
+            raise ValueError(f"{self.path} is at version {latest}, so {version} cannot be written")
+        if version > latest:
+            self._store(changes, "changes", version)
         if len(self._folders(spark, version)) > self.snapshot_every:
-            self._store(self._signed(self.read(spark), None), "snapshots", version)
-        return version
+            self._store(signed(self.read(spark)), "snapshots", version)
 
-    def _store(self, signed: DataFrame, kind: str, version: int) -> None:
-        stamped = signed.withColumn(_VERSION, F.lit(version).cast("bigint"))
-        stamped.write.parquet(files.version_folder(f"{self.path}/{kind}", version))
+    def _store(self, changes: DataFrame, kind: str, version: int) -> None:
+        stamp = F.lit(version).cast("bigint").alias(_VERSION)
+        rows = changes.select(*column_names(self.schema), SIGN, stamp)
+        files.write_with_marker(rows, files.version_folder(f"{self.path}/{kind}", version))
 
     def _folders(self, spark: SparkSession, version: int | None) -> list[str]:
         """The newest snapshot, if any, and the change sets after it, up to `version`."""
         limit = float("inf") if version is None else version
-        snapshots = files.committed_versions(spark, f"{self.path}/snapshots")
+        snapshots, change_sets = (self._committed(spark, kind) for kind in ("snapshots", "changes"))
         start = max((number for number in snapshots if number <= limit), default=0)
-        later = [path for n, path in self._change_sets(spark).items() if start < n <= limit]
+        later = [path for number, path in change_sets.items() if start < number <= limit]
         return [snapshots[start], *later] if start else later
 
-    def _parts(self, spark: SparkSession, version: int | None = None) -> list[DataFrame]:
-        folders = self._folders(spark, version)
-        base = self._scan(spark, folders[:1])
-        return [base, self._scan(spark, folders[1:])] if len(folders) > 1 else [base]
-
     def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
         schema = f"{self.schema}, {SIGN} int, {_VERSION} bigint"
         return spark.read.schema(schema).parquet(*folders) if folders else no_rows(spark, schema)
-
-    def _resolve(self, base: DataFrame, later: DataFrame | None = None) -> DataFrame:
-        rows = base
-        if later is not None:
-            newest = F.max_by(F.struct(*later.columns), F.struct(_VERSION, SIGN))
-            changed = later.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
-            untouched = not_matching(base, later.select(*self.keys), nulls_match=True)
-            rows = untouched.unionByName(changed)
-        return rows.where(F.col(SIGN) > 0).select(*self._columns)

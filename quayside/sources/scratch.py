@@ -44,7 +44,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` computed, with a known size, inside a block. Lost blocks are recomputed."""
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -1,7 +1,8 @@
 """Tables that are replaced or appended to as a whole."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,9 +13,10 @@ from pyspark.sql.types import StructType
 from quayside.sources import files
 
 
-def column_names(schema: str) -> list[str]:
+@cache
+def column_names(schema: str) -> tuple[str, ...]:
     """The column names of a DDL schema."""
-    return StructType.fromDDL(schema).fieldNames()
+    return tuple(StructType.fromDDL(schema).fieldNames())
 
 
 def single_row(spark: SparkSession, schema: str, **values: Any) -> DataFrame:
@@ -26,7 +28,8 @@ def single_row(spark: SparkSession, schema: str, **values: Any) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return single_row(spark, schema, **dict.fromkeys(column_names(schema))).limit(0)
+    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(1).limit(0).select(row).select("row.*")
 
 
 @dataclass(frozen=True)
@@ -59,6 +62,10 @@ class Table:
             path = f"{folder}{separator}{{{name}}}"
         return self._conform(self._reader(spark.readStream).options(**options).load(path))
 
+    def create(self, rows: DataFrame) -> int:
+        """Write a table that must not exist yet; returns the number of rows written."""
+        return self._write(rows, "errorifexists", {})["rows"]
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the table's rows and schema; returns the number of rows written."""
         return self._write(rows, "overwrite", {})["rows"]
@@ -72,6 +79,11 @@ class Table:
         """Add rows, creating the table if need be; returns the number of rows written."""
         return self._write(rows, "append", {})["rows"]
 
+    def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:
+        """Append the rows whose `keys`, unique on both sides, are new; returns their number."""
+        stored = self.read_or_empty(rows.sparkSession)
+        return self.append(rows.join(stored, list(keys), "anti"))
+
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends each row of a stream exactly once."""
         writer = self._conform(rows).writeStream.format(self.format).option("path", self.path)

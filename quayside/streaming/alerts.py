@@ -1,30 +1,26 @@
-"""Watches on the bronze stream: delays matched to orders, bad supplier weeks, stock shortages.
+"""Watches on the bronze stream: suppliers that have a bad week, and stock shortages.
 
-They react to every distinct valid copy of an event instead of choosing one, so nothing that they
-report is ever taken back. They set no watermark, because events may arrive months late.
+They count every distinct valid copy of an event instead of choosing one, so no count is ever taken
+back. They set no watermark, because events may arrive months late.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.dates import time_slot
+from quayside.functions.dates import micros_between, time_slot, to_micros
 from quayside.functions.numbers import total
-from quayside.plans.envelope import is_valid
-from quayside.plans.orders import ORDER_KEYS
-from quayside.plans.silver import of_type, with_fields
-from quayside.schemas import LOW_STOCK, ORDER_CREATED, SHIPMENT_DELAYED
+from quayside.plans.silver import accepted, of_type, with_fields
+from quayside.schemas import LOW_STOCK, SHIPMENT_DELAYED
 from quayside.sources.keyed import KeyedTable
 from quayside.sources.scratch import cached
-from quayside.sources.tables import Table, column_names
+from quayside.sources.tables import column_names
 from quayside.streaming.runner import StreamRun, upsert_writer
 
-DELAY_MATCHES = """
-    tenant_id string, po_entity_id string, order_event_id string, order_time timestamp,
-    supplier string, amount_usd decimal(12,2), delay_event_id string, delay_time timestamp,
-    delay_days int"""
 DELAY_WINDOWS = """
     supplier string, window_start timestamp, delay_events bigint, total_delay_days bigint,
     max_delay_days int"""
@@ -33,58 +29,21 @@ EPISODES = """
     lowest_quantity int"""
 
 _ITEM = ("tenant_id", "sku")
-_MICROSECOND = timedelta(microseconds=1)
 
 
-def _valid(events: DataFrame, *fields: str) -> DataFrame:
-    return with_fields(events.where(is_valid()), *fields)
+def distinct_in_stream(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, over all history.
 
-
-def delay_match_table(path: str) -> Table:
-    """The table that `start_delay_matches` keeps."""
-    return Table(path, DELAY_MATCHES)
-
-
-def delay_matches(events: DataFrame, within: timedelta = timedelta(days=30)) -> DataFrame:
-    """Each distinct order with each distinct report that names it up to `within` later.
-
-    Time is part of the join key, in slots as long as `within`. An order id that is reused all year
-    therefore spreads over many state partitions, and only nearby events are compared.
+    Unlike the batch version, Spark's streaming `distinct` shuffles every row. Dropping repeats
+    inside each task first keeps a flood of redeliveries away from a single state partition.
     """
-    slot_seconds = int(within.total_seconds()) + 1
-    orders = (
-        of_type(_valid(events, "supplier", "amount_usd"), ORDER_CREATED)
-        .select(
-            "tenant_id",
-            F.col("entity_id").alias("po_entity_id"),
-            F.col("event_id").alias("order_event_id"),
-            F.col("event_time").alias("order_time"),
-            "supplier",
-            "amount_usd",
-        )
-        .distinct()
-        .withColumn("slot", time_slot("order_time", slot_seconds))
-    )
-    own_slot = time_slot("delay_time", slot_seconds)
-    reports = (
-        of_type(_valid(events, "po_entity_id", "delay_days"), SHIPMENT_DELAYED, "po_entity_id")
-        .select(
-            *ORDER_KEYS,
-            F.col("event_id").alias("delay_event_id"),
-            F.col("event_time").alias("delay_time"),
-            "delay_days",
-        )
-        .distinct()
-        .withColumn("slot", F.explode(F.array(own_slot - 1, own_slot)))
-    )
-    gap = F.unix_micros("delay_time") - F.unix_micros("order_time")
-    pairs = orders.join(reports, [*ORDER_KEYS, "slot"]).where(gap.between(0, within // _MICROSECOND))
-    return pairs.select(*column_names(DELAY_MATCHES))
+    columns = rows.columns
 
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(columns, use_threads=False).aggregate([]).to_batches()
 
-def start_delay_matches(events: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Append each of the `delay_matches` exactly once, as soon as both its sides have arrived."""
-    return run.start(events.sparkSession, table.stream_writer(delay_matches(events)))
+    return rows.mapInArrow(drop_repeats, rows.schema).distinct()
 
 
 def delay_window_table(path: str) -> KeyedTable:
@@ -94,10 +53,11 @@ def delay_window_table(path: str) -> KeyedTable:
 
 def delay_windows(events: DataFrame, days: int = 7, min_reports: int = 3) -> DataFrame:
     """The runs of `days` UTC days in which a supplier has at least `min_reports` delay reports."""
-    reports = of_type(_valid(events, "supplier", "delay_days"), SHIPMENT_DELAYED, "supplier")
+    reports = of_type(accepted(events), SHIPMENT_DELAYED, "supplier").select(
+        "event_id", "tenant_id", "event_time", "supplier", "delay_days"
+    )
     return (
-        reports.select("event_id", "tenant_id", "event_time", "supplier", "delay_days")
-        .distinct()
+        distinct_in_stream(reports)
         .groupBy("supplier", F.window("event_time", f"{days} days", "1 day"))
         .agg(
             F.count("*").alias("delay_events"),
@@ -122,10 +82,11 @@ def episode_table(path: str) -> KeyedTable:
 
 def warning_bursts(events: DataFrame, max_gap: timedelta) -> DataFrame:
     """Distinct low-stock warnings per item and time slot. No episode can end inside a slot."""
-    warnings = of_type(_valid(events, "sku", "quantity_remaining"), LOW_STOCK, "sku")
+    warnings = of_type(with_fields(accepted(events), "sku"), LOW_STOCK, "sku").select(
+        "event_id", *_ITEM, "event_time", "quantity_remaining"
+    )
     return (
-        warnings.select("event_id", *_ITEM, "event_time", "quantity_remaining")
-        .distinct()
+        distinct_in_stream(warnings)
         .groupBy(*_ITEM, time_slot("event_time", int(max_gap.total_seconds())).alias("slot"))
         .agg(
             F.min("event_time").alias("first_time"),
@@ -140,9 +101,9 @@ def join_bursts(bursts: DataFrame, max_gap: timedelta) -> DataFrame:
     """Chain an item's bursts into episodes, which end at a gap of more than `max_gap`."""
     # One row per slot, so the calendar bounds the window however many warnings an item has.
     in_order = Window.partitionBy(*_ITEM).orderBy("slot")
-    gap = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(in_order))
+    gap = micros_between(F.lag("last_time").over(in_order), "first_time")
     return (
-        bursts.withColumn("starts_episode", gap > max_gap // _MICROSECOND)
+        bursts.withColumn("starts_episode", gap > to_micros(max_gap))
         .withColumn("episode", F.count_if("starts_episode").over(in_order))
         .groupBy(*_ITEM, "episode")
         .agg(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import schemas
-from quayside.functions.dates import SECONDS_PER_HOUR, time_slot
+from quayside.functions.dates import SECONDS_PER_HOUR, micros_between, time_slot, to_micros
 from quayside.plans.envelope import decode_messages, is_undecodable, is_valid
-from quayside.plans.silver import SILVER_FIELDS, accepted, first_copies, rejected, with_fields
+from quayside.plans.silver import accepted, first_copies, rejected
 from quayside.sources.keyed import KeyedTable
 from quayside.sources.scratch import cached
 from quayside.sources.tables import Table
@@ -45,10 +45,8 @@ def start_silver(
     def store(changed: DataFrame, _: int) -> None:
         with cached(changed) as kept:
             contested = kept.where("is_contested")
-            turned_invalid = with_fields(rejected(contested), *SILVER_FIELDS)
-            turned_valid = accepted(contested).withColumn("validation_error", F.lit(None))
-            silver.upsert(accepted(kept), removed=turned_invalid)
-            dead_letter.upsert(rejected(kept), removed=turned_valid)
+            silver.upsert(accepted(kept), removed=rejected(contested).select("event_id"))
+            dead_letter.upsert(rejected(kept), removed=accepted(contested).select("event_id"))
 
     is_contested = (F.bool_or(is_valid()) & F.bool_or(~is_valid())).alias("is_contested")
     firsts = first_copies(decode_messages(messages), is_contested)
@@ -64,7 +62,7 @@ def health_table(path: str) -> KeyedTable:
 def ingest_health(messages: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
     """Undecodable, valid, invalid and late messages per UTC hour of arrival."""
     hour = F.timestamp_seconds(time_slot("received_at", SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
-    lag = F.unix_micros("received_at") - F.unix_micros("event_time")
+    is_late = micros_between("event_time", "received_at") > to_micros(late_after)
     return (
         decode_messages(messages, keep=["received_at"])
         .groupBy(hour.alias("hour_start"))
@@ -73,7 +71,7 @@ def ingest_health(messages: DataFrame, late_after: timedelta = timedelta(hours=1
             F.count_if(is_undecodable()).alias("undecodable"),
             F.count_if(is_valid()).alias("valid"),
             F.count_if(~is_valid() & ~is_undecodable()).alias("invalid"),
-            F.count_if(is_valid() & (lag > late_after // timedelta(microseconds=1))).alias("late"),
+            F.count_if(is_valid() & is_late).alias("late"),
         )
     )
 

@@ -1,26 +1,112 @@
 """The daily summary and the online features, kept current from the bronze stream.
 
-A later copy can displace an event that was already counted, and a streaming aggregate cannot take
-rows back. So each batch is merged into the stored silver table, whose signed changes then correct
-just the groups concerned. Merging is idempotent, which makes a replayed batch harmless.
+A late copy can displace an event that was already counted, and then the counted copy must be taken
+out again. The state store holds, per event id, the best copy so far and the one counted first. Only
+the rare displacing copies also go to a table, for the day when they are displaced in turn. So a
+batch never reads the history of events.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.jobs.incremental import LiveLake
+from quayside import schemas
+from quayside.jobs.incremental import correct_summary, summary_table
+from quayside.operators.joins import lookup
+from quayside.operators.ranking import sort_key
+from quayside.plans.envelope import is_valid
+from quayside.plans.features import TENANT_TYPE_FEATURES
+from quayside.plans.silver import COPY_ORDER, NUMBER_PARSERS, with_fields, with_payload_text
+from quayside.plans.summaries import for_export
+from quayside.sources.keyed import KeyedTable, signed
+from quayside.sources.scratch import cached
+from quayside.sources.tables import column_names
 from quayside.streaming.runner import StreamRun
 
+# What the summary needs to know about one copy of an event.
+_COPY = """
+    tenant_id string, event_type string, entity_id string, event_time timestamp,
+    amount_usd decimal(12,2), delay_days int, quantity_remaining int"""
+
+
+@dataclass(frozen=True)
+class StreamedSummary:
+    """The tables that `start_summary` keeps below `root`. They belong with one checkpoint."""
+
+    root: str
+
+    @property
+    def summary(self) -> KeyedTable:
+        """The daily tenant summary, with the sums behind its mean."""
+        return summary_table(f"{self.root}/summary")
+
+    @property
+    def online_features(self) -> KeyedTable:
+        """The newest unexpired features per tenant and event type."""
+        path = f"{self.root}/online_features"
+        return KeyedTable(path, schemas.ONLINE_FEATURES, TENANT_TYPE_FEATURES.entity)
+
+    @property
+    def replacements(self) -> KeyedTable:
+        """The counted copy of each id, where that is no longer the one counted first."""
+        schema = f"event_id string, replacement struct<{_COPY}>"
+        return KeyedTable(f"{self.root}/replacements", schema, ("event_id",))
+
+
+def best_copy_updates(events: DataFrame) -> DataFrame:
+    """The ids whose `best` copy arrived in this batch, with the `original` if one was counted.
+
+    In a stream, `current_timestamp` is the time of the batch, and stays the same on a replay.
+    """
+
+    def figures(copy: str) -> Column:
+        return F.struct(*(f"{copy}.{name}" for name in column_names(_COPY)))
+
+    now = F.current_timestamp()
+    ids = (
+        with_payload_text(with_fields(events, *NUMBER_PARSERS))
+        .withColumn("arrived", now)
+        .withColumn("copy", sort_key(COPY_ORDER, *NUMBER_PARSERS, "arrived"))
+        .groupBy("event_id")
+        .agg(
+            F.min("copy").alias("best"),
+            F.min(F.struct("arrived", "copy"))["copy"].alias("original"),
+            F.max("arrived").alias("last_arrived"),
+        )
+    )
+    is_news = F.when(F.col("last_arrived") == now, F.col("best.arrived") == now).otherwise(
+        F.raise_error("the clock went backwards between two batches")
+    )
+    return ids.where(is_news).select(
+        "event_id",
+        figures("best").alias("best"),
+        F.when(F.col("original.arrived") < now, figures("original")).alias("original"),
+    )
+
 
 def start_summary(
-    events: DataFrame, lake: LiveLake, run: StreamRun, online_features: bool = False
+    events: DataFrame, tables: StreamedSummary, run: StreamRun, online_features: bool = False
 ) -> StreamingQuery:
-    """Keep the lake's silver, dead letters and summary current, and if asked its online features."""
+    """Keep the daily tenant summary current, and if asked the online features too."""
 
-    def absorb(batch: DataFrame, _: int) -> None:
-        lake.merge_events(batch)
-        lake.update_summary(batch.sparkSession)
+    def absorb(batch: DataFrame, batch_id: int) -> None:
+        spark, version = batch.sparkSession, batch_id + 1
+        # Spark 4.1 cannot cache the bare batch, whose sort order names a column of the source.
+        with cached(batch.withColumn("displaces", F.col("original").isNotNull())) as updates:
+            displacing = updates.where("displaces")
+            earlier = tables.replacements.read(spark, version - 1)
+            counted = lookup(displacing, earlier, ["event_id"], nulls_match=True).select(
+                F.coalesce("replacement", "original").alias("copy")
+            )
+            changes = signed(updates.select("best.*"), counted.select("copy.*"))
+            correct_summary(tables.summary, changes.where(is_valid()), version)
+            replacements = displacing.withColumnRenamed("best", "replacement")
+            tables.replacements.upsert(replacements, version=version)
         if online_features:
-            lake.update_online_features(batch.sparkSession)
+            source = for_export(tables.summary.read(spark))
+            tables.online_features.sync(TENANT_TYPE_FEATURES.latest(source))
 
-    return run.start(events.sparkSession, events.writeStream.foreachBatch(absorb))
+    writer = best_copy_updates(events).writeStream.outputMode("update").foreachBatch(absorb)
+    return run.start(events.sparkSession, writer)

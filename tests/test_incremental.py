@@ -40,7 +40,8 @@ def test_merging_equals_a_rebuild_and_repeating_it_changes_nothing(spark, odd_di
     accepted = f"SELECT {base.SILVER_COLUMNS} FROM ({rebuilt})"
     assert_matches_sql(with_payload_text(lake.silver.read(spark)), accepted, odd_dir)
     assert_matches_sql(with_payload_text(lake.dead_letter.read(spark)), rejects, odd_dir)
-    assert_matches_sql(lake.read_summary(spark), base.daily_summary(rebuilt), odd_dir)
+    summary = changes.published_summary(lake.summary.read(spark))
+    assert_matches_sql(summary, base.daily_summary(rebuilt), odd_dir)
     assert_matches_sql(lake.orders.read(spark), base.labelled_orders(rebuilt), odd_dir)
 
 
@@ -78,7 +79,7 @@ def test_a_merge_that_fails_between_its_tables_is_healed_by_a_rerun(spark, tmp_p
     absorb(lake, frame(spark, schemas.BRONZE, [order("new", "P3", "2026-01-05")]))
     labels = lake.orders.read(spark).select("event_id", "delay_days")
     assert_same_rows(labels, [("stays", 0), ("returns", 4), ("new", 4)])
-    days = lake.read_summary(spark).select(F.day("event_date"), "event_count")
+    days = lake.summary.read(spark).select(F.day("event_date"), "event_count")
     assert_same_rows(days, [(1, 1), (2, 1), (5, 2)])
 
 

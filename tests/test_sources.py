@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quayside import schemas
@@ -71,13 +72,31 @@ def test_a_failed_write_to_a_keyed_table_is_invisible(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         table.upsert(spark.range(4, numPartitions=4).select(F.lit("a").alias("key"), value))
     assert rows(table.read(spark)) == [("a", 1)]
-    assert table.upsert(frame(spark, PAIRS, [("a", 3)])) == 2
-    assert rows(table.read(spark)) == [("a", 3)]
+    table.upsert(frame(spark, PAIRS, [("a", 3)]))
+    assert (table.version(spark), rows(table.read(spark))) == (2, [("a", 3)])
 
 
-def test_read_matching_refuses_columns_that_can_change(spark, tmp_path):
-    with pytest.raises(ValueError, match="keys"):
-        KeyedTable(str(tmp_path), PAIRS, ("key",)).read_matching(frame(spark, "value int", []))
+def test_matching_on_a_value_never_revives_a_replaced_row(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), PAIRS, ("key",))
+    for stored in ([("a", 1), ("b", 2), ("c", 1)], [("a", 2), ("b", 1), ("d", 1)], [("d", 2)]):
+        table.upsert(frame(spark, PAIRS, stored))
+    assert rows(table.read_matching(frame(spark, "value int", [(1,)]))) == [("b", 1), ("c", 1)]
+
+
+def test_a_version_is_written_once_and_never_out_of_order(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), PAIRS, ("key",))
+    for value in (1, 2):
+        table.upsert(frame(spark, PAIRS, [("a", value)]), version=5)
+    assert rows(table.read(spark)) == [("a", 1)]
+    with pytest.raises(ValueError, match="version 5"):
+        table.upsert(frame(spark, PAIRS, []), version=1)
+
+
+def test_create_leaves_an_existing_folder_alone(spark, tmp_path):
+    (tmp_path / "precious.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="already exists"):
+        Table(str(tmp_path)).create(frame(spark, PAIRS, []))
+    assert (tmp_path / "precious.txt").exists()
 
 
 def test_materialize_uses_the_shared_folder_and_freezes_values(spark):

@@ -3,6 +3,7 @@
 Its final table must be what SQL computes from all rows at once.
 """
 
+import os
 import random
 from pathlib import Path
 
@@ -10,15 +11,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from quayside import schemas
-from quayside.jobs.incremental import LiveLake
+from quayside.plans.changes import published_summary
 from quayside.plans.silver import with_payload_text
 from quayside.queries import common, gold_sql, scoring_sql, streams_sql
 from quayside.queries import common_sql as base
 from quayside.sources.inputs import INPUT_SCHEMAS, read_input
 from quayside.sources.tables import Table
-from quayside.streaming import alerts, ingest, serving, summaries
+from quayside.streaming import alerts, ingest, matches, serving, summaries
 from quayside.streaming.runner import STATE_SETTINGS, StreamRun
-from tests.builders import arrow_table, low_stock
+from tests.builders import arrow_table, low_stock, order
 from tests.comparison import assert_matches_sql, records, rows
 
 
@@ -31,7 +32,11 @@ class Feed:
         self.folder.mkdir()
 
     def deliver(self, arriving):
-        pq.write_table(arriving, self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        number = len(list(self.folder.iterdir()))
+        path = self.folder / f"{number}.parquet"
+        pq.write_table(arriving, path)
+        # The file source takes files in the order of their modification times.
+        os.utime(path, (path.stat().st_mtime + number,) * 2)
 
     def catch_up(self, start):
         source = Table(str(self.folder), INPUT_SCHEMAS[self.table])
@@ -91,16 +96,31 @@ def test_ingest_health(spark, odd_dir, play, output):
 
 
 def test_summary_and_online_features(spark, odd_dir, play, output):
-    lake = LiveLake(output)
-    play("erp_events", lambda stream, run: summaries.start_summary(stream, lake, run, True))
-    assert_matches_sql(lake.read_summary(spark), gold_sql.DAILY_TENANT_SUMMARY, odd_dir)
-    assert_matches_sql(lake.online_features.read(spark), streams_sql.ONLINE_FEATURES, odd_dir)
+    tables = summaries.StreamedSummary(output)
+    play("erp_events", lambda stream, run: summaries.start_summary(stream, tables, run, True))
+    summary = published_summary(tables.summary.read(spark))
+    assert_matches_sql(summary, gold_sql.DAILY_TENANT_SUMMARY, odd_dir)
+    assert_matches_sql(tables.online_features.read(spark), streams_sql.ONLINE_FEATURES, odd_dir)
+
+
+def test_an_event_can_be_displaced_again_and_again(spark, tmp_path, output):
+    tables, feed = summaries.StreamedSummary(output), Feed(spark, tmp_path, "erp_events")
+    # Each copy is earlier than the last, except for one redelivery; the one without an id is invalid.
+    for order_id, day in (("P1", 9), ("P1", 8), ("P1", 8), (None, 7), ("P1", 6)):
+        copies = [order(event_id, order_id, f"2026-01-0{day}") for event_id in ("e1", None)]
+        feed.deliver(arrow_table(schemas.BRONZE, copies))
+    feed.catch_up(lambda stream, run: summaries.start_summary(stream, tables, run))
+    counted = [
+        rows(tables.summary.read(spark, version).selectExpr("day(event_date)", "event_count"))
+        for version in range(1, 6)
+    ]
+    assert counted == [[(9, 2)], [(8, 2)], [(8, 2)], [], [(6, 2)]]
 
 
 def test_delay_matches(spark, odd_dir, play, output):
-    table = alerts.delay_match_table(output)
-    play("erp_events", lambda stream, run: alerts.start_delay_matches(stream, table, run))
-    assert assert_matches_sql(table.read(spark), streams_sql.DELAY_MATCHES, odd_dir) > 0
+    tables = matches.DelayMatches(output)
+    play("erp_events", lambda stream, run: matches.start_delay_matches(stream, tables, run))
+    assert assert_matches_sql(tables.pairs.read(spark), streams_sql.DELAY_MATCHES, odd_dir) > 0
 
 
 def test_delay_windows(spark, odd_dir, play, output):

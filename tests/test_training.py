@@ -5,6 +5,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quayside import schemas
@@ -124,14 +125,16 @@ def test_a_retrained_model_serves_consistent_answers(spark, sample_dir):
 
 
 def test_every_answer_is_appended_to_the_log(spark, odd_dir, tmp_path):
-    responses = Table(str(tmp_path / "responses"), schemas.SCORING_RESPONSES)
+    runs = [Table(str(tmp_path / name), schemas.SCORING_RESPONSES) for name in ("first", "second")]
     log = Table(str(tmp_path / "log"), schemas.PREDICTION_LOG)
     inputs = [read_input(spark, odd_dir, name) for name in ("scoring_requests", "app_users")]
     model = common.served_model(spark, odd_dir)
-    counts = [answer_requests(*inputs, model, responses, log) for _ in range(2)]
+    counts = [answer_requests(*inputs, model, responses, log) for responses in runs]
+    with pytest.raises(AnalysisException, match="already exists"):
+        answer_requests(*inputs, model, runs[0], log)
     logged = log.read(spark).where("model_name = 'shipment_delay_predictor'").dropna()
     assert logged.select("prediction_id").distinct().count() == sum(counts) > 0
-    answers = responses.read(spark).drop("request_id", "supplier_risk_score", "summary")
+    answers = runs[0].read(spark).drop("request_id", "supplier_risk_score", "summary")
     as_answers = logged.select(
         *("tenant_id", "user_id", "input_payload.*", "prediction_value", "is_high_risk"),
         *("explanation.supplier_risk_score", F.col("explanation.amount_usd").alias("contribution")),
