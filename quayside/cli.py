@@ -1,18 +1,21 @@
 """The command line: one subcommand per job, each taking its input and output locations."""
 
 import argparse
-import importlib
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from quayside import schemas
 from quayside.jobs import accounts, features, lake, messages, serving, training
 from quayside.jobs.incremental import LiveLake
 from quayside.ml.boosting import BoostingParams
-from quayside.ml.registry import ModelRegistry
+from quayside.ml.registry import ModelRegistry, latest_model
+from quayside.ml.scoring import DelayModel
 from quayside.plans.envelope import decode_messages
+from quayside.plans.predictions import prediction_history
+from quayside.plans.tenants import for_tenant
+from quayside.queries.catalog import named_queries
 from quayside.session import build_session
 from quayside.sources.lake import Lake
 from quayside.sources.tables import Table
@@ -21,31 +24,9 @@ from quayside.streaming import alerts, ingest, matches, summaries
 from quayside.streaming.runner import StreamRun
 from quayside.streaming.serving import start_predictions
 
-_QUERY_MODULES = (
-    "events",
-    "gold",
-    "reports",
-    "features",
-    "training",
-    "scoring",
-    "predictions",
-    "accounts",
-    "streams",
-)
 _KAFKA_SCHEME = "kafka://"
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the query modules, by name."""
-    modules = [importlib.import_module(f"quayside.queries.{name}") for name in _QUERY_MODULES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _topic(location: str, schema: str) -> Table | KafkaTopic:
     """`kafka://SERVERS/TOPIC`, or else a Parquet folder of messages."""
     if location.startswith(_KAFKA_SCHEME):
@@ -53,6 +34,14 @@ def _topic(location: str, schema: str) -> Table | KafkaTopic:
     return Table(location, schema)
 
 
+def _model(spark: SparkSession, location: str, supplier_scores: str) -> DelayModel:
+    """The latest version in a registry or, given separate supplier scores, in a table of trees."""
+    if not supplier_scores:
+        return ModelRegistry(location).load(spark)
+    trees = Table(location, schemas.MODEL_TREES).read(spark)
+    return latest_model(trees, Table(supplier_scores, schemas.SUPPLIER_SCORES).read(spark))
+
+
 def publish(spark: SparkSession, outbox: str, topic: str) -> None:
     """Publish the valid rows of an outbox table as JSON messages."""
     rows = Table(outbox, schemas.OUTBOX).read(spark)
@@ -97,7 +86,9 @@ def export(spark: SparkSession, lake_root: str, table_format: str = "parquet") -
     print(f"exported {lake.export_gold(spark, Lake(lake_root, table_format))}")
 
 
-def refresh(spark: SparkSession, bronze: str, lake_root: str, table_format: str = "parquet") -> None:
+def refresh(
+    spark: SparkSession, bronze: str, lake_root: str, table_format: str = "parquet"
+) -> None:
     """Rebuild silver and then the summaries. Meant to be scheduled hourly."""
     events = Table(bronze, schemas.BRONZE, table_format).read(spark)
     print(*lake.refresh(events, Lake(lake_root, table_format)), sep="\n")
@@ -132,23 +123,49 @@ def train(
     """Train the delay model, evaluate it, and register it as a new version."""
     params = BoostingParams(trees, depth, learning_rate)
     run = training.train_and_register(spark, Table(order_export), ModelRegistry(registry), params)
-    print(f"run {run.run_id} is version {run.model_version}", run.metrics, run.importances, sep="\n")
+    print(f"run {run.run_id} is version {run.model_version}")
+    print(f"metrics: {run.metrics}\nimportances: {run.importances}")
 
 
 def predict(
-    spark: SparkSession, requests: str, users: str, registry: str, output: str, log: str
+    spark: SparkSession,
+    requests: str,
+    users: str,
+    model: str,
+    output: str,
+    log: str,
+    supplier_scores: str = "",
 ) -> None:
     """Answer scoring requests with the latest model, and append them to the prediction log."""
     answered = serving.answer_requests(
         Table(requests, schemas.SCORING_REQUESTS).read(spark),
         Table(users, schemas.USERS).read(spark),
-        ModelRegistry(registry).load(spark),
+        _model(spark, model, supplier_scores),
         Table(output, schemas.SCORING_RESPONSES),
         Table(log, schemas.PREDICTION_LOG),
     )
     print(f"answered {answered} requests")
 
 
+def history(spark: SparkSession, log: str, tenant: str, limit: int = 50) -> None:
+    """Show one tenant's newest predictions."""
+    own = for_tenant(Table(log, schemas.PREDICTION_LOG).read(spark), tenant)
+    prediction_history(own, limit).drop("tenant_id").orderBy("recency").show(limit, truncate=False)
+
+
+def extract(
+    spark: SparkSession, tenant: str, lake_root: str, users: str, log: str, output: str
+) -> None:
+    """Write one tenant's clean events, users and predictions to new tables."""
+    tables = {
+        "silver": Lake(lake_root).silver.read(spark),
+        "app_users": Table(users, schemas.USERS).read(spark),
+        "prediction_log": Table(log, schemas.PREDICTION_LOG).read(spark),
+    }
+    for table in accounts.extract_tenant(spark, tables, tenant, output).values():
+        print(f"wrote {table.path}")
+
+
 def register(spark: SparkSession, signups: str, accounts_root: str, output: str) -> None:
     """Register signups in the account tables, and store the outcome of each."""
     waiting = Table(signups, schemas.SIGNUPS).read(spark)
@@ -222,16 +239,17 @@ def stream_predict(
     spark: SparkSession,
     requests: str,
     users: str,
-    registry: str,
+    model: str,
     log: str,
     checkpoint: str,
+    supplier_scores: str = "",
     every: str = "",
 ) -> None:
     """Answer and log scoring requests as they arrive."""
     start_predictions(
         Table(requests, schemas.SCORING_REQUESTS).read_stream(spark),
         Table(users, schemas.USERS).read(spark),
-        ModelRegistry(registry).load(spark),
+        _model(spark, model, supplier_scores),
         Table(log),
         StreamRun(checkpoint, every),
     ).awaitTermination()
@@ -261,6 +279,8 @@ COMMANDS = (
     materialize,
     train,
     predict,
+    history,
+    extract,
     register,
     stream_bronze,
     stream_silver,
@@ -277,7 +297,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="quayside",
         description="Procurement event lake and shipment-delay prediction.",
-        epilog="A topic is a Parquet folder or kafka://SERVERS/TOPIC. Streams stop once they have "
+        epilog="A topic is a Parquet folder or kafka://SERVERS/TOPIC. A model is a registry, or a "
+        "table of trees if --supplier-scores is given. Streams stop once they have "
         "caught up, unless --every gives a batch interval such as '1 minute'.",
     )
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -292,7 +313,8 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.default is parameter.empty:
                 subcommand.add_argument(option, type=parameter.annotation, required=True)
             else:
-                subcommand.add_argument(option, type=parameter.annotation, default=parameter.default)
+                default = parameter.default
+                subcommand.add_argument(option, type=parameter.annotation, default=default)
     return parser
 
 

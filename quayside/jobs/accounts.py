@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.concurrency import map_concurrently
 from quayside.operators.joins import flag_matching, lookup
-from quayside.plans.accounts import REGISTERED, judge_signups
+from quayside.plans.accounts import REGISTERED, screen_signups
 from quayside.plans.tenants import for_tenant
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import Table, single_row
@@ -51,7 +51,7 @@ def register_signups(signups: DataFrame, accounts: AccountTables) -> DataFrame:
     """
     spark = signups.sparkSession
     registered = F.col("status") == REGISTERED
-    judged = judge_signups(signups, accounts.users.read_or_empty(spark)).select(
+    screened = screen_signups(signups, accounts.users.read_or_empty(spark)).select(
         "signup_id",
         "email",
         "status",
@@ -60,10 +60,10 @@ def register_signups(signups: DataFrame, accounts: AccountTables) -> DataFrame:
         F.when(registered, F.col("tenant_name")).alias("tenant_name"),
     )
     # Stored once, so that the users table and the outcomes see the same generated ids.
-    judged = materialize(judged, "signups")
-    accepted = judged.where(registered)
+    screened = materialize(screened, "signups")
+    accepted = screened.where(registered)
     tenants = _get_or_create_tenants(accepted.select("tenant_name"), accounts.tenants)
-    outcomes = lookup(judged, tenants, ["tenant_name"]).drop("tenant_name")
+    outcomes = lookup(screened, tenants, ["tenant_name"]).drop("tenant_name")
     if not accepted.isEmpty():
         details = {
             "role_id": F.lit(_get_or_create_role(spark, accounts.roles)),

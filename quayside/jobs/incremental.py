@@ -27,7 +27,10 @@ def correct_summary(summary: KeyedTable, silver_changes: DataFrame, version: int
     if not summary.version(silver_changes.sparkSession):
         summary.upsert(totals.where(occupied), version=version)
         return
-    with cached(totals) as deltas, cached(summary.read_matching(deltas.select(*SUMMARY_KEYS))) as old:
+    with (
+        cached(totals) as deltas,
+        cached(summary.read_matching(deltas.select(*SUMMARY_KEYS))) as old,
+    ):
         summary.replace_rows(old, add_up_summary(old.unionByName(deltas)).where(occupied), version)
 
 

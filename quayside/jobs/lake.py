@@ -95,7 +95,8 @@ def rebuild_order_level(
     )
     rate = counts["delayed"] / counts["written"] if counts["written"] else None
     log.info("order_level: %d rows, delay rate %s", counts["written"], rate)
-    return OrderLevelReport(counts["written"], rate, orders.delay_rate_by_supplier(table.read(spark)))
+    by_supplier = orders.delay_rate_by_supplier(table.read(spark))
+    return OrderLevelReport(counts["written"], rate, by_supplier)
 
 
 def export_gold(
@@ -118,7 +119,7 @@ def refresh(bronze: DataFrame, lake: Lake) -> tuple[SilverReport, GoldReport]:
 
 
 def backfill_orders(messages: DataFrame, lake: Lake) -> OrderLevelReport:
-    """Build bronze, silver, the dead letters and the order table of a new lake from raw messages."""
+    """Build a new lake's bronze, silver, dead-letter and order tables from raw messages."""
     spark = messages.sparkSession
     lake.bronze.create(decode_messages(messages))
     rebuild_silver(lake.bronze.read(spark), lake)

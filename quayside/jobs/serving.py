@@ -13,7 +13,11 @@ log = logging.getLogger(__name__)
 
 
 def answer_requests(
-    requests: DataFrame, users: DataFrame, model: DelayModel, responses: Table, prediction_log: Table
+    requests: DataFrame,
+    users: DataFrame,
+    model: DelayModel,
+    responses: Table,
+    prediction_log: Table,
 ) -> int:
     """Score and explain the acceptable requests; returns their number.
 

@@ -71,6 +71,6 @@ def train_and_register(
 
     weights = feature_importances(tree_rows(spark, ensemble, version))
     importances = dict(weights.select("feature", "importance").collect())
-    log.info("run %s is model version %d: %s, importances %s", run_id, version, metrics, importances)
+    log.info("run %s is version %d: %s, importances %s", run_id, version, metrics, importances)
     predicted = holdout.withColumn("predicted", predicted_delayed().cast("int"))
     return TrainingReport(run_id, version, metrics, importances, predicted)

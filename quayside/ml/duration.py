@@ -1,8 +1,5 @@
 """How many days late a delayed order will be."""
 
-from collections.abc import Mapping
-from types import MappingProxyType
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +9,10 @@ from quayside.operators.joins import lookup
 from quayside.sources.scratch import materialize
 
 # The factors in the order of fitting, each with the orders at which its effect is trusted by half.
-SHRINKAGE = MappingProxyType({"supplier": 3.0, "amount_band": 20.0, "tenant_id": 40.0})
+SHRINKAGE = {"supplier": 3.0, "amount_band": 20.0, "tenant_id": 40.0}
 
 
-def predict_delay_days(split: DataFrame, shrinkage: Mapping[str, float] = SHRINKAGE) -> DataFrame:
+def predict_delay_days(split: DataFrame) -> DataFrame:
     """Each delayed hold-out order with `predicted_days` and, as a yardstick, its supplier's mean.
 
     The prediction is the mean train delay plus one effect per factor. Each effect is the shrunken
@@ -41,7 +38,7 @@ def predict_delay_days(split: DataFrame, shrinkage: Mapping[str, float] = SHRINK
     fitted = groups.withColumn("predicted_days", or_zero(overall))
     predicted = holdout_rows(delayed).withColumn("predicted_days", or_zero(overall))
     unexplained = F.sum(F.col("days") - F.col("orders") * F.col("predicted_days"))
-    for factor, prior_orders in shrinkage.items():
+    for factor, prior_orders in SHRINKAGE.items():
         effect = (unexplained / (F.sum("orders") + prior_orders)).alias("effect")
         effects = materialize(fitted.groupBy(factor).agg(effect), "delay-effects")
         fitted = add_effect(fitted, effects, factor)

@@ -17,7 +17,8 @@ from quayside.operators.joins import stack
 def with_margins(features: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
     """Add each ensemble's margin as the column of its name, all in one pass over the rows."""
     for name, ensemble in ensembles.items():
-        features = apply_trees(features, ensemble, Ensemble.margins).withColumnRenamed("margin", name)
+        scored = apply_trees(features, ensemble, Ensemble.margins)
+        features = scored.withColumnRenamed("margin", name)
     return features
 
 
@@ -124,20 +125,3 @@ def rescore_log(log: DataFrame, model: DelayModel) -> DataFrame:
         F.col("is_high_risk").alias("new_high_risk"),
         (F.col("is_high_risk") != F.col("old_high_risk")).alias("flag_changed"),
     )
-
-
-def spend_at_risk(orders: DataFrame, model: DelayModel, recent_days: int = 30) -> DataFrame:
-    """The value of recent orders without a delay so far that is expected to arrive late."""
-    last_day = orders.agg(F.max("order_date")).scalar()
-    is_open = (F.col(LABEL) == 0) & (F.col("amount_usd") > 0)
-    recent = F.col("order_date") > F.date_sub(last_day, recent_days)
-    return (
-        model.score(orders.where(is_open & recent))
-        .groupBy("tenant_id", "supplier")
-        .agg(
-            F.count("*").alias("open_orders"),
-            F.count_if("is_high_risk").alias("high_risk_orders"),
-            F.sum("amount_usd").alias("open_spend_usd"),
-            F.sum(F.col("amount_usd") * F.col("delay_probability")).alias("expected_late_usd"),
-        )
-    )

@@ -33,7 +33,9 @@ def forecast_daily_orders(
     """
     series = materialize(
         of_type(summary, ORDER_CREATED).select(
-            "tenant_id", F.unix_date("event_date").alias("day"), F.col("event_count").alias("orders")
+            "tenant_id",
+            F.unix_date("event_date").alias("day"),
+            F.col("event_count").alias("orders"),
         ),
         "order-series",
     )

@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(trees)
 
 
 class Grid:
-    """Per feature: a bin below the first edge, one from each edge on, and a last one for missing."""
+    """Per feature: a bin below the first edge, one from each edge on, and one for missing."""
 
     def __init__(self, edges: Mapping[str, Sequence[float]]):
         # Bucketizer needs at least one inner edge, and tells -0.0 from 0.0 unless 0.0 is added.
@@ -55,7 +55,8 @@ class Grid:
         cell = F.lit(0)
         for name, width in zip(bins, self.shape):
             cell = cell * width + F.col(name).cast("bigint")
-        return bucketizer.transform(rows.withColumns(values)).select(*rows.columns, cell.alias(CELL))
+        binned = bucketizer.transform(rows.withColumns(values))
+        return binned.select(*rows.columns, cell.alias(CELL))
 
     def points(self) -> Points:
         """One point inside each cell, in the order of the cell numbers."""

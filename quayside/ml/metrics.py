@@ -58,7 +58,7 @@ def roc_area(
 
 
 def classification_metrics(scored: DataFrame) -> DataFrame:
-    """One row: the confusion counts, accuracy, precision and recall at `CLASS_CUT`, and ROC area."""
+    """One row: confusion counts, accuracy, precision and recall at `CLASS_CUT`, and ROC area."""
     alarms = {
         "true_positives": F.count_if(predicted_delayed() & (F.col(LABEL) == 1)),
         "false_positives": F.count_if(predicted_delayed() & (F.col(LABEL) == 0)),

@@ -31,9 +31,10 @@ def tenant_offsets(scored: DataFrame) -> DataFrame:
     )
 
     def expected_delays(offset: Column) -> Column:
-        return F.aggregate(
-            "cells", F.lit(0.0), lambda sum_, cell: sum_ + cell.orders * sigmoid(cell.margin + offset)
-        )
+        def add(so_far: Column, cell: Column) -> Column:
+            return so_far + cell.orders * sigmoid(cell.margin + offset)
+
+        return F.aggregate("cells", F.lit(0.0), add)
 
     # Beyond this, all probabilities together are within 1 of their limit, and b outweighs the rest.
     reach = F.col("widest_margin") + F.log("order_count") + 1

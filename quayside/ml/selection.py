@@ -1,4 +1,4 @@
-"""Retraining experiments that never let a model see the period that judges it."""
+"""Retraining experiments that never let a model see the period that tests it."""
 
 from collections.abc import Sequence
 from dataclasses import replace

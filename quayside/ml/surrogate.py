@@ -20,12 +20,12 @@ _FLAT = 1e-12
 def local_surrogates(
     requests: DataFrame, model: DelayModel, risk_step: float = 0.2, amount_factor: float = 3.0
 ) -> DataFrame:
-    """Fit a plane to the model's log-odds around each request, and compare it with the Shapley view.
+    """Fit a plane to the model's log-odds around each request, beside the Shapley verdict.
 
     Shapley values say why an order differs from the average one; the plane says what would change
-    its score. `risk_slope` is the change per `risk_step` of supplier risk and `amount_slope` that per
-    `amount_factor` times the amount. `fidelity` is the share of the nearby variation that the plane
-    explains. The probes are a fixed symmetric lattice with Gaussian weights, so the result is
+    its score. `risk_slope` is the change per `risk_step` of supplier risk, and `amount_slope` that
+    per `amount_factor` times the amount. `fidelity` is the share of the nearby variation that the
+    plane explains. The probes are a fixed symmetric lattice with Gaussian weights, so the result is
     repeatable, and weighted least squares reduces to a few sums per request.
     """
     kernel = [exp(-((offset / _KERNEL_WIDTH) ** 2) / 2) for offset in _OFFSETS]

@@ -40,7 +40,7 @@ def _outside(value: Column, limits: tuple[int, int]) -> Column:
     return value.isNull() | ~value.between(*limits)
 
 
-def judge_signups(signups: DataFrame, users: DataFrame) -> DataFrame:
+def screen_signups(signups: DataFrame, users: DataFrame) -> DataFrame:
     """Each signup with its normal `email` and its `status`.
 
     An address goes to the earliest well-formed signup that asks for it, unless a user has it.
@@ -89,7 +89,7 @@ def input_rules() -> dict[str, Column]:
     }
 
 
-def judge_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
+def screen_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     """Add the `reason` why a scoring request is refused, null if it is not. Works on streams."""
     members = users.select("user_id", "tenant_id", F.lit(True).alias("is_member"))
     reason = first_reason({"unknown_user": F.isnull("is_member"), **input_rules()})
@@ -99,12 +99,12 @@ def judge_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 def accepted_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The scoring requests that come from a user of their tenant and describe a usable order."""
-    return judge_requests(requests, users).where(F.isnull("reason")).drop("reason")
+    return screen_requests(requests, users).where(F.isnull("reason")).drop("reason")
 
 
 def rejected_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     """The refused scoring requests, each with its first reason."""
-    refused = judge_requests(requests, users).where(F.col("reason").isNotNull())
+    refused = screen_requests(requests, users).where(F.col("reason").isNotNull())
     return refused.select("request_id", "tenant_id", "user_id", "requested_at", "reason")
 
 

@@ -33,11 +33,12 @@ def summary_terms(silver_changes: DataFrame) -> DataFrame:
 
 def add_up_summary(terms: DataFrame) -> DataFrame:
     """Sum `summary_terms` or earlier sums into rows of `ADDITIVE_SUMMARY`."""
+    mean_quantity = F.try_divide(F.sum("quantity_total"), F.sum("quantity_count"))
     return terms.groupBy(*SUMMARY_KEYS).agg(
         total("event_count").alias("event_count"),
         total("total_amount_usd").cast("decimal(22,2)").alias("total_amount_usd"),
         total("total_delay_days").alias("total_delay_days"),
-        F.try_divide(F.sum("quantity_total"), F.sum("quantity_count")).alias("avg_quantity_remaining"),
+        mean_quantity.alias("avg_quantity_remaining"),
         total("quantity_total").alias("quantity_total"),
         total("quantity_count").alias("quantity_count"),
     )

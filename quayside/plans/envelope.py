@@ -95,8 +95,9 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     # Spark's parser stops at the end of the first value. Inside a frame, trailing text is an error.
     framed = F.concat(F.lit('{"body":'), F.col("msg_value"), F.lit(',"closed":true}'))
+    parsed = F.from_json(framed, _FRAME_SCHEMA, _DECODING)
     # A generator keeps later filters from each parsing the text again.
-    frames = messages.select(*keep, F.inline(F.array(F.from_json(framed, _FRAME_SCHEMA, _DECODING))))
+    frames = messages.select(*keep, F.inline(F.array(parsed)))
     # The parser also salvages fields after an error. That is wanted for a field of the wrong type
     # but not for broken syntax, so the few bodies with an error get a strict second look.
     sound = F.isnull("suspect_text") | F.try_parse_json("suspect_text").isNotNull()
@@ -112,5 +113,5 @@ def unusable_messages(messages: DataFrame) -> DataFrame:
         "missing_event_id": F.isnull("event_id"),
     }
     decoded = decode_messages(messages, keep=messages.columns)
-    judged = decoded.select(*messages.columns, first_reason(rules).alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    screened = decoded.select(*messages.columns, first_reason(rules).alias("reason"))
+    return screened.where(F.col("reason").isNotNull())

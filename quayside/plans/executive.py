@@ -1,14 +1,16 @@
 """A short prose report per tenant, assembled from its figures by fixed sentences."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import total
 
 
-def _count(number: Column | str, noun: str) -> Column:
-    number = F.col(number) if isinstance(number, str) else number
-    plural = F.when(number == 1, "").otherwise("s")
+def _count(number: str, noun: str) -> Column:
+    plural = F.when(F.col(number) == 1, "").otherwise("s")
     return F.concat(F.format_number(number, 0), F.lit(f" {noun}"), plural)
 
 
@@ -20,9 +22,10 @@ def _percent(ratio: Column) -> Column:
     return F.concat(F.format_number(ratio * 100, 1), F.lit("%"))
 
 
-def _sentence(*parts: Column | str) -> Column:
-    """Text and figures in a row. One null figure drops the whole sentence."""
-    return F.concat(*(F.lit(part) for part in parts))
+def _sentence(template: str, *figures: Column | str) -> Column:
+    """The template with its `%s` filled in; null if any figure is, which drops the sentence."""
+    complete = reduce(and_, map(F.isnotnull, figures))
+    return F.when(complete, F.format_string(template, *figures))
 
 
 def _order_figures(orders: DataFrame, period_days: int) -> DataFrame:
@@ -52,42 +55,49 @@ def _order_figures(orders: DataFrame, period_days: int) -> DataFrame:
         *(F.sum(name).alias(name) for name in sums),
         F.count("supplier").alias("suppliers"),
         leader("spend_usd").alias("largest"),
-        leader("delayed_orders").alias("latest"),
+        leader("delayed_orders").alias("most_delayed"),
     )
 
 
 def _report(period_days: int) -> Column:
-    largest, latest = F.col("largest"), F.col("latest")
-    name = F.coalesce("tenant_name", _sentence("Unregistered tenant '", F.col("tenant_id"), "'"))
+    name = F.coalesce("tenant_name", _sentence("Unregistered tenant '%s'", "tenant_id"))
     volume = _sentence(
-        *(name, " placed ", _count("order_count", "order"), " worth ", _money("spend_usd")),
-        *(" with ", _count("suppliers", "named supplier"), "."),
+        "%s placed %s worth %s with %s.",
+        name,
+        _count("order_count", "order"),
+        _money("spend_usd"),
+        _count("suppliers", "named supplier"),
     )
     growth = F.when(F.col("earlier_spend") > 0, F.col("recent_spend") / F.col("earlier_spend") - 1)
     trend = _sentence(
-        *(f"Spend in the last {period_days} days was ", _money("recent_spend"), ", "),
-        *(F.when(growth < 0, "down ").otherwise("up "), _percent(F.abs(growth))),
-        " on the period before.",
+        f"Spend in the last {period_days} days was %s, %s %s on the period before.",
+        _money("recent_spend"),
+        F.when(growth < 0, "down").otherwise("up"),
+        _percent(F.abs(growth)),
     )
     concentration = _sentence(
-        "The largest supplier is ", largest.supplier, " at ", _money(largest.spend_usd), "."
+        "The largest supplier is %s at %s.", "largest.supplier", _money("largest.spend_usd")
     )
-    mean_days = F.format_number(F.try_divide("days_late", "delayed_orders"), 1)
     lateness = _sentence(
-        *("Delays hit ", _count("delayed_orders", "order"), " (", _percent(F.col("delay_rate"))),
-        *("), by ", mean_days, " days on average."),
+        "Delays hit %s (%s), by %s days on average.",
+        _count("delayed_orders", "order"),
+        _percent(F.col("delay_rate")),
+        F.format_number(F.try_divide("days_late", "delayed_orders"), 1),
     )
     culprit = _sentence(
-        *(latest.supplier, " was late most often, on ", F.format_number(latest.delayed_orders, 0)),
-        *(" of ", _count(latest.order_count, "order"), "."),
+        "%s was late most often, on %s of %s.",
+        "most_delayed.supplier",
+        F.format_number("most_delayed.delayed_orders", 0),
+        _count("most_delayed.order_count", "order"),
     )
     usage = _sentence(
-        *("Buyers asked for ", _count("predictions", "delay prediction"), ", and "),
-        *(_percent(F.try_divide("high_risk_predictions", "predictions")), " warned of high risk."),
+        "Buyers asked for %s, and %s warned of high risk.",
+        _count("predictions", "delay prediction"),
+        _percent(F.try_divide("high_risk_predictions", "predictions")),
     )
     return F.concat_ws(
         " ",
-        F.coalesce(volume, _sentence(name, " has placed no orders.")),
+        F.coalesce(volume, _sentence("%s has placed no orders.", name)),
         trend,
         concentration,
         F.coalesce(lateness, F.when(F.col("order_count") > 0, "No order was reported late.")),
@@ -119,7 +129,7 @@ def executive_reports(
         "delayed_orders",
         "delay_rate",
         F.col("largest.supplier").alias("largest_supplier"),
-        F.col("latest.supplier").alias("most_delayed_supplier"),
+        F.col("most_delayed.supplier").alias("most_delayed_supplier"),
         "predictions",
         "high_risk_predictions",
         _report(period_days).alias("report"),

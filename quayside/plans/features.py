@@ -94,11 +94,8 @@ def order_features(
     ]
     # One row per tenant and day, so the calendar bounds the window.
     so_far = Window.partitionBy("tenant_id").orderBy("event_date")
-    history = (
-        summary.groupBy("tenant_id", "event_date")
-        .agg(*per_type)
-        .withColumns({kind: F.last(kind, ignorenulls=True).over(so_far) for kind in _ORDER_FEATURES})
-    )
+    carried = {kind: F.last(kind, ignorenulls=True).over(so_far) for kind in _ORDER_FEATURES}
+    history = summary.groupBy("tenant_id", "event_date").agg(*per_type).withColumns(carried)
     kept = ["event_id", "tenant_id", "order_date", "was_delayed"]
     joined = join_as_of(
         orders.select(*kept),

@@ -1,6 +1,6 @@
 """Purchase orders, labelled by the delay reports that name them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_day
@@ -59,6 +59,42 @@ def labelled_orders(silver: DataFrame) -> DataFrame:
     return labelled.withColumn("delay_reports", or_zero("reports")).drop("reports")
 
 
+def with_first_report(silver: DataFrame) -> DataFrame:
+    """Each order event with its `order_time`, and `reported_at`, when it first counted as late."""
+    first_reports = (
+        of_type(silver, SHIPMENT_DELAYED, "delay_days")
+        .groupBy(*ORDER_KEYS)
+        .agg(F.min("event_time").alias("reported_at"))
+    )
+    orders = of_type(silver, ORDER_CREATED).select(
+        "tenant_id",
+        F.col("entity_id").alias("po_entity_id"),
+        "supplier",
+        F.col("event_time").alias("order_time"),
+    )
+    return lookup(orders, first_reports, ORDER_KEYS)
+
+
+def label_maturity(silver: DataFrame) -> DataFrame:
+    """Delayed orders by the days until their first report, with the share known by that day.
+
+    Younger orders still look punctual, so this tells how many recent days training should distrust.
+    A report that precedes its order counts as day 0.
+    """
+    wait = F.greatest(F.datediff(utc_day("reported_at"), utc_day("order_time")), F.lit(0))
+    waits = (
+        with_first_report(silver)
+        .where(F.col("reported_at").isNotNull())
+        .groupBy(wait.alias("days_to_report"))
+        .agg(F.count("*").alias("delayed_orders"))
+    )
+    # One row per number of days, so the calendar bounds the window.
+    so_far = Window.orderBy("days_to_report")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = F.sum("delayed_orders")
+    return waits.withColumn("known_share", known.over(so_far) / known.over(ever))
+
+
 def supplier_delay_totals(orders: DataFrame) -> DataFrame:
     """Rows, delayed rows, delay rate and delay days per supplier; null is a supplier too."""
     return orders.groupBy("supplier").agg(

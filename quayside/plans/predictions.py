@@ -73,17 +73,18 @@ def with_log_columns(
 def prediction_history(log: DataFrame, limit: int = 50) -> DataFrame:
     """The newest predictions of every tenant in `log`, across its users and models."""
     order = [F.desc("created_at"), "prediction_id"]
-    head, tail = ["prediction_id", "tenant_id"], [
+    flat = log.select(
+        "prediction_id",
+        "tenant_id",
         "model_name",
         "input_payload.*",
         "prediction_value",
         "is_high_risk",
         *(F.col("explanation")[key].alias(name) for key, name in CONTRIBUTION_COLUMNS.items()),
         "created_at",
-    ]
-    flat = log.select(*head, *tail)
+    )
     newest = top_per_group(flat, ["tenant_id"], order, limit, "recency")
-    return newest.select(*head, "recency", *flat.columns[len(head) :])
+    return newest.select("prediction_id", "tenant_id", "recency", *flat.columns[2:])
 
 
 def explanation_summaries(log: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def feature_weights(log: DataFrame) -> DataFrame:
 
 
 def score_drift(log: DataFrame, bands: int = 10) -> DataFrame:
-    """Served scores per model and month, with their population stability index to the first month."""
+    """Served scores per model and month, with a population stability index against the first."""
     value = F.col("prediction_value")
     # Half a row in every band keeps the logarithms finite.
     shares = [
@@ -157,7 +158,7 @@ def score_drift(log: DataFrame, bands: int = 10) -> DataFrame:
 
 
 def prediction_outcomes(log: DataFrame, orders: DataFrame, within_days: int = 7) -> DataFrame:
-    """Whether each risk flag came true, judged by the like orders placed in the following days.
+    """Whether each risk flag came true, going by the like orders placed in the following days.
 
     Orders are totalled per day first, and time is cut into slots as long as the period. So a
     prediction meets the days of at most two slots, however many orders look alike.

@@ -130,8 +130,8 @@ def first_envelopes(bronze: DataFrame) -> DataFrame:
 def run_counts(bronze: DataFrame) -> DataFrame:
     """One row that accounts for all of bronze: repeats, valid rows and rejects by reason."""
     rules = envelope_rules()
-    judged = first_envelopes(bronze).select("copies", first_reason(rules).alias("reason"))
-    return judged.agg(
+    screened = first_envelopes(bronze).select("copies", first_reason(rules).alias("reason"))
+    return screened.agg(
         total("copies").alias("rows_read"),
         total(F.col("copies") - 1).alias("duplicates_removed"),
         F.count_if(F.isnull("reason")).alias("valid_rows"),

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import SECONDS_PER_HOUR, month_start, time_slot
-from quayside.functions.numbers import or_zero, total
+from quayside.functions.numbers import or_zero, parse_amount, total
 from quayside.operators.joins import lookup, stack
 from quayside.operators.ranking import top_per_group
 from quayside.operators.running import exact_median, totals_before, trailing_days
-from quayside.plans.orders import ORDER_KEYS
+from quayside.plans.orders import with_first_report
 from quayside.plans.silver import of_type
-from quayside.schemas import ORDER_CREATED, SHIPMENT_DELAYED
+from quayside.schemas import ORDER_CREATED, PRICE_CHANGE, SHIPMENT_DELAYED
 from quayside.sources.scratch import materialize
 
 
@@ -110,6 +110,29 @@ def delay_reasons(events: DataFrame) -> DataFrame:
     )
 
 
+def price_trends(events: DataFrame) -> DataFrame:
+    """The first and latest announced `unit_price_usd` per tenant, supplier and `sku`.
+
+    Unreadable prices are skipped. Among equal times, the lower price counts as the earlier one.
+    """
+    prices = of_type(events, PRICE_CHANGE, "supplier", "sku").withColumn(
+        "price", parse_amount(F.col("unit_price_usd"))
+    )
+    quote = F.struct("event_time", "price")
+    first, latest = F.min(quote)["price"], F.max(quote)["price"]
+    return (
+        prices.where(F.col("price").isNotNull())
+        .groupBy("tenant_id", "supplier", "sku")
+        .agg(
+            F.count("*").alias("announcements"),
+            first.alias("first_price_usd"),
+            latest.alias("latest_price_usd"),
+            F.max("event_time").alias("latest_at"),
+            F.when(first > 0, latest.cast("double") / first - 1).alias("price_change"),
+        )
+    )
+
+
 def frequently_delayed(silver: DataFrame, min_percent: float = 1) -> DataFrame:
     """The named suppliers behind at least `min_percent` of all delay reports.
 
@@ -130,21 +153,11 @@ def risk_as_of_order(silver: DataFrame) -> DataFrame:
     An order adds to its supplier's count when it is placed, and to the late count once it is both
     placed and reported late. Running totals over those moments replace a join of all pairs.
     """
-    orders = of_type(silver, ORDER_CREATED).select(
-        "event_id",
-        "tenant_id",
-        F.col("entity_id").alias("po_entity_id"),
-        "supplier",
-        F.col("event_time").alias("order_time"),
-    )
-    first_reports = (
-        of_type(silver, SHIPMENT_DELAYED, "delay_days")
-        .groupBy(*ORDER_KEYS)
-        .agg(F.min("event_time").alias("reported_at"))
-    )
-    known_late_at = F.when(F.col("reported_at").isNotNull(), F.greatest("order_time", "reported_at"))
+    reported_at = F.col("reported_at")
+    known_late_at = F.when(reported_at.isNotNull(), F.greatest("order_time", reported_at))
     timeline = (
-        lookup(orders.where(F.col("supplier").isNotNull()), first_reports, ORDER_KEYS)
+        with_first_report(silver)
+        .where(F.col("supplier").isNotNull())
         .select("supplier", F.posexplode(F.array("order_time", known_late_at)).alias("kind", "at"))
         .where(F.col("at").isNotNull())
         .groupBy("supplier", "at")
@@ -159,6 +172,7 @@ def risk_as_of_order(silver: DataFrame) -> DataFrame:
         .where(F.col("placed") > 0)
         .select("supplier", F.col("at").alias("order_time"), *sums)
     )
+    orders = of_type(silver, ORDER_CREATED).withColumnRenamed("event_time", "order_time")
     return lookup(orders, known, ["supplier", "order_time"]).select(
         "event_id",
         "supplier",

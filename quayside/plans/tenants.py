@@ -39,7 +39,7 @@ def latest_stock_levels(events: DataFrame) -> DataFrame:
 def spend_anomalies(
     summary: DataFrame, baseline_days: int = 28, min_active_days: int = 14, deviations: float = 3
 ) -> DataFrame:
-    """Compare each day's order value with the tenant's preceding days, where idle days count as 0."""
+    """Compare each day's order value with the tenant's preceding days; idle days count as 0."""
     baseline = trailing_days(["tenant_id"], "event_date", baseline_days, 1)
     spend = F.col("total_amount_usd")
     active = F.count("*").over(baseline)
@@ -89,10 +89,8 @@ def distinct_counts(events: DataFrame, precision: int = 14) -> DataFrame:
     """
     counted = {"suppliers": "supplier", "skus": "sku", "entities": "entity_id"}
     # The sketches skip empty text, but not its hash.
-    sketches = [
-        F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), precision).alias(name)
-        for name, column in counted.items()
-    ]
+    hashes = {name: F.when(F.isnotnull(text), F.xxhash64(text)) for name, text in counted.items()}
+    sketches = [F.hll_sketch_agg(value, precision).alias(name) for name, value in hashes.items()]
     months = events.groupBy("tenant_id", month_start(utc_day("event_time")).alias("month")).agg(
         F.count("*").alias("events"), *sketches
     )

@@ -4,7 +4,7 @@ from quayside.queries import common_sql as base
 
 REJECTED_REQUESTS = f"""
 SELECT request_id, tenant_id, user_id, {base.utc("requested_at")} AS requested_at, reason
-FROM ({base.JUDGED_REQUESTS}) WHERE reason IS NOT NULL"""
+FROM ({base.SCREENED_REQUESTS}) WHERE reason IS NOT NULL"""
 
 REQUEST_USERS = """
 SELECT request_id, tenant_name, u.user_id IS NOT NULL AS user_found, email, role_name
@@ -46,7 +46,8 @@ FROM (
     SELECT 'silver' AS table_name, event_id AS record_id, tenant_id, event_time AS record_time
     FROM events
     UNION ALL SELECT 'app_users', user_id, tenant_id, {base.utc("created_at")} FROM app_users
-    UNION ALL SELECT 'prediction_log', prediction_id, tenant_id, created_at FROM ({base.PREDICTIONS})
+    UNION ALL
+    SELECT 'prediction_log', prediction_id, tenant_id, created_at FROM ({base.PREDICTIONS})
 )
 WHERE tenant_id = (
     SELECT tenant_id FROM events GROUP BY tenant_id ORDER BY count(*) DESC, tenant_id LIMIT 1)"""

@@ -79,11 +79,16 @@ def _whole_number(key: str) -> str:
     return f"try_cast(trunc(try_cast({_number_text(key)} AS DECIMAL(38, 20))) AS INTEGER)"
 
 
+def amount(key: str) -> str:
+    """A payload value as dollars and cents."""
+    text = _number_text(key, exponent=r"(?:[eE][+-]?\d+)?")
+    return f"try_cast({text} AS DECIMAL(12, 2))"
+
+
 def typed(events: str) -> str:
     """The valid ones of `events`, with their payload fields as columns."""
-    amount = _number_text("amount_usd", exponent=r"(?:[eE][+-]?\d+)?")
     return f"""
-    SELECT *, try_cast({amount} AS DECIMAL(12, 2)) AS amount_usd,
+    SELECT *, {amount("amount_usd")} AS amount_usd,
            {_whole_number("delay_days")} AS delay_days,
            {_whole_number("quantity_remaining")} AS quantity_remaining,
            payload['supplier'] AS supplier, payload['po_entity_id'] AS po_entity_id,
@@ -157,7 +162,7 @@ SELECT * REPLACE ({utc("created_at")} AS created_at),
        input_payload.supplier AS supplier, input_payload.amount_usd AS amount_usd
 FROM prediction_log"""
 
-JUDGED_REQUESTS = """
+SCREENED_REQUESTS = """
 SELECT *, CASE
     WHEN NOT EXISTS (FROM app_users u WHERE u.user_id = r.user_id AND u.tenant_id = r.tenant_id)
         THEN 'unknown_user'

@@ -1,5 +1,8 @@
 """Point-in-time features and training data."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +15,21 @@ from quayside.sources.lake import Lake
 from quayside.sources.scratch import scratch_folder
 
 
-def features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily tenant features that were current at each requested instant."""
+def _look_up(spark: SparkSession, data_dir: str, view: features.FeatureView) -> DataFrame:
     requests = read_input(spark, data_dir, "feature_requests")
     source = summaries.for_export(common.daily_summary(spark, data_dir))
-    return features.TENANT_FEATURES.as_of(requests, source, F.col("lookup_time"))
+    return view.as_of(requests, source, F.col("lookup_time"))
+
+
+def features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily tenant features that were current at each requested instant."""
+    return _look_up(spark, data_dir, features.TENANT_FEATURES)
+
+
+def features_as_of_completed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lookups from finished days only, so that none sees events after its instant."""
+    view = replace(features.TENANT_FEATURES, available_after=timedelta(days=1))
+    return _look_up(spark, data_dir, view)
 
 
 def materialize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +53,12 @@ def supplier_risk_as_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.risk_as_of_order(events)
 
 
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days pass before a late order is reported, and so before its label is final."""
+    events = common.clean_events(spark, data_dir, "supplier", "po_entity_id", "delay_days")
+    return orders.label_maturity(events)
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table split 80/20 by time, with suppliers encoded by their train delay rate."""
     return dataset.with_features(common.split_orders(spark, data_dir)).select(

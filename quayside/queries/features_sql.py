@@ -2,13 +2,20 @@
 
 from quayside.queries import common_sql as base
 
-FEATURE_LOOKUPS = f"""
-SELECT r.*, f.* EXCLUDE (tenant_id)
-FROM (SELECT lookup_id, tenant_id, {base.utc("lookup_time")} AS lookup_time FROM feature_requests) r
-LEFT JOIN ({base.FEATURE_ROWS}) f
-       ON f.tenant_id = r.tenant_id
-      AND f.feature_time BETWEEN r.lookup_time - INTERVAL 365 DAY AND r.lookup_time
-QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY feature_time DESC, event_type) = 1"""
+
+def _lookups(min_age_days: int) -> str:
+    return f"""
+    SELECT r.*, f.* EXCLUDE (tenant_id)
+    FROM (SELECT * REPLACE ({base.utc("lookup_time")} AS lookup_time) FROM feature_requests) r
+    LEFT JOIN ({base.FEATURE_ROWS}) f
+           ON f.tenant_id = r.tenant_id
+          AND f.feature_time BETWEEN r.lookup_time - INTERVAL 365 DAY
+                                 AND r.lookup_time - INTERVAL {min_age_days} DAY
+    QUALIFY row_number() OVER (PARTITION BY lookup_id ORDER BY feature_time DESC, event_type) = 1"""
+
+
+FEATURE_LOOKUPS = _lookups(min_age_days=0)
+COMPLETED_DAY_LOOKUPS = _lookups(min_age_days=1)
 
 ONLINE_FEATURES = f"""
 WITH features AS ({base.FEATURE_ROWS})
@@ -34,14 +41,23 @@ LEFT JOIN (FROM latest WHERE event_type = 'purchase_order_created') o USING (ten
 LEFT JOIN (FROM latest WHERE event_type = 'shipment_delayed') d USING (tenant_id, order_date)
 LEFT JOIN (FROM latest WHERE event_type = 'inventory_low_stock') s USING (tenant_id, order_date)"""
 
+_ORDERS_WITH_FIRST_REPORT = f"""
+WITH events AS ({base.SILVER})
+SELECT event_id, supplier, event_time AS order_time,
+       (SELECT min(d.event_time) FROM events d
+        WHERE d.event_type = 'shipment_delayed' AND d.delay_days IS NOT NULL
+          AND d.tenant_id = o.tenant_id AND d.po_entity_id = o.entity_id) AS reported_at
+FROM events o WHERE event_type = 'purchase_order_created'"""
+
+LABEL_MATURITY = f"""
+SELECT days_to_report, count(*) AS delayed_orders, max(known_share) AS known_share
+FROM (SELECT greatest(reported_at::DATE - order_time::DATE, 0)::INTEGER AS days_to_report,
+             cume_dist() OVER (ORDER BY days_to_report) AS known_share
+      FROM ({_ORDERS_WITH_FIRST_REPORT}) WHERE reported_at IS NOT NULL)
+GROUP BY days_to_report"""
+
 RISK_AS_OF_ORDER = f"""
-WITH events AS ({base.SILVER}), order_rows AS (
-    SELECT event_id, supplier, event_time AS order_time,
-           (SELECT min(d.event_time) FROM events d
-            WHERE d.event_type = 'shipment_delayed' AND d.delay_days IS NOT NULL
-              AND d.tenant_id = o.tenant_id AND d.po_entity_id = o.entity_id) AS reported_at
-    FROM events o WHERE event_type = 'purchase_order_created'
-)
+WITH order_rows AS ({_ORDERS_WITH_FIRST_REPORT})
 SELECT o.event_id, o.supplier, o.order_time, count(p.order_time) AS prior_orders,
        count(*) FILTER (p.reported_at < o.order_time) AS prior_delayed,
        prior_delayed / nullif(prior_orders, 0) AS risk_score

@@ -146,7 +146,7 @@ def messages_to_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the stored summary for the waiting messages; show the published figures that moved."""
+    """Correct the stored summary for the waiting messages; show published figures that moved."""
     lake = LiveLake(scratch_folder(spark, "live"))
     lake.merge_events(common.bronze(spark, data_dir))
     lake.update_summary(spark)

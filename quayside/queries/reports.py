@@ -31,6 +31,12 @@ def delay_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.delay_reasons(events)
 
 
+def supplier_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the unit price that each supplier quotes a tenant for an item has moved."""
+    events = common.clean_events(spark, data_dir, "supplier", "sku", "unit_price_usd")
+    return suppliers.price_trends(events)
+
+
 def approx_frequent_delay_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suppliers behind at least one percent of all delay reports."""
     return suppliers.frequently_delayed(common.clean_events(spark, data_dir, "supplier"))

@@ -47,6 +47,16 @@ SELECT supplier, payload['reason'] AS reason, count(*) AS delay_events,
        median(delay_days::DOUBLE) AS median_days
 FROM ({base.SILVER}) WHERE event_type = 'shipment_delayed' GROUP BY supplier, reason"""
 
+PRICE_TRENDS = f"""
+SELECT tenant_id, supplier, sku, count(*) AS announcements,
+       first(price ORDER BY event_time, price) AS first_price_usd,
+       last(price ORDER BY event_time, price) AS latest_price_usd, max(event_time) AS latest_at,
+       CASE WHEN first_price_usd > 0 THEN latest_price_usd / first_price_usd - 1 END AS price_change
+FROM (SELECT *, payload['sku'] AS sku, {base.amount("unit_price_usd")} AS price
+      FROM ({base.SILVER}) WHERE event_type = 'supplier_price_change')
+WHERE supplier IS NOT NULL AND sku IS NOT NULL AND price IS NOT NULL
+GROUP BY tenant_id, supplier, sku"""
+
 FREQUENTLY_DELAYED = f"""
 SELECT supplier, count(*) AS delay_events, sum(count(*)) OVER ()::BIGINT AS total_delays
 FROM ({base.SILVER}) WHERE event_type = 'shipment_delayed' AND supplier IS NOT NULL

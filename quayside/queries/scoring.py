@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.functions.rules import first_reason
 from quayside.jobs.serving import answer_requests
-from quayside.ml import dataset, evaluation, metrics, registry, surrogate
+from quayside.ml import dataset, evaluation, exposure, metrics, registry, surrogate
 from quayside.ml.scoring import DelayModel
 from quayside.plans import accounts, orders
 from quayside.queries import common
@@ -64,8 +64,14 @@ def local_surrogate_explanations(spark: SparkSession, data_dir: str) -> DataFram
 
 def spend_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the last 30 days' order value is likely to arrive late."""
-    model = common.served_model(spark, data_dir)
-    return evaluation.spend_at_risk(common.labelled_orders(spark, data_dir), model)
+    still_open = exposure.open_orders(common.labelled_orders(spark, data_dir))
+    return exposure.spend_at_risk(still_open, common.served_model(spark, data_dir))
+
+
+def open_order_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's ten high-risk open orders with the most value at risk."""
+    still_open = exposure.open_orders(common.labelled_orders(spark, data_dir))
+    return exposure.watchlist(still_open, common.served_model(spark, data_dir))
 
 
 def rescore_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from quayside.queries import common_sql as base
 
-_LATEST_TREES = "FROM model_trees WHERE model_version = (SELECT max(model_version) FROM model_trees)"
+_LATEST_TREES = "FROM model_trees QUALIFY model_version = max(model_version) OVER ()"
 
 _ORDERS = f"""
 SELECT event_id, tenant_id, entity_id AS po_entity_id, supplier, amount_usd::DOUBLE AS amount_usd
@@ -14,7 +14,7 @@ _LOSS = "-ln(if(was_delayed = 1, probability, 1 - probability))"
 
 
 def _walks(rows: str, trees: str, known: str) -> str:
-    """Defines `featured` rows and the `leaves` that their inputs reach, per set of known features."""
+    """Defines the `featured` rows and the `leaves` that they reach, per set of known features."""
     return f"""
     WITH RECURSIVE featured AS MATERIALIZED (
         SELECT *, dense_rank() OVER (ORDER BY supplier_risk_score, amount_usd) AS input_id
@@ -88,7 +88,7 @@ ANSWERED_REQUESTS = f"""
 SELECT request_id, tenant_id, user_id, supplier, amount_usd, supplier_risk_score,
        round(probability, 4) AS delay_probability, probability >= 0.35 AS is_high_risk,
        risk_contribution, amount_contribution, summary
-FROM ({base.with_sentence(_explained(f"FROM ({base.JUDGED_REQUESTS}) WHERE reason IS NULL"))})"""
+FROM ({base.with_sentence(_explained(f"FROM ({base.SCREENED_REQUESTS}) WHERE reason IS NULL"))})"""
 
 ORDER_SCORES = f"""
 SELECT event_id, tenant_id, po_entity_id, supplier, amount_usd, supplier_risk_score, margin,
@@ -99,14 +99,23 @@ ORDER_EXPLANATIONS = f"""
 SELECT event_id, base_value, risk_contribution, amount_contribution, margin
 FROM ({_explained(_ORDERS)})"""
 
+_OPEN_ORDERS = f"""
+FROM ({_scored(base.LABELLED_ORDERS)})
+QUALIFY was_delayed = 0 AND amount_usd > 0 AND order_date >= max(order_date) OVER () - 29"""
+
+WATCHLIST = f"""
+SELECT tenant_id,
+       row_number() OVER (PARTITION BY tenant_id
+                          ORDER BY amount_usd * probability DESC, event_id)::INTEGER AS watch_rank,
+       event_id, po_entity_id, supplier, order_date, amount_usd, probability AS delay_probability,
+       amount_usd * probability AS expected_late_usd
+FROM ({_OPEN_ORDERS}) WHERE flagged QUALIFY watch_rank <= 10"""
+
 SPEND_AT_RISK = f"""
-WITH scored AS ({_scored(base.LABELLED_ORDERS)})
 SELECT tenant_id, supplier, count(*) AS open_orders, count(*) FILTER (flagged) AS high_risk_orders,
        sum(amount_usd)::DECIMAL(22, 2) AS open_spend_usd,
        sum(amount_usd * probability) AS expected_late_usd
-FROM scored
-WHERE was_delayed = 0 AND amount_usd > 0 AND order_date >= (SELECT max(order_date) - 29 FROM scored)
-GROUP BY ALL"""
+FROM ({_OPEN_ORDERS}) GROUP BY ALL"""
 
 RESCORED_LOG = f"""
 SELECT prediction_id, tenant_id, prediction_value AS old_probability, is_high_risk AS old_high_risk,

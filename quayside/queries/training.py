@@ -106,3 +106,9 @@ def predict_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each tenant's daily orders for the last two weeks from the time before them."""
     return forecast.forecast_daily_orders(common.daily_summary(spark, data_dir))
+
+
+def forecast_upcoming_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each tenant's daily orders for the two weeks after the newest order."""
+    ahead = forecast.forecast_daily_orders(common.daily_summary(spark, data_dir), hold_out=False)
+    return ahead.drop("actual_orders")

@@ -23,7 +23,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside the cluster's shared checkpoint folder, kept until the application ends."""
+    """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
     return files.new_temporary_folder(spark, _shared_root(spark), f"quayside-{label}")
 
 

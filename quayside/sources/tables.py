@@ -97,7 +97,9 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*column_names(self.schema)) if self.schema else rows
 
-    def _write(self, rows: DataFrame, mode: str, conditions: Mapping[str, Column]) -> dict[str, int]:
+    def _write(
+        self, rows: DataFrame, mode: str, conditions: Mapping[str, Column]
+    ) -> dict[str, int]:
         # Counting in the writing stage stays exact when earlier stages are retried.
         conditions = {**conditions, "rows": F.lit(True)}
         observation = Observation()

@@ -41,7 +41,8 @@ def distinct_in_stream(rows: DataFrame) -> DataFrame:
 
     def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from pa.table(batch).group_by(columns, use_threads=False).aggregate([]).to_batches()
+            unique = pa.table(batch).group_by(columns, use_threads=False).aggregate([])
+            yield from unique.to_batches()
 
     return rows.mapInArrow(drop_repeats, rows.schema).distinct()
 

@@ -19,7 +19,7 @@ from tests.builders import arrow_table, at, message_body, order
 TENANTS = ["t1", "t1", "t1", "t1", "t2", "t2", "T1", "", "stranger"]
 SUPPLIERS = [
     *["Acme"] * 4,
-    *("acme", " Acme\t", "Café  Sud", "Café Sud", "Bolt", "\U0001f69a", "～"),
+    *("acme", " Acme\t", "Caf\u00e9  Sud", "Cafe\u0301 Sud", "Bolt", "\U0001f69a", "\uff5e"),
     *("", " ", None),
 ]
 AMOUNTS = [
@@ -49,10 +49,12 @@ DAYS = [-21_000, 0, 1, 2, 30, 31, 365, 366, *range(380, 440)]
 TIMES_OF_DAY = [timedelta(0), timedelta(0), timedelta(hours=11), timedelta(days=1, microseconds=-1)]
 REQUEST_AMOUNTS = [100.0, 100.0, 2500.5, 40000.0, 1e-9, 1e300, 0.0, -5.0, math.nan, math.inf, None]
 CONTRIBUTIONS = [0.25, -0.25, 0.0, -0.0, -1.0312, 0.0001, math.nan, -math.inf, None]
+TREE_VERSIONS_AND_DEPTHS = [(9, 4), (9, 3), (9, 0), (9, 2), (4, 2), (2, 0)]
 EMAILS = [
     *("ann@shop.example", " ann@SHOP.example ", "Ann@shop.example", "u1@shop.example"),
     *("bo@a.b.example", "cy@x.example", "di@x.example", "ed@x.example", "x" * 260 + "@x.example"),
-    *("no-at", "@x.example", "a@@x.example", "a b@x.example", "a@example", "a@x..example", "", None),
+    *("no-at", "@x.example", "a@@x.example", "a b@x.example", "a@example", "a@x..example"),
+    *("", None),
 ]
 
 
@@ -71,6 +73,7 @@ def _event(generator: random.Random) -> dict:
         "po_entity_id": pick([*order_ids, "nowhere", None]),
         "reason": pick(["storm", "customs", "", None]),
         "sku": pick(["a", "a", "a", "b", "", None]),
+        "unit_price_usd": pick(AMOUNTS),
         "sku-note": pick(["two\nlines", "x|y=z"]),
     }
     row = {
@@ -78,7 +81,7 @@ def _event(generator: random.Random) -> dict:
         "tenant_id": pick(TENANTS),
         "event_type": pick([*schemas.EVENT_TYPES, *schemas.EVENT_TYPES[:2], schemas.ORDER_CREATED]),
         "entity_id": pick(order_ids),
-        "payload": dict(generator.sample(sorted(payload.items()), pick([0, 6, 7, 8, 8, 8, 8, 8]))),
+        "payload": dict(generator.sample(sorted(payload.items()), pick([0, 7, 8, 9, 9, 9, 9, 9]))),
         "event_time": _instant(pick),
     }
     if generator.random() < 0.15:
@@ -148,7 +151,7 @@ def odd_rows(seed: int = 7) -> dict[str, list]:
                 "outbox_id": number,
                 "supplier": pick(SUPPLIERS),
                 "amount_usd": pick([Decimal("0.00"), Decimal("-9999999999.99"), None]),
-                "reason": pick(['say "no"\\\n \U0001f327', None]),
+                "reason": pick(['say "no"\\\n\u2028\U0001f327', None]),
                 "delay_days": pick([0, -3, None]),
             }
             for number in range(150)
@@ -204,10 +207,10 @@ def odd_rows(seed: int = 7) -> dict[str, list]:
             for tenant, name in (("t1", "One"), ("t2", "Two"), ("idle", "Idle"))
         ],
         "app_roles": [("r1", "buyer", "{}"), ("r2", "Viewer", "{}")],
-        "supplier_scores": [("Acme", 0.75), ("Café  Sud", 0.25), ("", 0.125), ("Gone", 0.25)],
+        "supplier_scores": [("Acme", 0.75), ("Caf\u00e9  Sud", 0.25), ("", 0.125), ("Gone", 0.25)],
         "model_trees": [
             (100 - number, version, _tree(generator, depth))
-            for number, (version, depth) in enumerate([(9, 4), (9, 3), (9, 0), (9, 2), (4, 2), (2, 0)])
+            for number, (version, depth) in enumerate(TREE_VERSIONS_AND_DEPTHS)
         ],
     }
 

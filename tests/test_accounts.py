@@ -11,7 +11,7 @@ from quayside.sources.inputs import read_input
 from tests.comparison import assert_same_rows, records, rows
 
 
-def judge_one_by_one(signups, users):
+def screen_one_by_one(signups, users):
     taken = {user["email"] for user in users}
     for signup in sorted(signups, key=lambda row: (row["requested_at"], row["signup_id"])):
         local, at_sign, domain = (signup["email"] or "").strip(" ").partition("@")
@@ -34,19 +34,19 @@ def load(spark, data_dir):
     signups, users, tenants = (
         records(read_input(spark, data_dir, name)) for name in ("signups", "app_users", "tenants")
     )
-    return list(judge_one_by_one(signups, users)), users, tenants
+    return list(screen_one_by_one(signups, users)), users, tenants
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_outcomes(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    judged, users, tenants = load(spark, data_dir)
+    screened, users, tenants = load(spark, data_dir)
     found = records(queries.register_users(spark, data_dir))
     outcomes = {row["signup_id"]: row for row in found}
-    assert len(found) == len(outcomes) == len(judged)
+    assert len(found) == len(outcomes) == len(screened)
     known = {tenant["tenant_name"]: tenant["tenant_id"] for tenant in tenants}
     tenant_ids, user_ids = dict(known), [user["user_id"] for user in users]
-    for signup in judged:
+    for signup in screened:
         outcome, name = outcomes[signup["signup_id"]], signup["tenant_name"]
         assert (outcome["email"], outcome["status"]) == (signup["email"], signup["status"])
         if signup["status"] == "registered":
@@ -60,8 +60,8 @@ def test_outcomes(spark, request, tables):
 
 
 def test_tenants_after_the_merge(spark, odd_dir):
-    judged, users, tenants = load(spark, odd_dir)
-    added = Counter(signup["tenant_name"] for signup in judged if signup["status"] == "registered")
+    screened, users, tenants = load(spark, odd_dir)
+    added = Counter(row["tenant_name"] for row in screened if row["status"] == "registered")
     before = Counter(user["tenant_id"] for user in users)
     known = {tenant["tenant_name"]: tenant for tenant in tenants}
     merged = records(queries.tenant_get_or_create(spark, odd_dir))

@@ -65,7 +65,8 @@ def test_distinct_counts(spark, request, tables):
         FROM (SELECT *, unnest([strftime(event_time, '%Y-%m'), 'all']) AS period
               FROM ({base.SILVER}))
         GROUP BY ALL"""
-    exact = {(row["tenant_id"], row["period"]): row for row in records(run_sql(statement, data_dir))}
+    counted = records(run_sql(statement, data_dir))
+    exact = {(row["tenant_id"], row["period"]): row for row in counted}
     found = records(reports.approx_distinct_counts(spark, data_dir))
     assert len(found) == len(exact)
     for row in found:
@@ -91,7 +92,8 @@ def test_distinct_counts_of_many_values_seen_in_several_months(spark):
 def test_a_flat_baseline_flags_nothing_and_a_varying_one_flags_a_spike(spark):
     def history(tenant, amounts):
         days = (date(2026, 1, 1) + timedelta(days=number) for number in range(len(amounts)))
-        return [(tenant, day, schemas.ORDER_CREATED, 1, Decimal(a)) for day, a in zip(days, amounts)]
+        spend = zip(days, map(Decimal, amounts))
+        return [(tenant, day, schemas.ORDER_CREATED, 1, amount) for day, amount in spend]
 
     rows = history("flat", ["0.10"] * 28 + ["900"]) + history("varying", ["9", "11"] * 14 + ["900"])
     flagged = tenants.spend_anomalies(frame(spark, schemas.DAILY_TENANT_SUMMARY, rows))

@@ -31,7 +31,7 @@ def test_amounts(spark, ansi):
         "0e99": "0",
         "1e-999999999": "0",
     }
-    bad = ["9999999999.995", "1e999999999", "1,250.00", "$5", "NaN", "1e", "1d", "٤", "", None]
+    bad = ["9999999999.995", "1e999999999", "1,250.00", "$5", "NaN", "1e", "1d", "\u0664", "", None]
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         found = evaluate(spark, numbers.parse_amount, [*readable, *bad])
     assert found == [*map(Decimal, readable.values()), *[None] * len(bad)]
@@ -49,7 +49,7 @@ def test_whole_numbers(spark, ansi):
         "-2147483648": -2147483648,
         "0." + "9" * 50: 0,
     }
-    bad = ["2147483648", "1e2", "1.2.3", "1 2", ".", "-", "٤", "", None]
+    bad = ["2147483648", "1e2", "1.2.3", "1 2", ".", "-", "\u0664", "", None]
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         found = evaluate(spark, numbers.parse_whole_number, [*readable, *bad])
     assert found == [*readable.values(), *[None] * len(bad)]
@@ -83,8 +83,8 @@ def test_payload_text_sorts_by_key_and_skips_nulls(spark):
 
 
 def test_normal_names(spark):
-    names = [" CAFÉ \t Sud\n", "a b", " ", None]
-    assert evaluate(spark, text.normal_name, names) == ["café sud", "a b", "", None]
+    names = [" CAF\u00c9 \t Sud\n", "a b", " ", None]
+    assert evaluate(spark, text.normal_name, names) == ["caf\u00e9 sud", "a b", "", None]
 
 
 def test_emails_are_lower_cased_after_the_first_at_only(spark):
@@ -103,12 +103,14 @@ def test_email_shapes(spark):
 
 
 def test_log_loss_stays_finite_at_extreme_margins(spark):
-    losses = evaluate(spark, lambda m: numbers.log_loss(m, F.lit(1)), [0.0, 900.0, -900.0], "double")
+    margins = [0.0, 900.0, -900.0]
+    losses = evaluate(spark, lambda margin: numbers.log_loss(margin, F.lit(1)), margins, "double")
     assert losses == pytest.approx([math.log(2), 0, 900])
 
 
 def test_first_reason_takes_rules_in_order_and_null_as_false(spark):
-    def judge(value):
+    def classify(value):
         return first_reason({"large": value > 9, "positive": value > 0}, otherwise="fine")
 
-    assert evaluate(spark, judge, [10, 1, 0, None], "int") == ["large", "positive", "fine", "fine"]
+    found = evaluate(spark, classify, [10, 1, 0, None], "int")
+    assert found == ["large", "positive", "fine", "fine"]

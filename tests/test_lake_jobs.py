@@ -74,7 +74,8 @@ def test_gold_tables(spark, refreshed):
         "daily_supplier_delay": [("t1", third, "A", 3, 3), ("t2", third, "B", 1, 9)],
     }
     for name, table_rows in expected.items():
-        assert assert_same_rows(lake.gold(name).read(spark), table_rows) == report.rows_written[name]
+        assert_same_rows(lake.gold(name).read(spark), table_rows)
+        assert report.rows_written[name] == len(table_rows)
     assert (report.rows_read, report.rows_written["daily_tenant_summary"]) == (8, 5)
     assert [row.supplier for row in report.top_supplier_delays] == ["B", "A"]
 
@@ -95,7 +96,8 @@ def test_daily_summary_is_stored_in_date_and_type_order(spark, refreshed):
 def test_order_level(spark, refreshed, tenant_scoped, last_row, rate):
     lake = refreshed[0]
     report = jobs.rebuild_order_level(spark, lake, tenant_scoped)
-    stored = lake.gold("order_level").read(spark).select("po_entity_id", "was_delayed", "delay_days")
+    table = lake.gold("order_level")
+    stored = table.read(spark).select("po_entity_id", "was_delayed", "delay_days")
     assert_same_rows(stored, [("P1", 1, 3), ("P1", 1, 0), ("P2", 0, 0), last_row])
     assert (report.rows_written, report.overall_delay_rate) == (4, rate)
     assert ("A", 3, 2, 2 / 3, rate) in rows(report.delay_rate_by_supplier)

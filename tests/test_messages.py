@@ -37,7 +37,7 @@ def test_published_json_gives_back_every_value(spark, request, tables):
         body = json.loads(message["msg_value"], parse_float=Decimal)
         assert set(body) == set(schemas.ENVELOPE_COLUMNS)
         assert message["msg_key"] == body["entity_id"] == source["entity_id"]
-        assert (body["tenant_id"], body["event_type"]) == (source["tenant_id"], source["event_type"])
+        assert all(body[name] == source[name] for name in ("tenant_id", "event_type"))
         stated = {key: source[key] for key in envelope.OUTBOX_PAYLOAD if source[key] is not None}
         assert body["payload"] == stated
         assert message["id_defaulted"] == (source["event_id"] is None)
@@ -60,7 +60,7 @@ def test_decoding_undoes_encoding(spark, odd_dir):
     wrapped = envelope.to_events(outbox, new_id=defaults["event_id"], now=defaults["event_time"])
     decoded = envelope.decode_messages(envelope.encode_events(wrapped), keep=["outbox_id"])
     typed = with_fields(decoded, *SILVER_FIELDS, "reason", "sku").select(*outbox.columns)
-    completed = outbox.withColumns({name: F.coalesce(name, fill) for name, fill in defaults.items()})
+    completed = outbox.withColumns({name: F.coalesce(name, defaults[name]) for name in defaults})
     assert assert_same_rows(typed, completed.where(envelope.is_valid())) > 0
 
 
@@ -70,4 +70,5 @@ def test_quarantine_stores_no_message_twice(spark, odd_dir, tmp_path):
     first = quarantine_messages(messages.where("msg_partition = 0"), table)
     second = quarantine_messages(messages, table)
     assert first > 0 and quarantine_messages(messages, table) == 0
-    assert assert_same_rows(table.read(spark), envelope.unusable_messages(messages)) == first + second
+    stored = assert_same_rows(table.read(spark), envelope.unusable_messages(messages))
+    assert stored == first + second

@@ -26,7 +26,8 @@ def test_null_keys_match_only_on_request(spark):
     facts = frame(spark, "key string", [("a",), ("",), (None,), ("b",)])
     table = frame(spark, "key string, value int", [("a", 1), (None, 2)])
     keys = table.select("key").union(table.select("key"))
-    assert_same_rows(lookup(facts, table, ["key"]), [("a", 1), ("", None), (None, None), ("b", None)])
+    misses = [("", None), (None, None), ("b", None)]
+    assert_same_rows(lookup(facts, table, ["key"]), [("a", 1), *misses])
     assert_same_rows(lookup(facts, table, ["key"], nulls_match=True).dropna(subset="value"), table)
     assert_same_rows(matching(facts, keys), [("a",)])
     assert_same_rows(not_matching(facts, keys, nulls_match=True), [("",), ("b",)])
@@ -126,5 +127,6 @@ def test_join_as_of_equals_a_search_through_all_history(spark, min_age):
     assert len(found) == len(probes)
     for row in found:
         times = [time.replace(tzinfo=None) for time in history[row["key"]]]
-        usable = [t for t in times if row["key"] and row["at"] and min_age <= row["at"] - t <= max_age]
+        can_match = row["key"] and row["at"]
+        usable = [time for time in times if can_match and min_age <= row["at"] - time <= max_age]
         assert row["time"] == max(usable, default=None)

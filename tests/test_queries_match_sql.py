@@ -1,5 +1,7 @@
 """Every query whose result SQL can state must agree with DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from quayside.queries import (
@@ -20,6 +22,7 @@ from quayside.queries import (
     streams,
     streams_sql,
 )
+from quayside.queries.catalog import named_queries
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = {
@@ -51,13 +54,16 @@ STATEMENTS = {
     reports.supplier_rolling_delay_rate: reports_sql.ROLLING_DELAY_RATES,
     reports.top_suppliers_by_spend: reports_sql.TOP_SUPPLIERS,
     reports.delay_reason_breakdown: reports_sql.DELAY_REASONS,
+    reports.supplier_price_trends: reports_sql.PRICE_TRENDS,
     reports.approx_frequent_delay_suppliers: reports_sql.FREQUENTLY_DELAYED,
     reports.latest_stock_levels: reports_sql.LATEST_STOCK,
     reports.daily_spend_anomalies: reports_sql.SPEND_ANOMALIES,
     features.features_as_of: features_sql.FEATURE_LOOKUPS,
+    features.features_as_of_completed_days: features_sql.COMPLETED_DAY_LOOKUPS,
     features.materialize_features: features_sql.ONLINE_FEATURES,
     features.order_features_as_of: features_sql.ORDER_FEATURES,
     features.supplier_risk_as_of_order: features_sql.RISK_AS_OF_ORDER,
+    features.label_maturity: features_sql.LABEL_MATURITY,
     features.training_set: features_sql.TRAINING_SET,
     features.split_profile: features_sql.SPLIT_PROFILE,
     features.supplier_risk_ranking: features_sql.RISK_RANKING,
@@ -65,6 +71,7 @@ STATEMENTS = {
     scoring.score_orders: scoring_sql.ORDER_SCORES,
     scoring.explain_orders: scoring_sql.ORDER_EXPLANATIONS,
     scoring.spend_at_risk: scoring_sql.SPEND_AT_RISK,
+    scoring.open_order_watchlist: scoring_sql.WATCHLIST,
     scoring.rescore_prediction_log: scoring_sql.RESCORED_LOG,
     scoring.feature_importances: scoring_sql.FEATURE_IMPORTANCES,
     scoring.holdout_metrics: scoring_sql.HOLDOUT_METRICS,
@@ -95,10 +102,37 @@ STATEMENTS = {
     streams.stream_predict_delay: scoring_sql.ANSWERED_REQUESTS,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
-@each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    result = query(spark, sample_dir)
-    assert assert_matches_sql(result, STATEMENTS[query], sample_dir) > 0
+def check(spark, data_dir, query) -> int:
+    result = query(spark, data_dir)
+    if query in STATEMENTS:
+        return assert_matches_sql(result, STATEMENTS[query], data_dir)
+    return result.toArrow().num_rows
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases of this module, running a few at a time: each alone leaves cores idle."""
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["query"]): pool.submit(
+            check, spark, request.getfixturevalue(case["tables"]), case["query"]
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_query_agrees_with_sql(checks, tables, query):
+    assert checks[tables, query].result() > 0
+
+
+@pytest.mark.parametrize("query", named_queries().values())
+@pytest.mark.parametrize("tables", ["empty_dir"])
+def test_query_copes_without_data(checks, tables, query):
+    checks[tables, query].result()

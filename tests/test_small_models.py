@@ -102,7 +102,8 @@ def test_effects_equal_a_dense_ridge_regression(spark, request, tables):
 
 def test_effects_are_the_same_when_the_tenants_are_too_many_to_solve_directly(spark):
     rows = [("t1", "A", 1)] * 40 + [("t1", "B", 0)] * 25 + [("t2", "A", 0), ("t2", None, 1)]
-    orders = frame(spark, "tenant_id string, supplier string, was_delayed int", rows + [("", "", 1)])
+    rows.append(("", "", 1))
+    orders = frame(spark, "tenant_id string, supplier string, was_delayed int", rows)
     found = effects.supplier_tenant_effects(orders, max_direct_tenants=1)
     assert_same_rows(found, dense_effects(table_of(orders)))
 
@@ -122,13 +123,15 @@ def test_predicted_delay_days_cover_all_rows_and_ignore_test_delays(spark, odd_d
     expected = f"""
         WITH late AS (FROM ({base.SPLIT_ORDERS}) WHERE was_delayed = 1)
         SELECT tenant_id, po_entity_id, order_date, supplier, amount_usd, delay_days,
-               (SELECT coalesce(avg(t.delay_days) FILTER (t.supplier = o.supplier), avg(t.delay_days))
+               (SELECT coalesce(avg(t.delay_days) FILTER (t.supplier = o.supplier),
+                                avg(t.delay_days))
                 FROM late t WHERE t.is_train) AS baseline_days
         FROM late o WHERE NOT is_train"""
     assert assert_matches_sql(result.drop("predicted_days"), expected, odd_dir) > 0
     assert np.isfinite(table_of(result).predicted_days).all()
     hidden = split.withColumn("delay_days", F.when(F.col("is_train"), F.col("delay_days")))
-    assert_same_rows(duration.predict_delay_days(hidden).drop("delay_days"), result.drop("delay_days"))
+    blind = duration.predict_delay_days(hidden)
+    assert_same_rows(blind.drop("delay_days"), result.drop("delay_days"))
 
 
 @each_input
@@ -161,7 +164,8 @@ def test_forecast_learns_weekdays_and_departures_but_nothing_held_out(spark):
     weekdays = [day for day in days if day.weekday() < 5]
     rows = [("steady", day, schemas.ORDER_CREATED, 100) for day in weekdays]
     rows += [("left", day, schemas.ORDER_CREATED, 100) for day in weekdays[:60]]
-    summary = frame(spark, schemas.DAILY_TENANT_SUMMARY, [*rows, ("steady", days[-1], rows[0][2], 1)])
+    rows.append(("steady", days[-1], schemas.ORDER_CREATED, 1))
+    summary = frame(spark, schemas.DAILY_TENANT_SUMMARY, rows)
     result = forecast.forecast_daily_orders(summary)
     for row in records(result):
         assert row["forecast_orders"] == pytest.approx(row["actual_orders"], abs=4)
@@ -201,3 +205,15 @@ def test_surrogates_equal_weighted_least_squares(spark, odd_dir):
         steeper = "amount_usd" if abs(fitted[2]) > abs(fitted[1]) else "supplier_risk_score"
         assert row["top_feature"] == (steeper if any(fitted[1:]) else None)
         assert row["agrees_with_shapley"] == (row["top_feature"] == row["shapley_top_feature"])
+
+
+def test_upcoming_orders_cover_two_weeks_at_the_recent_level(spark, sample_dir):
+    ahead = table_of(training.forecast_upcoming_orders(spark, sample_dir))
+    orders = run_sql(gold_sql.LABELLED_ORDERS, sample_dir).to_pandas()
+    last_day = orders.order_date.max()
+    days = [last_day + timedelta(days=number) for number in range(1, 15)]
+    assert sorted(zip(ahead.tenant_id, ahead.forecast_date)) == sorted(
+        product(orders.tenant_id.unique(), days)
+    )
+    last_eight_weeks = (orders.order_date > last_day - timedelta(days=56)).sum()
+    assert ahead.forecast_orders.sum() == pytest.approx(last_eight_weeks / 4, rel=0.1)

@@ -105,7 +105,7 @@ def test_summary_and_online_features(spark, odd_dir, play, output):
 
 def test_an_event_can_be_displaced_again_and_again(spark, tmp_path, output):
     tables, feed = summaries.StreamedSummary(output), Feed(spark, tmp_path, "erp_events")
-    # Each copy is earlier than the last, except for one redelivery; the one without an id is invalid.
+    # Each copy is earlier than the last, except for one redelivery. The fourth is invalid.
     for order_id, day in (("P1", 9), ("P1", 8), ("P1", 8), (None, 7), ("P1", 6)):
         copies = [order(event_id, order_id, f"2026-01-0{day}") for event_id in ("e1", None)]
         feed.deliver(arrow_table(schemas.BRONZE, copies))
@@ -140,7 +140,8 @@ def test_a_late_warning_exactly_48_hours_from_both_merges_two_episodes(spark, tm
     deliveries = [["2026-01-01", "2026-01-05", "2026-01-07T00:00:00.000001"], ["2026-01-03"]]
     sizes = []
     for times in deliveries:
-        feed.deliver(arrow_table(schemas.BRONZE, [low_stock(time, time, sku="a") for time in times]))
+        warnings = [low_stock(time, time, sku="a") for time in times]
+        feed.deliver(arrow_table(schemas.BRONZE, warnings))
         feed.catch_up(lambda stream, run: alerts.start_low_stock_episodes(stream, table, run))
         sizes.append(rows(table.read(spark).select("warnings")))
     assert sizes == [[(1,), (1,), (1,)], [(1,), (3,)]]

@@ -41,7 +41,8 @@ def odd_orders(spark, odd_dir):
 
 def flip_labels_from(orders, day):
     label = F.col("was_delayed")
-    return orders.withColumn("was_delayed", F.when(F.col("order_date") >= day, 1 - label).otherwise(label))
+    flipped = F.when(F.col("order_date") >= day, 1 - label).otherwise(label)
+    return orders.withColumn("was_delayed", flipped)
 
 
 def test_the_model_is_about_as_good_as_the_supplier_score_or_better(spark, sample_dir):
@@ -102,7 +103,8 @@ def test_versions_reload_exactly_and_ignore_test_labels(spark, odd_dir, odd_orde
     features = first.holdout.select(*dataset.FEATURES)
     rescored = with_probability(features, registry.load(spark, 1).ensemble)
     assert_same_rows(rescored, first.holdout.select(*rescored.columns))
-    fitted = f"SELECT supplier, supplier_risk_score AS risk_score FROM ({features_sql.RISK_RANKING})"
+    ranking = features_sql.RISK_RANKING
+    fitted = f"SELECT supplier, supplier_risk_score AS risk_score FROM ({ranking})"
     assert_matches_sql(latest.supplier_scores, fitted, odd_dir)
 
 
@@ -147,7 +149,8 @@ def test_backtest_folds(spark, sample_dir):
     expected = f"""
         WITH o AS (SELECT *, date_trunc('month', order_date)::DATE AS fold_month
                    FROM ({gold_sql.ORDER_LEVEL}))
-        SELECT fold_month, (SELECT count(*) FROM o e WHERE e.order_date < o.fold_month) AS train_rows,
+        SELECT fold_month,
+               (SELECT count(*) FROM o e WHERE e.order_date < o.fold_month) AS train_rows,
                tenant_id, po_entity_id,
                (SELECT coalesce(avg(e.was_delayed) FILTER (e.supplier = o.supplier),
                                 avg(e.was_delayed))
