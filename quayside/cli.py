@@ -4,7 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside import schemas
 from quayside.jobs import accounts, features, lake, messages, serving, training
@@ -27,6 +27,17 @@ from quayside.streaming.serving import start_predictions
 _KAFKA_SCHEME = "kafka://"
 
 
+def _read(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    return Table(location, schema).read_checked(spark)
+
+
+def _bronze_for(spark: SparkSession, location: str, target: Lake) -> DataFrame:
+    """The input of a rebuild, which must not be among the tables that the rebuild replaces."""
+    if target.rebuilds(spark, location):
+        raise SystemExit(f"{location} would be replaced while it is being read")
+    return Table(location, schemas.BRONZE, target.format).read_checked(spark)
+
+
 def _topic(location: str, schema: str) -> Table | KafkaTopic:
     """`kafka://SERVERS/TOPIC`, or else a Parquet folder of messages."""
     if location.startswith(_KAFKA_SCHEME):
@@ -38,19 +49,19 @@ def _model(spark: SparkSession, location: str, supplier_scores: str) -> DelayMod
     """The latest version in a registry or, given separate supplier scores, in a table of trees."""
     if not supplier_scores:
         return ModelRegistry(location).load(spark)
-    trees = Table(location, schemas.MODEL_TREES).read(spark)
-    return latest_model(trees, Table(supplier_scores, schemas.SUPPLIER_SCORES).read(spark))
+    trees = _read(spark, location, schemas.MODEL_TREES)
+    return latest_model(trees, _read(spark, supplier_scores, schemas.SUPPLIER_SCORES))
 
 
 def publish(spark: SparkSession, outbox: str, topic: str) -> None:
     """Publish the valid rows of an outbox table as JSON messages."""
-    rows = Table(outbox, schemas.OUTBOX).read(spark)
+    rows = _read(spark, outbox, schemas.OUTBOX)
     print(f"published {messages.publish_outbox(rows, _topic(topic, schemas.PUBLISHED))} messages")
 
 
 def quarantine(spark: SparkSession, raw_messages: str, output: str) -> None:
     """Add the unusable messages to a quarantine table."""
-    rows = Table(raw_messages, schemas.MESSAGES).read(spark)
+    rows = _read(spark, raw_messages, schemas.MESSAGES)
     stored = messages.quarantine_messages(rows, Table(output, schemas.QUARANTINE))
     print(f"quarantined {stored} messages")
 
@@ -63,8 +74,8 @@ def silver(
     keep_null_ids: bool = False,
 ) -> None:
     """Rebuild the silver and dead-letter tables from a bronze table."""
-    events = Table(bronze, schemas.BRONZE, table_format).read(spark)
-    print(lake.rebuild_silver(events, Lake(lake_root, table_format), keep_null_ids))
+    target = Lake(lake_root, table_format)
+    print(lake.rebuild_silver(_bronze_for(spark, bronze, target), target, keep_null_ids))
 
 
 def gold(spark: SparkSession, lake_root: str, table_format: str = "parquet") -> None:
@@ -90,17 +101,19 @@ def refresh(
     spark: SparkSession, bronze: str, lake_root: str, table_format: str = "parquet"
 ) -> None:
     """Rebuild silver and then the summaries. Meant to be scheduled hourly."""
-    events = Table(bronze, schemas.BRONZE, table_format).read(spark)
-    print(*lake.refresh(events, Lake(lake_root, table_format)), sep="\n")
+    target = Lake(lake_root, table_format)
+    print(*lake.refresh(_bronze_for(spark, bronze, target), target), sep="\n")
 
 
 def merge(spark: SparkSession, live_root: str, bronze: str = "", raw_messages: str = "") -> None:
     """Merge bronze rows or raw messages into the live tables, without a rebuild."""
+    if not (bronze or raw_messages):
+        raise SystemExit("give --bronze, --raw-messages or both")
     live = LiveLake(live_root)
     if bronze:
-        live.merge_events(Table(bronze, schemas.BRONZE).read(spark))
+        live.merge_events(_read(spark, bronze, schemas.BRONZE))
     if raw_messages:
-        live.merge_events(decode_messages(Table(raw_messages, schemas.MESSAGES).read(spark)))
+        live.merge_events(decode_messages(_read(spark, raw_messages, schemas.MESSAGES)))
     live.update_summary(spark)
     live.update_orders(spark)
     print(f"the live tables are at version {live.silver.version(spark)}")
@@ -138,8 +151,8 @@ def predict(
 ) -> None:
     """Answer scoring requests with the latest model, and append them to the prediction log."""
     answered = serving.answer_requests(
-        Table(requests, schemas.SCORING_REQUESTS).read(spark),
-        Table(users, schemas.USERS).read(spark),
+        _read(spark, requests, schemas.SCORING_REQUESTS),
+        _read(spark, users, schemas.USERS),
         _model(spark, model, supplier_scores),
         Table(output, schemas.SCORING_RESPONSES),
         Table(log, schemas.PREDICTION_LOG),
@@ -149,7 +162,7 @@ def predict(
 
 def history(spark: SparkSession, log: str, tenant: str, limit: int = 50) -> None:
     """Show one tenant's newest predictions."""
-    own = for_tenant(Table(log, schemas.PREDICTION_LOG).read(spark), tenant)
+    own = for_tenant(_read(spark, log, schemas.PREDICTION_LOG), tenant)
     prediction_history(own, limit).drop("tenant_id").orderBy("recency").show(limit, truncate=False)
 
 
@@ -159,8 +172,8 @@ def extract(
     """Write one tenant's clean events, users and predictions to new tables."""
     tables = {
         "silver": Lake(lake_root).silver.read(spark),
-        "app_users": Table(users, schemas.USERS).read(spark),
-        "prediction_log": Table(log, schemas.PREDICTION_LOG).read(spark),
+        "app_users": _read(spark, users, schemas.USERS),
+        "prediction_log": _read(spark, log, schemas.PREDICTION_LOG),
     }
     for table in accounts.extract_tenant(spark, tables, tenant, output).values():
         print(f"wrote {table.path}")
@@ -168,7 +181,7 @@ def extract(
 
 def register(spark: SparkSession, signups: str, accounts_root: str, output: str) -> None:
     """Register signups in the account tables, and store the outcome of each."""
-    waiting = Table(signups, schemas.SIGNUPS).read(spark)
+    waiting = _read(spark, signups, schemas.SIGNUPS)
     outcomes = Table(output)
     if outcomes.exists(spark):
         raise SystemExit(f"{output} exists already")
@@ -199,6 +212,12 @@ def stream_silver(
     ingest.start_silver(stream, *tables, StreamRun(checkpoint, every)).awaitTermination()
 
 
+def snapshot_silver(spark: SparkSession, output: str) -> None:
+    """Speed up reads of the tables of stream-silver. It may keep running meanwhile."""
+    for table in ingest.silver_tables(output):
+        table.snapshot(spark)
+
+
 def stream_health(
     spark: SparkSession, topic: str, output: str, checkpoint: str, every: str = ""
 ) -> None:
@@ -248,7 +267,7 @@ def stream_predict(
     """Answer and log scoring requests as they arrive."""
     start_predictions(
         Table(requests, schemas.SCORING_REQUESTS).read_stream(spark),
-        Table(users, schemas.USERS).read(spark),
+        _read(spark, users, schemas.USERS),
         _model(spark, model, supplier_scores),
         Table(log),
         StreamRun(checkpoint, every),
@@ -284,6 +303,7 @@ COMMANDS = (
     register,
     stream_bronze,
     stream_silver,
+    snapshot_silver,
     stream_health,
     stream_summary,
     stream_alerts,

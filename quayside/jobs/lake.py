@@ -88,14 +88,14 @@ def rebuild_order_level(
     spark: SparkSession, lake: Lake, tenant_scoped: bool = False
 ) -> OrderLevelReport:
     """Replace the labelled order table from the stored silver table."""
-    table = lake.gold("order_level")
-    counts = table.replace_counting(
-        orders.order_level(lake.silver.read(spark), tenant_scoped),
+    events = lake.silver.read(spark)
+    counts = lake.gold("order_level").replace_counting(
+        orders.order_level(events, tenant_scoped),
         {"written": F.lit(True), "delayed": F.col("was_delayed") == 1},
     )
     rate = counts["delayed"] / counts["written"] if counts["written"] else None
     log.info("order_level: %d rows, delay rate %s", counts["written"], rate)
-    by_supplier = orders.delay_rate_by_supplier(table.read(spark))
+    by_supplier = orders.delay_rate_by_supplier(events, tenant_scoped)
     return OrderLevelReport(counts["written"], rate, by_supplier)
 
 

@@ -34,6 +34,11 @@ class BoostingParams:
     min_child_weight: float = 10.0
     max_bins: int = 64
 
+    def __post_init__(self) -> None:
+        for name, value in vars(self).items():
+            if not value > 0:
+                raise ValueError(f"{name} must be positive, not {value}")
+
 
 @dataclass(frozen=True)
 class LabelHistogram:

@@ -39,22 +39,34 @@ def roc_area(
         "negatives": F.count_if(F.col(LABEL) == 0),
         **(sums or {}),
     }
-    positives = F.col("positives").cast("double")
-
-    def merge(parts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-        lower_negatives = or_zero(F.sum("negatives").over(earlier_rows(group, order)))
-        ranked = parts.withColumn("wins", F.col("wins") + positives * lower_negatives)
-        return ranked.groupBy(*group).agg(*(total(name).alias(name) for name in (*sums, "wins")))
-
-    scores = (
+    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
+    totals = [total(name).alias(name) for name in sums]
+    lower_in_block = F.sum(negatives).over(earlier_rows([*keys, "block"], "delay_probability"))
+    blocks = (
         scored.groupBy(*keys, "delay_probability")
         .agg(*(aggregate.alias(name) for name, aggregate in sums.items()))
-        .withColumn("wins", positives * F.col("negatives") / 2)
         .withColumn("block", probability_band(F.col("delay_probability"), _SCORE_BLOCKS))
+        .withColumn("wins", positives * (or_zero(lower_in_block) + negatives / 2))
+        .groupBy(*keys, "block")
+        .agg(*totals, F.sum("wins").alias("wins"))
     )
-    groups = merge(merge(scores, [*keys, "block"], "delay_probability"), keys, "block")
-    area = F.try_divide("wins", positives * F.col("negatives"))
-    return groups.select(*keys, *sums, area.alias("roc_auc"))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "positives", "negatives")))
+    wins = F.sum("wins") + _wins_across(in_order)
+    groups = blocks.groupBy(*keys).agg(*totals, wins.alias("wins"))
+    return groups.select(*keys, *sums, F.try_divide("wins", positives * negatives).alias("roc_auc"))
+
+
+def _wins_across(blocks: Column) -> Column:
+    """The pairs of a positive and a lower block's negative, among at most `_SCORE_BLOCKS`."""
+
+    def tally(wins: Column, lower: Column) -> Column:
+        return F.struct(wins.alias("wins"), lower.alias("lower"))
+
+    def add(so_far: Column, block: Column) -> Column:
+        lower = so_far["lower"]
+        return tally(so_far["wins"] + block["positives"] * lower, lower + block["negatives"])
+
+    return F.aggregate(blocks, tally(F.lit(0.0), F.lit(0.0)), add)["wins"]
 
 
 def classification_metrics(scored: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,8 +38,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
     """The first `limit` rows of the table, numbered from 1 in the column `rank`."""
-    kept = rows.orderBy(*order).limit(limit)
-    return kept.withColumn(rank, F.row_number().over(Window.orderBy(*order)))
+    kept = rows.orderBy(*order).limit(limit).coalesce(1).sortWithinPartitions(*order)
+    # In a single partition, these ids count from 0 without gaps.
+    return kept.withColumn(rank, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def top_per_group(
@@ -78,9 +80,12 @@ def number_rows(
         .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
         "ranges",
     )
-    # One row per shuffle partition, so small enough for one window and a broadcast.
+    # One row per shuffle partition, so small enough to collect and to broadcast.
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
-    last_number = F.sum("rows").over(Window.orderBy("_range"))
-    shifts = sizes.select("_range", (last_number - F.col("last_id")).alias("_shift"))
+    ranges = sizes.toArrow().sort_by("_range")
+    shift = ranges["rows"].to_numpy().cumsum() - ranges["last_id"].to_numpy()
+    shifts = rows.sparkSession.createDataFrame(
+        pa.table({"_range": ranges["_range"], "_shift": shift})
+    )
     position = (F.col("_id") + F.col("_shift")).alias(number)
     return ranged.join(F.broadcast(shifts), "_range").select(*rows.columns, position)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import utc_day
-from quayside.functions.numbers import or_zero
+from quayside.functions.numbers import or_zero, total
 from quayside.operators.joins import lookup, not_matching, splittable_join, stack
 from quayside.plans.silver import of_type
 from quayside.schemas import ORDER_CREATED, SHIPMENT_DELAYED
@@ -27,6 +27,10 @@ def purchase_orders(silver: DataFrame) -> DataFrame:
     )
 
 
+def _match_keys(tenant_scoped: bool) -> tuple[str, ...]:
+    return ORDER_KEYS if tenant_scoped else ("po_entity_id",)
+
+
 def _labelled(orders: DataFrame) -> DataFrame:
     """Any stated number of days, even zero or less, marks an order as delayed."""
     label = F.col("delay_days").isNotNull().cast("int").alias("was_delayed")
@@ -41,7 +45,7 @@ def order_level(silver: DataFrame, tenant_scoped: bool = False) -> DataFrame:
     from its two halves because Spark can split a flood of reports on one id, such as a placeholder,
     only in an inner join. Use `labelled_orders` where each order must count once.
     """
-    keys = ORDER_KEYS if tenant_scoped else ("po_entity_id",)
+    keys = _match_keys(tenant_scoped)
     orders = purchase_orders(silver).drop("event_id")
     reports = of_type(silver, SHIPMENT_DELAYED).select(*keys, "delay_days")
     reported = splittable_join(orders, reports, keys, "inner")
@@ -76,37 +80,55 @@ def with_first_report(silver: DataFrame) -> DataFrame:
 
 
 def label_maturity(silver: DataFrame) -> DataFrame:
-    """Delayed orders by the days until their first report, with the share known by that day.
+    """Each tenant's late orders by the days until their first report, and the share known by then.
 
-    Younger orders still look punctual, so this tells how many recent days training should distrust.
+    Younger orders still look punctual, so this tells how long a tenant's labels are provisional.
     A report that precedes its order counts as day 0.
     """
     wait = F.greatest(F.datediff(utc_day("reported_at"), utc_day("order_time")), F.lit(0))
     waits = (
         with_first_report(silver)
         .where(F.col("reported_at").isNotNull())
-        .groupBy(wait.alias("days_to_report"))
+        .groupBy("tenant_id", wait.alias("days_to_report"))
         .agg(F.count("*").alias("delayed_orders"))
     )
     # One row per number of days, so the calendar bounds the window.
-    so_far = Window.orderBy("days_to_report")
+    so_far = Window.partitionBy("tenant_id").orderBy("days_to_report")
     ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = F.sum("delayed_orders")
     return waits.withColumn("known_share", known.over(so_far) / known.over(ever))
 
 
-def supplier_delay_totals(orders: DataFrame) -> DataFrame:
-    """Rows, delayed rows, delay rate and delay days per supplier; null is a supplier too."""
-    return orders.groupBy("supplier").agg(
-        F.count("*").alias("order_rows"),
-        F.sum("was_delayed").alias("delayed_rows"),
-        (F.sum("was_delayed") / F.count("*")).alias("delay_rate"),
-        F.sum("delay_days").alias("total_delay_days"),
+def supplier_delay_totals(silver: DataFrame, tenant_scoped: bool = False) -> DataFrame:
+    """Rows, delayed rows, delay rate and delay days of `order_level`, per supplier or null.
+
+    Reports are totalled per order id first, so the pairs that are counted are never formed.
+    """
+    keys = _match_keys(tenant_scoped)
+    reports = (
+        of_type(silver, SHIPMENT_DELAYED)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("reports"),
+            F.count("delay_days").alias("reports_with_days"),
+            F.sum("delay_days").alias("days"),
+        )
+    )
+    order_rows, delayed_rows = F.sum(F.coalesce("reports", F.lit(1))), total("reports_with_days")
+    return (
+        lookup(purchase_orders(silver), reports, keys)
+        .groupBy("supplier")
+        .agg(
+            order_rows.alias("order_rows"),
+            delayed_rows.alias("delayed_rows"),
+            (delayed_rows / order_rows).alias("delay_rate"),
+            total("days").alias("total_delay_days"),
+        )
     )
 
 
-def delay_rate_by_supplier(orders: DataFrame) -> DataFrame:
-    """Each supplier's delay rate, beside the rate of the whole order table."""
-    rates = supplier_delay_totals(orders).drop("total_delay_days")
+def delay_rate_by_supplier(silver: DataFrame, tenant_scoped: bool = False) -> DataFrame:
+    """Each supplier's delay rate in `order_level`, beside the rate of that whole table."""
+    rates = supplier_delay_totals(silver, tenant_scoped).drop("total_delay_days")
     overall = rates.agg(F.sum("delayed_rows") / F.sum("order_rows"))
     return rates.withColumn("overall_delay_rate", overall.scalar())

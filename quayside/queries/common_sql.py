@@ -103,6 +103,13 @@ def first_copies(events: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {COPY_ORDER}) = 1"""
 
 
+def dead_letters(events: str) -> str:
+    """The ids whose first copy is invalid, with the reason."""
+    return f"""
+    SELECT {ENVELOPE}, {VALIDATION_ERROR} AS validation_error
+    FROM ({first_copies(events)}) WHERE validation_error IS NOT NULL"""
+
+
 def daily_summary(silver: str) -> str:
     """The daily tenant summary of a silver table."""
     return f"""

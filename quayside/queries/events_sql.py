@@ -10,9 +10,7 @@ FROM ({base.DECODED_MESSAGES}) WHERE reason IS NOT NULL"""
 
 SILVER_EVENTS = f"SELECT {base.SILVER_COLUMNS} FROM ({base.SILVER})"
 
-DEAD_LETTERS = f"""
-SELECT {base.ENVELOPE}, {base.VALIDATION_ERROR} AS validation_error
-FROM ({base.first_copies(base.BRONZE)}) WHERE validation_error IS NOT NULL"""
+DEAD_LETTERS = base.dead_letters(base.BRONZE)
 
 RUN_COUNTS = f"""
 SELECT (SELECT count(*) FROM erp_events) AS rows_read,
@@ -99,3 +97,8 @@ WITH spellings AS (
 SELECT *, first_value(supplier) OVER (PARTITION BY normal_name ORDER BY order_count DESC, supplier)
               AS main_spelling
 FROM spellings WHERE normal_name <> '' QUALIFY count(*) OVER (PARTITION BY normal_name) > 1"""
+
+DAILY_LAGS = f"""
+SELECT received_at::DATE AS received_date,
+       list((epoch_us(received_at) - epoch_us(event_time)) / 1e6) AS lags
+FROM ({base.DECODED_MESSAGES}) WHERE event_time IS NOT NULL GROUP BY ALL"""

@@ -54,7 +54,7 @@ def supplier_risk_as_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days pass before a late order is reported, and so before its label is final."""
+    """How many days each tenant takes to report a late order, and so to settle its label."""
     events = common.clean_events(spark, data_dir, "supplier", "po_entity_id", "delay_days")
     return orders.label_maturity(events)
 

@@ -43,18 +43,18 @@ LEFT JOIN (FROM latest WHERE event_type = 'inventory_low_stock') s USING (tenant
 
 _ORDERS_WITH_FIRST_REPORT = f"""
 WITH events AS ({base.SILVER})
-SELECT event_id, supplier, event_time AS order_time,
+SELECT event_id, tenant_id, supplier, event_time AS order_time,
        (SELECT min(d.event_time) FROM events d
         WHERE d.event_type = 'shipment_delayed' AND d.delay_days IS NOT NULL
           AND d.tenant_id = o.tenant_id AND d.po_entity_id = o.entity_id) AS reported_at
 FROM events o WHERE event_type = 'purchase_order_created'"""
 
 LABEL_MATURITY = f"""
-SELECT days_to_report, count(*) AS delayed_orders, max(known_share) AS known_share
-FROM (SELECT greatest(reported_at::DATE - order_time::DATE, 0)::INTEGER AS days_to_report,
-             cume_dist() OVER (ORDER BY days_to_report) AS known_share
+SELECT tenant_id, days_to_report, count(*) AS delayed_orders, max(known_share) AS known_share
+FROM (SELECT *, greatest(reported_at::DATE - order_time::DATE, 0)::INTEGER AS days_to_report,
+             cume_dist() OVER (PARTITION BY tenant_id ORDER BY days_to_report) AS known_share
       FROM ({_ORDERS_WITH_FIRST_REPORT}) WHERE reported_at IS NOT NULL)
-GROUP BY days_to_report"""
+GROUP BY tenant_id, days_to_report"""
 
 RISK_AS_OF_ORDER = f"""
 WITH order_rows AS ({_ORDERS_WITH_FIRST_REPORT})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.concurrency import map_concurrently
 from quayside.jobs import lake as jobs
 from quayside.jobs.incremental import LiveLake
 from quayside.operators.joins import stack
@@ -68,8 +69,11 @@ def export_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily summary and the order table as plain Parquet, and return both, stacked."""
     lake = Lake(scratch_folder(spark, "lake"))
     events = materialize(common.clean_events(spark, data_dir, *silver.SILVER_FIELDS), "events")
-    lake.gold("daily_tenant_summary").replace(summaries.daily_tenant_summary(events))
-    lake.gold("order_level").replace(orders.order_level(events))
+    gold = {
+        "daily_tenant_summary": summaries.daily_tenant_summary(events),
+        "order_level": orders.order_level(events),
+    }
+    map_concurrently(spark, lambda name: lake.gold(name).replace(gold[name]), gold)
     exports = {name: lake.export(name).read(spark) for name in jobs.export_gold(spark, lake)}
     return _stacked(exports, "export_name", _STACKED_EXPORT_COLUMNS).select(
         "export_name",
@@ -130,7 +134,7 @@ def top_supplier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_rate_by_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each supplier runs late, beside the overall rate."""
-    return orders.delay_rate_by_supplier(common.order_level(spark, data_dir))
+    return orders.delay_rate_by_supplier(common.clean_events(spark, data_dir, *orders.ORDER_FIELDS))
 
 
 def order_level_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +146,7 @@ def messages_to_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a lake from the raw messages alone, and return its supplier delay rates."""
     lake = Lake(scratch_folder(spark, "lake"))
     jobs.backfill_orders(read_input(spark, data_dir, "erp_messages"), lake)
-    return orders.supplier_delay_totals(lake.gold("order_level").read(spark))
+    return orders.supplier_delay_totals(lake.silver.read(spark))
 
 
 def late_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

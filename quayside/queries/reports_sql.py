@@ -87,3 +87,24 @@ WITH days AS (
 SELECT *, active_days >= 14 AND baseline_sd > 0
           AND abs(spend_usd - baseline_mean) > 3 * baseline_sd AS is_anomaly
 FROM baselines"""
+
+# The exact figures behind the reports that estimate or that write prose.
+
+ORDER_AMOUNTS = f"""
+SELECT tenant_id, list(amount_usd) AS amounts FROM ({base.SILVER})
+WHERE event_type = 'purchase_order_created' AND amount_usd IS NOT NULL GROUP BY ALL"""
+
+EXACT_DISTINCT_COUNTS = f"""
+SELECT tenant_id, period, count(*) AS event_count, count(DISTINCT supplier) AS suppliers,
+       count(DISTINCT payload['sku']) AS skus, count(DISTINCT entity_id) AS entities
+FROM (SELECT *, unnest([strftime(event_time, '%Y-%m'), 'all']) AS period FROM ({base.SILVER}))
+GROUP BY ALL"""
+
+HEADLINE_FIGURES = f"""
+SELECT tenant_id, tenant_name, coalesce(placed, 0) AS order_count, coalesce(spend, 0) AS spend_usd,
+       coalesce(late, 0) AS delayed_orders, coalesce(asked, 0) AS predictions
+FROM (SELECT tenant_id, count(*) AS placed, sum(amount_usd) AS spend,
+             sum(was_delayed)::BIGINT AS late
+      FROM ({base.LABELLED_ORDERS}) GROUP BY ALL)
+FULL JOIN (SELECT tenant_id, count(*) AS asked FROM prediction_log GROUP BY ALL) USING (tenant_id)
+FULL JOIN tenants USING (tenant_id)"""

@@ -25,6 +25,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or lies below it, however the two are spelled."""
+
+    def absolute(text: str) -> str:
+        file_system, location = _resolve(spark, text)
+        return f"{file_system.makeQualified(location).toString()}/"
+
+    return absolute(path).startswith(absolute(folder))
+
+
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a unique name that is removed when the application ends."""
     file_system, location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")

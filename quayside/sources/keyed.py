@@ -28,15 +28,15 @@ class KeyedTable:
 
     Each write adds one numbered, `signed` change set. A write therefore costs only its own rows,
     becomes visible at once or not at all, and can be followed by the tables that are derived from
-    this one. Writing a `version` that exists does nothing, which makes retries safe. Every
-    `snapshot_every` writes, the current rows are stored whole, so a read never combines more change
-    sets than that. Nothing is deleted. There must be one writer at a time.
+    this one. Writing a `version` that exists does nothing, which makes retries safe. Reads start
+    from the last `snapshot`, which is taken every `snapshot_every` writes unless that is None.
+    Nothing is deleted. There must be one writer at a time.
     """
 
     path: str
     schema: str
     keys: tuple[str, ...]
-    snapshot_every: int = 100
+    snapshot_every: int | None = 100
 
     def version(self, spark: SparkSession) -> int:
         """The number of the newest change set, 0 before the first."""
@@ -100,6 +100,12 @@ class KeyedTable:
         """Make the table hold exactly `rows`, writing only the rows that differ."""
         self.replace_rows(self.read(rows.sparkSession), rows)
 
+    def snapshot(self, spark: SparkSession) -> None:
+        """Store the current rows whole, so that reads need none of the change sets so far."""
+        version = self.version(spark)
+        if len(self._folders(spark, version)) > 1:
+            self._store(signed(self.read(spark, version)), "snapshots", version)
+
     def _committed(self, spark: SparkSession, kind: str) -> dict[int, str]:
         return files.committed_versions(spark, f"{self.path}/{kind}")
 
@@ -111,8 +117,8 @@ class KeyedTable:
             raise ValueError(f"{self.path} is at version {latest}, so {version} cannot be written")
         if version > latest:
             self._store(changes, "changes", version)
-        if len(self._folders(spark, version)) > self.snapshot_every:
-            self._store(signed(self.read(spark)), "snapshots", version)
+        if self.snapshot_every and len(self._folders(spark, version)) > self.snapshot_every:
+            self.snapshot(spark)
 
     def _store(self, changes: DataFrame, kind: str, version: int) -> None:
         stamp = F.lit(version).cast("bigint").alias(_VERSION)

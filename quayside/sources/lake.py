@@ -2,7 +2,10 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from quayside import schemas
+from quayside.sources import files
 from quayside.sources.tables import Table
 
 GOLD_SCHEMAS = {
@@ -43,3 +46,8 @@ class Lake:
     def export(self, name: str) -> Table:
         """The plain Parquet export of a gold table."""
         return Table(f"{self.root}/exports/{name}")
+
+    def rebuilds(self, spark: SparkSession, path: str) -> bool:
+        """Whether `path` lies among the tables that the rebuild jobs replace."""
+        layers = ("silver", "gold", "exports")
+        return any(files.is_inside(spark, path, f"{self.root}/{layer}") for layer in layers)

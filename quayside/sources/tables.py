@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 from quayside.sources import files
 
+# A stream works off a backlog in batches of about this size, so that a failure loses little work.
+BATCH_BYTES = 256 * 2**30
+
 
 @cache
 def column_names(schema: str) -> tuple[str, ...]:
@@ -49,12 +52,21 @@ class Table:
         """The table's current rows."""
         return self._conform(self._reader(spark.read).load(self.path))
 
+    def read_checked(self, spark: SparkSession) -> DataFrame:
+        """The current rows, unless the files lack declared columns, which would read as nulls."""
+        stored = spark.read.format(self.format).load(self.path).columns
+        if missing := [name for name in column_names(self.schema) if name not in stored]:
+            raise ValueError(f"{self.path} lacks the columns {', '.join(missing)}")
+        return self.read(spark)
+
     def read_or_empty(self, spark: SparkSession) -> DataFrame:
         """The table's current rows, or none if it has never been written."""
         return self.read(spark) if self.exists(spark) else no_rows(spark, self.schema)
 
     def read_stream(self, spark: SparkSession, **options: Any) -> DataFrame:
         """The table's rows as a stream, from the earliest file on."""
+        if "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
         path = self.path
         if files.is_file(spark, path):
             # The file source takes folders and patterns only, so name the file by a pattern.

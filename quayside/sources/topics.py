@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 EVENT_TOPIC = "raw.erp.events"
 # Producer settings: wait for all replicas, retry, and batch briefly.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "10"}
+# Consumer settings: start at the beginning, and work off a backlog in bounded batches.
+CONSUMER_OPTIONS = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": "100000000"}
 
 
 def from_records(records: DataFrame) -> DataFrame:
@@ -38,8 +40,8 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession, **options: Any) -> DataFrame:
         """The topic's messages as a stream, from the earliest offset on."""
-        settings = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
-        return from_records(spark.readStream.format("kafka").options(**settings | options).load())
+        settings = {"subscribe": self.name, **CONSUMER_OPTIONS, **self._connection(), **options}
+        return from_records(spark.readStream.format("kafka").options(**settings).load())
 
     def append(self, messages: DataFrame) -> int:
         """Send messages at least once; returns their number."""

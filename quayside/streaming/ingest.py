@@ -26,17 +26,20 @@ def start_bronze(messages: DataFrame, bronze: Table, run: StreamRun) -> Streamin
 
 
 def silver_tables(root: str) -> tuple[KeyedTable, KeyedTable]:
-    """The silver and dead-letter tables that `start_silver` keeps."""
+    """The silver and dead-letter tables that `start_silver` keeps.
+
+    They are too large to rewrite inside a batch, so their snapshots are a job of their own.
+    """
     return (
-        KeyedTable(f"{root}/events", schemas.SILVER, ("event_id",)),
-        KeyedTable(f"{root}/rejects", schemas.DEAD_LETTER, ("event_id",)),
+        KeyedTable(f"{root}/events", schemas.SILVER, ("event_id",), snapshot_every=None),
+        KeyedTable(f"{root}/rejects", schemas.DEAD_LETTER, ("event_id",), snapshot_every=None),
     )
 
 
 def start_silver(
     messages: DataFrame, silver: KeyedTable, dead_letter: KeyedTable, run: StreamRun
 ) -> StreamingQuery:
-    """Keep silver and the dead letters current without ever reading them.
+    """Keep silver and the dead letters current without looking anything up in them.
 
     The state store holds each id's first copy so far, so a batch costs only its own rows. An id
     moves to the other table when an earlier copy of the other validity turns up.

@@ -94,3 +94,15 @@ def test_small_commands(spark, odd_dir, tmp_path, run):
     assert_matches_sql(stored, events_sql.EVENT_TYPE_COUNTS, odd_dir)
     with pytest.raises(SystemExit, match="unknown query"):
         run(f"query --name nonsense --data-dir {odd_dir}")
+
+
+def test_mistaken_arguments_are_refused_before_anything_is_written(tmp_path, run):
+    with pytest.raises(ValueError, match="lacks the columns event_id"):
+        run("refresh --bronze in:tenants --lake-root out:lake")
+    with pytest.raises(SystemExit, match="replaced while it is being read"):
+        run("silver --bronze out:lake/gold/../silver/events --lake-root out:lake")
+    with pytest.raises(ValueError, match="n_estimators must be positive"):
+        run("train --order-export out:orders --registry out:models --trees 0")
+    with pytest.raises(SystemExit, match="--bronze"):
+        run("merge --live-root out:live")
+    assert not list(tmp_path.iterdir())

@@ -7,8 +7,7 @@ import pytest
 
 from quayside import schemas
 from quayside.plans import executive, tenants
-from quayside.queries import common_sql as base
-from quayside.queries import events, reports
+from quayside.queries import events, events_sql, reports, reports_sql
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, records, run_sql
 
@@ -28,10 +27,7 @@ def grouped_values(statement, data_dir):
 @each_input
 def test_order_value_quantiles(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = f"""
-        SELECT tenant_id, list(amount_usd) FROM ({base.SILVER})
-        WHERE event_type = 'purchase_order_created' AND amount_usd IS NOT NULL GROUP BY ALL"""
-    amounts = grouped_values(statement, data_dir)
+    amounts = grouped_values(reports_sql.ORDER_AMOUNTS, data_dir)
     found = records(reports.approx_order_value_quantiles(spark, data_dir))
     assert len(found) == len(amounts)
     for row in found:
@@ -43,10 +39,7 @@ def test_order_value_quantiles(spark, request, tables):
 @each_input
 def test_ingest_lag(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = f"""
-        SELECT received_at::DATE, list((epoch_us(received_at) - epoch_us(event_time)) / 1e6)
-        FROM ({base.DECODED_MESSAGES}) WHERE event_time IS NOT NULL GROUP BY ALL"""
-    lags = grouped_values(statement, data_dir)
+    lags = grouped_values(events_sql.DAILY_LAGS, data_dir)
     found = records(events.approx_ingest_lag(spark, data_dir))
     assert len(found) == len(lags)
     for row in found:
@@ -59,13 +52,7 @@ def test_ingest_lag(spark, request, tables):
 @each_input
 def test_distinct_counts(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    statement = f"""
-        SELECT tenant_id, period, count(*) AS event_count, count(DISTINCT supplier) AS suppliers,
-               count(DISTINCT payload['sku']) AS skus, count(DISTINCT entity_id) AS entities
-        FROM (SELECT *, unnest([strftime(event_time, '%Y-%m'), 'all']) AS period
-              FROM ({base.SILVER}))
-        GROUP BY ALL"""
-    counted = records(run_sql(statement, data_dir))
+    counted = records(run_sql(reports_sql.EXACT_DISTINCT_COUNTS, data_dir))
     exact = {(row["tenant_id"], row["period"]): row for row in counted}
     found = records(reports.approx_distinct_counts(spark, data_dir))
     assert len(found) == len(exact)
@@ -103,6 +90,7 @@ def test_a_flat_baseline_flags_nothing_and_a_varying_one_flags_a_spike(spark):
 
 
 def test_executive_report_wording(spark):
+    # The companies are made up for the test.
     orders = [
         ("e1", "t1", "P1", "Acme", Decimal("1000"), date(2026, 1, 1), 0, 0),
         ("e2", "t1", "P2", "Bolt", Decimal("900"), date(2026, 6, 1), 1, 5),
@@ -128,15 +116,6 @@ def test_executive_report_wording(spark):
 
 
 def test_executive_report_figures(spark, odd_dir):
-    expected = f"""
-        SELECT tenant_id, tenant_name, coalesce(o.n, 0) AS order_count,
-               coalesce(spend, 0) AS spend_usd, coalesce(late, 0) AS delayed_orders,
-               coalesce(p.n, 0) AS predictions
-        FROM (SELECT tenant_id, count(*) AS n, sum(amount_usd) AS spend,
-                     sum(was_delayed)::BIGINT AS late
-              FROM ({base.LABELLED_ORDERS}) GROUP BY ALL) o
-        FULL JOIN (SELECT tenant_id, count(*) AS n FROM prediction_log GROUP BY ALL) p
-             USING (tenant_id)
-        FULL JOIN tenants USING (tenant_id)"""
+    expected = reports_sql.HEADLINE_FIGURES
     result = reports.tenant_executive_reports(spark, odd_dir)
     assert_matches_sql(result.select(*result.columns[:5], "predictions"), expected, odd_dir)

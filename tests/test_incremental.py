@@ -34,9 +34,7 @@ def test_merging_equals_a_rebuild_and_repeating_it_changes_nothing(spark, odd_di
         assert rows(table.last_changes(spark)) == []
 
     rebuilt = base.SILVER_AFTER_MESSAGES
-    rejects = f"""
-        SELECT {base.ENVELOPE}, {base.VALIDATION_ERROR} AS validation_error
-        FROM ({base.first_copies(base.ALL_EVENTS)}) WHERE validation_error IS NOT NULL"""
+    rejects = base.dead_letters(base.ALL_EVENTS)
     accepted = f"SELECT {base.SILVER_COLUMNS} FROM ({rebuilt})"
     assert_matches_sql(with_payload_text(lake.silver.read(spark)), accepted, odd_dir)
     assert_matches_sql(with_payload_text(lake.dead_letter.read(spark)), rejects, odd_dir)

@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.ml import duration, effects, forecast, logistic, recalibration
-from quayside.queries import common, features_sql, gold_sql, scoring, scoring_sql, training
-from quayside.queries import common_sql as base
+from quayside.queries import (
+    common,
+    features_sql,
+    gold_sql,
+    scoring,
+    scoring_sql,
+    training,
+    training_sql,
+)
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows, records, run_sql, table_of
 
@@ -120,13 +127,7 @@ def test_predicted_delay_days_beat_the_supplier_mean(spark, sample_dir):
 def test_predicted_delay_days_cover_all_rows_and_ignore_test_delays(spark, odd_dir):
     split = common.split_orders(spark, odd_dir)
     result = duration.predict_delay_days(split)
-    expected = f"""
-        WITH late AS (FROM ({base.SPLIT_ORDERS}) WHERE was_delayed = 1)
-        SELECT tenant_id, po_entity_id, order_date, supplier, amount_usd, delay_days,
-               (SELECT coalesce(avg(t.delay_days) FILTER (t.supplier = o.supplier),
-                                avg(t.delay_days))
-                FROM late t WHERE t.is_train) AS baseline_days
-        FROM late o WHERE NOT is_train"""
+    expected = training_sql.DELAY_DAY_BASELINES
     assert assert_matches_sql(result.drop("predicted_days"), expected, odd_dir) > 0
     assert np.isfinite(table_of(result).predicted_days).all()
     hidden = split.withColumn("delay_days", F.when(F.col("is_train"), F.col("delay_days")))
@@ -138,17 +139,7 @@ def test_predicted_delay_days_cover_all_rows_and_ignore_test_delays(spark, odd_d
 def test_forecast_rows_and_baseline(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     result = training.forecast_daily_orders(spark, data_dir)
-    expected = f"""
-        WITH days AS (
-            SELECT *, max(event_date) OVER () - 13 AS cut FROM ({gold_sql.DAILY_TENANT_SUMMARY})
-            WHERE event_type = 'purchase_order_created')
-        SELECT tenant_id, forecast_date,
-               coalesce(max(event_count) FILTER (event_date = forecast_date), 0) AS actual_orders,
-               coalesce(sum(event_count) FILTER (
-                   cut - event_date BETWEEN 1 AND 56 AND (forecast_date - event_date) % 7 = 0
-               ), 0) / 8 AS baseline_orders
-        FROM (SELECT *, cut + unnest(range(14))::INTEGER AS forecast_date FROM days)
-        GROUP BY tenant_id, forecast_date HAVING bool_or(event_date < cut)"""
+    expected = training_sql.FORECAST_BASELINES
     assert assert_matches_sql(result.drop("forecast_orders"), expected, data_dir) > 0
     rows = table_of(result)
     assert np.isfinite(rows.forecast_orders).all() and (rows.forecast_orders >= 0).all()

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from quayside import schemas
+from quayside import cli, schemas
 from quayside.plans.changes import published_summary
 from quayside.plans.silver import with_payload_text
 from quayside.queries import common, gold_sql, scoring_sql, streams_sql
@@ -83,9 +83,10 @@ def test_silver_and_dead_letters(spark, odd_dir, play, output):
     silver, dead_letter = ingest.silver_tables(output)
     play("erp_messages", lambda stream, run: ingest.start_silver(stream, silver, dead_letter, run))
     assert_matches_sql(with_payload_text(silver.read(spark)), streams_sql.SILVER_EVENTS, odd_dir)
-    rejects = f"""
-        SELECT {base.ENVELOPE}, {base.VALIDATION_ERROR} AS validation_error
-        FROM ({base.first_copies(base.WAITING_EVENTS)}) WHERE validation_error IS NOT NULL"""
+    for _ in range(2):
+        cli.main(["snapshot-silver", "--output", output])
+    assert all("/snapshots/" in name for name in dead_letter.read(spark).inputFiles())
+    rejects = base.dead_letters(base.WAITING_EVENTS)
     assert_matches_sql(with_payload_text(dead_letter.read(spark)), rejects, odd_dir)
 
 

@@ -16,7 +16,7 @@ from quayside.ml.boosting import BoostingParams, fit_trees
 from quayside.ml.registry import ModelRegistry, load_ensembles
 from quayside.ml.scoring import with_probability
 from quayside.plans.summaries import for_export
-from quayside.queries import accounts_sql, common, features_sql, gold_sql, training
+from quayside.queries import accounts_sql, common, features_sql, gold_sql, training, training_sql
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import Table
@@ -48,8 +48,7 @@ def flip_labels_from(orders, day):
 def test_the_model_is_about_as_good_as_the_supplier_score_or_better(spark, sample_dir):
     result = training.train_delay_model(spark, sample_dir)
     inputs = result.drop("delay_probability", "predicted")
-    held_out = f"FROM ({features_sql.TRAINING_SET}) WHERE split_name = 'test'"
-    assert_matches_sql(inputs, f"SELECT {', '.join(inputs.columns)} {held_out}", sample_dir)
+    assert_matches_sql(inputs, training_sql.HOLDOUT_EXAMPLES, sample_dir)
     rows = table_of(result)
     assert rows.delay_probability.between(0, 1).all()
     assert (rows.predicted == (rows.delay_probability > 0.5)).all()
@@ -146,18 +145,7 @@ def test_every_answer_is_appended_to_the_log(spark, odd_dir, tmp_path):
 
 def test_backtest_folds(spark, sample_dir):
     result = training.backtest_delay_model(spark, sample_dir)
-    expected = f"""
-        WITH o AS (SELECT *, date_trunc('month', order_date)::DATE AS fold_month
-                   FROM ({gold_sql.ORDER_LEVEL}))
-        SELECT fold_month,
-               (SELECT count(*) FROM o e WHERE e.order_date < o.fold_month) AS train_rows,
-               tenant_id, po_entity_id,
-               (SELECT coalesce(avg(e.was_delayed) FILTER (e.supplier = o.supplier),
-                                avg(e.was_delayed))
-                FROM o e WHERE e.order_date < o.fold_month) AS supplier_risk_score,
-               amount_usd::DOUBLE AS amount_usd, was_delayed
-        FROM o QUALIFY dense_rank() OVER (ORDER BY fold_month DESC) <= 3"""
-    assert_matches_sql(result.drop("delay_probability"), expected, sample_dir)
+    assert_matches_sql(result.drop("delay_probability"), training_sql.BACKTEST_EXAMPLES, sample_dir)
     rows = table_of(result)
     assert rows.delay_probability.between(0, 1).all()
     assert roc_area(rows, "delay_probability") >= roc_area(rows, "supplier_risk_score") - 0.03
