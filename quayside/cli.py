@@ -171,7 +171,7 @@ def extract(
 ) -> None:
     """Write one tenant's clean events, users and predictions to new tables."""
     tables = {
-        "silver": Lake(lake_root).silver.read(spark),
+        "silver": Lake(lake_root).silver.read_committed(spark),
         "app_users": _read(spark, users, schemas.USERS),
         "prediction_log": _read(spark, log, schemas.PREDICTION_LOG),
     }

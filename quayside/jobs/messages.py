@@ -1,11 +1,12 @@
 """Sending events to the topic, and setting aside the messages that cannot be used."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.plans.envelope import encode_events, to_events, unusable_messages
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import Table
-from quayside.sources.topics import KafkaTopic
+from quayside.sources.topics import TOPIC_PARTITIONS, KafkaTopic
 
 
 def publish_outbox(outbox: DataFrame, destination: Table | KafkaTopic) -> int:
@@ -13,8 +14,14 @@ def publish_outbox(outbox: DataFrame, destination: Table | KafkaTopic) -> int:
     messages = encode_events(to_events(outbox))
     if isinstance(destination, KafkaTopic):
         # A retried task sends its messages again. With frozen ids, silver sees them as repeats.
-        messages = materialize(messages, "outgoing")
-    return destination.append(messages)
+        return destination.append(materialize(messages, "outgoing"))
+    # A folder has no broker to give its messages a position and a time of arrival.
+    position = {
+        "msg_partition": F.pmod(F.hash("msg_key"), TOPIC_PARTITIONS),
+        "msg_offset": F.col("outbox_id"),
+        "received_at": F.current_timestamp(),
+    }
+    return destination.append(messages.withColumns(position))
 
 
 def quarantine_messages(messages: DataFrame, quarantine: Table) -> int:

@@ -93,7 +93,7 @@ class ModelRegistry:
         folder = files.version_folder(f"{self.root}/versions", version)
         model.supplier_scores.select("supplier", "risk_score").write.parquet(f"{folder}/scores")
         trees = tree_rows(spark, model.ensemble, version)
-        files.write_with_marker(trees, f"{folder}/trees")
+        trees.write.options(**files.MARK_COMMIT).parquet(f"{folder}/trees")
         return version
 
     def load(self, spark: SparkSession, version: int | None = None) -> DelayModel:

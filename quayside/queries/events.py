@@ -18,7 +18,8 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox as JSON messages keyed by entity, and return them as written."""
     topic = Table(f"{scratch_folder(spark, 'topic')}/messages", schemas.PUBLISHED)
     publish_outbox(read_input(spark, data_dir, "erp_outbox"), topic)
-    return topic.read(spark)
+    written = topic.read(spark)
+    return written.select("outbox_id", "msg_key", "msg_value", "id_defaulted", "time_defaulted")
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

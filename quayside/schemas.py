@@ -14,12 +14,10 @@ OUTBOX = """
     outbox_id bigint, event_id string, tenant_id string, event_type string, entity_id string,
     event_time timestamp, supplier string, amount_usd decimal(12,2), reason string,
     delay_days int, po_entity_id string, sku string, quantity_remaining int"""
-PUBLISHED = """
-    outbox_id bigint, msg_key string, msg_value string, id_defaulted boolean,
-    time_defaulted boolean"""
 MESSAGES = """
     msg_partition int, msg_offset bigint, msg_key string, msg_value string,
     received_at timestamp"""
+PUBLISHED = f"{MESSAGES}, outbox_id bigint, id_defaulted boolean, time_defaulted boolean"
 QUARANTINE = f"{MESSAGES}, reason string"
 
 # Bronze and silver.

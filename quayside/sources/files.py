@@ -3,9 +3,11 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
+# Writer options that leave the marker even on a cluster that turns it off.
+MARK_COMMIT = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -25,6 +27,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark finished the last write that created or replaced `folder`."""
+    return exists(spark, f"{folder}/{_COMMIT_MARKER}")
+
+
 def is_inside(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether `path` is `folder` or lies below it, however the two are spelled."""
 
@@ -48,11 +55,6 @@ def version_folder(parent: str, version: int) -> str:
     return f"{parent}/v{version:08d}-{uuid.uuid4().hex[:12]}"
 
 
-def write_with_marker(rows: DataFrame, folder: str) -> None:
-    """Write a new Parquet folder with its commit marker, even on a cluster that turns those off."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-
-
 def committed_versions(spark: SparkSession, parent: str, last_part: str = "") -> dict[int, str]:
     """The finished `version_folder`s under `parent`, by ascending version.
 

@@ -123,7 +123,8 @@ class KeyedTable:
     def _store(self, changes: DataFrame, kind: str, version: int) -> None:
         stamp = F.lit(version).cast("bigint").alias(_VERSION)
         rows = changes.select(*column_names(self.schema), SIGN, stamp)
-        files.write_with_marker(rows, files.version_folder(f"{self.path}/{kind}", version))
+        folder = files.version_folder(f"{self.path}/{kind}", version)
+        rows.write.options(**files.MARK_COMMIT).parquet(folder)
 
     def _folders(self, spark: SparkSession, version: int | None) -> list[str]:
         """The newest snapshot, if any, and the change sets after it, up to `version`."""

@@ -59,6 +59,12 @@ class Table:
             raise ValueError(f"{self.path} lacks the columns {', '.join(missing)}")
         return self.read(spark)
 
+    def read_committed(self, spark: SparkSession) -> DataFrame:
+        """The current rows, unless a failed `replace` has left the table empty or half written."""
+        if self.format != "delta" and not files.is_committed(spark, self.path):
+            raise RuntimeError(f"{self.path} is missing or incomplete; rebuild it first")
+        return self.read(spark)
+
     def read_or_empty(self, spark: SparkSession) -> DataFrame:
         """The table's current rows, or none if it has never been written."""
         return self.read(spark) if self.exists(spark) else no_rows(spark, self.schema)
@@ -121,6 +127,6 @@ class Table:
             writer = writer.partitionBy(*self.partition_by)
         if mode == "overwrite":
             writer = writer.options(partitionOverwriteMode="static", overwriteSchema=True)
-        writer.mode(mode).save(self.path)
+        writer.options(**files.MARK_COMMIT).mode(mode).save(self.path)
         counts = observation.get
         return {name: counts.get(name, 0) for name in conditions}

@@ -7,7 +7,9 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# The name and the number of partitions of the platform's event topic.
 EVENT_TOPIC = "raw.erp.events"
+TOPIC_PARTITIONS = 3
 # Producer settings: wait for all replicas, retry, and batch briefly.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "10"}
 # Consumer settings: start at the beginning, and work off a backlog in bounded batches.

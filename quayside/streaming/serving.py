@@ -16,7 +16,8 @@ def start_predictions(
     """Score, explain and log each acceptable request exactly once.
 
     A row offers the columns of a response and those of the prediction log. A `log` without a
-    declared schema keeps both, so that one atomic write serves callers and auditors.
+    declared schema keeps both, so that one atomic write serves callers and auditors. Users and
+    model stay as they were at the start; restart the stream to pick up new ones.
     """
     answers = with_log_columns(model.explain(accepted_requests(requests, users)))
     return run.start(requests.sparkSession, log.stream_writer(answers))

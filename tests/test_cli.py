@@ -86,6 +86,7 @@ def test_streams(spark, odd_dir, tmp_path, run):
 
 def test_small_commands(spark, odd_dir, tmp_path, run):
     assert "published" in run("publish --outbox in:erp_outbox --topic out:topic")
+    assert "quarantined 0 " in run("quarantine --raw-messages out:topic --output out:quarantine")
     quarantine = "quarantine --raw-messages in:erp_messages --output out:quarantine"
     assert [" 0 " in run(quarantine) for _ in range(2)] == [False, True]
     assert "registered" in run("register --signups in:signups --accounts-root out:a --output out:b")

@@ -115,8 +115,14 @@ def test_failed_silver_leaves_gold_alone_and_a_rerun_repairs_it(spark, bronze, t
     jobs.refresh(bronze, lake)
     summary = lake.gold("daily_tenant_summary")
     before = rows(summary.read(spark))
+    unreadable = bronze.where(F.raise_error("unreadable block").isNull())
     with pytest.raises(Exception, match="unreadable block"):
-        jobs.refresh(bronze.where(F.raise_error("unreadable block").isNull()), lake)
+        jobs.refresh(unreadable, lake)
+    # Without a shuffle in front of it, the failure comes after the old table is gone.
+    with pytest.raises(Exception, match="unreadable block"):
+        lake.silver.replace(silver.accepted(unreadable))
+    with pytest.raises(RuntimeError, match="incomplete"):
+        jobs.rebuild_gold(spark, lake)
     assert rows(summary.read(spark)) == before
 
     report, _ = jobs.refresh(bronze.where("event_id = 'e1'"), lake)
