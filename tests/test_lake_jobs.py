@@ -115,7 +115,9 @@ def test_failed_silver_leaves_gold_alone_and_a_rerun_repairs_it(spark, bronze, t
     jobs.refresh(bronze, lake)
     summary = lake.gold("daily_tenant_summary")
     before = rows(summary.read(spark))
-    unreadable = bronze.where(F.raise_error("unreadable block").isNull())
+    # Stored rows make the job fail while it runs; rows in memory would fail while it is planned.
+    lake.bronze.create(bronze)
+    unreadable = lake.bronze.read(spark).where(F.raise_error("unreadable block").isNull())
     with pytest.raises(Exception, match="unreadable block"):
         jobs.refresh(unreadable, lake)
     # Without a shuffle in front of it, the failure comes after the old table is gone.
