@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.concurrency import map_concurrently
-from quayside.operators.joins import flag_matching, lookup
+from quayside.operators.joins import lookup
 from quayside.plans.accounts import REGISTERED, screen_signups
 from quayside.plans.tenants import for_tenant
 from quayside.sources.scratch import materialize
@@ -83,8 +83,9 @@ def _get_or_create_tenants(names: DataFrame, table: Table) -> DataFrame:
         missing.withColumns({"tenant_id": F.uuid(), "created_at": F.current_timestamp()}), "tenants"
     )
     table.append(created)
-    tenants = table.read(spark).select("tenant_name", "tenant_id")
-    return flag_matching(tenants, created.select("tenant_id"), "new_tenant")
+    marks = created.select("tenant_id", F.lit(True).alias("new_tenant"))
+    tenants = table.read(spark).select("tenant_name", "tenant_id").join(marks, "tenant_id", "left")
+    return tenants.fillna(False, ["new_tenant"])
 
 
 def _get_or_create_role(spark: SparkSession, table: Table) -> str:

@@ -1,6 +1,6 @@
-"""Daily order counts per tenant: a recent level times a weekday pattern."""
+"""Daily order counts per tenant: a recent weekly level and its trend, spread by weekday."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import total
@@ -10,26 +10,26 @@ from quayside.sources.scratch import materialize
 
 _WEEK = 7
 _BASELINE_WEEKS = 8
-# A new tenant's first orders are spread over at least this many days.
-_MIN_HISTORY_DAYS = 14
+# Weekly decay of the two weighted means, with half-lives of 4 and 16 weeks.
+_DECAYS = {"recent": 0.5 ** (1 / 4), "long_run": 0.5 ** (1 / 16)}
+# The relative growth per week that is believable without evidence.
+_TYPICAL_GROWTH = 0.004
+# A tenant's weekday pattern is blended with that of all tenants, as if it were this many orders.
+_PATTERN_PRIOR_ORDERS = 300
+# A new tenant's first orders are spread over at least this many weeks.
+_MIN_HISTORY_WEEKS = 2
 # A tenant has left once it is silent for this many days, in which this many orders were due.
 _SILENT_DAYS, _MISSED_ORDERS = 10, 7
 
 
 def forecast_daily_orders(
-    summary: DataFrame,
-    horizon_days: int = 14,
-    hold_out: bool = True,
-    half_life_days: float = 28.0,
-    pattern_prior_orders: float = 300.0,
+    summary: DataFrame, horizon_days: int = 14, hold_out: bool = True
 ) -> DataFrame:
     """Forecast each tenant's orders per day from the daily tenant summary.
 
     With `hold_out`, the forecast covers the last days of the data, learns nothing from them and
-    shows their `actual_orders`; otherwise it covers the days after the data. The level is an
-    exponentially weighted mean. The weekday pattern is the tenant's own, blended with that of all
-    tenants as if it were `pattern_prior_orders` more orders. `baseline_orders`, for comparison, is
-    the mean of the last eight same weekdays.
+    shows their `actual_orders`; otherwise it covers the days after the data. `baseline_orders`,
+    for comparison, is the mean of the last eight same weekdays.
     """
     series = materialize(
         of_type(summary, ORDER_CREATED).select(
@@ -43,30 +43,25 @@ def forecast_daily_orders(
     first_forecast_day = last_day + 1 - (horizon_days if hold_out else 0)
 
     orders, age = F.col("orders"), first_forecast_day - F.col("day")
-    weekday = F.pmod("day", _WEEK)
+    weekday, weeks_ago = F.pmod("day", _WEEK), F.floor((age - 1) / _WEEK)
 
-    def by_weekday(value):
+    def by_weekday(value: Column) -> Column:
         return F.array(*(total(F.when(weekday == number, value)) for number in range(_WEEK)))
 
     history = series.where(age > 0)
-    pooled = history.agg(by_weekday(orders)).first()[0]
-    pooled_pattern = F.lit([count / max(sum(pooled), 1) for count in pooled])
-    decay = 0.5 ** (1 / half_life_days)
     tenants = history.groupBy("tenant_id").agg(
         F.sum(orders).alias("all_orders"),
         by_weekday(orders).alias("own_pattern"),
-        by_weekday(F.when(age <= _BASELINE_WEEKS * _WEEK, orders)).alias("recent_weekdays"),
-        F.sum(orders * F.pow(decay, age - 1)).alias("weighted_orders"),
-        F.greatest(F.max(age), F.lit(_MIN_HISTORY_DAYS)).alias("history_days"),
+        by_weekday(F.when(weeks_ago < _BASELINE_WEEKS, orders)).alias("baseline_pattern"),
+        *(F.sum(orders * F.pow(decay, weeks_ago)).alias(name) for name, decay in _DECAYS.items()),
+        F.greatest(F.max(age) / _WEEK, F.lit(_MIN_HISTORY_WEEKS)).alias("history_weeks"),
         (F.min(age) - 1).alias("silent_days"),
     )
 
-    level = F.col("weighted_orders") * (1 - decay) / (1 - F.pow(decay, F.col("history_days")))
-    silent = F.col("silent_days")
-    missed = F.try_divide(level * silent, F.pow(decay, silent))
-    has_left = (silent >= _SILENT_DAYS) & (missed >= _MISSED_ORDERS)
-    blended = F.col("own_pattern")[weekday] + pattern_prior_orders * pooled_pattern[weekday]
-    weekday_factor = _WEEK * blended / (F.col("all_orders") + pattern_prior_orders)
+    pooled = history.agg(by_weekday(orders)).first()[0]
+    prior = F.lit([_PATTERN_PRIOR_ORDERS * count / max(sum(pooled), 1) for count in pooled])
+    blended = F.col("own_pattern")[weekday] + prior[weekday]
+    weekday_share = blended / (F.col("all_orders") + _PATTERN_PRIOR_ORDERS)
     days = F.sequence(F.lit(first_forecast_day), F.lit(first_forecast_day + horizon_days - 1))
     return (
         tenants.withColumn("day", F.explode(days))
@@ -75,7 +70,33 @@ def forecast_daily_orders(
             "tenant_id",
             F.date_from_unix_date("day").alias("forecast_date"),
             F.coalesce(orders, F.lit(0 if hold_out else None)).alias("actual_orders"),
-            (F.col("recent_weekdays")[weekday] / _BASELINE_WEEKS).alias("baseline_orders"),
-            F.when(has_left, 0.0).otherwise(level * weekday_factor).alias("forecast_orders"),
+            (F.col("baseline_pattern")[weekday] / _BASELINE_WEEKS).alias("baseline_orders"),
+            (_weekly_orders(weeks_ago) * weekday_share).alias("forecast_orders"),
         )
     )
+
+
+def _weighted_mean(name: str) -> tuple[Column, Column]:
+    """A tenant's weighted orders per week, and how many weeks ago that mean is centred."""
+    decay, weeks = _DECAYS[name], F.col("history_weeks")
+    rest = F.pow(decay, weeks)
+    return F.col(name) * (1 - decay) / (1 - rest), decay / (1 - decay) - weeks * rest / (1 - rest)
+
+
+def _weekly_orders(weeks_ago: Column) -> Column:
+    """A tenant's expected orders in one week; weeks ahead have a negative `weeks_ago`.
+
+    The trend runs from the long-run mean to the recent one. It is shrunk by the counting noise of
+    their difference, so only a busy tenant gets much of it.
+    """
+    recent, recent_age = _weighted_mean("recent")
+    long_run, long_run_age = _weighted_mean("long_run")
+    span = long_run_age - recent_age
+    evidence, noise = recent * _TYPICAL_GROWTH**2, (1 - _DECAYS["recent"]) / 2
+    slope = (recent - long_run) * evidence * span / (evidence * span**2 + noise)
+    expected = F.greatest(recent + slope * (recent_age - weeks_ago), F.lit(0.0))
+
+    silent_weeks = F.col("silent_days") / _WEEK
+    missed = F.try_divide(recent * silent_weeks, F.pow(_DECAYS["recent"], silent_weeks))
+    has_left = (F.col("silent_days") >= _SILENT_DAYS) & (missed >= _MISSED_ORDERS)
+    return F.when(has_left, 0.0).otherwise(expected)

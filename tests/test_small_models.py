@@ -169,6 +169,17 @@ def test_forecast_learns_weekdays_and_departures_but_nothing_held_out(spark):
     assert len(ahead) == 6 and ahead.actual_orders.isna().all()
 
 
+def test_forecast_follows_the_growth_of_a_busy_tenant(spark):
+    days = [date(2025, 1, 1) + timedelta(days=number) for number in range(500)]
+    rates = [(50_000 + 40 * n) * (1 if day.weekday() < 5 else 0.2) for n, day in enumerate(days)]
+    counts = np.random.default_rng(1).poisson(rates).tolist()
+    rows = [("busy", day, schemas.ORDER_CREATED, count) for day, count in zip(days, counts)]
+    summary = frame(spark, schemas.DAILY_TENANT_SUMMARY, rows)
+    totals = table_of(forecast.forecast_daily_orders(summary)).sum(numeric_only=True)
+    assert totals.forecast_orders == pytest.approx(totals.actual_orders, rel=0.005)
+    assert totals.baseline_orders < 0.99 * totals.actual_orders
+
+
 def test_surrogates_equal_weighted_least_squares(spark, odd_dir):
     found = records(scoring.local_surrogate_explanations(spark, odd_dir))
     scorable = """

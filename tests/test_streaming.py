@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from quayside import cli, schemas
 from quayside.plans.changes import published_summary
@@ -118,6 +119,24 @@ def test_an_event_can_be_displaced_again_and_again(spark, tmp_path, output):
     assert counted == [[(9, 2)], [(8, 2)], [(8, 2)], [], [(6, 2)]]
 
 
+def test_the_summary_stops_rather_than_miscount_when_the_clock_steps_back(spark, tmp_path, output):
+    tables, feed = summaries.StreamedSummary(output), Feed(spark, tmp_path, "erp_events")
+
+    def deliver_copy(day):
+        feed.deliver(arrow_table(schemas.BRONZE, [order("e1", "P1", day)]))
+        feed.catch_up(lambda stream, run: summaries.start_summary(stream, tables, run))
+
+    deliver_copy("2026-01-09")
+    feed.forget_commit(0)
+    # One more digit puts the replayed batch far into the future.
+    offsets = feed.checkpoint / "offsets" / "0"
+    offsets.write_text(offsets.read_text().replace('"batchTimestampMs":', '"batchTimestampMs":1'))
+    offsets.with_name(".0.crc").unlink()
+    with pytest.raises(StreamingQueryException, match="clock went backwards"):
+        deliver_copy("2026-01-08")
+    assert rows(tables.summary.read(spark).selectExpr("day(event_date)")) == [(9,)]
+
+
 def test_delay_matches(spark, odd_dir, play, output):
     tables = matches.DelayMatches(output)
     play("erp_events", lambda stream, run: matches.start_delay_matches(stream, tables, run))
