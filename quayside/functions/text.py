@@ -15,10 +15,10 @@ def payload_text(payload: Column | str) -> Column:
 def normal_name(name: Column) -> Column:
     """A name in Unicode NFC and lower case, with ASCII white space collapsed and trimmed.
 
-    Spark has no built-in for NFC, so this calls Python: apply it to distinct names, not to events.
+    Spark has no function for NFC, so this calls the ICU library that it ships for collations.
     """
-    composed = F.pandas_udf(lambda names: names.str.normalize("NFC"), "string")
-    return F.trim(F.regexp_replace(F.lower(composed(name)), r"\s+", " "))
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), name, F.lit(False))
+    return F.when(name.isNotNull(), F.trim(F.regexp_replace(F.lower(composed), r"\s+", " ")))
 
 
 def normal_email(email: Column) -> Column:

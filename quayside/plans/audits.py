@@ -125,8 +125,7 @@ def supplier_name_variants(silver: DataFrame) -> DataFrame:
         of_type(silver, ORDER_CREATED, "supplier")
         .groupBy("supplier")
         .agg(F.count("*").alias("order_count"))
-        # A generator keeps filters on the name from pushing its computation down to every order.
-        .withColumn("normal_name", F.explode(F.array(normal_name(F.col("supplier")))))
+        .withColumn("normal_name", normal_name(F.col("supplier")))
         .where(F.col("normal_name") != "")
     )
     commonest = F.min_by("supplier", F.struct(-F.col("order_count"), "supplier"))

@@ -1,5 +1,6 @@
 """Temporary session settings, and a look at the plans that Spark ran."""
 
+import re
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,4 +25,9 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
 def final_plan(result: DataFrame) -> str:
     """Run a frame and return its physical plan as adaptive execution left it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    # The query and each of its subqueries also show their initial plan, as an indented subtree.
+    while heading := re.search(r"^([ :+-]*)== Initial Plan ==\n", plan, re.MULTILINE):
+        subtree = re.compile(rf"([ :]{{{len(heading[1])}}}.*\n)*").match(plan, heading.end())
+        plan = plan[: heading.start()] + plan[subtree.end() :]
+    return plan

@@ -67,7 +67,10 @@ def test_history_is_cut_before_its_shuffle(spark, odd_dir):
     "query",
     [
         gold.order_level_per_order,
+        gold.delay_rate_by_supplier,
         events.delay_link_audit,
+        events.payload_profile,
+        events.supplier_name_variants,
         features.order_features_as_of,
         features.supplier_risk_as_of_order,
         reports.supplier_monthly_scorecard,

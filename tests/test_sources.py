@@ -106,6 +106,14 @@ def test_materialize_uses_the_shared_folder_and_freezes_values(spark):
     assert rows(stored) == rows(stored)
 
 
+def test_cached_releases_only_what_it_cached_itself(spark):
+    callers, plain = spark.range(11).persist(), spark.range(12)
+    with scratch.cached(callers), scratch.cached(plain):
+        assert plain.is_cached
+    assert callers.is_cached and not plain.is_cached
+    callers.unpersist()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
