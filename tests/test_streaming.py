@@ -20,7 +20,7 @@ from quayside.sources.inputs import INPUT_SCHEMAS, read_input
 from quayside.sources.tables import Table
 from quayside.streaming import alerts, ingest, matches, serving, summaries
 from quayside.streaming.runner import STATE_SETTINGS, StreamRun
-from tests.builders import arrow_table, low_stock, order
+from tests.builders import arrow_table, delay, low_stock, order
 from tests.comparison import assert_matches_sql, records, rows
 
 
@@ -42,7 +42,9 @@ class Feed:
     def catch_up(self, start):
         source = Table(str(self.folder), INPUT_SCHEMAS[self.table])
         stream = source.read_stream(self.spark, maxFilesPerTrigger=1)
-        start(stream, StreamRun(str(self.checkpoint))).awaitTermination()
+        query = start(stream, StreamRun(str(self.checkpoint)))
+        query.awaitTermination()
+        return query
 
     def forget_commit(self, batch: int):
         """What a crash leaves behind after a batch has written its output."""
@@ -149,6 +151,17 @@ def test_delay_windows(spark, odd_dir, play, output):
     assert assert_matches_sql(table.read(spark), streams_sql.DELAY_WINDOWS, odd_dir) > 0
 
 
+def test_a_flood_of_redeliveries_is_thinned_before_it_reaches_state(spark, tmp_path, output):
+    table, feed = alerts.delay_window_table(output), Feed(spark, tmp_path, "erp_events")
+    reports = [delay(event_id, "P1", "2026-01-09", supplier="A") for event_id in ("e1", "e2", None)]
+    feed.deliver(arrow_table(schemas.BRONZE, reports * 10_000))
+    query = feed.catch_up(lambda stream, run: alerts.start_delay_windows(stream, table, run))
+    (state,) = [op for op in query.lastProgress.stateOperators if op.operatorName == "dedupe"]
+    assert state.customMetrics["numDroppedDuplicateRows"] < 30
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert rows(table.read(spark).select("delay_events")) == [(3,)] * 7
+
+
 def test_low_stock_episodes(spark, odd_dir, play, output):
     table = alerts.episode_table(output)
     play("erp_events", lambda stream, run: alerts.start_low_stock_episodes(stream, table, run))
