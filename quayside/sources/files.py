@@ -50,6 +50,13 @@ def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return location.toString()
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a `new_temporary_folder` of this application early. Any other path is left alone."""
+    file_system, location = _resolve(spark, folder)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)
+
+
 def version_folder(parent: str, version: int) -> str:
     """A fresh path for one attempt at writing a version. Failed attempts are never reused."""
     return f"{parent}/v{version:08d}-{uuid.uuid4().hex[:12]}"

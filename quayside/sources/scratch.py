@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="quayside-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -33,10 +33,29 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, freezes generated values, lets later scans prune columns, and tells the
     planner the true size before it chooses a join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+class LoopState:
+    """The table that a loop carries from one step to the next, of which one copy is kept."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, then free the previous copy, which must not be read again."""
+        folder = scratch_folder(rows.sparkSession, self._label)
+        stored = _store(rows, folder)
+        if self._folder:
+            files.remove_temporary_folder(rows.sparkSession, self._folder)
+        self._folder = folder
+        return stored
 
 
 @contextmanager
