@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.llm.arrays import Ragged, offsets_of, opens_run
+from quayside.llm.columns import unused_name, valid_text
 
 # Array code needs dozens of bytes per byte of text, and is fastest while those fit the cache.
 SLICE_BYTES = 256 * 1024
@@ -22,11 +23,6 @@ Value = TypeVar("Value")
 Columns = Mapping[str, Any]
 
 
-def valid_text(name: str = "text") -> Column:
-    """A text column in which bytes that are no UTF-8 have become replacement characters."""
-    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
-
-
 def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
     """Broadcast a value of bounded size. Tasks call the result to get it, with read-only arrays."""
     arrays: list[pickle.PickleBuffer] = []
@@ -128,8 +124,3 @@ def annotate(
     holder = unused_name(rows)
     added = {name: F.col(holder)[name] for name in fields.names}
     return rows.withColumn(holder, result).withColumns(added).drop(holder)
-
-
-def unused_name(rows: DataFrame) -> str:
-    """A name for a helper column that clashes with no column of `rows`."""
-    return "_" * (1 + max(map(len, rows.columns)))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import batches
 from quayside.llm.arrays import KeyTable, Ragged, offsets_of, ranges
+from quayside.llm.columns import valid_text
 from quayside.llm.counts import SplitTable, count_keys, total_by_key
 from quayside.llm.texts import eight_bytes, lower_ascii, text_bytes, word_hashes
 from quayside.operators.joins import splittable_join, stack
@@ -185,7 +186,7 @@ def score_documents(
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie from 0 to {MAX_ORDER}, not {order}")
     held = F.coalesce(held_out, F.lit(False)).alias("held_out")
-    texts = docs.select("doc_id", batches.valid_text(), held)
+    texts = docs.select("doc_id", valid_text(), held)
     marked = texts.withColumn("marked", ~F.col("held_out"))
     word_counts = materialize(count_keys(marked, lambda part: _words(part).values), "words")
     gram_counts = materialize(count_keys(marked, lambda part: _grams(part, order).values), "grams")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import sigmoid
-from quayside.llm.batches import valid_text
+from quayside.llm.columns import valid_text
 from quayside.operators.joins import splittable_join
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import or_zero
-from quayside.llm.batches import unused_name
-from quayside.llm.texts import WORD_PATTERN
+from quayside.llm.columns import unused_name, word_count
 from quayside.operators.joins import lookup
 from quayside.operators.running import totals_before
 from quayside.sources.scratch import LoopState, materialize
@@ -23,11 +22,6 @@ _TOLERANCE = 1e-4
 _ROUNDING_PASSES = 3
 
 
-def word_count(text: str = "text") -> Column:
-    """The number of words between white space."""
-    return F.regexp_count(F.col(text).cast("string"), F.lit(WORD_PATTERN))
-
-
 def source_targets(sources: DataFrame, total_share: float, max_copies: int) -> DataFrame:
     """Add a `target` to rows of `source_size` and `weight`.
 

@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 from quayside.llm import batches
 from quayside.llm.arrays import GOLDEN, Ragged, mix, offsets_of, opens_run, ranges
+from quayside.llm.columns import unused_name, valid_text
 from quayside.llm.components import connected_components
 from quayside.llm.texts import lower_ascii, ngram_hashes, text_bytes, word_hashes
 from quayside.operators.joins import lookup, matching, splittable_join
+from quayside.operators.ranking import first_per_key
 from quayside.sources.scratch import materialize
 
 _SET_KEY = ("n_shingles", "digest_low", "digest_high")
@@ -224,7 +226,7 @@ def group_near_duplicates(
     kept and has no component. Rows that share an id are one document, linked through any of their
     texts. An empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), batches.valid_text())
+    texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     signed = materialize(batches.map_slices(texts, "text", method.sign, _SIGNED), "signatures")
     linkable = signed.where("n_shingles > 0 and doc_id is not null").groupBy(*_SET_KEY)
     distinct_sets = linkable.agg(F.min("doc_id").alias("doc_id"), F.min("buckets").alias("buckets"))
@@ -239,3 +241,17 @@ def group_near_duplicates(
         component.alias("component_id"),
         component.eqNullSafe(own_id).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
+    """The rows that `group_near_duplicates` keeps, with all their columns.
+
+    Of rows that share an id, only the first by text and then by the other columns stays.
+    """
+    kept = group_near_duplicates(docs, method).where("kept").groupBy("doc_id").count()
+    kept, holder = materialize(kept, "kept"), unused_name(docs)
+    counted = lookup(docs, kept.toDF("doc_id", holder), ["doc_id"])
+    single = counted.where(F.col("doc_id").isNull() | (F.col(holder) == 1)).drop(holder)
+    repeated = matching(docs, kept.where("count > 1").select("doc_id"))
+    order = [name for name, kind in docs.dtypes if name not in ("doc_id", "text") and "map<" not in kind]
+    return single.unionByName(first_per_key(repeated, ["doc_id"], ["text", *order]))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import batches
 from quayside.llm.arrays import GOLDEN, Ragged, covered, mix, offsets_of, opens_run, ranges
+from quayside.llm.columns import valid_text
 from quayside.llm.texts import eight_bytes, text_bytes, true_runs
 from quayside.operators.joins import lookup, stack
 
@@ -239,4 +240,4 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = 40
     schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept_bytes binary"
     listed = _listing(documents, unique, _DOCUMENT)
     cut = batches.map_slices(listed, "data", partial(_cut_out, min_length), schema)
-    return cut.withColumn("text", batches.valid_text("kept_bytes"))
+    return cut.withColumn("text", valid_text("kept_bytes"))

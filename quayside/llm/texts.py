@@ -14,7 +14,6 @@ import pyarrow.compute as pc
 from quayside.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _PUNCTUATION = string.punctuation.encode()
 _LOWER_CASE = bytes(range(256)).lower()
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
