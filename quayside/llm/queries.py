@@ -5,18 +5,24 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.decontamination import flag_contamination
+from quayside.llm.html_extraction import BlockLabeller, extract_main_text
 from quayside.llm.language_model import score_documents
 from quayside.llm.mixing import plan_mix
 from quayside.llm.near_duplicates import MinHash, group_near_duplicates
+from quayside.llm.pii import replace_pii
 from quayside.llm.quality import QualityModel, judge_quality
 from quayside.llm.repeated_spans import remove_repeats
 from quayside.llm.token_counts import Vocabulary, count_tokens
+from quayside.llm.toxicity import ToxicityModel, score_toxicity
 from quayside.operators.ranking import number_rows
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
+# Spark keeps settings with "secret" in their name out of its logs.
+KEY_SETTING = "spark.quayside.pii.secret"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,6 +42,11 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return numbered.select("source", F.lit(list(SOURCE_WEIGHTS))[turn].alias("weight"))
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. The fallback is public, and so fit for trials only."""
+    return spark.conf.get(KEY_SETTING, "public-trial-key")
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows the model's context."""
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
@@ -49,6 +60,21 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return score_documents(read_table(spark, sf_dir, "documents"), held_out=in_fold(1))
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    flagged = flag_contamination(docs, read_table(spark, sf_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "matches")
+
+
+def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    extracted = extract_main_text(pages, BlockLabeller.fit(pages))
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near duplicates by word pairs, and whether it is the one to keep."""
     return group_near_duplicates(read_table(spark, sf_dir, "documents"), MinHash(shingle_words=2))
@@ -69,6 +95,16 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels of four fifths of the documents."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = in_fold(0)
+    model = ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
+
+
 def repeated_span_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What removing all repeated 200-byte strings takes from each document, and what it leaves."""
     return remove_repeats(read_table(spark, sf_dir, "documents")).select(
@@ -78,3 +114,9 @@ def repeated_span_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def pseudonymised_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text with surrogates in the place of its personal data."""
+    replaced = replace_pii(read_table(spark, sf_dir, "documents"), surrogate_key(spark))
+    return replaced.select("doc_id", "text", "n_replaced")
