@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quayside.session import default_settings
 from quayside.sources.keyed import KeyedTable
 
 # No event is ever too late, so state spans all history. It must live on disk, not on the heap, and
@@ -30,15 +31,9 @@ class StreamRun:
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer, or resume it where the checkpoint says it stopped."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         # A query copies the session's settings as it starts, so they need not outlast this call.
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        try:
+        with default_settings(spark, STATE_SETTINGS):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
 
 def upsert_writer(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
