@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from quayside.sources.scratch import materialize
 
-# At most this many rows are ever sorted by a single task on purpose.
-SINGLE_TASK_ROWS = 100_000
-
 
 def sort_key(order: Sequence[str], *carried: Column | str) -> Column:
     """A struct that compares like the columns `order`, ascending with nulls last."""
@@ -61,17 +58,12 @@ def top_per_group(
     return cut(rows, *keys)
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], number: str, row_count: int | None = None
-) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], number: str) -> DataFrame:
     """Number all rows from 1 by `order`, in the bigint column `number`.
 
     Ranges of rows are sorted in parallel and stored, which pins the sampled range bounds. Each
-    range then starts where the earlier ones end. A known small `row_count` skips all that.
+    range then starts where the earlier ones end.
     """
-    if row_count is not None and row_count <= SINGLE_TASK_ROWS:
-        numbered = top_rows(rows, order, row_count, number)
-        return numbered.withColumn(number, F.col(number).cast("bigint"))
     ranged = materialize(
         # The source partition spreads a long run of equal rows over several ranges.
         rows.withColumn("_source", F.spark_partition_id())

@@ -33,7 +33,7 @@ def flag_earliest(
     on_cut_day = F.col(day).eqNullSafe(cut_day)
     before_cut_day = F.col(day).isNotNull() & (cut_day.isNull() | (F.col(day) < cut_day))
     order = [F.asc_nulls_last(name) for name in (day, *tie_breakers)]
-    divided = number_rows(rows.where(on_cut_day), order, "_number", counts[cut])
+    divided = number_rows(rows.where(on_cut_day), order, "_number")
     return (
         rows.where(~on_cut_day)
         .withColumn(flag, before_cut_day)

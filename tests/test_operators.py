@@ -60,11 +60,9 @@ def test_number_rows_across_ranges_with_a_long_run_of_equal_rows(spark):
 
 
 @pytest.mark.parametrize(
-    ("fraction", "count", "single_task_rows"),
-    [(0.8, 80, 1_000), (0.8, 80, 1), (0.29, 29, 1_000), (0.99, 99, 1_000), (0, 0, 1), (1, 100, 1)],
+    ("fraction", "count"), [(0.8, 80), (0.29, 29), (0.99, 99), (0, 0), (1, 100)]
 )
-def test_flag_earliest_equals_a_full_sort(spark, monkeypatch, fraction, count, single_task_rows):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", single_task_rows)
+def test_flag_earliest_equals_a_full_sort(spark, fraction, count):
     pick = random.Random(2).choice
     days = [date(2026, 1, 1), date(2026, 1, 2), *[date(2026, 1, 5)] * 5, None]
     rows = [(pick(days), pick(["a", "b", None]), pick([1, 2, None])) for _ in range(100)]
