@@ -17,7 +17,7 @@ from quayside.functions.numbers import is_finite
 from quayside.ml.grid import CELL, Grid
 from quayside.ml.trees import Ensemble, Node, Tree
 
-# The largest label histogram that is collected.
+# The largest label histogram that is collected: two features of 256 bins, or three of 64.
 MAX_CELLS = 300_000
 # Bin edges lie on a geometric scale with steps of 1%, which has under 300,000 finite doubles.
 _STEPS_PER_E_FOLD = 100
@@ -31,8 +31,8 @@ class BoostingParams:
     max_depth: int = 4
     learning_rate: float = 0.1
     l2_penalty: float = 1.0
-    min_child_weight: float = 10.0
-    max_bins: int = 64
+    min_child_weight: float = 1.0
+    max_bins: int = 256
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():

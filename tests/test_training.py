@@ -180,3 +180,9 @@ def test_a_tuning_candidate_equals_a_model_fitted_on_its_own(odd_orders):
     rows = table_of(with_probability(dataset.holdout_rows(examples), ensemble))
     assert candidate["brier_score"] == pytest.approx(brier(rows, "delay_probability"))
     assert candidate["baseline_brier"] == pytest.approx(brier(rows, "supplier_risk_score"))
+
+
+def test_default_trees_separate_a_few_separable_rows(spark):
+    examples = spark.range(70).selectExpr("id AS x", "int(id >= 35) AS was_delayed")
+    ensemble = fit_trees(examples, ["x"], "was_delayed", BoostingParams())
+    assert brier(table_of(with_probability(examples, ensemble)), "delay_probability") < 0.01
