@@ -1,141 +1,96 @@
 """Ridge regression of lateness on one effect per supplier and one per tenant.
 
-The orders reduce to counts per supplier and tenant, and a supplier's effect follows directly from
-those of its tenants. Up to `MAX_DIRECT_TENANTS`, one pass builds the tenants' small linear system.
-Beyond that, conjugate gradients solve the whole system with every vector kept as a table.
+The orders reduce to counts per supplier and tenant. Conjugate gradients solve the normal equations
+with every vector kept as a table, so neither side's members are ever collected.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import share
 from quayside.ml.dataset import LABEL
 from quayside.operators.joins import lookup, stack
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import LoopState, cached, materialize
 
-MAX_DIRECT_TENANTS = 1_000
-_MAX_ITERATIONS = 500
+_MEMBER = ("side", "member")
+# A member with more trading partners than this is spread over several tasks.
+_LINKS_PER_LANE = 100_000
+_TOLERANCE = 1e-10
 
 
-def supplier_tenant_effects(
-    orders: DataFrame, penalty: float = 10.0, max_direct_tenants: int = MAX_DIRECT_TENANTS
-) -> DataFrame:
+def supplier_tenant_effects(orders: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each named supplier's and each tenant's delay rate, raw and net of whom it trades with.
 
     The effects minimise the squared errors around the overall rate plus `penalty` times their own
     squares, which pulls members with few orders towards that rate.
     """
+    if not penalty > 0:
+        raise ValueError(f"penalty must be positive, not {penalty}")
     counts = materialize(
         orders.where(F.col("supplier").isNotNull())
         .groupBy("supplier", F.col("tenant_id").alias("tenant"))
         .agg(F.count("*").alias("orders"), F.sum(LABEL).alias("delayed")),
         "trade",
     )
-    mean, tenant_count = counts.agg(
-        share(F.sum("delayed"), F.sum("orders")), F.count_distinct("tenant")
-    ).first()
-    pairs = counts.withColumn("excess", F.col("delayed") - mean * F.col("orders"))
-    solve = _solve_directly if tenant_count <= max_direct_tenants else _solve_iteratively
-    fitted = lookup(pairs, solve(pairs, penalty), ["tenant"])
-
-    unexplained = F.sum(F.col("excess") - F.col("orders") * F.col("effect"))
-    effects = {"supplier": unexplained / (F.sum("orders") + penalty), "tenant": F.max("effect")}
-    sides = [
-        fitted.groupBy(F.lit(side).alias("side"), F.col(side).alias("member")).agg(
-            F.sum("orders").alias("order_count"),
-            (F.sum("delayed") / F.sum("orders")).alias("raw_rate"),
-            (mean + effect).alias("adjusted_rate"),
-        )
-        for side, effect in effects.items()
-    ]
-    return stack(sides)
-
-
-def _solve_directly(pairs: DataFrame, penalty: float) -> DataFrame:
-    """Tenant effects from the normal equations with the suppliers eliminated."""
-    own_terms = (F.sum("orders") + penalty).alias("weight"), F.sum("excess").alias("excess")
-    tenants = pairs.groupBy("tenant").agg(*own_terms).toArrow().sort_by("tenant")
-    size = tenants.num_rows
-    places = pa.table({"tenant": tenants["tenant"], "place": np.arange(size)})
-    # A supplier's list has at most one entry per tenant, and the tenants are few.
-    suppliers = (
-        lookup(pairs, pairs.sparkSession.createDataFrame(places), ["tenant"])
-        .groupBy("supplier")
-        .agg(*own_terms, F.collect_list(F.struct("place", "orders")).alias("trade"))
+    mean = counts.agg(share(F.sum("delayed"), F.sum("orders"))).first()[0]
+    links = stack([_links(counts, "supplier", "tenant"), _links(counts, "tenant", "supplier")])
+    members = links.groupBy(*_MEMBER).agg(
+        F.sum("orders").alias("order_count"),
+        (F.sum("delayed") / F.sum("orders")).alias("raw_rate"),
+        F.ceil(F.count("*") / _LINKS_PER_LANE).alias("lanes"),
+        (F.sum("orders") + penalty).alias("weight"),
+        (F.sum("delayed") - mean * F.sum("orders")).alias("residual"),
     )
+    lane = F.pmod(F.xxhash64("other_member"), F.col("lanes")) + 1
+    spread = lookup(links, members.select(*_MEMBER, "lanes"), _MEMBER).withColumn("lane", lane)
+    with cached(spread.drop("lanes", "delayed").repartition(*_MEMBER, "lane")) as placed:
+        solved = _conjugate_gradients(members, placed)
+    adjusted_rate = (mean + F.col("effect")).alias("adjusted_rate")
+    return solved.select(*_MEMBER, "order_count", "raw_rate", adjusted_rate)
 
-    def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((size + 1, size + 1))
-        for batch in batches:
-            trade = batch["trade"]
-            place, orders = (values.to_numpy() for values in trade.flatten().flatten())
-            block = np.zeros((batch.num_rows, size + 1))
-            block[trade.value_parent_indices().to_numpy(), place] = orders
-            block[:, size] = batch["excess"].to_numpy()
-            products += block.T @ (block / batch["weight"].to_numpy()[:, None])
-        entries = np.flatnonzero(products)
-        yield pa.record_batch({"entry": entries, "value": products.ravel()[entries]})
 
-    summed = (
-        suppliers.mapInArrow(cross_products, "entry bigint, value double")
-        .groupBy("entry")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
+def _links(counts: DataFrame, side: str, other: str) -> DataFrame:
+    return counts.select(
+        F.lit(side).alias("side"),
+        F.col(side).alias("member"),
+        F.lit(other).alias("other_side"),
+        F.col(other).alias("other_member"),
+        "orders",
+        "delayed",
     )
-    shared = np.zeros((size + 1, size + 1))
-    shared.flat[summed["entry"].to_numpy()] = summed["value"].to_numpy()
-    effects = np.linalg.solve(
-        np.diag(tenants["weight"].to_numpy()) - shared[:size, :size],
-        tenants["excess"].to_numpy() - shared[:size, size],
-    )
-    solved = pa.table({"tenant": tenants["tenant"], "effect": effects})
-    return pairs.sparkSession.createDataFrame(solved)
 
 
-def _solve_iteratively(pairs: DataFrame, penalty: float, tolerance: float = 1e-11) -> DataFrame:
-    """Tenant effects by diagonally preconditioned conjugate gradients over all members."""
-    member = ["side", "member"]
-    links = stack(
-        [
-            pairs.select(
-                F.lit(side).alias("side"),
-                F.col(side).alias("member"),
-                F.lit(other).alias("other_side"),
-                F.col(other).alias("other_member"),
-                "orders",
-                "excess",
-            )
-            for side, other in (("supplier", "tenant"), ("tenant", "supplier"))
-        ]
-    )
+def _conjugate_gradients(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each member's `effect`, given the diagonal `weight` and the right side, `residual`.
+
+    The links stay where they are. A step is one action: it stores the members and, in the same
+    pass, takes all the sums that the next step needs.
+    """
     weight, residual, direction, image = map(F.col, ("weight", "residual", "direction", "image"))
-    state = (
-        links.groupBy(*member)
-        .agg((F.sum("orders") + penalty).alias("weight"), F.sum("excess").alias("residual"))
-        .withColumns({"effect": F.lit(0.0), "direction": residual / weight})
+    figures = (
+        F.max(F.abs(residual / weight)).alias("error"),
+        F.sum(residual**2 / weight).alias("size"),
+        F.sum(direction * image).alias("curvature"),
+        F.sum(residual * image / weight).alias("overlap"),
+        F.sum(image**2 / weight).alias("image_size"),
     )
-    for _ in range(_MAX_ITERATIONS):
+    state = members.withColumns({"effect": F.lit(0.0), "direction": residual / weight})
+    lane, store = F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"), LoopState("effects")
+    while True:
         pulls = (
-            lookup(links, state.select(*member, "direction"), member)
+            links.join(state.select(*_MEMBER, lane, direction), [*_MEMBER, "lane"])
             .groupBy(F.col("other_side").alias("side"), F.col("other_member").alias("member"))
             .agg(F.sum(F.col("orders") * direction).alias("pull"))
         )
-        applied = state.join(pulls, member).withColumn("image", weight * direction + F.col("pull"))
-        state = materialize(applied.drop("pull"), "effects")
-        error, size, curvature = state.agg(
-            F.max(F.abs(residual / weight)), F.sum(residual**2 / weight), F.sum(direction * image)
-        ).first()
-        if error <= tolerance:
-            tenants = state.where(F.col("side") == "tenant")
-            return tenants.select(F.col("member").alias("tenant"), "effect")
-        step = size / curvature
+        applied = state.join(pulls, list(_MEMBER))
+        applied = applied.withColumn("image", weight * direction + F.col("pull")).drop("pull")
+        observation = Observation()
+        state = store.advance(applied.observe(observation, *figures))
+        sums = observation.get
+        if (sums.get("error") or 0) <= _TOLERANCE:
+            return state
+        step = sums["size"] / sums["curvature"]
+        shrinkage = 1 + step * (step * sums["image_size"] - 2 * sums["overlap"]) / sums["size"]
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        )
-        new_size = state.agg(F.sum(residual**2 / weight)).first()[0]
-        state = state.withColumn("direction", residual / weight + new_size / size * direction)
-    raise ArithmeticError(f"the effects did not converge in {_MAX_ITERATIONS} iterations")
+        ).withColumn("direction", residual / weight + shrinkage * direction)

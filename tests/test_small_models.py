@@ -107,12 +107,12 @@ def test_effects_equal_a_dense_ridge_regression(spark, request, tables):
     assert_same_rows(training.supplier_tenant_effects(spark, data_dir), expected)
 
 
-def test_effects_are_the_same_when_the_tenants_are_too_many_to_solve_directly(spark):
-    rows = [("t1", "A", 1)] * 40 + [("t1", "B", 0)] * 25 + [("t2", "A", 0), ("t2", None, 1)]
-    rows.append(("", "", 1))
+def test_effects_of_many_tenants_and_a_supplier_that_serves_them_all(spark, monkeypatch):
+    monkeypatch.setattr(effects, "_LINKS_PER_LANE", 200)
+    rows = [("t1", "A", 1)] * 40 + [("t1", "B", 0)] * 25 + [("t2", None, 1), ("", "", 1)]
+    rows += [(f"t{n}", name, int(n % 3 == 0)) for n in range(1_100) for name in "AB"[: 1 + n % 2]]
     orders = frame(spark, "tenant_id string, supplier string, was_delayed int", rows)
-    found = effects.supplier_tenant_effects(orders, max_direct_tenants=1)
-    assert_same_rows(found, dense_effects(table_of(orders)))
+    assert_same_rows(effects.supplier_tenant_effects(orders), dense_effects(table_of(orders)))
 
 
 def test_predicted_delay_days_beat_the_supplier_mean(spark, sample_dir):
