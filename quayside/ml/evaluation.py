@@ -1,17 +1,20 @@
 """Studies of registered models: against each other, tree by tree, and against what was served."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.numbers import log_loss, sigmoid, total
 from quayside.ml.dataset import LABEL, fit_supplier_scores, overall_delay_rate
 from quayside.ml.grid import CELL, Grid, apply_trees
 from quayside.ml.metrics import roc_area
-from quayside.ml.scoring import HIGH_RISK_THRESHOLD, DelayModel, served
+from quayside.ml.scoring import HIGH_RISK_THRESHOLD, DelayModel, served, with_probability
 from quayside.ml.trees import Ensemble
 from quayside.operators.joins import stack
+from quayside.sources.scratch import materialize, scratch_folder
+from quayside.sources.tables import Table
 
 
 def with_margins(features: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
@@ -23,23 +26,59 @@ def with_margins(features: DataFrame, ensembles: Mapping[str, Ensemble]) -> Data
 
 
 def compare_versions(
-    examples: DataFrame, versions: Mapping[int, Ensemble], threshold: float = HIGH_RISK_THRESHOLD
+    examples: DataFrame,
+    groups: Iterable[Mapping[int, Ensemble]],
+    latest: Ensemble,
+    threshold: float = HIGH_RISK_THRESHOLD,
 ) -> DataFrame:
-    """Loss, ROC area and alerts of each version, and how often its flag differs from the latest."""
+    """Loss, ROC area and alerts of each version, and how often its flag differs from the latest.
+
+    Equal examples are merged once. Each group of versions then scores one row per cell of its own
+    thresholds and is forgotten, so neither memory nor the plan grows with the number of versions.
+    """
+    merged = examples.groupBy(*latest.features, LABEL).agg(F.count("*").alias("rows"))
+    latest_flag = (F.col("delay_probability") >= threshold).alias("latest_flag")
+    flagged = with_probability(merged, latest).select(*merged.columns, latest_flag)
+    weighted = materialize(flagged, "examples")
+    figures = Table(f"{scratch_folder(examples.sparkSession, 'versions')}/figures")
+    for versions in groups:
+        figures.append(_compare_group(weighted, versions, threshold))
+    return figures.read(examples.sparkSession)
+
+
+def _cells(weighted: DataFrame, ensembles: Iterable[Ensemble], *keys: str) -> DataFrame:
+    """Merge the examples that have equal `keys` and that no tree tells apart, adding their `rows`."""
+    edges = defaultdict(set)
+    for ensemble in ensembles:
+        for feature, thresholds in ensemble.thresholds().items():
+            edges[feature].update(thresholds)
+    placed = Grid({feature: sorted(own) for feature, own in edges.items()}).with_cell(weighted)
+    points = (F.min(feature).alias(feature) for feature in edges)
+    return placed.groupBy(CELL, *keys).agg(F.sum("rows").alias("rows"), *points).drop(CELL)
+
+
+def _compare_group(
+    examples: DataFrame, versions: Mapping[int, Ensemble], threshold: float
+) -> DataFrame:
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
     names = {version: f"margin_{position}" for position, version in enumerate(versions)}
-    wide = with_margins(examples, {names[version]: trees for version, trees in versions.items()})
+    cells = _cells(examples, versions.values(), LABEL, "latest_flag")
+    wide = with_margins(cells, {names[version]: trees for version, trees in versions.items()})
     per_version = [
         F.struct(F.lit(version).cast("bigint").alias("model_version"), F.col(name).alias("margin"))
         for version, name in names.items()
     ]
-    latest_flag = sigmoid(F.col(names[max(versions)])) >= threshold
-    scored = wide.select(LABEL, latest_flag.alias("latest_flag"), F.inline(F.array(*per_version)))
+    scored = wide.select(LABEL, "rows", "latest_flag", F.inline(F.array(*per_version)))
     flag = F.col("delay_probability") >= threshold
     sums = {
-        "test_rows": F.count("*"),
-        "loss": F.sum(log_loss(F.col("margin"), F.col(LABEL))),
-        "high_risk_rows": F.count_if(flag),
-        "flag_changes": F.count_if(flag != F.col("latest_flag")),
+        "positives": rows_where(F.col(LABEL) == 1),
+        "negatives": rows_where(F.col(LABEL) == 0),
+        "test_rows": F.sum("rows"),
+        "loss": F.sum(F.col("rows") * log_loss(F.col("margin"), F.col(LABEL))),
+        "high_risk_rows": rows_where(flag),
+        "flag_changes": rows_where(flag != F.col("latest_flag")),
     }
     scored = scored.withColumn("delay_probability", sigmoid(F.col("margin")))
     # Every version is listed, even when there is nothing to score.
@@ -59,13 +98,7 @@ def compare_versions(
 
 def loss_curve(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
     """The log loss after each tree. Rows that no tree tells apart are scored as one."""
-    cells = (
-        Grid(ensemble.thresholds())
-        .with_cell(examples)
-        .groupBy(CELL, LABEL)
-        .agg(F.count("*").alias("rows"), *(F.min(name).alias(name) for name in ensemble.features))
-        .drop(CELL)
-    )
+    cells = _cells(examples.withColumn("rows", F.lit(1)), [ensemble], LABEL)
     staged = apply_trees(cells, ensemble, Ensemble.staged_margins).select(
         "rows", LABEL, F.posexplode("margins").alias("tree", "margin")
     )

@@ -1,6 +1,8 @@
 """Model versions as tables: one row per tree, with the supplier scores beside them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +18,9 @@ from quayside.ml.trees import Ensemble, Node
 from quayside.sources import files
 from quayside.sources.tables import Table
 
-# The most tree nodes that are loaded at once; 150 trees of depth 4 have under 5,000.
-MAX_LOADED_NODES = 1_000_000
-
 
 def load_ensembles(trees: DataFrame) -> dict[int, Ensemble]:
-    """Every version in a table of trees, by ascending version."""
-    nodes = trees.agg(F.sum(F.size("nodes"))).first()[0]
-    if not nodes:
-        raise LookupError("no such model is registered")
-    if nodes > MAX_LOADED_NODES:
-        raise ValueError(f"{nodes} tree nodes are too many to load; choose fewer versions")
+    """Every version in a table of trees, ascending. For many versions, use `version_groups`."""
     versions: dict[int, list] = {}
     for row in trees.toArrow().sort_by("tree_id").to_pylist():
         tree = tuple(Node(**node) for node in row["nodes"])
@@ -34,6 +28,13 @@ def load_ensembles(trees: DataFrame) -> dict[int, Ensemble]:
     return {number: Ensemble(FEATURES, tuple(versions[number])) for number in sorted(versions)}
 
 
+def version_groups(trees: DataFrame, size: int = 8) -> Iterator[dict[int, Ensemble]]:
+    """All versions in a table of trees, loaded `size` at a time."""
+    numbers = trees.select("model_version").distinct().toLocalIterator()
+    while group := [number for (number,) in islice(numbers, size)]:
+        yield load_ensembles(trees.where(F.col("model_version").isin(group)))
+
+
 def latest_model(trees: DataFrame, supplier_scores: DataFrame) -> DelayModel:
     """The highest version in a table of trees, to be used with the given supplier scores."""
     latest = trees.select("model_version").orderBy(F.desc("model_version")).first()

@@ -7,7 +7,6 @@ from quayside import schemas
 from quayside.functions.rules import first_reason
 from quayside.jobs.serving import answer_requests
 from quayside.ml import dataset, evaluation, exposure, metrics, registry, surrogate
-from quayside.ml.scoring import DelayModel
 from quayside.plans import accounts, orders
 from quayside.queries import common
 from quayside.sources.inputs import read_input
@@ -108,9 +107,10 @@ def approx_monthly_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """All registered model versions on the same held-out orders."""
-    versions = registry.load_ensembles(read_input(spark, data_dir, "model_trees"))
-    latest = DelayModel(versions[max(versions)], read_input(spark, data_dir, "supplier_scores"))
-    return evaluation.compare_versions(latest.with_features(_holdout(spark, data_dir)), versions)
+    latest = common.served_model(spark, data_dir)
+    groups = registry.version_groups(read_input(spark, data_dir, "model_trees"))
+    examples = latest.with_features(_holdout(spark, data_dir))
+    return evaluation.compare_versions(examples, groups, latest.ensemble)
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:

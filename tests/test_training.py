@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.jobs.serving import answer_requests
 from quayside.jobs.training import train_and_register
-from quayside.ml import dataset, selection
+from quayside.ml import dataset, evaluation, selection
 from quayside.ml.boosting import BoostingParams, fit_trees
-from quayside.ml.registry import ModelRegistry, load_ensembles
+from quayside.ml.registry import ModelRegistry, load_ensembles, version_groups
 from quayside.ml.scoring import with_probability
 from quayside.plans.summaries import for_export
-from quayside.queries import accounts_sql, common, features_sql, gold_sql, training, training_sql
+from quayside.queries import (
+    accounts_sql,
+    common,
+    features_sql,
+    gold_sql,
+    scoring_sql,
+    training,
+    training_sql,
+)
 from quayside.sources.inputs import read_input
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import Table
@@ -186,3 +194,12 @@ def test_default_trees_separate_a_few_separable_rows(spark):
     examples = spark.range(70).selectExpr("id AS x", "int(id >= 35) AS was_delayed")
     ensemble = fit_trees(examples, ["x"], "was_delayed", BoostingParams())
     assert brier(table_of(with_probability(examples, ensemble)), "delay_probability") < 0.01
+
+
+def test_versions_are_compared_alike_in_groups_of_any_size(spark, odd_dir, odd_orders):
+    latest = common.served_model(spark, odd_dir)
+    examples = latest.with_features(dataset.holdout_rows(dataset.time_split(odd_orders)))
+    groups = list(version_groups(read_input(spark, odd_dir, "model_trees"), size=2))
+    assert [len(group) for group in groups] == [2, 1]
+    compared = evaluation.compare_versions(examples, groups, latest.ensemble)
+    assert_matches_sql(compared, scoring_sql.VERSION_COMPARISON, odd_dir)
