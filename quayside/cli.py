@@ -259,6 +259,7 @@ def stream_predict(
     requests: str,
     users: str,
     model: str,
+    output: str,
     log: str,
     checkpoint: str,
     supplier_scores: str = "",
@@ -269,7 +270,8 @@ def stream_predict(
         Table(requests, schemas.SCORING_REQUESTS).read_stream(spark),
         _read(spark, users, schemas.USERS),
         _model(spark, model, supplier_scores),
-        Table(log),
+        Table(output, schemas.SCORING_RESPONSES),
+        Table(log, schemas.PREDICTION_LOG),
         StreamRun(checkpoint, every),
     ).awaitTermination()
 

@@ -1,8 +1,10 @@
 """Answering scoring requests in bulk."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside.ml.scoring import DelayModel
 from quayside.plans.accounts import accepted_requests
@@ -11,6 +13,25 @@ from quayside.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_STAMP = "prediction_id string, created_at timestamp"
+
+
+def record_answers(answers: DataFrame, responses: Table, prediction_log: Table) -> int:
+    """Store answers in `responses` and log each once; returns the number of rows newly logged.
+
+    An answer is stored with the id and time of its log row. After a failure at any point, running
+    again with the same `responses` therefore adds exactly what is missing from either table.
+    """
+    spark = answers.sparkSession
+    stored = replace(responses, schema=f"{responses.schema or answers.schema.toDDL()}, {_STAMP}")
+    stamped = answers.withColumns({"prediction_id": F.uuid(), "created_at": F.current_timestamp()})
+    is_rerun = stored.exists(spark)
+    stored.insert_missing(stamped, ["request_id"])
+    entries = with_log_columns(stored.read(spark), F.col("prediction_id"), F.col("created_at"))
+    if is_rerun:
+        return prediction_log.insert_missing(entries, ["prediction_id"])
+    return prediction_log.append(entries)
+
 
 def answer_requests(
     requests: DataFrame,
@@ -19,12 +40,8 @@ def answer_requests(
     responses: Table,
     prediction_log: Table,
 ) -> int:
-    """Score and explain the acceptable requests; returns their number.
-
-    The answers become the new table `responses`, and exactly those are appended to the log. A
-    second run with the same `responses` fails before it can log anything twice.
-    """
-    responses.create(model.explain(accepted_requests(requests, users)))
-    logged = prediction_log.append(with_log_columns(responses.read(requests.sparkSession)))
+    """Score, explain and record the acceptable requests; returns the number newly logged."""
+    answers = model.explain(accepted_requests(requests, users))
+    logged = record_answers(answers, responses, prediction_log)
     log.info("logged %d predictions", logged)
     return logged

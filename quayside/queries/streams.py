@@ -89,5 +89,7 @@ def stream_predict_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, explain and log the requests as a stream, and return the stored answers."""
     requests, output, run = _prepare(spark, data_dir, "scoring_requests")
     users, model = read_input(spark, data_dir, "app_users"), common.served_model(spark, data_dir)
-    serving.start_predictions(requests, users, model, Table(output), run).awaitTermination()
-    return Table(output, schemas.SCORING_RESPONSES).read(spark)
+    responses = Table(f"{output}/responses", schemas.SCORING_RESPONSES)
+    log = Table(f"{output}/prediction_log", schemas.PREDICTION_LOG)
+    serving.start_predictions(requests, users, model, responses, log, run).awaitTermination()
+    return responses.read(spark)

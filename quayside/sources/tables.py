@@ -95,6 +95,8 @@ class Table:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows, creating the table if need be; returns the number of rows written."""
+        if files.exists(rows.sparkSession, f"{self.path}/_spark_metadata"):
+            raise RuntimeError(f"{self.path} is a stream's file sink, which would hide added rows")
         return self._write(rows, "append", {})["rows"]
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> int:

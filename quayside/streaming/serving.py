@@ -1,23 +1,35 @@
 """Answering scoring requests as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.jobs.serving import record_answers
 from quayside.ml.scoring import DelayModel
 from quayside.plans.accounts import accepted_requests
-from quayside.plans.predictions import with_log_columns
 from quayside.sources.tables import Table
 from quayside.streaming.runner import StreamRun
 
 
 def start_predictions(
-    requests: DataFrame, users: DataFrame, model: DelayModel, log: Table, run: StreamRun
+    requests: DataFrame,
+    users: DataFrame,
+    model: DelayModel,
+    responses: Table,
+    log: Table,
+    run: StreamRun,
 ) -> StreamingQuery:
     """Score, explain and log each acceptable request exactly once.
 
-    A row offers the columns of a response and those of the prediction log. A `log` without a
-    declared schema keeps both, so that one atomic write serves callers and auditors. Users and
-    model stay as they were at the start; restart the stream to pick up new ones.
+    `responses` belongs with the checkpoint and gets one subfolder per batch. The log is a plain
+    table that batch runs can add to as well. Users and model stay as they were at the start;
+    restart the stream to pick up new ones.
     """
-    answers = with_log_columns(model.explain(accepted_requests(requests, users)))
-    return run.start(requests.sparkSession, log.stream_writer(answers))
+
+    def record(answers: DataFrame, batch_id: int) -> None:
+        own_folder = replace(responses, path=f"{responses.path}/batch_id={batch_id}")
+        record_answers(answers, own_folder, log)
+
+    writer = model.explain(accepted_requests(requests, users)).writeStream.foreachBatch(record)
+    return run.start(requests.sparkSession, writer)

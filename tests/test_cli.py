@@ -68,7 +68,8 @@ def test_streams(spark, odd_dir, tmp_path, run):
         run(f"{command} --bronze in:erp_events --output out:{command} --checkpoint out:_{command}")
     run(
         "stream-predict --requests in:scoring_requests --users in:app_users --model in:model_trees "
-        "--supplier-scores in:supplier_scores --log out:log --checkpoint out:at/predict"
+        "--supplier-scores in:supplier_scores --output out:answers --log out:log "
+        "--checkpoint out:at/predict"
     )
     watches = f"{tmp_path}/stream-alerts"
     expected = {

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside import cli, schemas
+from quayside.jobs.serving import answer_requests
 from quayside.plans.changes import published_summary
 from quayside.plans.silver import with_payload_text
 from quayside.queries import common, gold_sql, scoring_sql, streams_sql
@@ -80,6 +81,8 @@ def test_bronze(spark, odd_dir, play, output):
     play("erp_messages", lambda stream, run: ingest.start_bronze(stream, bronze, run))
     assert_matches_sql(with_payload_text(bronze.read(spark)), streams_sql.BRONZE_EVENTS, odd_dir)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    with pytest.raises(RuntimeError, match="would hide added rows"):
+        bronze.append(common.bronze(spark, odd_dir))
 
 
 def test_silver_and_dead_letters(spark, odd_dir, play, output):
@@ -180,14 +183,19 @@ def test_a_late_warning_exactly_48_hours_from_both_merges_two_episodes(spark, tm
     assert sizes == [[(1,), (1,), (1,)], [(1,), (3,)]]
 
 
-def test_predictions(spark, odd_dir, play, output):
+def test_predictions_share_one_log_with_batch_runs(spark, odd_dir, play, output):
     users, model = read_input(spark, odd_dir, "app_users"), common.served_model(spark, odd_dir)
+    streamed, batched = (Table(f"{output}/{name}", schemas.SCORING_RESPONSES) for name in "ab")
+    log = Table(f"{output}/log", schemas.PREDICTION_LOG)
+    earlier = read_input(spark, odd_dir, "prediction_log")
+    before = log.append(earlier)
     play(
         "scoring_requests",
-        lambda stream, run: serving.start_predictions(stream, users, model, Table(output), run),
+        lambda stream, run: serving.start_predictions(stream, users, model, streamed, log, run),
     )
-    answers = Table(output, schemas.SCORING_RESPONSES).read(spark)
-    answered = assert_matches_sql(answers, scoring_sql.ANSWERED_REQUESTS, odd_dir)
-    log = records(Table(output, schemas.PREDICTION_LOG).read(spark))
-    assert len({row["prediction_id"] for row in log}) == answered > 0
-    assert all(None not in row.values() for row in log)
+    answer_requests(read_input(spark, odd_dir, "scoring_requests"), users, model, batched, log)
+    answered = assert_matches_sql(streamed.read(spark), scoring_sql.ANSWERED_REQUESTS, odd_dir)
+    assert log.read(spark).count() == before + 2 * answered
+    added = records(log.read(spark).join(earlier, "prediction_id", "anti"))
+    assert len({row["prediction_id"] for row in added}) == 2 * answered > 0
+    assert all(None not in row.values() for row in added)

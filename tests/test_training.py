@@ -133,14 +133,16 @@ def test_a_retrained_model_serves_consistent_answers(spark, sample_dir):
     assert rows.delay_probability.corr(rows.supplier_risk_score) > 0.5
 
 
-def test_every_answer_is_appended_to_the_log(spark, odd_dir, tmp_path):
+def test_every_answer_is_logged_once_across_failures_and_reruns(spark, odd_dir, tmp_path):
     runs = [Table(str(tmp_path / name), schemas.SCORING_RESPONSES) for name in ("first", "second")]
     log = Table(str(tmp_path / "log"), schemas.PREDICTION_LOG)
     inputs = [read_input(spark, odd_dir, name) for name in ("scoring_requests", "app_users")]
     model = common.served_model(spark, odd_dir)
+    # The first attempt fails after its answers are stored and before they are logged.
+    with pytest.raises(AnalysisException):
+        answer_requests(*inputs, model, runs[0], Table(log.path, "no_such_column int"))
     counts = [answer_requests(*inputs, model, responses, log) for responses in runs]
-    with pytest.raises(AnalysisException, match="already exists"):
-        answer_requests(*inputs, model, runs[0], log)
+    assert answer_requests(*inputs, model, runs[0], log) == 0
     logged = log.read(spark).where("model_name = 'shipment_delay_predictor'").dropna()
     assert logged.select("prediction_id").distinct().count() == sum(counts) > 0
     answers = runs[0].read(spark).drop("request_id", "supplier_risk_score", "summary")
