@@ -17,5 +17,5 @@ def materialize_online(
 ) -> KeyedTable:
     """Upsert each entity's current features into the table at `path`, and drop expired ones."""
     online = KeyedTable(path, schemas.ONLINE_FEATURES, view.entity)
-    online.sync(view.latest(summary_export.read(spark), at))
+    online.sync(view.latest(summary_export.read_committed(spark), at))
     return online

@@ -43,7 +43,7 @@ def train_and_register(
     params: BoostingParams = BoostingParams(),
 ) -> TrainingReport:
     """Fit on the earlier orders, evaluate on the later ones, and store the model and its record."""
-    orders = order_export.read(spark).withColumn("order_date", utc_day("order_date"))
+    orders = order_export.read_committed(spark).withColumn("order_date", utc_day("order_date"))
     examples = materialize(dataset.with_features(dataset.time_split(orders)), "examples")
     train = dataset.train_rows(examples)
     histogram = label_histogram(train, FEATURES, LABEL, params.max_bins)

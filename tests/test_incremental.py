@@ -97,3 +97,8 @@ def test_online_features_expire_and_agree_with_lookups(spark, tmp_path):
     assert assert_same_rows(online.read(spark), looked_up) == 2
     assert rows(materialize(365).last_changes(spark)) == []
     assert rows(materialize(366).read(spark).select("tenant_id")) == [("busy",)]
+
+    (tmp_path / "export" / "_SUCCESS").unlink()
+    with pytest.raises(RuntimeError, match="incomplete"):
+        materialize_online(spark, export, path)
+    assert online.version(spark) == 3

@@ -205,3 +205,12 @@ def test_versions_are_compared_alike_in_groups_of_any_size(spark, odd_dir, odd_o
     assert [len(group) for group in groups] == [2, 1]
     compared = evaluation.compare_versions(examples, groups, latest.ensemble)
     assert_matches_sql(compared, scoring_sql.VERSION_COMPARISON, odd_dir)
+
+
+def test_an_unfinished_export_trains_no_model(spark, odd_orders, tmp_path):
+    registry, export = ModelRegistry(str(tmp_path / "registry")), Table(str(tmp_path / "export"))
+    export.replace(for_export(odd_orders))
+    (tmp_path / "export" / "_SUCCESS").unlink()
+    with pytest.raises(RuntimeError, match="incomplete"):
+        train_and_register(spark, export, registry, SMALL)
+    assert not (tmp_path / "registry").exists()
