@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
-_DAY = r"\d{4}-\d\d-\d\d"
-_SECONDS = r":\d\d(?:\.\d+)?"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
-_COMPLETE_TIME = rf"^{_DAY}T\d\d:\d\d{_SECONDS}(?:{_OFFSET})\z"
-_PARTIAL_TIME = rf"^({_DAY})(?:[T ](\d\d:\d\d)({_SECONDS})?({_OFFSET})?)?\z"
+_COMPLETE_TIME = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})\z"
+# Groups: year, month, day, hour, minute, second, fraction and offset; separators are optional.
+_ANY_TIME = (
+    r"^(?=\d{8}|\d{4}-\d\d-)(\d{4})-?(\d\d)-?(\d\d)"
+    rf"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?({_OFFSET})?)?\z"
+)
 
 
 def to_micros(duration: timedelta) -> int:
@@ -50,14 +52,11 @@ def parse_iso_time(text: Column) -> Column:
 
     A bare cast would use the session time zone and accept text such as '2026' or 'T10:00'.
     """
-
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _PARTIAL_TIME, group)
-        return F.when(found != "", found).otherwise(default)
-
-    completed = F.concat(part(1, ""), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    spelled_out = F.regexp_replace(text, _ANY_TIME, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    filled = F.regexp_replace(spelled_out, "(?<=[T:])(?=[:.])", "00")
+    completed = F.regexp_replace(filled, r"\.\d+\z", "$0Z")
     return (
         F.when(text.rlike(_COMPLETE_TIME), text)
-        .when(text.rlike(_PARTIAL_TIME), completed)
+        .when(text.rlike(_ANY_TIME), completed)
         .try_cast("timestamp")
     )

@@ -29,12 +29,10 @@ _ENCODING = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_DECODING = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "suspect_text"}
-_FRAME_SCHEMA = """
-    body struct<
-        event_id: string, tenant_id: string, event_type: string, entity_id: string,
-        payload: map<string,string>, event_time: string>,
-    closed boolean, suspect_text string"""
+_DECODING = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_BODY_SCHEMA = """
+    event_id string, tenant_id string, event_type string, entity_id string,
+    payload map<string,string>, event_time string"""
 
 
 def envelope_rules() -> dict[str, Column]:
@@ -87,22 +85,47 @@ def encode_events(events: DataFrame) -> DataFrame:
     return messages.drop(*ENVELOPE_COLUMNS)
 
 
+def _is_one_object(text: Column) -> Column:
+    """Whether a text is exactly one JSON object.
+
+    Spark's parser stops after the first value, and salvages fields around a syntax error, but does
+    neither inside a list of strings. So the text is read as the first of two entries. The second is
+    its own digest, which no text can supply to close the list early.
+    """
+    seal = F.md5(text)
+    framed = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    after_first = F.slice(F.from_json(framed, "array<string>", _DECODING), 2, 2)
+    return text.rlike(r"^\s*\{") & (after_first == F.array(seal))
+
+
+def _last_value_per_key(payload: Column) -> Column:
+    """A parsed map without the repeated keys that JSON allows."""
+    keys = F.array_distinct(F.map_keys(payload))
+    entries = F.map_entries(payload)
+
+    def last_value(key: Column) -> Column:
+        return F.element_at(F.filter(entries, lambda entry: entry["key"] == key), -1)["value"]
+
+    rebuilt = F.map_from_arrays(keys, F.transform(keys, last_value))
+    return F.when(F.size(keys) < F.size(payload), rebuilt).otherwise(payload)
+
+
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse `msg_value` into the six envelope columns, after the columns in `keep`.
 
     Every message gives one row. A body that is not one JSON object gives nulls throughout; an
-    unreadable time, or a payload that is no object, nulls only that field.
+    unreadable time, or a payload that is no object, nulls only that field. Of a repeated key, the
+    last value counts.
     """
-    # Spark's parser stops at the end of the first value. Inside a frame, trailing text is an error.
-    framed = F.concat(F.lit('{"body":'), F.col("msg_value"), F.lit(',"closed":true}'))
-    parsed = F.from_json(framed, _FRAME_SCHEMA, _DECODING)
+    text = F.col("msg_value")
+    body = F.when(_is_one_object(text), F.from_json(text, _BODY_SCHEMA, _DECODING))
     # A generator keeps later filters from each parsing the text again.
-    frames = messages.select(*keep, F.inline(F.array(parsed)))
-    # The parser also salvages fields after an error. That is wanted for a field of the wrong type
-    # but not for broken syntax, so the few bodies with an error get a strict second look.
-    sound = F.isnull("suspect_text") | F.try_parse_json("suspect_text").isNotNull()
-    events = frames.select(*keep, F.inline(F.array(F.when(F.col("closed") & sound, F.col("body")))))
-    return events.withColumn("event_time", parse_iso_time(F.col("event_time")))
+    return messages.select(*keep, F.inline(F.array(body))).withColumns(
+        {
+            "payload": _last_value_per_key(F.col("payload")),
+            "event_time": parse_iso_time(F.col("event_time")),
+        }
+    )
 
 
 def unusable_messages(messages: DataFrame) -> DataFrame:

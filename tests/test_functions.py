@@ -62,6 +62,10 @@ def test_iso_times_are_utc_unless_they_say_otherwise(spark):
         "2026-07-01T23:30:00-02:00": datetime(2026, 7, 2, 1, 30),
         "2026-07-01 10:15+0530": datetime(2026, 7, 1, 4, 45),
         "2026-07-01": datetime(2026, 7, 1),
+        "20260701T100000Z": datetime(2026, 7, 1, 10),
+        "2026-07-01T10:00:00,5Z": datetime(2026, 7, 1, 10, 0, 0, 500_000),
+        "2026-07-01T10Z": datetime(2026, 7, 1, 10),
+        "20260701T10-02": datetime(2026, 7, 1, 12),
     }
     bad = ["2026-02-30T00:00:00Z", "31/07/2026 10h15", "2026", "T10:00", "now", "", None]
     found = evaluate(spark, dates.parse_iso_time, [*readable, *bad])

@@ -15,7 +15,7 @@ from quayside.plans.silver import SILVER_FIELDS, with_fields
 from quayside.queries import events
 from quayside.sources.inputs import read_input
 from quayside.sources.tables import Table
-from tests.builders import at
+from tests.builders import at, frame
 from tests.comparison import assert_same_rows, records
 
 
@@ -72,3 +72,31 @@ def test_quarantine_stores_no_message_twice(spark, odd_dir, tmp_path):
     assert first > 0 and quarantine_messages(messages, table) == 0
     stored = assert_same_rows(table.read(spark), envelope.unusable_messages(messages))
     assert stored == first + second
+
+
+def test_only_a_single_json_object_decodes(spark):
+    # Deliberately corrupted messages, made up for the test.
+    fields = '"event_id":"e","tenant_id":"t","event_type":"shipment_delayed","entity_id":"s"'
+    opening = f'{{{fields},"event_time":"20260701T100000Z"'
+    valid = f"{opening}}}"
+    payloads = {
+        f" {valid}\n": None,
+        f'{opening},"payload":[1],"x":1,"x":2}}': None,
+        f'{{"payload":[{{"a":[]}}],{opening[1:]}}}': None,
+        f'{opening},"payload":{{"days":1,"a":null,"days":2}}}}': [("days", "2"), ("a", None)],
+    }
+    broken = [
+        *(valid + tail for tail in (',"x":1', ',"closed":true} junk', ',"x"] junk', "]", ",")),
+        f'null,"body":{valid}',
+        f"{valid},{valid}",
+        json.dumps(valid),
+        f'{opening},"payload":{{"amount_usd":NaN}}}}',
+    ]
+    bodies = [(0, offset, None, body) for offset, body in enumerate([*payloads, *broken])]
+    messages = frame(spark, schemas.MESSAGES, bodies)
+    head, time = ("e", "t", "shipment_delayed", "s"), datetime(2026, 7, 1, 10)
+    expected = [(body, *head, payload, time) for body, payload in payloads.items()]
+    expected += [(body, *[None] * 6) for body in broken]
+    assert_same_rows(envelope.decode_messages(messages, keep=["msg_value"]), expected)
+    quarantined = envelope.unusable_messages(messages).select("msg_value", "reason")
+    assert_same_rows(quarantined, [(body, "undecodable") for body in broken])

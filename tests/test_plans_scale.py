@@ -94,9 +94,10 @@ def test_gold_reads_one_partition_and_few_columns_of_silver(spark, odd_dir, tmp_
     assert "PushedFilters: [IsNotNull(supplier)]" in plan and "payload" not in plan
 
 
-def test_a_message_is_parsed_once_however_many_rules_look_at_it(spark, odd_dir):
+def test_a_message_is_checked_and_parsed_once_however_many_rules_look_at_it(spark, odd_dir):
     unusable = envelope.unusable_messages(read_input(spark, odd_dir, "erp_messages"))
-    assert final_plan(unusable).count("from_json") == 1
+    parsed_as = re.findall(r"from_json\((\w+)", final_plan(unusable))
+    assert sorted(parsed_as) == ["ArrayType", "StructField"]
 
 
 def test_explanations_need_no_python_on_executors(spark, odd_dir):
