@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.session import default_settings
@@ -36,6 +38,15 @@ class StreamRun:
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
+def batch_number(spark: SparkSession) -> Column:
+    """The id of the batch that is reading a stream's row. It rises, and a replay keeps it.
+
+    Spark tells it only to tasks, so a one-row subquery fetches it once per batch.
+    """
+    fetch = F.udf(lambda: int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), "long")
+    return spark.range(1, numPartitions=1).select(fetch()).scalar()
+
+
 def upsert_writer(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write the groups that each batch changed. A replayed batch stores the same values again."""
     return aggregate.writeStream.outputMode("update").foreachBatch(

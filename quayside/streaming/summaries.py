@@ -23,7 +23,7 @@ from quayside.plans.summaries import for_export
 from quayside.sources.keyed import KeyedTable, signed
 from quayside.sources.scratch import cached
 from quayside.sources.tables import column_names
-from quayside.streaming.runner import StreamRun
+from quayside.streaming.runner import StreamRun, batch_number
 
 # What the summary needs to know about one copy of an event.
 _COPY = """
@@ -56,18 +56,15 @@ class StreamedSummary:
 
 
 def best_copy_updates(events: DataFrame) -> DataFrame:
-    """The ids whose `best` copy arrived in this batch, with the `original` if one was counted.
-
-    In a stream, `current_timestamp` is the time of the batch, and stays the same on a replay.
-    """
+    """The ids whose `best` copy arrived in this batch, with the `original` if one was counted."""
 
     def figures(copy: str) -> Column:
         return F.struct(*(f"{copy}.{name}" for name in column_names(_COPY)))
 
-    now = F.current_timestamp()
+    now = F.col("last_arrived")
     ids = (
         with_payload_text(with_fields(events, *NUMBER_PARSERS))
-        .withColumn("arrived", now)
+        .withColumn("arrived", batch_number(events.sparkSession))
         .withColumn("copy", sort_key(COPY_ORDER, *NUMBER_PARSERS, "arrived"))
         .groupBy("event_id")
         .agg(
@@ -76,10 +73,7 @@ def best_copy_updates(events: DataFrame) -> DataFrame:
             F.max("arrived").alias("last_arrived"),
         )
     )
-    is_news = F.when(F.col("last_arrived") == now, F.col("best.arrived") == now).otherwise(
-        F.raise_error("the clock went backwards between two batches")
-    )
-    return ids.where(is_news).select(
+    return ids.where(F.col("best.arrived") == now).select(
         "event_id",
         figures("best").alias("best"),
         F.when(F.col("original.arrived") < now, figures("original")).alias("original"),

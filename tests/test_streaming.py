@@ -5,6 +5,7 @@ Its final table must be what SQL computes from all rows at once.
 
 import os
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -124,22 +125,23 @@ def test_an_event_can_be_displaced_again_and_again(spark, tmp_path, output):
     assert counted == [[(9, 2)], [(8, 2)], [(8, 2)], [], [(6, 2)]]
 
 
-def test_the_summary_stops_rather_than_miscount_when_the_clock_steps_back(spark, tmp_path, output):
+@pytest.mark.parametrize("batch_times", [(2000, 1000), (1000, 1000)])
+def test_the_summary_is_right_whatever_the_clock_says(spark, tmp_path, output, batch_times):
     tables, feed = summaries.StreamedSummary(output), Feed(spark, tmp_path, "erp_events")
-
-    def deliver_copy(day):
-        feed.deliver(arrow_table(schemas.BRONZE, [order("e1", "P1", day)]))
+    (tmp_path / "file").touch()
+    unwritable = summaries.StreamedSummary(str(tmp_path / "file"))
+    for batch, (time, day) in enumerate(zip(batch_times, ("2026-01-09", "2026-01-08"))):
+        copies = [order("displaced", "P1", day), order("redelivered", "P2", "2026-01-01")]
+        feed.deliver(arrow_table(schemas.BRONZE, copies))
+        # A failed attempt leaves the batch's time in the checkpoint, where the test can set it.
+        with pytest.raises(StreamingQueryException):
+            feed.catch_up(lambda stream, run: summaries.start_summary(stream, unwritable, run))
+        offsets = feed.checkpoint / "offsets" / str(batch)
+        offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d+', str(time), offsets.read_text()))
+        offsets.with_name(f".{batch}.crc").unlink()
         feed.catch_up(lambda stream, run: summaries.start_summary(stream, tables, run))
-
-    deliver_copy("2026-01-09")
-    feed.forget_commit(0)
-    # One more digit puts the replayed batch far into the future.
-    offsets = feed.checkpoint / "offsets" / "0"
-    offsets.write_text(offsets.read_text().replace('"batchTimestampMs":', '"batchTimestampMs":1'))
-    offsets.with_name(".0.crc").unlink()
-    with pytest.raises(StreamingQueryException, match="clock went backwards"):
-        deliver_copy("2026-01-08")
-    assert rows(tables.summary.read(spark).selectExpr("day(event_date)")) == [(9,)]
+    counted = tables.summary.read(spark).selectExpr("day(event_date)", "event_count")
+    assert rows(counted) == [(1, 1), (8, 1)]
 
 
 def test_delay_matches(spark, odd_dir, play, output):
