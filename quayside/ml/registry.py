@@ -87,14 +87,15 @@ class ModelRegistry:
         """The completely stored versions, ascending."""
         return list(self._folders(spark))
 
-    def register(self, model: DelayModel) -> int:
-        """Store a model as the next version, which exists only once its trees are written."""
+    def register(self, model: DelayModel, version: int | None = None) -> int:
+        """Store a model as the next version or the given one, which exists once its trees do."""
         spark = model.supplier_scores.sparkSession
-        version = max(self.versions(spark), default=0) + 1
-        folder = files.version_folder(f"{self.root}/versions", version)
-        model.supplier_scores.select("supplier", "risk_score").write.parquet(f"{folder}/scores")
-        trees = tree_rows(spark, model.ensemble, version)
-        trees.write.options(**files.MARK_COMMIT).parquet(f"{folder}/trees")
+        if version is None:
+            version = max(self.versions(spark), default=0) + 1
+        with files.new_version(spark, f"{self.root}/versions", version) as folder:
+            model.supplier_scores.select("supplier", "risk_score").write.parquet(f"{folder}/scores")
+            trees = tree_rows(spark, model.ensemble, version)
+            trees.write.options(**files.MARK_COMMIT).parquet(f"{folder}/trees")
         return version
 
     def load(self, spark: SparkSession, version: int | None = None) -> DelayModel:

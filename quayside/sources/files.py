@@ -2,7 +2,11 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_SUCCESS"
@@ -57,23 +61,51 @@ def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
         file_system.delete(location, True)
 
 
-def version_folder(parent: str, version: int) -> str:
-    """A fresh path for one attempt at writing a version. Failed attempts are never reused."""
-    return f"{parent}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+@contextmanager
+def new_version(spark: SparkSession, parent: str, version: int) -> Iterator[str]:
+    """A fresh folder in which to write a version, which is claimed once the block has finished.
+
+    Failed attempts are never reused. Of writers that overlap, the first to finish wins; the others
+    take their folder back and raise.
+    """
+    folder = f"{parent}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+    yield folder
+    file_system, location = _resolve(spark, folder)
+    try:
+        claim = file_system.create(_resolve(spark, _claim(parent, version))[1], False)
+    except (Py4JJavaError, PySparkException):
+        if not exists(spark, _claim(parent, version)):
+            raise
+        file_system.delete(location, True)
+        raise RuntimeError(f"another writer committed version {version} of {parent}") from None
+    with closing(claim):
+        claim.write(location.getName().encode())
+
+
+def _claim(parent: str, version: int) -> str:
+    return f"{parent}/_claims/{version}"
+
+
+def _winner(spark: SparkSession, parent: str, version: int, folders: list[str]) -> str:
+    """The folder that claimed a version or, if all of its writers died before that, the first."""
+    if len(folders) == 1 or not exists(spark, _claim(parent, version)):
+        return min(folders)
+    file_system, location = _resolve(spark, _claim(parent, version))
+    with closing(file_system.open(location)) as claim:
+        name = bytes(claim.readAllBytes()).decode()
+    return min(folders, key=lambda folder: (not folder.endswith(name), folder))
 
 
 def committed_versions(spark: SparkSession, parent: str, last_part: str = "") -> dict[int, str]:
-    """The finished `version_folder`s under `parent`, by ascending version.
+    """The finished `new_version` folders under `parent`, by ascending version.
 
     A version is finished when Spark has committed a write to its folder, or to the subfolder
     `last_part` if it has several parts.
     """
     marker = f"{last_part}/{_COMMIT_MARKER}".lstrip("/")
     file_system, pattern = _resolve(spark, f"{parent}/v[0-9]*-*/{marker}")
-    folders: dict[int, str] = {}
+    attempts: dict[int, list[str]] = {}
     for status in file_system.globStatus(pattern) or ():
         folder = status.getPath().toString().removesuffix(f"/{marker}")
-        version = int(re.search(r"/v(\d+)-[^/]+$", folder).group(1))
-        if folders.setdefault(version, folder) != folder:
-            raise RuntimeError(f"two writers committed version {version} of {parent}")
-    return dict(sorted(folders.items()))
+        attempts.setdefault(int(re.search(r"/v(\d+)-[^/]+$", folder).group(1)), []).append(folder)
+    return {number: _winner(spark, parent, number, attempts[number]) for number in sorted(attempts)}

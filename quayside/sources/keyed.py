@@ -30,7 +30,7 @@ class KeyedTable:
     becomes visible at once or not at all, and can be followed by the tables that are derived from
     this one. Writing a `version` that exists does nothing, which makes retries safe. Reads start
     from the last `snapshot`, which is taken every `snapshot_every` writes unless that is None.
-    Nothing is deleted. There must be one writer at a time.
+    Nothing is deleted. There should be one writer at a time; of two that overlap, one fails.
     """
 
     path: str
@@ -123,8 +123,8 @@ class KeyedTable:
     def _store(self, changes: DataFrame, kind: str, version: int) -> None:
         stamp = F.lit(version).cast("bigint").alias(_VERSION)
         rows = changes.select(*column_names(self.schema), SIGN, stamp)
-        folder = files.version_folder(f"{self.path}/{kind}", version)
-        rows.write.options(**files.MARK_COMMIT).parquet(folder)
+        with files.new_version(changes.sparkSession, f"{self.path}/{kind}", version) as folder:
+            rows.write.options(**files.MARK_COMMIT).parquet(folder)
 
     def _folders(self, spark: SparkSession, version: int | None) -> list[str]:
         """The newest snapshot, if any, and the change sets after it, up to `version`."""

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.sources import scratch, topics
+from quayside.sources import files, scratch, topics
 from quayside.sources.keyed import KeyedTable
 from quayside.sources.tables import Table, no_rows
 from tests.builders import at, frame
@@ -128,3 +128,28 @@ def test_kafka_records_map_to_messages_and_back(spark):
     messages = topics.from_records(received)
     assert messages.dtypes == no_rows(spark, schemas.MESSAGES).dtypes
     assert rows(topics.to_records(messages)) == [("po1", "{é}")]
+
+
+def test_of_two_overlapping_writers_one_fails_and_the_table_stays_readable(spark, tmp_path):
+    parent = str(tmp_path)
+
+    def stored():
+        return rows(spark.read.parquet(files.committed_versions(spark, parent)[1]))
+
+    with pytest.raises(RuntimeError, match="another writer"):
+        with files.new_version(spark, parent, 1) as slow:
+            spark.range(1).write.parquet(slow)
+            with files.new_version(spark, parent, 1) as fast:
+                spark.range(2).write.parquet(fast)
+            assert stored() == [(0,), (1,)]
+    assert stored() == [(0,), (1,)]
+
+
+def test_a_loop_keeps_one_copy_and_no_other_folder_can_be_removed(spark, tmp_path):
+    store, state = scratch.LoopState("counting"), spark.range(1)
+    for _ in range(3):
+        state = store.advance(state.selectExpr("id + 1 AS id"))
+    assert rows(state) == [(3,)]
+    assert len(list(Path(spark.conf.get(scratch.CHECKPOINT_SETTING)).glob("*-counting-*"))) == 1
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
