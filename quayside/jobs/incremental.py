@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.operators.joins import matching, stack
+from quayside.operators.joins import fetch_matching, stack
 from quayside.plans.changes import ADDITIVE_SUMMARY, add_up_summary, summary_terms
 from quayside.plans.orders import ORDER_KEYS, labelled_orders
 from quayside.plans.silver import accepted, dead_letters_beside, first_copies, rejected
 from quayside.plans.summaries import SUMMARY_KEYS
 from quayside.sources.keyed import KeyedTable
+from quayside.sources.lake import Lake
 from quayside.sources.scratch import cached
 
 
@@ -47,12 +48,12 @@ class LiveLake:
     @property
     def silver(self) -> KeyedTable:
         """Unique valid events."""
-        return KeyedTable(f"{self.root}/silver", schemas.SILVER, ("event_id",))
+        return Lake(self.root).live_silver
 
     @property
     def dead_letter(self) -> KeyedTable:
         """The ids whose first copy is invalid."""
-        return KeyedTable(f"{self.root}/dead_letter", schemas.DEAD_LETTER, ("event_id",))
+        return Lake(self.root).live_dead_letter
 
     @property
     def summary(self) -> KeyedTable:
@@ -62,13 +63,19 @@ class LiveLake:
     @property
     def orders(self) -> KeyedTable:
         """One labelled row per order event."""
-        return KeyedTable(f"{self.root}/labelled_orders", schemas.LABELLED_ORDERS, ("event_id",))
+        path = f"{self.root}/labelled_orders"
+        return KeyedTable(path, schemas.LABELLED_ORDERS, ("event_id",), snapshot_every=None)
+
+    def snapshot(self, spark: SparkSession) -> None:
+        """Store the large tables whole, which speeds up reads. Writers may keep running."""
+        for table in (self.silver, self.dead_letter, self.orders):
+            table.snapshot(spark)
 
     def merge_events(self, events: DataFrame) -> None:
         """Merge bronze rows into silver and the dead letters, by event id.
 
-        The stored tables are scanned once for the incoming ids. Only those rows are compared, and
-        only differences are written.
+        Only the stored rows of the incoming ids are fetched and compared, and only differences are
+        written.
         """
         spark = events.sparkSession
         if not self.silver.version(spark):
@@ -77,7 +84,7 @@ class LiveLake:
             return
         with cached(events) as incoming:
             ids = incoming.select("event_id")
-            found = stack([self.silver.read_matching(ids), self.dead_letter.read_matching(ids)])
+            found = stack([self.silver.fetch(ids), self.dead_letter.read_matching(ids)])
             with (
                 cached(found.select(*schemas.ENVELOPE_COLUMNS)) as stored,
                 cached(first_copies(stored.unionByName(incoming))) as kept,
@@ -101,11 +108,11 @@ class LiveLake:
             return
         changes = _with_order_id(self.silver.changes(spark, seen, latest))
         with cached(changes.select("tenant_id", "order_id").distinct()) as touched:
-            events = self.silver.read(
-                spark, latest, only=lambda rows: matching(_with_order_id(rows), touched)
+            events = self.silver.read_part(
+                spark, lambda rows: fetch_matching(_with_order_id(rows), touched), latest
             )
-            old = self.orders.read_matching(touched.toDF(*ORDER_KEYS))
-            # Labelling reads its events twice, but silver should be scanned only once.
+            old = self.orders.fetch(touched.toDF(*ORDER_KEYS))
+            # Labelling reads its events twice.
             with cached(events.drop("payload")) as concerned:
                 self.orders.replace_rows(old, labelled_orders(concerned), latest)
 

@@ -68,7 +68,7 @@ def rebuild_silver(bronze: DataFrame, lake: Lake, keep_null_ids: bool = False) -
 
 def rebuild_gold(spark: SparkSession, lake: Lake) -> GoldReport:
     """Replace the four summary tables from the stored silver table."""
-    events = lake.silver.read_committed(spark)
+    events = lake.read_silver(spark)
     # The tenant as last sort key lets a busy day span several files.
     daily = summaries.daily_tenant_summary(events).orderBy("event_date", "event_type", "tenant_id")
     tables = {
@@ -88,7 +88,7 @@ def rebuild_order_level(
     spark: SparkSession, lake: Lake, tenant_scoped: bool = False
 ) -> OrderLevelReport:
     """Replace the labelled order table from the stored silver table."""
-    events = lake.silver.read_committed(spark)
+    events = lake.read_silver(spark)
     counts = lake.gold("order_level").replace_counting(
         orders.order_level(events, tenant_scoped),
         {"written": F.lit(True), "delayed": F.col("was_delayed") == 1},

@@ -3,8 +3,8 @@
 Spark splits an oversized join partition only when both inputs come straight from a shuffle. A side
 that was just grouped by the join key needs no shuffle, so `facts.join(grouped, key)` silently sends
 all rows of a hot key to one task. These joins compare keys null-safely, which partitions by other
-expressions than the grouping did and so keeps both shuffles. No side is hinted: Spark broadcasts
-one only when its measured size is under the session's threshold.
+expressions than the grouping did and so keeps both shuffles. Spark broadcasts a side only when
+its measured size is under the session's threshold.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.sources.scratch import materialize
+
+# About this many 64-bit key hashes are broadcast at a time.
+BROADCAST_HASHES = 2_000_000
+
 
 def splittable_join(
     rows: DataFrame,
@@ -49,6 +54,21 @@ def matching(rows: DataFrame, wanted: DataFrame, *, nulls_match: bool = False) -
     return splittable_join(rows, wanted.distinct(), wanted.columns, "semi", nulls_match=nulls_match)
 
 
+def fetch_matching(stored: DataFrame, wanted: DataFrame, *, nulls_match: bool = False) -> DataFrame:
+    """`matching` for a large stored table, whose other rows are never shuffled.
+
+    A probe that moves only key hashes finds those that occur on both sides. The hits then filter
+    the scan as a broadcast; if they are many, in several portions with one scan each.
+    """
+    digest = F.xxhash64(*wanted.columns).alias("_hit")
+    hits = materialize(matching(stored.select(digest), wanted.select(digest)).distinct(), "hits")
+    portions, fetched = hits.count() // BROADCAST_HASHES + 1, []
+    for portion in range(portions):
+        own_hits = F.broadcast(hits.where(F.pmod("_hit", F.lit(portions)) == portion))
+        fetched.append(materialize(stored.join(own_hits, digest == F.col("_hit"), "semi"), "found"))
+    return matching(stack(fetched), wanted, nulls_match=nulls_match)
+
+
 def not_matching(rows: DataFrame, known: DataFrame, *, nulls_match: bool = False) -> DataFrame:
     """The rows that equal no row of `known` in all of its columns."""
     return splittable_join(rows, known.distinct(), known.columns, "anti", nulls_match=nulls_match)

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import matching, splittable_join
+from quayside.operators.joins import fetch_matching, matching, splittable_join
 from quayside.sources import files
 from quayside.sources.tables import column_names, no_rows
 
@@ -50,18 +51,34 @@ class KeyedTable:
     ) -> DataFrame:
         """The current rows, or those at `version`, that pass the row filter `only`.
 
-        The filter meets the bulk of the table at the scan, so rows that fail it are not shuffled.
+        The filter meets the bulk of the table at the scan, before the later changes are applied.
         """
         folders = self._folders(spark, version)
         rows = only(self._scan(spark, folders[:1]))
         if len(folders) > 1:
             later = self._scan(spark, folders[1:])
-            newest = F.max_by(F.struct(*later.columns), F.struct(_VERSION, SIGN))
-            changed = later.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
             changed_keys = later.select(*self.keys)
             untouched = splittable_join(rows, changed_keys, self.keys, "anti", nulls_match=True)
-            rows = untouched.unionByName(only(changed))
-        return rows.where(F.col(SIGN) > 0).select(*column_names(self.schema))
+            rows = untouched.unionByName(only(self._newest(later)))
+        return self._present(rows)
+
+    def read_part(
+        self,
+        spark: SparkSession,
+        only: Callable[[DataFrame], DataFrame],
+        version: int | None = None,
+    ) -> DataFrame:
+        """`read` with a filter that meets every change set at the scan too.
+
+        The filter must look at keys alone, unless the table is written only by `replace_rows`,
+        whose change sets repeat each removed row in full.
+        """
+        return self._present(self._newest(only(self._scan(spark, self._folders(spark, version)))))
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        """`read_part` for the rows that equal some row of `wanted`. No other row is shuffled."""
+        only = partial(fetch_matching, wanted=wanted, nulls_match=True)
+        return self.read_part(wanted.sparkSession, only)
 
     def read_matching(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """The rows that equal some row of `wanted` in all of its columns."""
@@ -106,6 +123,13 @@ class KeyedTable:
         if len(self._folders(spark, version)) > 1:
             self._store(signed(self.read(spark, version)), "snapshots", version)
 
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*changes.columns), F.struct(_VERSION, SIGN))
+        return changes.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(SIGN) > 0).select(*column_names(self.schema))
+
     def _committed(self, spark: SparkSession, kind: str) -> dict[int, str]:
         return files.committed_versions(spark, f"{self.path}/{kind}")
 

@@ -1,11 +1,12 @@
-"""The standard layout of the rebuilt tables under one root folder."""
+"""The standard layout of the tables under one root folder."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside import schemas
 from quayside.sources import files
+from quayside.sources.keyed import KeyedTable
 from quayside.sources.tables import Table
 
 GOLD_SCHEMAS = {
@@ -19,7 +20,11 @@ GOLD_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Lake:
-    """Names the bronze, silver, gold and exported tables below `root`."""
+    """Names the bronze, silver, gold and exported tables below `root`.
+
+    A lake's silver is either rebuilt as a whole, or live: kept current by merges or by a stream.
+    All later jobs follow either kind through `read_silver`.
+    """
 
     root: str
     format: str = "parquet"
@@ -39,6 +44,29 @@ class Lake:
         """Rejected events with their reasons."""
         return Table(f"{self.root}/silver/dead_letter", schemas.DEAD_LETTER, self.format)
 
+    @property
+    def live_silver(self) -> KeyedTable:
+        """Unique valid events by id. They are many, so their snapshots are a job of their own."""
+        return KeyedTable(f"{self.root}/silver/live_events", schemas.SILVER, ("event_id",), None)
+
+    @property
+    def live_dead_letter(self) -> KeyedTable:
+        """The ids whose first copy is invalid."""
+        path = f"{self.root}/silver/live_dead_letter"
+        return KeyedTable(path, schemas.DEAD_LETTER, ("event_id",), None)
+
+    def has_silver(self, spark: SparkSession) -> bool:
+        """Whether silver of either kind has been stored."""
+        return files.exists(spark, f"{self.root}/silver")
+
+    def read_silver(self, spark: SparkSession) -> DataFrame:
+        """The current silver rows, whichever job keeps them."""
+        if not self.live_silver.version(spark):
+            return self.silver.read_committed(spark)
+        if self.silver.exists(spark):
+            raise RuntimeError(f"{self.root} has both a rebuilt and a live silver table; keep one")
+        return self.live_silver.read(spark)
+
     def gold(self, name: str) -> Table:
         """One of the tables in `GOLD_SCHEMAS`."""
         return Table(f"{self.root}/gold/{name}", GOLD_SCHEMAS[name], self.format)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside import schemas
 from quayside.functions.dates import SECONDS_PER_HOUR, micros_between, time_slot, to_micros
 from quayside.plans.envelope import decode_messages, is_undecodable, is_valid
 from quayside.plans.silver import accepted, first_copies, rejected
 from quayside.sources.keyed import KeyedTable
+from quayside.sources.lake import Lake
 from quayside.sources.scratch import cached
 from quayside.sources.tables import Table
 from quayside.streaming.runner import StreamRun, upsert_writer
@@ -26,14 +26,8 @@ def start_bronze(messages: DataFrame, bronze: Table, run: StreamRun) -> Streamin
 
 
 def silver_tables(root: str) -> tuple[KeyedTable, KeyedTable]:
-    """The silver and dead-letter tables that `start_silver` keeps.
-
-    They are too large to rewrite inside a batch, so their snapshots are a job of their own.
-    """
-    return (
-        KeyedTable(f"{root}/events", schemas.SILVER, ("event_id",), snapshot_every=None),
-        KeyedTable(f"{root}/rejects", schemas.DEAD_LETTER, ("event_id",), snapshot_every=None),
-    )
+    """The tables that `start_silver` keeps in a lake. No other job may write them."""
+    return Lake(root).live_silver, Lake(root).live_dead_letter
 
 
 def start_silver(

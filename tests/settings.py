@@ -31,3 +31,18 @@ def final_plan(result: DataFrame) -> str:
         subtree = re.compile(rf"([ :]{{{len(heading[1])}}}.*\n)*").match(plan, heading.end())
         plan = plan[: heading.start()] + plan[subtree.end() :]
     return plan
+
+
+@contextmanager
+def measured(spark: SparkSession):
+    """Yields a dictionary that, after the block, has the bytes that it read and shuffled."""
+    core, totals = spark.sparkContext._jsc.sc(), {}
+
+    def so_far() -> tuple[int, int]:
+        core.listenerBus().waitUntilEmpty()
+        executor = core.statusStore().executorList(True).head()
+        return executor.totalInputBytes(), executor.totalShuffleWrite()
+
+    before = so_far()
+    yield totals
+    totals["read"], totals["shuffled"] = (now - then for now, then in zip(so_far(), before))

@@ -1,5 +1,6 @@
 """Merged tables must equal rebuilt ones, whatever is repeated or interrupted."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside import schemas
 from quayside.jobs.features import materialize_online
 from quayside.jobs.incremental import LiveLake
+from quayside.operators import joins
 from quayside.plans import changes, summaries
 from quayside.plans.features import TENANT_FEATURES
 from quayside.plans.silver import with_payload_text
@@ -17,6 +19,7 @@ from quayside.sources.keyed import KeyedTable
 from quayside.sources.tables import Table
 from tests.builders import at, delay, frame, order
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
+from tests.settings import measured, session_settings
 
 
 def absorb(lake, events):
@@ -102,3 +105,18 @@ def test_online_features_expire_and_agree_with_lookups(spark, tmp_path):
     with pytest.raises(RuntimeError, match="incomplete"):
         materialize_online(spark, export, path)
     assert online.version(spark) == 3
+
+
+def test_a_merge_shuffles_no_payload_of_untouched_rows(spark, tmp_path, monkeypatch):
+    note = random.Random(0).randbytes
+    stored = [order(f"e{n}", "P1", "2026-01-05", note=note(5_000).hex()) for n in range(500)]
+    lake = LiveLake(str(tmp_path))
+    for half in (stored[:250], stored[250:]):
+        lake.merge_events(frame(spark, schemas.BRONZE, half))
+    batch = [order(event_id, "P2", "2026-01-01") for event_id in ("e1", "e2", "e499", "new")]
+    monkeypatch.setattr(joins, "BROADCAST_HASHES", 2)
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, as_if_large), measured(spark) as work:
+        lake.merge_events(frame(spark, schemas.BRONZE, batch))
+    assert 0 < work["shuffled"] < 500 * 5_000 / 10
+    assert rows(lake.silver.read(spark).groupBy("entity_id").count()) == [("P1", 497), ("P2", 4)]
