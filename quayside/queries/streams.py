@@ -9,7 +9,7 @@ from quayside.queries import common
 from quayside.sources.inputs import input_table, read_input
 from quayside.sources.lake import Lake
 from quayside.sources.scratch import scratch_folder
-from quayside.sources.tables import Table
+from quayside.sources.tables import Table, column_names
 from quayside.streaming import alerts, ingest, matches, serving, summaries
 from quayside.streaming.runner import StreamRun
 
@@ -82,7 +82,7 @@ def stream_low_stock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     events, output, run = _prepare(spark, data_dir, "erp_events")
     table = alerts.episode_table(output)
     alerts.start_low_stock_episodes(events, table, run).awaitTermination()
-    return table.read(spark)
+    return table.read(spark).select(*column_names(alerts.EPISODES))
 
 
 def stream_predict_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,12 +32,14 @@ class KeyedTable:
     this one. Writing a `version` that exists does nothing, which makes retries safe. Reads start
     from the last `snapshot`, which is taken every `snapshot_every` writes unless that is None.
     Nothing is deleted. There should be one writer at a time; of two that overlap, one fails.
+    Files are sorted by `cluster_by`, so that filters on those columns skip most of them.
     """
 
     path: str
     schema: str
     keys: tuple[str, ...]
     snapshot_every: int | None = 100
+    cluster_by: tuple[str, ...] = ()
 
     def version(self, spark: SparkSession) -> int:
         """The number of the newest change set, 0 before the first."""
@@ -147,6 +149,8 @@ class KeyedTable:
     def _store(self, changes: DataFrame, kind: str, version: int) -> None:
         stamp = F.lit(version).cast("bigint").alias(_VERSION)
         rows = changes.select(*column_names(self.schema), SIGN, stamp)
+        if self.cluster_by:
+            rows = rows.orderBy(*self.cluster_by)
         with files.new_version(changes.sparkSession, f"{self.path}/{kind}", version) as folder:
             rows.write.options(**files.MARK_COMMIT).parquet(folder)
 

@@ -6,14 +6,17 @@ back. They set no watermark, because events may arrive months late.
 
 from collections.abc import Iterator
 from datetime import timedelta
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.dates import micros_between, time_slot, to_micros
 from quayside.functions.numbers import total
+from quayside.operators.joins import matching
+from quayside.operators.running import earlier_rows
 from quayside.plans.silver import accepted, of_type, with_fields
 from quayside.schemas import LOW_STOCK, SHIPMENT_DELAYED
 from quayside.sources.keyed import KeyedTable
@@ -77,62 +80,79 @@ def start_delay_windows(events: DataFrame, table: KeyedTable, run: StreamRun) ->
 
 
 def episode_table(path: str) -> KeyedTable:
-    """The table that `start_low_stock_episodes` keeps."""
-    return KeyedTable(path, EPISODES, (*_ITEM, "first_time"))
+    """The table that `start_low_stock_episodes` keeps: `EPISODES` and the slots that they span."""
+    schema = f"{EPISODES}, first_slot bigint, last_slot bigint"
+    return KeyedTable(path, schema, (*_ITEM, "first_time"), cluster_by=("last_slot", *_ITEM))
 
 
-def warning_bursts(events: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Distinct low-stock warnings per item and time slot. No episode can end inside a slot."""
-    warnings = of_type(with_fields(accepted(events), "sku"), LOW_STOCK, "sku").select(
-        "event_id", *_ITEM, "event_time", "quantity_remaining"
-    )
-    return (
-        distinct_in_stream(warnings)
-        .groupBy(*_ITEM, time_slot("event_time", int(max_gap.total_seconds())).alias("slot"))
-        .agg(
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-            F.count("*").alias("warnings"),
-            F.min("quantity_remaining").alias("lowest_quantity"),
-        )
-    )
-
-
-def join_bursts(bursts: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Chain an item's bursts into episodes, which end at a gap of more than `max_gap`."""
-    # One row per slot, so the calendar bounds the window however many warnings an item has.
-    in_order = Window.partitionBy(*_ITEM).orderBy("slot")
-    gap = micros_between(F.lag("last_time").over(in_order), "first_time")
+def _merged(stretches: DataFrame, part: Column) -> DataFrame:
+    """One stretch for each item and `part`."""
     return (
-        bursts.withColumn("starts_episode", gap > to_micros(max_gap))
-        .withColumn("episode", F.count_if("starts_episode").over(in_order))
-        .groupBy(*_ITEM, "episode")
+        stretches.groupBy(*_ITEM, part.alias("part"))
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
             F.sum("warnings").alias("warnings"),
             F.min("lowest_quantity").alias("lowest_quantity"),
+            F.min("first_slot").alias("first_slot"),
+            F.max("last_slot").alias("last_slot"),
         )
-        .drop("episode")
+        .drop("part")
     )
 
 
+def warning_bursts(warnings: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Warnings as one stretch per item and time slot. No episode can end inside a slot."""
+    time, slot = F.col("event_time"), time_slot("event_time", int(max_gap.total_seconds()))
+    bounds = {"first_time": time, "last_time": time, "first_slot": slot, "last_slot": slot}
+    figures = {"warnings": F.lit(1), "lowest_quantity": F.col("quantity_remaining")}
+    return _merged(warnings.withColumns(bounds | figures), slot)
+
+
+def join_stretches(stretches: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Chain an item's bursts and episodes into episodes, which end at a gap above `max_gap`."""
+    # At most two rows start in a slot, so the calendar bounds the window however busy an item is.
+    reached = F.max("last_time").over(earlier_rows(_ITEM, "first_time"))
+    gap = micros_between(reached, "first_time")
+    in_order = Window.partitionBy(*_ITEM).orderBy("first_time")
+    numbered = stretches.withColumn("starts_episode", gap > to_micros(max_gap)).withColumn(
+        "episode", F.count_if("starts_episode").over(in_order)
+    )
+    return _merged(numbered, F.col("episode"))
+
+
+def _near_slots(slots: list[int]) -> Column:
+    """Whether an episode reaches one of the slots or a neighbour, as ranges that a scan can use."""
+    near = F.lit(False)
+    reached = sorted({slot + step for slot in slots for step in (-1, 0, 1)})
+    for _, numbered in groupby(enumerate(reached), lambda entry: entry[1] - entry[0]):
+        run = [slot for _, slot in numbered]
+        near |= (F.col("last_slot") >= run[0]) & (F.col("first_slot") <= run[-1])
+    return near
+
+
 def start_low_stock_episodes(
     events: DataFrame, table: KeyedTable, run: StreamRun, max_gap: timedelta = timedelta(hours=48)
 ) -> StreamingQuery:
     """Keep the shortage episodes of every item current; a late warning may merge two of them.
 
     Spark's session windows would need a watermark, or would rewrite all episodes in every batch.
-    Here a batch updates its bursts and chains only the items that it touched.
+    Here a batch reads only the episodes around the times of its new warnings, and extends those.
     """
-    bursts = KeyedTable(f"{table.path}/bursts", f"{EPISODES}, slot bigint", (*_ITEM, "slot"))
 
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            bursts.upsert(changed)
-            items = changed.select(*_ITEM)
-            episodes = join_bursts(bursts.read_matching(items), max_gap)
-            table.replace_rows(table.read_matching(items), episodes)
+    def absorb(new_warnings: DataFrame, batch_id: int) -> None:
+        with cached(warning_bursts(new_warnings, max_gap)) as bursts:
+            # The calendar bounds the number of slots.
+            near = _near_slots([slot for (slot,) in bursts.select("last_slot").distinct().collect()])
+            stored = table.read_part(
+                bursts.sparkSession, lambda rows: matching(rows.where(near), bursts.select(*_ITEM))
+            )
+            with cached(stored) as old:
+                episodes = join_stretches(old.unionByName(bursts), max_gap)
+                table.replace_rows(old, episodes, version=batch_id + 1)
 
-    writer = warning_bursts(events, max_gap).writeStream.outputMode("update").foreachBatch(store)
+    warnings = of_type(with_fields(accepted(events), "sku"), LOW_STOCK, "sku").select(
+        "event_id", *_ITEM, "event_time", "quantity_remaining"
+    )
+    writer = distinct_in_stream(warnings).writeStream.foreachBatch(absorb)
     return run.start(events.sparkSession, writer)

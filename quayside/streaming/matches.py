@@ -1,8 +1,7 @@
 """Delay reports paired with their orders as both arrive, in either order and however late.
 
-A stream-stream join would keep every event in state for ever, and could not split a hot order id
-such as a placeholder. Instead, both sides are kept in a table that is partitioned by time. A batch
-reads only the partitions that it can pair with, and joins them with adaptive execution.
+Both sides are kept in keyed state on disk, so a batch looks up only the order ids that it brings
+and never scans history. A placeholder id that many reports name is split by time slot and by lane.
 """
 
 from dataclasses import dataclass
@@ -13,104 +12,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.dates import micros_between, time_slot, to_micros
-from quayside.operators.joins import matching, not_matching, splittable_join, stack
 from quayside.plans.orders import ORDER_KEYS
 from quayside.plans.silver import accepted, of_type
 from quayside.schemas import ORDER_CREATED, SHIPMENT_DELAYED
-from quayside.sources.scratch import cached
 from quayside.sources.tables import Table
+from quayside.streaming.alerts import distinct_in_stream
 from quayside.streaming.runner import StreamRun
 
 DELAY_MATCHES = """
     tenant_id string, po_entity_id string, order_event_id string, order_time timestamp,
     supplier string, amount_usd decimal(12,2), delay_event_id string, delay_time timestamp,
     delay_days int"""
-_SEEN = """
-    event_type string, tenant_id string, po_entity_id string, event_id string,
-    event_time timestamp, supplier string, amount_usd decimal(12,2), delay_days int, slot bigint,
-    batch_id bigint"""
 
 
 @dataclass(frozen=True)
 class DelayMatches:
-    """The tables that `start_delay_matches` keeps below `root`. They belong with one checkpoint.
+    """What `start_delay_matches` keeps below `root`. All settings belong with one checkpoint.
 
-    A report matches an order of its tenant that it names and follows by at most `within`.
+    A report matches an order of its tenant that it names and follows by at most `within`. Reports
+    are dealt over `lanes` state keys, each of which holds a copy of the order.
     """
 
     root: str
     within: timedelta = timedelta(days=30)
+    lanes: int = 4
 
     @property
     def pairs(self) -> Table:
-        """Every distinct match once, in one subfolder per batch."""
+        """Every distinct match once."""
         return Table(f"{self.root}/pairs", DELAY_MATCHES)
 
-    @property
-    def seen(self) -> Table:
-        """The orders and reports so far, in time slots as long as `within`."""
-        return Table(f"{self.root}/seen", _SEEN, partition_by=("slot",))
-
-
-def _sides(events: DataFrame, within: timedelta) -> DataFrame:
-    """The distinct valid orders and reports, with only the values that a match shows."""
-    is_order = F.col("event_type") == ORDER_CREATED
-    order_id = F.when(is_order, F.col("entity_id")).otherwise(F.col("po_entity_id"))
-    return (
-        accepted(events.where(F.col("event_type").isin(ORDER_CREATED, SHIPMENT_DELAYED)))
-        .select(
-            "event_type",
-            "tenant_id",
-            order_id.alias("po_entity_id"),
-            "event_id",
-            "event_time",
-            F.when(is_order, F.col("supplier")).alias("supplier"),
-            F.when(is_order, F.col("amount_usd")).alias("amount_usd"),
-            F.when(~is_order, F.col("delay_days")).alias("delay_days"),
-            time_slot("event_time", int(within.total_seconds()) + 1).alias("slot"),
-        )
-        .distinct()
-    )
-
 
-def _pairs(order_side: DataFrame, report_side: DataFrame, within: timedelta) -> DataFrame:
-    orders = of_type(order_side, ORDER_CREATED).select(
-        *ORDER_KEYS,
-        "slot",
+def delay_matches(events: DataFrame, within: timedelta, lanes: int) -> DataFrame:
+    """The pairs of a distinct valid order and a distinct valid report of its delay."""
+    valid, slot_seconds = accepted(events), int(within.total_seconds()) + 1
+    orders = of_type(valid, ORDER_CREATED).select(
+        "tenant_id",
+        F.col("entity_id").alias("po_entity_id"),
         F.col("event_id").alias("order_event_id"),
         F.col("event_time").alias("order_time"),
         "supplier",
         "amount_usd",
     )
-    reports = of_type(report_side, SHIPMENT_DELAYED).select(
+    reports = of_type(valid, SHIPMENT_DELAYED, "po_entity_id").select(
         *ORDER_KEYS,
-        F.explode(F.array(F.col("slot") - 1, "slot")).alias("slot"),
         F.col("event_id").alias("delay_event_id"),
         F.col("event_time").alias("delay_time"),
         "delay_days",
     )
+    report_slot = time_slot("delay_time", slot_seconds)
+    placed_orders = distinct_in_stream(orders).withColumns(
+        {"slot": time_slot("order_time", slot_seconds), "lane": F.explode(F.lit([*range(lanes)]))}
+    )
+    placed_reports = distinct_in_stream(reports).withColumns(
+        {
+            "slot": F.explode(F.array(report_slot - 1, report_slot)),
+            "lane": F.pmod(F.hash("delay_event_id", "delay_time"), F.lit(lanes)),
+        }
+    )
     in_time = micros_between("order_time", "delay_time").between(0, to_micros(within))
-    return splittable_join(orders, reports, [*ORDER_KEYS, "slot"], "inner", where=in_time)
+    return placed_orders.join(placed_reports, [*ORDER_KEYS, "slot", "lane"]).where(in_time)
 
 
 def start_delay_matches(events: DataFrame, tables: DelayMatches, run: StreamRun) -> StreamingQuery:
     """Append each match exactly once. Redeliveries add nothing, but altered copies do."""
-
-    def pair_up(batch: DataFrame, batch_id: int) -> None:
-        with cached(_sides(batch, tables.within)) as arrived:
-            # The calendar bounds the number of slots.
-            slots = [row.slot for row in arrived.select("slot").distinct().collect()]
-            nearby = F.col("slot").isin({slot + step for slot in slots for step in (-1, 0, 1)})
-            # A failed attempt at a batch may have stored its rows, so history can hold repeats.
-            history = tables.seen.read_or_empty(batch.sparkSession)
-            earlier = history.where(nearby & (F.col("batch_id") < batch_id)).drop("batch_id")
-            with cached(matching(earlier, arrived.select(*ORDER_KEYS)).distinct()) as known:
-                new = not_matching(arrived, known, nulls_match=True)
-                of_new_orders = _pairs(new, stack([known, new]), tables.within)
-                of_known_orders = _pairs(known, new, tables.within)
-                output = Table(f"{tables.pairs.path}/batch_id={batch_id}", DELAY_MATCHES)
-                output.replace(stack([of_new_orders, of_known_orders]))
-                stamped = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                tables.seen.append(stamped.hint("rebalance", "slot"))
-
-    return run.start(events.sparkSession, events.writeStream.foreachBatch(pair_up))
+    pairs = delay_matches(events, tables.within, tables.lanes)
+    return run.start(events.sparkSession, tables.pairs.stream_writer(pairs))

@@ -19,11 +19,12 @@ from quayside.plans.silver import with_payload_text
 from quayside.queries import common, gold_sql, scoring_sql, streams_sql
 from quayside.queries import common_sql as base
 from quayside.sources.inputs import INPUT_SCHEMAS, read_input
-from quayside.sources.tables import Table
+from quayside.sources.tables import Table, column_names
 from quayside.streaming import alerts, ingest, matches, serving, summaries
 from quayside.streaming.runner import STATE_SETTINGS, StreamRun
 from tests.builders import arrow_table, delay, low_stock, order
 from tests.comparison import assert_matches_sql, records, rows
+from tests.settings import measured
 
 
 class Feed:
@@ -170,7 +171,8 @@ def test_a_flood_of_redeliveries_is_thinned_before_it_reaches_state(spark, tmp_p
 def test_low_stock_episodes(spark, odd_dir, play, output):
     table = alerts.episode_table(output)
     play("erp_events", lambda stream, run: alerts.start_low_stock_episodes(stream, table, run))
-    assert assert_matches_sql(table.read(spark), streams_sql.LOW_STOCK_EPISODES, odd_dir) > 0
+    episodes = table.read(spark).select(*column_names(alerts.EPISODES))
+    assert assert_matches_sql(episodes, streams_sql.LOW_STOCK_EPISODES, odd_dir) > 0
 
 
 def test_a_late_warning_exactly_48_hours_from_both_merges_two_episodes(spark, tmp_path, output):
@@ -201,3 +203,34 @@ def test_predictions_share_one_log_with_batch_runs(spark, odd_dir, play, output)
     added = records(log.read(spark).join(earlier, "prediction_id", "anti"))
     assert len({row["prediction_id"] for row in added}) == 2 * answered > 0
     assert all(None not in row.values() for row in added)
+
+
+@pytest.mark.parametrize(
+    ("start", "tables", "event_type"),
+    [
+        (matches.start_delay_matches, matches.DelayMatches, schemas.ORDER_CREATED),
+        (alerts.start_low_stock_episodes, alerts.episode_table, schemas.LOW_STOCK),
+    ],
+)
+def test_a_small_batch_reads_no_more_after_ten_times_the_history(
+    spark, tmp_path, start, tables, event_type
+):
+    def bytes_read(history: int) -> int:
+        root = tmp_path / str(history)
+        root.mkdir()
+        feed, kept = Feed(spark, root, "erp_events"), tables(str(root / "output"))
+        earlier = spark.range(history).selectExpr(
+            *(f"md5(string(id)) AS {name}" for name in ("event_id", "tenant_id", "entity_id")),
+            f"'{event_type}' AS event_type",
+            "map('sku', 'a') AS payload",
+            "timestamp_seconds(id * 600) AS event_time",
+        )
+        feed.deliver(earlier.toArrow())
+        feed.catch_up(lambda stream, run: start(stream, kept, run))
+        batch = [delay("d", "P1", "1972-01-01"), low_stock("w", "1972-01-01", sku="a")]
+        feed.deliver(arrow_table(schemas.BRONZE, batch))
+        with measured(spark) as work:
+            feed.catch_up(lambda stream, run: start(stream, kept, run))
+        return work["read"]
+
+    assert 0 < bytes_read(100_000) < 1.5 * bytes_read(10_000)
