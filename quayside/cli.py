@@ -27,15 +27,25 @@ from quayside.streaming.serving import start_predictions
 _KAFKA_SCHEME = "kafka://"
 
 
-def _read(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    return Table(location, schema).read_checked(spark)
+def _read(
+    spark: SparkSession, location: str, schema: str, table_format: str = "parquet"
+) -> DataFrame:
+    return Table(location, schema, table_format).read_checked(spark)
+
+
+def _deliver(result: DataFrame, output: str) -> None:
+    """Store a whole result as a new table or, without a location, preview it."""
+    if output:
+        print(f"wrote {Table(output).create(result)} rows")
+    else:
+        result.show(truncate=40)
 
 
 def _bronze_for(spark: SparkSession, location: str, target: Lake) -> DataFrame:
     """The input of a rebuild, which must not be among the tables that the rebuild replaces."""
     if target.rebuilds(spark, location):
         raise SystemExit(f"{location} would be replaced while it is being read")
-    return Table(location, schemas.BRONZE, target.format).read_checked(spark)
+    return _read(spark, location, schemas.BRONZE, target.format)
 
 
 def _topic(location: str, schema: str) -> Table | KafkaTopic:
@@ -84,12 +94,16 @@ def gold(spark: SparkSession, lake_root: str, table_format: str = "parquet") ->
 
 
 def orders(
-    spark: SparkSession, lake_root: str, table_format: str = "parquet", tenant_scoped: bool = False
+    spark: SparkSession,
+    lake_root: str,
+    table_format: str = "parquet",
+    tenant_scoped: bool = False,
+    supplier_rates: str = "",
 ) -> None:
-    """Rebuild the labelled order table from silver."""
-    report = lake.rebuild_order_level(spark, Lake(lake_root, table_format), tenant_scoped)
-    print(f"wrote {report.rows_written} rows with a delay rate of {report.overall_delay_rate}")
-    report.delay_rate_by_supplier.orderBy("order_rows", ascending=False).show(truncate=False)
+    """Rebuild the labelled order table from silver, and store or preview the suppliers' rates."""
+    built = lake.rebuild_order_level(spark, Lake(lake_root, table_format), tenant_scoped)
+    print(f"wrote {built.rows_written} rows with a delay rate of {built.overall_delay_rate}")
+    _deliver(built.delay_rate_by_supplier.orderBy("order_rows", ascending=False), supplier_rates)
 
 
 def export(spark: SparkSession, lake_root: str, table_format: str = "parquet") -> None:
@@ -98,20 +112,46 @@ def export(spark: SparkSession, lake_root: str, table_format: str = "parquet") -
 
 
 def refresh(
-    spark: SparkSession, bronze: str, lake_root: str, table_format: str = "parquet"
+    spark: SparkSession,
+    bronze: str,
+    lake_root: str,
+    table_format: str = "parquet",
+    through_exports: bool = False,
 ) -> None:
-    """Rebuild silver and then the summaries. Meant to be scheduled hourly."""
+    """Rebuild silver and the summaries, and if asked the order table and the exports as well."""
     target = Lake(lake_root, table_format)
-    print(*lake.refresh(_bronze_for(spark, bronze, target), target), sep="\n")
+    events = _bronze_for(spark, bronze, target)
+    if through_exports:
+        print(f"exported {lake.refresh_through_exports(events, target)}")
+    else:
+        print(*lake.refresh(events, target), sep="\n")
+
+
+def report(
+    spark: SparkSession,
+    lake_root: str,
+    tenants: str,
+    output: str = "",
+    table_format: str = "parquet",
+) -> None:
+    """Store or preview each tenant's key figures from a lake's gold tables."""
+    names = _read(spark, tenants, schemas.TENANTS)
+    _deliver(lake.tenant_report(names, Lake(lake_root, table_format)), output)
 
 
-def merge(spark: SparkSession, live_root: str, bronze: str = "", raw_messages: str = "") -> None:
-    """Merge bronze rows or raw messages into the live tables, without a rebuild."""
+def merge(
+    spark: SparkSession,
+    lake_root: str,
+    bronze: str = "",
+    raw_messages: str = "",
+    table_format: str = "parquet",
+) -> None:
+    """Merge bronze rows or raw messages into a lake's live tables, without a rebuild."""
     if not (bronze or raw_messages):
         raise SystemExit("give --bronze, --raw-messages or both")
-    live = LiveLake(live_root)
+    live = LiveLake(lake_root)
     if bronze:
-        live.merge_events(_read(spark, bronze, schemas.BRONZE))
+        live.merge_events(_read(spark, bronze, schemas.BRONZE, table_format))
     if raw_messages:
         live.merge_events(decode_messages(_read(spark, raw_messages, schemas.MESSAGES)))
     live.update_summary(spark)
@@ -125,6 +165,14 @@ def materialize(spark: SparkSession, summary_export: str, output: str) -> None:
     print(f"{online.read(spark).count()} tenants have current features")
 
 
+def lookup(
+    spark: SparkSession, requests: str, summary_export: str, online: str, output: str = ""
+) -> None:
+    """Answer feature lookups from the export and from the online table."""
+    asked = _read(spark, requests, schemas.FEATURE_REQUESTS)
+    _deliver(features.retrieve_features(asked, Table(summary_export), online), output)
+
+
 def train(
     spark: SparkSession,
     order_export: str,
@@ -167,11 +215,17 @@ def history(spark: SparkSession, log: str, tenant: str, limit: int = 50) -> None
 
 
 def extract(
-    spark: SparkSession, tenant: str, lake_root: str, users: str, log: str, output: str
+    spark: SparkSession,
+    tenant: str,
+    lake_root: str,
+    users: str,
+    log: str,
+    output: str,
+    table_format: str = "parquet",
 ) -> None:
     """Write one tenant's clean events, users and predictions to new tables."""
     tables = {
-        "silver": Lake(lake_root).silver.read_committed(spark),
+        "silver": Lake(lake_root, table_format).read_silver(spark),
         "app_users": _read(spark, users, schemas.USERS),
         "prediction_log": _read(spark, log, schemas.PREDICTION_LOG),
     }
@@ -204,18 +258,17 @@ def stream_bronze(
 
 
 def stream_silver(
-    spark: SparkSession, topic: str, output: str, checkpoint: str, every: str = ""
+    spark: SparkSession, topic: str, lake_root: str, checkpoint: str, every: str = ""
 ) -> None:
-    """Keep a silver and a dead-letter table current straight from the messages."""
+    """Keep a lake's silver and dead-letter tables current straight from the messages."""
     stream = _topic(topic, schemas.MESSAGES).read_stream(spark)
-    tables = ingest.silver_tables(output)
+    tables = ingest.silver_tables(lake_root)
     ingest.start_silver(stream, *tables, StreamRun(checkpoint, every)).awaitTermination()
 
 
-def snapshot_silver(spark: SparkSession, output: str) -> None:
-    """Speed up reads of the tables of stream-silver. It may keep running meanwhile."""
-    for table in ingest.silver_tables(output):
-        table.snapshot(spark)
+def snapshot_silver(spark: SparkSession, lake_root: str) -> None:
+    """Speed up reads of the tables that merge or stream-silver keeps. Both may run meanwhile."""
+    LiveLake(lake_root).snapshot(spark)
 
 
 def stream_health(
@@ -228,19 +281,29 @@ def stream_health(
 
 
 def stream_summary(
-    spark: SparkSession, bronze: str, output: str, checkpoint: str, every: str = ""
+    spark: SparkSession,
+    bronze: str,
+    output: str,
+    checkpoint: str,
+    every: str = "",
+    table_format: str = "parquet",
 ) -> None:
     """Keep the daily summary and the online features current from bronze."""
-    stream = Table(bronze, schemas.BRONZE).read_stream(spark)
+    stream = Table(bronze, schemas.BRONZE, table_format).read_stream(spark)
     tables, run = summaries.StreamedSummary(output), StreamRun(checkpoint, every)
     summaries.start_summary(stream, tables, run, online_features=True).awaitTermination()
 
 
 def stream_alerts(
-    spark: SparkSession, bronze: str, output: str, checkpoint: str, every: str = ""
+    spark: SparkSession,
+    bronze: str,
+    output: str,
+    checkpoint: str,
+    every: str = "",
+    table_format: str = "parquet",
 ) -> None:
     """Keep the delay matches, supplier weeks and stock shortages current from bronze."""
-    stream = Table(bronze, schemas.BRONZE).read_stream(spark)
+    stream = Table(bronze, schemas.BRONZE, table_format).read_stream(spark)
     watches = {
         "delay_matches": (matches.start_delay_matches, matches.DelayMatches),
         "delay_windows": (alerts.start_delay_windows, alerts.delay_window_table),
@@ -277,15 +340,11 @@ def stream_predict(
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
-    """Run a named query on a folder of input tables, and store or preview its result."""
+    """Run a named query on a folder of input tables or on a lake, and store or preview its result."""
     known = named_queries()
     if name not in known:
         raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(sorted(known))}")
-    result = known[name](spark, data_dir)
-    if output:
-        print(f"wrote {Table(output).create(result)} rows")
-    else:
-        result.show(truncate=40)
+    _deliver(known[name](spark, data_dir), output)
 
 
 COMMANDS = (
@@ -296,8 +355,10 @@ COMMANDS = (
     orders,
     export,
     refresh,
+    report,
     merge,
     materialize,
+    lookup,
     train,
     predict,
     history,

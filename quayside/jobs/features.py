@@ -1,13 +1,20 @@
-"""Filling the online feature table."""
+"""Filling the online feature table, and answering lookups from it and from the export."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside import schemas
+from quayside.operators.joins import lookup, stack
 from quayside.plans.features import TENANT_FEATURES, FeatureView
 from quayside.sources.keyed import KeyedTable
 from quayside.sources.tables import Table
 
 
+def online_table(path: str, view: FeatureView = TENANT_FEATURES) -> KeyedTable:
+    """The table with the current features of each of the view's entities."""
+    return KeyedTable(path, schemas.ONLINE_FEATURES, view.entity)
+
+
 def materialize_online(
     spark: SparkSession,
     summary_export: Table,
@@ -16,6 +23,27 @@ def materialize_online(
     at: Column | None = None,
 ) -> KeyedTable:
     """Upsert each entity's current features into the table at `path`, and drop expired ones."""
-    online = KeyedTable(path, schemas.ONLINE_FEATURES, view.entity)
+    online = online_table(path, view)
     online.sync(view.latest(summary_export.read_committed(spark), at))
     return online
+
+
+def retrieve_features(
+    requests: DataFrame, summary_export: Table, online_path: str, view: FeatureView = TENANT_FEATURES
+) -> DataFrame:
+    """Answer each request from both stores, and say whether features were `found`.
+
+    The 'offline' row has those that were current at `lookup_time`, for training. The 'online' row
+    has the entity's present ones, for serving.
+    """
+    spark, online = requests.sparkSession, online_table(online_path, view)
+    if not online.version(spark):
+        raise RuntimeError(f"{online_path} has not been filled yet")
+    stores = {
+        "offline": view.as_of(requests, summary_export.read_committed(spark), F.col("lookup_time")),
+        "online": lookup(requests, online.read(spark), view.entity),
+    }
+    answers = stack([rows.withColumn("store", F.lit(name)) for name, rows in stores.items()])
+    found = F.col("feature_time").isNotNull().alias("found")
+    asked = ("lookup_id", "store", *view.entity, "lookup_time")
+    return answers.select(*asked, found, "feature_time", *view.features)

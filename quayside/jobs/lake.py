@@ -10,7 +10,7 @@ from quayside.concurrency import map_concurrently
 from quayside.plans import orders, silver, summaries
 from quayside.plans.envelope import decode_messages, envelope_rules
 from quayside.schemas import EVENT_TYPES
-from quayside.sources.lake import Lake
+from quayside.sources.lake import GOLD_SCHEMAS, Lake
 
 log = logging.getLogger(__name__)
 
@@ -119,6 +119,22 @@ def refresh(bronze: DataFrame, lake: Lake) -> tuple[SilverReport, GoldReport]:
     return silver_report, rebuild_gold(bronze.sparkSession, lake)
 
 
+def refresh_through_exports(bronze: DataFrame, lake: Lake) -> dict[str, int]:
+    """`refresh`, then the order table, then both exports; returns the rows of each export.
+
+    A stage that fails leaves all later tables as they were, and the run can simply be repeated.
+    """
+    refresh(bronze, lake)
+    rebuild_order_level(bronze.sparkSession, lake)
+    return export_gold(bronze.sparkSession, lake)
+
+
+def tenant_report(tenants: DataFrame, lake: Lake) -> DataFrame:
+    """Each tenant's key figures, from the stored gold tables alone. Nothing is written."""
+    gold = {name: lake.gold(name).read_committed(tenants.sparkSession) for name in GOLD_SCHEMAS}
+    return summaries.tenant_figures(tenants, **gold)
+
+
 def backfill_orders(messages: DataFrame, lake: Lake) -> OrderLevelReport:
     """Build a new lake's bronze, silver, dead-letter and order tables from raw messages."""
     spark = messages.sparkSession

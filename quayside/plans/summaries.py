@@ -74,6 +74,34 @@ def top_supplier_delays(supplier_delay: DataFrame, limit: int = 10) -> DataFrame
     return ranked.select("delay_rank", *supplier_delay.columns)
 
 
+def tenant_figures(
+    tenants: DataFrame,
+    daily_tenant_summary: DataFrame,
+    supplier_spend_summary: DataFrame,
+    daily_supplier_activity: DataFrame,
+    daily_supplier_delay: DataFrame,
+    order_level: DataFrame,
+) -> DataFrame:
+    """One row per tenant with events: its volume, spend, suppliers, worst supplier and delay rate."""
+    figures = daily_tenant_summary.groupBy("tenant_id").agg(
+        F.sum("event_count").alias("event_count"), F.max("event_date").alias("last_event_date")
+    )
+    days = daily_supplier_delay.groupBy("tenant_id", "supplier").agg(
+        F.sum("supplier_delay_days").alias("days")
+    )
+    worst = F.min(F.struct(-F.col("days"), "supplier"))["supplier"].alias("worst_supplier")
+    suppliers = F.count_distinct("supplier").alias("suppliers")
+    for more in (
+        supplier_spend_summary.select("tenant_id", "order_count", "total_spend_usd"),
+        daily_supplier_activity.groupBy("tenant_id").agg(suppliers),
+        days.groupBy("tenant_id").agg(worst, F.max("days").alias("worst_supplier_days")),
+        order_level.groupBy("tenant_id").agg(F.avg("was_delayed").alias("delay_rate")),
+    ):
+        figures = figures.join(more, "tenant_id", "left")
+    figures = figures.fillna(0, ["order_count", "total_spend_usd", "suppliers"])
+    return tenants.select("tenant_id", "tenant_name").join(figures, "tenant_id", "right")
+
+
 def for_export(
     table: DataFrame,
     date_columns: Sequence[str] = ("event_date", "order_date"),

@@ -1,4 +1,7 @@
-"""The derived tables that the named queries start from."""
+"""The derived tables that the named queries start from.
+
+If the data folder is the root of a lake, clean events come from its stored silver, not from bronze.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +10,7 @@ from quayside.ml.registry import latest_model
 from quayside.ml.scoring import DelayModel
 from quayside.plans import envelope, orders, silver, summaries
 from quayside.sources.inputs import read_input
+from quayside.sources.lake import Lake
 from quayside.sources.scratch import materialize
 
 
@@ -22,11 +26,17 @@ def waiting_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_events(spark: SparkSession, data_dir: str, *payload_keys: str) -> DataFrame:
     """The silver events with the given payload keys as columns."""
+    if Lake(data_dir).has_silver(spark):
+        untyped = (key for key in payload_keys if key not in silver.SILVER_FIELDS)
+        unwanted = (key for key in silver.SILVER_FIELDS if key not in payload_keys)
+        return silver.with_fields(whole_silver(spark, data_dir), *untyped).drop("payload", *unwanted)
     return silver.clean_events(bronze(spark, data_dir), *payload_keys)
 
 
 def whole_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver events with all their columns and their payload."""
+    if Lake(data_dir).has_silver(spark):
+        return Lake(data_dir).read_silver(spark)
     return silver.accepted(silver.unique_events(bronze(spark, data_dir)))
 
 

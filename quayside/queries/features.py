@@ -6,13 +6,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.jobs.features import materialize_online
+from quayside.jobs.features import materialize_online, retrieve_features
 from quayside.ml import dataset
 from quayside.plans import features, orders, silver, summaries, suppliers
 from quayside.queries import common
 from quayside.sources.inputs import read_input
+from quayside.sources.keyed import KeyedTable
 from quayside.sources.lake import Lake
 from quayside.sources.scratch import scratch_folder
+from quayside.sources.tables import Table
 
 
 def _look_up(spark: SparkSession, data_dir: str, view: features.FeatureView) -> DataFrame:
@@ -32,12 +34,23 @@ def features_as_of_completed_days(spark: SparkSession, data_dir: str) -> DataFra
     return _look_up(spark, data_dir, view)
 
 
-def materialize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the online table with each tenant's current features, and return it as stored."""
+def _stores(spark: SparkSession, data_dir: str) -> tuple[Table, KeyedTable]:
     root = scratch_folder(spark, "features")
     export = Lake(root).export("daily_tenant_summary")
     export.replace(summaries.for_export(common.daily_summary(spark, data_dir)))
-    return materialize_online(spark, export, f"{root}/online").read(spark)
+    return export, materialize_online(spark, export, f"{root}/online")
+
+
+def materialize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the online table with each tenant's current features, and return it as stored."""
+    _, online = _stores(spark, data_dir)
+    return online.read(spark)
+
+
+def stored_feature_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every lookup twice: from the stored export, and from the stored online table."""
+    export, online = _stores(spark, data_dir)
+    return retrieve_features(read_input(spark, data_dir, "feature_requests"), export, online.path)
 
 
 def order_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,16 @@ WITH features AS ({base.FEATURE_ROWS})
 FROM features WHERE feature_time >= (SELECT max(feature_time) - INTERVAL 365 DAY FROM features)
 QUALIFY row_number() OVER (PARTITION BY tenant_id ORDER BY feature_time DESC, event_type) = 1"""
 
+STORED_LOOKUPS = f"""
+WITH offline AS ({FEATURE_LOOKUPS})
+SELECT lookup_id, store, tenant_id, lookup_time, feature_time IS NOT NULL AS found,
+       * EXCLUDE (lookup_id, store, tenant_id, lookup_time)
+FROM (
+    SELECT 'offline' AS store, * FROM offline
+    UNION ALL BY NAME
+    SELECT 'online' AS store, * FROM (SELECT lookup_id, tenant_id, lookup_time FROM offline)
+    LEFT JOIN ({ONLINE_FEATURES}) USING (tenant_id))"""
+
 ORDER_FEATURES = f"""
 WITH order_rows AS ({base.LABELLED_ORDERS}), latest AS (
     SELECT d.order_date, s.*

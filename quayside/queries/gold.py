@@ -7,11 +7,11 @@ from quayside.concurrency import map_concurrently
 from quayside.jobs import lake as jobs
 from quayside.jobs.incremental import LiveLake
 from quayside.operators.joins import stack
-from quayside.plans import changes, orders, silver, summaries
+from quayside.plans import changes, orders, summaries
 from quayside.queries import common
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
-from quayside.sources.scratch import materialize, scratch_folder
+from quayside.sources.scratch import scratch_folder
 
 # The shared names under which the columns of different tables are shown one above the other.
 _STACKED_SUMMARY_COLUMNS = {
@@ -65,16 +65,8 @@ def gold_order_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold("order_level").read(spark)
 
 
-def export_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the daily summary and the order table as plain Parquet, and return both, stacked."""
-    lake = Lake(scratch_folder(spark, "lake"))
-    events = materialize(common.clean_events(spark, data_dir, *silver.SILVER_FIELDS), "events")
-    gold = {
-        "daily_tenant_summary": summaries.daily_tenant_summary(events),
-        "order_level": orders.order_level(events),
-    }
-    map_concurrently(spark, lambda name: lake.gold(name).replace(gold[name]), gold)
-    exports = {name: lake.export(name).read(spark) for name in jobs.export_gold(spark, lake)}
+def _stacked_exports(spark: SparkSession, lake: Lake) -> DataFrame:
+    exports = {name: lake.export(name).read(spark) for name in jobs.EXPORTED_TABLES}
     return _stacked(exports, "export_name", _STACKED_EXPORT_COLUMNS).select(
         "export_name",
         "tenant_id",
@@ -90,6 +82,35 @@ def export_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the daily summary and the order table as plain Parquet, and return both, stacked."""
+    lake = _lake_with_silver(spark, data_dir)
+    rebuilds = (jobs.rebuild_gold, jobs.rebuild_order_level)
+    map_concurrently(spark, lambda rebuild: rebuild(spark, lake), rebuilds)
+    jobs.export_gold(spark, lake)
+    return _stacked_exports(spark, lake)
+
+
+def refresh_through_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all tables before and after the waiting messages arrive; return both exports."""
+    lake = Lake(scratch_folder(spark, "lake"))
+    bronze = common.bronze(spark, data_dir)
+    jobs.refresh_through_exports(bronze, lake)
+    lake.bronze.append(common.waiting_events(spark, data_dir))
+    jobs.refresh_through_exports(bronze.unionByName(lake.bronze.read(spark)), lake)
+    return _stacked_exports(spark, lake)
+
+
+def stored_lake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the waiting messages, rebuild gold from the result, and give each tenant's figures."""
+    lake = Lake(scratch_folder(spark, "lake"))
+    for events in (common.bronze(spark, data_dir), common.waiting_events(spark, data_dir)):
+        LiveLake(lake.root).merge_events(events)
+    rebuilds = (jobs.rebuild_gold, jobs.rebuild_order_level)
+    map_concurrently(spark, lambda rebuild: rebuild(spark, lake), rebuilds)
+    return jobs.tenant_report(read_input(spark, data_dir, "tenants"), lake)
+
+
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the lake before and after the waiting messages arrive; return all four summaries."""
     lake = Lake(scratch_folder(spark, "lake"))

@@ -31,6 +31,19 @@ def _supplier_delay(silver: str) -> str:
     FROM ({silver}) WHERE event_type = 'shipment_delayed' AND supplier IS NOT NULL GROUP BY ALL"""
 
 
+def _stacked_exports(silver: str) -> str:
+    return f"""
+    SELECT 'daily_tenant_summary' AS export_name, tenant_id, event_date::TIMESTAMP AS day_start,
+           total_amount_usd::DOUBLE AS amount_usd, total_delay_days AS delay_days, event_type,
+           event_count, avg_quantity_remaining, NULL AS po_entity_id, NULL AS supplier,
+           NULL AS was_delayed
+    FROM ({base.daily_summary(silver)})
+    UNION ALL
+    SELECT 'order_level', tenant_id, order_date::TIMESTAMP, amount_usd::DOUBLE, delay_days, NULL,
+           NULL, NULL, po_entity_id, supplier, was_delayed
+    FROM ({base.order_level(silver)})"""
+
+
 DAILY_TENANT_SUMMARY = base.DAILY_SUMMARY
 ORDER_LEVEL = base.ORDER_LEVEL
 LABELLED_ORDERS = base.LABELLED_ORDERS
@@ -38,16 +51,31 @@ TENANT_SPEND = _tenant_spend(base.SILVER)
 SUPPLIER_ACTIVITY = _supplier_activity(base.SILVER)
 SUPPLIER_DELAY = _supplier_delay(base.SILVER)
 
-STACKED_EXPORTS = f"""
-SELECT 'daily_tenant_summary' AS export_name, tenant_id, event_date::TIMESTAMP AS day_start,
-       total_amount_usd::DOUBLE AS amount_usd, total_delay_days AS delay_days, event_type,
-       event_count, avg_quantity_remaining, NULL AS po_entity_id, NULL AS supplier,
-       NULL AS was_delayed
-FROM ({base.DAILY_SUMMARY})
-UNION ALL
-SELECT 'order_level', tenant_id, order_date::TIMESTAMP, amount_usd::DOUBLE, delay_days, NULL, NULL,
-       NULL, po_entity_id, supplier, was_delayed
-FROM ({base.ORDER_LEVEL})"""
+STACKED_EXPORTS = _stacked_exports(base.SILVER)
+REFRESHED_EXPORTS = _stacked_exports(base.SILVER_AFTER_MESSAGES)
+
+TENANT_FIGURES = f"""
+WITH merged AS ({base.SILVER_AFTER_MESSAGES})
+SELECT tenant_id, tenant_name, f.* EXCLUDE (tenant_id), worst_supplier, worst_supplier_days,
+       delay_rate
+FROM (
+    SELECT tenant_id, count(*) AS event_count, max(event_date) AS last_event_date,
+           count(*) FILTER (is_order) AS order_count,
+           coalesce(sum(amount_usd) FILTER (is_order), 0)::DECIMAL(22, 2) AS total_spend_usd,
+           count(DISTINCT supplier) FILTER (is_order) AS suppliers
+    FROM (SELECT *, event_type = 'purchase_order_created' AS is_order FROM merged) GROUP BY ALL) f
+LEFT JOIN tenants USING (tenant_id)
+LEFT JOIN (
+    SELECT tenant_id, supplier AS worst_supplier,
+           sum(supplier_delay_days)::BIGINT AS worst_supplier_days
+    FROM ({_supplier_delay("FROM merged")}) GROUP BY tenant_id, supplier
+    QUALIFY row_number() OVER (
+        PARTITION BY tenant_id ORDER BY sum(supplier_delay_days) DESC, supplier) = 1
+) USING (tenant_id)
+LEFT JOIN (
+    SELECT tenant_id, avg(was_delayed) AS delay_rate
+    FROM ({base.order_level("FROM merged")}) GROUP BY ALL
+) USING (tenant_id)"""
 
 REFRESHED_SUMMARIES = f"""
 WITH events AS ({base.SILVER_AFTER_MESSAGES})

@@ -6,7 +6,8 @@ from quayside import cli, schemas
 from quayside.jobs.incremental import LiveLake
 from quayside.plans.changes import published_summary
 from quayside.queries import common_sql as base
-from quayside.queries import events_sql, scoring_sql, streams_sql
+from quayside.queries import events_sql, features_sql, gold_sql, reports_sql, scoring_sql, streams_sql
+from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
 from quayside.sources.tables import Table
 from quayside.streaming import alerts, ingest, matches, summaries
@@ -55,15 +56,42 @@ def test_from_messages_to_predictions(spark, odd_dir, tmp_path, run):
 def test_rebuilding_and_merging_give_the_same_summary(spark, odd_dir, tmp_path, run):
     run("silver --bronze in:erp_events --lake-root out:lake")
     run("gold --lake-root out:lake")
-    assert "version 1" in run("merge --bronze in:erp_events --live-root out:live")
+    assert "version 1" in run("merge --bronze in:erp_events --lake-root out:live")
     rebuilt = Lake(f"{tmp_path}/lake").gold("daily_tenant_summary")
     for table in (rebuilt, LiveLake(f"{tmp_path}/live").summary):
         assert_matches_sql(published_summary(table.read(spark)), base.DAILY_SUMMARY, odd_dir)
 
 
+def test_everything_follows_a_merged_lake_without_reading_bronze(spark, odd_dir, tmp_path, run):
+    Table(f"{tmp_path}/bronze", format="orc").create(read_input(spark, odd_dir, "erp_events"))
+    lake = "--lake-root out:lake --table-format orc"
+    run(f"merge --bronze out:bronze {lake}")
+    for command in ("gold", "orders", "export"):
+        run(f"{command} {lake}")
+    export = "--summary-export out:lake/exports/daily_tenant_summary"
+    run(f"materialize {export} --output out:online")
+    run(f"lookup --requests in:feature_requests {export} --online out:online --output out:features")
+    run("query --name delay_reason_breakdown --data-dir out:lake --output out:reasons")
+
+    run(f"merge --raw-messages in:erp_messages {lake}")
+    run("snapshot-silver --lake-root out:lake")
+    for command in ("gold", "orders", "report --tenants in:tenants --output out:report"):
+        run(f"{command} {lake}")
+    expected = {
+        "features": features_sql.STORED_LOOKUPS,
+        "reasons": reports_sql.DELAY_REASONS,
+        "report": gold_sql.TENANT_FIGURES,
+    }
+    for name, statement in expected.items():
+        assert assert_matches_sql(Table(f"{tmp_path}/{name}").read(spark), statement, odd_dir) > 0
+
+
 def test_streams(spark, odd_dir, tmp_path, run):
-    for command in ("stream-silver", "stream-health"):
-        run(f"{command} --topic in:erp_messages --output out:{command} --checkpoint out:_{command}")
+    for command, target in (("stream-silver", "--lake-root"), ("stream-health", "--output")):
+        run(f"{command} --topic in:erp_messages {target} out:{command} --checkpoint out:_{command}")
+    run("gold --lake-root out:stream-silver")
+    rebuilt = Lake(f"{tmp_path}/stream-silver").gold("daily_tenant_summary").read(spark)
+    assert_matches_sql(rebuilt, base.daily_summary(base.SILVER_OF_MESSAGES), odd_dir)
     for command in ("stream-summary", "stream-alerts"):
         run(f"{command} --bronze in:erp_events --output out:{command} --checkpoint out:_{command}")
     run(
@@ -106,5 +134,5 @@ def test_mistaken_arguments_are_refused_before_anything_is_written(tmp_path, run
     with pytest.raises(ValueError, match="n_estimators must be positive"):
         run("train --order-export out:orders --registry out:models --trees 0")
     with pytest.raises(SystemExit, match="--bronze"):
-        run("merge --live-root out:live")
+        run("merge --lake-root out:live")
     assert not list(tmp_path.iterdir())

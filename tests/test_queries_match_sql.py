@@ -40,6 +40,8 @@ STATEMENTS = {
     gold.gold_aggregate: gold_sql.DAILY_TENANT_SUMMARY,
     gold.gold_order_level: gold_sql.ORDER_LEVEL,
     gold.export_gold: gold_sql.STACKED_EXPORTS,
+    gold.refresh_through_exports: gold_sql.REFRESHED_EXPORTS,
+    gold.stored_lake_report: gold_sql.TENANT_FIGURES,
     gold.hourly_refresh: gold_sql.REFRESHED_SUMMARIES,
     gold.supplier_spend_summary: gold_sql.TENANT_SPEND,
     gold.daily_supplier_activity: gold_sql.SUPPLIER_ACTIVITY,
@@ -61,6 +63,7 @@ STATEMENTS = {
     features.features_as_of: features_sql.FEATURE_LOOKUPS,
     features.features_as_of_completed_days: features_sql.COMPLETED_DAY_LOOKUPS,
     features.materialize_features: features_sql.ONLINE_FEATURES,
+    features.stored_feature_retrieval: features_sql.STORED_LOOKUPS,
     features.order_features_as_of: features_sql.ORDER_FEATURES,
     features.supplier_risk_as_of_order: features_sql.RISK_AS_OF_ORDER,
     features.label_maturity: features_sql.LABEL_MATURITY,

@@ -92,7 +92,7 @@ def test_silver_and_dead_letters(spark, odd_dir, play, output):
     play("erp_messages", lambda stream, run: ingest.start_silver(stream, silver, dead_letter, run))
     assert_matches_sql(with_payload_text(silver.read(spark)), streams_sql.SILVER_EVENTS, odd_dir)
     for _ in range(2):
-        cli.main(["snapshot-silver", "--output", output])
+        cli.main(["snapshot-silver", "--lake-root", output])
     assert all("/snapshots/" in name for name in dead_letter.read(spark).inputFiles())
     rejects = base.dead_letters(base.WAITING_EVENTS)
     assert_matches_sql(with_payload_text(dead_letter.read(spark)), rejects, odd_dir)
