@@ -76,6 +76,15 @@ def quarantine(spark: SparkSession, raw_messages: str, output: str) -> None:
     print(f"quarantined {stored} messages")
 
 
+def replay(spark: SparkSession, quarantined: str, lake_root: str, output: str = "") -> None:
+    """Repair quarantined messages, and add them to the silver table that merge keeps."""
+    stored = Lake(lake_root).live_silver
+    if not stored.version(spark):
+        raise SystemExit(f"{lake_root} has no live silver table")
+    rows = _read(spark, quarantined, schemas.QUARANTINE)
+    _deliver(messages.replay_quarantine(rows, stored), output)
+
+
 def silver(
     spark: SparkSession,
     bronze: str,
@@ -350,6 +359,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> No
 COMMANDS = (
     publish,
     quarantine,
+    replay,
     silver,
     gold,
     orders,

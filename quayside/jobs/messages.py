@@ -1,13 +1,26 @@
-"""Sending events to the topic, and setting aside the messages that cannot be used."""
+"""Sending events to the topic, and setting aside and replaying the messages that cannot be used."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.plans.envelope import encode_events, to_events, unusable_messages
+from quayside.operators.joins import flag_matching, not_matching
+from quayside.operators.ranking import first_per_key
+from quayside.plans.envelope import (
+    encode_events,
+    is_usable,
+    repair_messages,
+    to_events,
+    unusable_messages,
+)
+from quayside.plans.silver import accepted
+from quayside.schemas import ENVELOPE_COLUMNS
+from quayside.sources.keyed import KeyedTable
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import Table
 from quayside.sources.topics import TOPIC_PARTITIONS, KafkaTopic
 
+_POSITION = ("msg_partition", "msg_offset")
+
 
 def publish_outbox(outbox: DataFrame, destination: Table | KafkaTopic) -> int:
     """Publish the valid rows of an outbox as keyed JSON messages; returns their number."""
@@ -26,4 +39,23 @@ def publish_outbox(outbox: DataFrame, destination: Table | KafkaTopic) -> int:
 
 def quarantine_messages(messages: DataFrame, quarantine: Table) -> int:
     """Store the unusable messages that are not stored yet; returns their number."""
-    return quarantine.insert_missing(unusable_messages(messages), ["msg_partition", "msg_offset"])
+    return quarantine.insert_missing(unusable_messages(messages), _POSITION)
+
+
+def replay_quarantine(quarantined: DataFrame, silver: KeyedTable) -> DataFrame:
+    """Add the repairable events with new ids to silver; returns each message with its `status`.
+
+    That is 'unusable' if the repair does not help, 'duplicate' if silver or an earlier repaired
+    message has the id, and otherwise 'replayed'. Stored events never change, so replaying again
+    adds nothing. The quarantine keeps all its rows.
+    """
+    events = repair_messages(quarantined).drop("msg_key", "msg_value")
+    repaired = materialize(events, "repaired")
+    earliest = first_per_key(repaired.where(is_usable()), ["event_id"], ["received_at", *_POSITION])
+    known = silver.fetch(earliest.select("event_id")).select("event_id")
+    new = materialize(not_matching(earliest, known), "replayed")
+    silver.upsert(accepted(new))
+    status = F.when(~is_usable(), "unusable").when(F.col("is_new"), "replayed")
+    return flag_matching(repaired, new.select(*_POSITION), "is_new").select(
+        *_POSITION, "reason", status.otherwise("duplicate").alias("status"), *ENVELOPE_COLUMNS
+    )

@@ -50,6 +50,11 @@ def is_valid() -> Column:
     return ~reduce(or_, envelope_rules().values())
 
 
+def is_usable() -> Column:
+    """Whether an event is valid and has an id, which keeps its message out of quarantine."""
+    return is_valid() & F.col("event_id").isNotNull()
+
+
 def is_undecodable() -> Column:
     """Whether nothing at all could be read from a message."""
     return reduce(and_, (F.isnull(name) for name in ENVELOPE_COLUMNS))
@@ -138,3 +143,18 @@ def unusable_messages(messages: DataFrame) -> DataFrame:
     decoded = decode_messages(messages, keep=messages.columns)
     screened = decoded.select(*messages.columns, first_reason(rules).alias("reason"))
     return screened.where(F.col("reason").isNotNull())
+
+
+def repair_messages(quarantined: DataFrame) -> DataFrame:
+    """Decode quarantined messages, and mend each event from what its own record holds.
+
+    The type loses surrounding spaces and capitals, the key stands in for a missing entity, and the
+    time of arrival for a missing time. A message that cannot be decoded at all gets no repair.
+    """
+    mended = {
+        "event_type": F.lower(F.trim("event_type")),
+        "entity_id": F.coalesce("entity_id", "msg_key"),
+        "event_time": F.coalesce("event_time", "received_at"),
+    }
+    decoded = decode_messages(quarantined, keep=quarantined.columns)
+    return decoded.withColumns({name: F.when(~is_undecodable(), new) for name, new in mended.items()})

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside import schemas
 from quayside.jobs.incremental import LiveLake
 from quayside.jobs.lake import rebuild_silver
-from quayside.jobs.messages import publish_outbox, quarantine_messages
+from quayside.jobs.messages import publish_outbox, quarantine_messages, replay_quarantine
 from quayside.plans import audits, changes, envelope, silver
 from quayside.queries import common
 from quayside.sources.inputs import read_input
@@ -29,6 +29,14 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read(spark)
 
 
+def replay_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the quarantined messages, replay them into silver, and tell what became of each."""
+    stored = Lake(scratch_folder(spark, "lake")).live_silver
+    usable = common.waiting_events(spark, data_dir).where(envelope.is_usable())
+    stored.upsert(silver.accepted(silver.first_copies(usable)))
+    return silver.with_payload_text(replay_quarantine(message_quarantine(spark, data_dir), stored))
+
+
 def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild silver and the dead letters from bronze, and return silver as stored."""
     lake = Lake(scratch_folder(spark, "lake"))

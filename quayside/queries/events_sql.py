@@ -8,6 +8,23 @@ SELECT msg_partition, msg_offset, msg_key, msg_value, received_at,
                 CASE WHEN event_id IS NULL THEN 'missing_event_id' END) AS reason
 FROM ({base.DECODED_MESSAGES}) WHERE reason IS NOT NULL"""
 
+REPLAYED_MESSAGES = f"""
+WITH decoded AS ({base.DECODED_MESSAGES}), repaired AS (
+    SELECT reason, d.* REPLACE (
+        lower(trim(event_type, ' ')) AS event_type,
+        if(reason = 'undecodable', NULL, coalesce(entity_id, d.msg_key)) AS entity_id,
+        if(reason = 'undecodable', NULL, coalesce(event_time, d.received_at)) AS event_time)
+    FROM decoded d JOIN ({UNUSABLE_MESSAGES}) USING (msg_partition, msg_offset)
+)
+SELECT msg_partition, msg_offset, reason,
+       CASE WHEN NOT usable THEN 'unusable'
+            WHEN event_id IN (SELECT event_id FROM decoded WHERE {base.IS_VALID}) THEN 'duplicate'
+            WHEN row_number() OVER (PARTITION BY usable, event_id
+                                    ORDER BY received_at, msg_partition, msg_offset) > 1
+                THEN 'duplicate'
+            ELSE 'replayed' END AS status, {base.ENVELOPE}
+FROM (SELECT *, event_id IS NOT NULL AND {base.IS_VALID} AS usable FROM repaired)"""
+
 SILVER_EVENTS = f"SELECT {base.SILVER_COLUMNS} FROM ({base.SILVER})"
 
 DEAD_LETTERS = base.dead_letters(base.BRONZE)

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside import schemas
-from quayside.jobs.messages import quarantine_messages
+from quayside.jobs.messages import quarantine_messages, replay_quarantine
 from quayside.plans import envelope
-from quayside.plans.silver import SILVER_FIELDS, with_fields
+from quayside.plans.silver import SILVER_FIELDS, accepted, with_fields
 from quayside.queries import events
 from quayside.sources.inputs import read_input
+from quayside.sources.lake import Lake
 from quayside.sources.tables import Table
-from tests.builders import at, frame
+from tests.builders import at, event, frame, message_body, order
 from tests.comparison import assert_same_rows, records
 
 
@@ -100,3 +101,20 @@ def test_only_a_single_json_object_decodes(spark):
     assert_same_rows(envelope.decode_messages(messages, keep=["msg_value"]), expected)
     quarantined = envelope.unusable_messages(messages).select("msg_value", "reason")
     assert_same_rows(quarantined, [(body, "undecodable") for body in broken])
+
+
+def test_a_replay_adds_each_repaired_event_once_and_changes_no_stored_one(spark, tmp_path):
+    silver = Lake(str(tmp_path)).live_silver
+    silver.upsert(accepted(frame(spark, schemas.BRONZE, [order("old", "P1", "2026-05-01")])))
+    damaged = [event(name, " SHIPMENT_DELAYED", None, None) for name in ("old", "new", "new", None)]
+    received = [
+        (0, offset, f"key{offset}", body, at("2026-01-01"))
+        for offset, body in enumerate([*map(message_body, damaged), "no json"])
+    ]
+    quarantined = envelope.unusable_messages(frame(spark, schemas.MESSAGES, received))
+    for second in ("replayed", "duplicate"):
+        expected = ["duplicate", second, "duplicate", "unusable", "unusable"]
+        outcomes = replay_quarantine(quarantined, silver).select("msg_offset", "status")
+        assert_same_rows(outcomes, list(enumerate(expected)))
+    stored = silver.read(spark).select("event_id", "entity_id")
+    assert_same_rows(stored, [("old", "P1"), ("new", "key1")])

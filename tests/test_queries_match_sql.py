@@ -27,6 +27,7 @@ from tests.comparison import assert_matches_sql
 
 STATEMENTS = {
     events.message_quarantine: events_sql.UNUSABLE_MESSAGES,
+    events.replay_quarantined_messages: events_sql.REPLAYED_MESSAGES,
     events.silver_transform: events_sql.SILVER_EVENTS,
     events.dead_letter_events: events_sql.DEAD_LETTERS,
     events.silver_run_counts: events_sql.RUN_COUNTS,
