@@ -189,11 +189,14 @@ def train(
     trees: int = BoostingParams.n_estimators,
     depth: int = BoostingParams.max_depth,
     learning_rate: float = BoostingParams.learning_rate,
+    only_if_better: bool = False,
 ) -> None:
-    """Train the delay model, evaluate it, and register it as a new version."""
+    """Train the delay model and register it: always, or only if it beats the latest version."""
     params = BoostingParams(trees, depth, learning_rate)
-    run = training.train_and_register(spark, Table(order_export), ModelRegistry(registry), params)
-    print(f"run {run.run_id} is version {run.model_version}")
+    job = training.train_and_promote if only_if_better else training.train_and_register
+    run = job(spark, Table(order_export), ModelRegistry(registry), params)
+    outcome = "not registered" if run.model_version is None else f"version {run.model_version}"
+    print(f"run {run.run_id} is {outcome}")
     print(f"metrics: {run.metrics}\nimportances: {run.importances}")
 
 

@@ -2,13 +2,14 @@
 
 import logging
 import uuid
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.functions.dates import utc_day
+from quayside.functions.numbers import log_loss
 from quayside.ml import dataset
 from quayside.ml.boosting import BoostingParams, boost, label_histogram
 from quayside.ml.dataset import FEATURES, LABEL
@@ -20,57 +21,111 @@ from quayside.sources.tables import Table, single_row
 
 log = logging.getLogger(__name__)
 
-# How a run's record describes the training table.
-GRAIN = "per_order"
-SUPPLIER_ENCODING = "historical_target_encoding_train_only"
+# How a run's record describes the training table and the loss.
+_RUN_DESCRIPTION = {
+    "features": ",".join(FEATURES),
+    "grain": "per_order",
+    "supplier_encoding": "historical_target_encoding_train_only",
+    "objective": "binary:logistic",
+    "eval_metric": "logloss",
+}
 
 
 @dataclass(frozen=True)
 class TrainingReport:
-    """A finished run. `holdout` has the test rows with `delay_probability` and `predicted`."""
+    """A finished run. `holdout` has the test rows with `delay_probability` and `predicted`.
+
+    `model_version` is None if the model was not registered.
+    """
 
     run_id: str
-    model_version: int
+    model_version: int | None
     metrics: dict[str, float | None]
     importances: dict[str, float]
     holdout: DataFrame
 
 
-def train_and_register(
-    spark: SparkSession,
-    order_export: Table,
-    registry: ModelRegistry,
-    params: BoostingParams = BoostingParams(),
-) -> TrainingReport:
-    """Fit on the earlier orders, evaluate on the later ones, and store the model and its record."""
+@dataclass(frozen=True)
+class _Candidate:
+    """A fitted model that is not registered yet, and its scores for the held-out orders."""
+
+    model: DelayModel
+    params: BoostingParams
+    train_rows: int
+    holdout: DataFrame
+
+
+def _fit(spark: SparkSession, order_export: Table, params: BoostingParams) -> _Candidate:
     orders = order_export.read_committed(spark).withColumn("order_date", utc_day("order_date"))
-    examples = materialize(dataset.with_features(dataset.time_split(orders)), "examples")
-    train = dataset.train_rows(examples)
-    histogram = label_histogram(train, FEATURES, LABEL, params.max_bins)
+    split = dataset.time_split(orders)
+    scores = materialize(dataset.fit_supplier_scores(dataset.train_rows(split)), "scores")
+    examples = materialize(dataset.with_features(split, scores), "examples")
+    histogram = label_histogram(dataset.train_rows(examples), FEATURES, LABEL, params.max_bins)
     ensemble = boost(histogram, params)
-
     holdout = with_probability(dataset.holdout_rows(examples), ensemble)
-    metrics = classification_metrics(holdout).first().asDict()
-    version = registry.register(DelayModel(ensemble, dataset.fit_supplier_scores(train)))
-    run_id = uuid.uuid4().hex
+    return _Candidate(DelayModel(ensemble, scores), params, int(histogram.rows.sum()), holdout)
+
+
+def _conclude(
+    candidate: _Candidate, registry: ModelRegistry, promoted: bool, losses: dict[str, float | None]
+) -> TrainingReport:
+    """Register a candidate if it is `promoted`, and record its run in any case."""
+    spark, run_id = candidate.holdout.sparkSession, uuid.uuid4().hex
+    metrics = classification_metrics(candidate.holdout).first().asDict() | losses
+    version = registry.register(candidate.model) if promoted else None
     record = single_row(
         spark,
         schemas.TRAINING_RUNS,
         run_id=run_id,
-        features=",".join(FEATURES),
-        grain=GRAIN,
-        supplier_encoding=SUPPLIER_ENCODING,
-        train_rows=int(histogram.rows.sum()),
+        train_rows=candidate.train_rows,
         test_delayed=metrics["true_positives"] + metrics["false_negatives"],
         model_version=version,
+        promoted=promoted,
         finished_at=F.current_timestamp(),
-        **asdict(params),
-        **metrics,
+        **_RUN_DESCRIPTION,
+        **asdict(candidate.params),
+        **{"log_loss": None, "current_log_loss": None, **metrics},
     )
     registry.runs.append(record)
 
-    weights = feature_importances(tree_rows(spark, ensemble, version))
+    weights = feature_importances(tree_rows(spark, candidate.model.ensemble, version))
     importances = dict(weights.select("feature", "importance").collect())
-    log.info("run %s is version %d: %s, importances %s", run_id, version, metrics, importances)
-    predicted = holdout.withColumn("predicted", predicted_delayed().cast("int"))
+    log.info("run %s is version %s: %s, importances %s", run_id, version, metrics, importances)
+    predicted = candidate.holdout.withColumn("predicted", predicted_delayed().cast("int"))
     return TrainingReport(run_id, version, metrics, importances, predicted)
+
+
+def train_and_register(
+    spark: SparkSession,
+    order_export: Table,
+    registry: ModelRegistry,
+    params: BoostingParams = BoostingParams(),
+) -> TrainingReport:
+    """Fit on the earlier orders, evaluate on the later ones, and store the model and its record."""
+    return _conclude(_fit(spark, order_export, params), registry, True, {})
+
+
+def train_and_promote(
+    spark: SparkSession,
+    order_export: Table,
+    registry: ModelRegistry,
+    params: BoostingParams = BoostingParams(),
+) -> TrainingReport:
+    """Train a candidate, and register it only if its held-out log loss beats the latest model's.
+
+    The report's hold-out also has that model's `current_probability`. A candidate that had no rows
+    to learn from is neither compared nor registered.
+    """
+    current, candidate = registry.load(spark), _fit(spark, order_export, params)
+    own = candidate.holdout if candidate.train_rows else candidate.holdout.limit(0)
+    both = current.score(own.select("supplier", "amount_usd", F.struct("*").alias("own"))).select(
+        "own.*",
+        F.col("margin").alias("current_margin"),
+        F.col("delay_probability").alias("current_probability"),
+    )
+    losses = both.agg(
+        F.avg(log_loss(F.col("margin"), F.col(LABEL))).alias("log_loss"),
+        F.avg(log_loss(F.col("current_margin"), F.col(LABEL))).alias("current_log_loss"),
+    ).first()
+    is_better = losses.log_loss is not None and losses.log_loss < losses.current_log_loss
+    return _conclude(replace(candidate, holdout=both), registry, is_better, losses.asDict())

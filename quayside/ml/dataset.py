@@ -49,11 +49,12 @@ def overall_delay_rate(orders: DataFrame) -> Column:
     return orders.agg(F.avg(LABEL)).scalar()
 
 
-def with_features(split: DataFrame) -> DataFrame:
+def with_features(split: DataFrame, scores: DataFrame | None = None) -> DataFrame:
     """Give every row of a split the model's features, fitted on the train rows only.
 
     A held-out row with a null or unseen supplier gets the overall train rate. A train row without
     a supplier keeps a null score, so that the model learns how to treat a missing one.
+    `scores` spares fitting them again if the caller has the train rows' supplier scores.
     """
     train = train_rows(split)
     fallback = F.when(~F.col("is_train"), overall_delay_rate(train))
@@ -61,7 +62,8 @@ def with_features(split: DataFrame) -> DataFrame:
         "supplier_risk_score": F.coalesce("risk_score", fallback),
         "amount_usd": F.col("amount_usd").cast("double"),
     }
-    scores = fit_supplier_scores(train).select("supplier", "risk_score")
+    fitted = fit_supplier_scores(train) if scores is None else scores
+    scores = fitted.select("supplier", "risk_score")
     return lookup(split, scores, ["supplier"]).withColumns(features).drop("risk_score")
 
 

@@ -44,7 +44,7 @@ def latest_model(trees: DataFrame, supplier_scores: DataFrame) -> DelayModel:
     return DelayModel(ensemble, supplier_scores)
 
 
-def tree_rows(spark: SparkSession, ensemble: Ensemble, version: int) -> DataFrame:
+def tree_rows(spark: SparkSession, ensemble: Ensemble, version: int | None) -> DataFrame:
     """An ensemble as rows of the table of trees."""
     schema = StructType.fromDDL(schemas.MODEL_TREES)
     rows = [
@@ -98,6 +98,12 @@ class ModelRegistry:
             trees.write.options(**files.MARK_COMMIT).parquet(f"{folder}/trees")
         return version
 
+    def adopt(self, trees: DataFrame, supplier_scores: DataFrame) -> None:
+        """Register all versions in a table of trees under their own numbers."""
+        for group in version_groups(trees):
+            for version, ensemble in group.items():
+                self.register(DelayModel(ensemble, supplier_scores), version)
+
     def load(self, spark: SparkSession, version: int | None = None) -> DelayModel:
         """One version with the supplier scores that it was trained with; by default the latest."""
         folders = self._folders(spark)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.jobs.serving import answer_requests
-from quayside.jobs.training import TrainingReport, train_and_register
+from quayside.jobs.training import TrainingReport, train_and_promote, train_and_register
 from quayside.ml import dataset, duration, effects, forecast, logistic, recalibration, selection
 from quayside.ml.registry import ModelRegistry
 from quayside.plans import summaries
@@ -16,11 +16,16 @@ from quayside.sources.scratch import materialize, scratch_folder
 from quayside.sources.tables import Table
 
 
-def _train(spark: SparkSession, data_dir: str) -> tuple[ModelRegistry, TrainingReport]:
+def _prepare(spark: SparkSession, data_dir: str) -> tuple[Table, ModelRegistry]:
+    """The exported order table, and an empty registry."""
     root = scratch_folder(spark, "training")
     export = Lake(root).export("order_level")
     export.replace(summaries.for_export(common.order_level(spark, data_dir)))
-    registry = ModelRegistry(f"{root}/registry")
+    return export, ModelRegistry(f"{root}/registry")
+
+
+def _train(spark: SparkSession, data_dir: str) -> tuple[ModelRegistry, TrainingReport]:
+    export, registry = _prepare(spark, data_dir)
     return registry, train_and_register(spark, export, registry)
 
 
@@ -42,7 +47,27 @@ def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train once, and return the stored record of that run's parameters and metrics."""
     registry, report = _train(spark, data_dir)
     record = registry.runs.read(spark).where(F.col("run_id") == report.run_id)
-    return record.drop("model_version", "finished_at")
+    return record.select(*record.columns[: record.columns.index("model_version")])
+
+
+def promote_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release a newly trained model only if it beats the one in service; show how both score."""
+    export, registry = _prepare(spark, data_dir)
+    trees = read_input(spark, data_dir, "model_trees")
+    registry.adopt(trees, read_input(spark, data_dir, "supplier_scores"))
+    report = train_and_promote(spark, export, registry)
+    return report.holdout.select(
+        "tenant_id",
+        "po_entity_id",
+        "order_date",
+        "supplier",
+        *dataset.FEATURES,
+        dataset.LABEL,
+        "current_probability",
+        F.col("delay_probability").alias("candidate_probability"),
+        F.lit(report.model_version is not None).alias("promoted"),
+        F.lit(max(registry.versions(spark))).cast("bigint").alias("latest_version"),
+    )
 
 
 def retrain_and_serve(spark: SparkSession, data_dir: str) -> DataFrame:

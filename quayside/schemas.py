@@ -63,7 +63,9 @@ TRAINING_RUNS = """
     grain string, supplier_encoding string, train_rows bigint, test_rows bigint,
     test_delayed bigint, true_positives bigint, false_positives bigint, accuracy double,
     precision_score double, recall_score double, roc_auc double, model_version bigint,
-    finished_at timestamp"""
+    finished_at timestamp, objective string, eval_metric string, max_bins int,
+    min_child_weight double, l2_penalty double, log_loss double, current_log_loss double,
+    promoted boolean"""
 SCORING_REQUESTS = """
     request_id bigint, tenant_id string, user_id string, supplier string, amount_usd double,
     requested_at timestamp"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside import schemas
 from quayside.jobs.serving import answer_requests
-from quayside.jobs.training import train_and_register
+from quayside.jobs.training import train_and_promote, train_and_register
 from quayside.ml import dataset, evaluation, selection
 from quayside.ml.boosting import BoostingParams, fit_trees
 from quayside.ml.registry import ModelRegistry, load_ensembles, version_groups
@@ -214,3 +214,34 @@ def test_an_unfinished_export_trains_no_model(spark, odd_orders, tmp_path):
     with pytest.raises(RuntimeError, match="incomplete"):
         train_and_register(spark, export, registry, SMALL)
     assert not (tmp_path / "registry").exists()
+
+
+def test_only_a_better_candidate_is_released(spark, sample_dir, tmp_path):
+    registry, export = ModelRegistry(str(tmp_path / "registry")), Table(str(tmp_path / "export"))
+    export.replace(for_export(common.order_level(spark, sample_dir)))
+    weak = BoostingParams(n_estimators=1, max_bins=16)
+    train_and_register(spark, export, registry, weak)
+    better, worse = (train_and_promote(spark, export, registry, params) for params in (SMALL, weak))
+    assert (better.model_version, worse.model_version, registry.versions(spark)) == (2, None, [1, 2])
+    assert [len(registry.load(spark, version).ensemble.trees) for version in (1, None)] == [1, 8]
+    runs = registry.runs.read(spark).selectExpr(
+        "model_version", "promoted", "log_loss < current_log_loss", "max_bins", "eval_metric"
+    )
+    expected = [(1, True, None, 16), (2, True, True, 256), (None, False, False, 16)]
+    assert_same_rows(runs, [(*row, "logloss") for row in expected])
+
+
+def test_promotion_follows_the_losses_of_the_returned_scores(spark, sample_dir):
+    result = training.promote_delay_model(spark, sample_dir)
+    inputs = result.select(*result.columns[:7]).drop("supplier")
+    assert_matches_sql(inputs, training_sql.HOLDOUT_EXAMPLES, sample_dir)
+    served = common.served_model(spark, sample_dir).score(result.drop("supplier_risk_score"))
+    rows = table_of(served)
+    assert np.allclose(rows.current_probability, rows.delay_probability)
+    current, candidate = (
+        -np.log(np.where(rows.was_delayed, rows[name], 1 - rows[name])).mean()
+        for name in ("current_probability", "candidate_probability")
+    )
+    highest = table_of(read_input(spark, sample_dir, "model_trees")).model_version.max()
+    assert set(rows.promoted) == {candidate < current}
+    assert set(rows.latest_version) == {highest + (candidate < current)}
