@@ -24,7 +24,7 @@ from quayside.streaming import alerts, ingest, matches, serving, summaries
 from quayside.streaming.runner import STATE_SETTINGS, StreamRun
 from tests.builders import arrow_table, delay, low_stock, order
 from tests.comparison import assert_matches_sql, records, rows
-from tests.settings import measured
+from tests.settings import measured, session_settings
 
 
 class Feed:
@@ -233,4 +233,6 @@ def test_a_small_batch_reads_no_more_after_ten_times_the_history(
             feed.catch_up(lambda stream, run: start(stream, kept, run))
         return work["read"]
 
-    assert 0 < bytes_read(100_000) < 1.5 * bytes_read(10_000)
+    # Every file's footer is read, so both histories get the same number of files.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert 0 < bytes_read(100_000) < 1.5 * bytes_read(10_000)
