@@ -352,7 +352,7 @@ def stream_predict(
 
 
 def query(spark: SparkSession, name: str, data_dir: str, output: str = "") -> None:
-    """Run a named query on a folder of input tables or on a lake, and store or preview its result."""
+    """Run a named query on input tables or on a lake, and store or preview its result."""
     known = named_queries()
     if name not in known:
         raise SystemExit(f"unknown query {name!r}; choose from: {', '.join(sorted(known))}")

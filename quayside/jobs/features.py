@@ -29,7 +29,10 @@ def materialize_online(
 
 
 def retrieve_features(
-    requests: DataFrame, summary_export: Table, online_path: str, view: FeatureView = TENANT_FEATURES
+    requests: DataFrame,
+    summary_export: Table,
+    online_path: str,
+    view: FeatureView = TENANT_FEATURES,
 ) -> DataFrame:
     """Answer each request from both stores, and say whether features were `found`.
 

@@ -47,7 +47,7 @@ def compare_versions(
 
 
 def _cells(weighted: DataFrame, ensembles: Iterable[Ensemble], *keys: str) -> DataFrame:
-    """Merge the examples that have equal `keys` and that no tree tells apart, adding their `rows`."""
+    """Merge examples with equal `keys` that no tree tells apart, adding up their `rows`."""
     edges = defaultdict(set)
     for ensemble in ensembles:
         for feature, thresholds in ensemble.thresholds().items():

@@ -157,4 +157,5 @@ def repair_messages(quarantined: DataFrame) -> DataFrame:
         "event_time": F.coalesce("event_time", "received_at"),
     }
     decoded = decode_messages(quarantined, keep=quarantined.columns)
-    return decoded.withColumns({name: F.when(~is_undecodable(), new) for name, new in mended.items()})
+    readable = ~is_undecodable()
+    return decoded.withColumns({name: F.when(readable, new) for name, new in mended.items()})

@@ -82,7 +82,7 @@ def tenant_figures(
     daily_supplier_delay: DataFrame,
     order_level: DataFrame,
 ) -> DataFrame:
-    """One row per tenant with events: its volume, spend, suppliers, worst supplier and delay rate."""
+    """One row per active tenant: its volume, spend, suppliers, worst supplier and delay rate."""
     figures = daily_tenant_summary.groupBy("tenant_id").agg(
         F.sum("event_count").alias("event_count"), F.max("event_date").alias("last_event_date")
     )

@@ -29,7 +29,8 @@ def clean_events(spark: SparkSession, data_dir: str, *payload_keys: str) -> Data
     if Lake(data_dir).has_silver(spark):
         untyped = (key for key in payload_keys if key not in silver.SILVER_FIELDS)
         unwanted = (key for key in silver.SILVER_FIELDS if key not in payload_keys)
-        return silver.with_fields(whole_silver(spark, data_dir), *untyped).drop("payload", *unwanted)
+        stored = whole_silver(spark, data_dir)
+        return silver.with_fields(stored, *untyped).drop("payload", *unwanted)
     return silver.clean_events(bronze(spark, data_dir), *payload_keys)
 
 

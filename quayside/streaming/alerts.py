@@ -143,7 +143,8 @@ def start_low_stock_episodes(
     def absorb(new_warnings: DataFrame, batch_id: int) -> None:
         with cached(warning_bursts(new_warnings, max_gap)) as bursts:
             # The calendar bounds the number of slots.
-            near = _near_slots([slot for (slot,) in bursts.select("last_slot").distinct().collect()])
+            slots = bursts.select("last_slot").distinct().collect()
+            near = _near_slots([slot for (slot,) in slots])
             stored = table.read_part(
                 bursts.sparkSession, lambda rows: matching(rows.where(near), bursts.select(*_ITEM))
             )

@@ -6,7 +6,14 @@ from quayside import cli, schemas
 from quayside.jobs.incremental import LiveLake
 from quayside.plans.changes import published_summary
 from quayside.queries import common_sql as base
-from quayside.queries import events_sql, features_sql, gold_sql, reports_sql, scoring_sql, streams_sql
+from quayside.queries import (
+    events_sql,
+    features_sql,
+    gold_sql,
+    reports_sql,
+    scoring_sql,
+    streams_sql,
+)
 from quayside.sources.inputs import read_input
 from quayside.sources.lake import Lake
 from quayside.sources.tables import Table

@@ -222,7 +222,8 @@ def test_only_a_better_candidate_is_released(spark, sample_dir, tmp_path):
     weak = BoostingParams(n_estimators=1, max_bins=16)
     train_and_register(spark, export, registry, weak)
     better, worse = (train_and_promote(spark, export, registry, params) for params in (SMALL, weak))
-    assert (better.model_version, worse.model_version, registry.versions(spark)) == (2, None, [1, 2])
+    assert (better.model_version, worse.model_version) == (2, None)
+    assert registry.versions(spark) == [1, 2]
     assert [len(registry.load(spark, version).ensemble.trees) for version in (1, None)] == [1, 8]
     runs = registry.runs.read(spark).selectExpr(
         "model_version", "promoted", "log_loss < current_log_loss", "max_bins", "eval_metric"
