@@ -17,9 +17,9 @@ from quayside.operators.joins import lookup
 from quayside.operators.running import totals_before
 from quayside.sources.scratch import LoopState, materialize
 
-# Rates meet a target to this share of it. Rounding aims at the target itself and absorbs the rest.
-_TOLERANCE = 1e-4
-_ROUNDING_PASSES = 3
+# The share by which the rates may miss a target, and the copies too if document sizes allow.
+_RATE_TOLERANCE = 1e-4
+_ROUNDING_TOLERANCE = 5e-3
 
 
 def source_targets(sources: DataFrame, total_share: float, max_copies: int) -> DataFrame:
@@ -57,7 +57,8 @@ def solve_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFr
     """Add each source's `tilt` to `targets`, given how many `documents` it has of each `size`.
 
     The dual's Hessian is diagonal, so one aggregate takes a Newton step for all sources. A step
-    that leaves the interval known to hold the solution is replaced by its midpoint.
+    that leaves the interval known to hold the solution is replaced by its midpoint. The result's
+    `gap` is what a source would lack if all its rates were rounded down.
     """
     size, tilt, target = F.col("size").cast("double"), F.col("tilt"), F.col("target")
     whole = target >= max_copies * F.col("source_size")
@@ -73,7 +74,7 @@ def solve_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFr
     low = F.when(excess < 0, tilt).otherwise(F.col("low"))
     high = F.when(excess > 0, tilt).otherwise(F.col("high"))
     newton = tilt - F.try_divide(excess, "curvature")
-    solved = F.abs(excess) <= F.greatest(_TOLERANCE * target, F.lit(0.01))
+    solved = F.abs(excess) <= F.greatest(_RATE_TOLERANCE * target, F.lit(0.01))
     moved = F.when((low < newton) & (newton < high), newton).otherwise((low + high) / 2)
     step = {"tilt": F.when(solved, tilt).otherwise(moved), "low": low, "high": high}
 
@@ -81,13 +82,15 @@ def solve_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFr
     while True:
         sums = _by_source(cells, state).groupBy(*targets.columns, *start).agg(
             F.sum(tokens).alias("tokens"),
+            (target - F.sum(F.col("documents") * size * F.floor(rate))).alias("gap"),
             F.sum(F.when(rate < max_copies, tokens * size)).alias("curvature"),
         )
         stepped = sums.withColumns({**step, "solved": solved}).drop("tokens", "curvature")
         state = store.advance(stepped)
         if not state.where(~F.col("solved")).count():
             # Single precision hides the order in which the sums were added up.
-            return state.select(*targets.columns, tilt.cast("float").cast("double").alias("tilt"))
+            rounded = tilt.cast("float").cast("double").alias("tilt")
+            return state.select(*targets.columns, rounded, "gap")
 
 
 def _priority(rate: Column, draw: Column) -> Column:
@@ -97,42 +100,58 @@ def _priority(rate: Column, draw: Column) -> Column:
 
 
 def _copies(plan: Column, size: Column, draw: Column, max_copies: int) -> Column:
-    """A rate rounded down, or up if one of the source's `cuts` admits the document."""
+    """A rate rounded in the direction of the last of its source's `cuts` to reach it, else down."""
     rate = _rate(plan["tilt"], size, max_copies)
     priority = _priority(rate, draw)
-    admitted = F.exists(plan["cuts"], lambda cut: (size <= cut["size"]) & (priority <= cut["last"]))
-    return (F.floor(rate) + F.when(admitted, 1).otherwise(0)).cast("int")
+
+    def apply(direction: Column, cut: Column) -> Column:
+        reached = (size <= cut["size"]) & (cut["direction"] * priority <= cut["turn"])
+        return F.when(reached, cut["direction"]).otherwise(direction)
+
+    rounds_up = F.aggregate(plan["cuts"], F.lit(-1.0), apply) > 0
+    return F.when(rounds_up, F.ceil(rate)).otherwise(F.floor(rate)).cast("int")
 
 
 def _plan_rounding(sized: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
     """Add to each source the `cuts` that round its rates so that it lands near its target.
 
-    Rates are rounded up in order of priority until the next document would overshoot. Further
-    passes fill the remaining gap with smaller documents; the last may overshoot if that is nearer.
+    The first pass rounds rates up in order of priority, as far as the document that crosses the
+    target, and stops on the side from which short documents can still close the gap. That is enough
+    for a large source. While a small one is off, further passes turn documents that fit its gap.
     """
     size, draw, gap = F.col("size"), F.col("draw"), F.col("gap")
-    plans = tilts.withColumn("cuts", F.array().cast("array<struct<size:double,last:double>>"))
     taken = size * _copies(F.struct("tilt", "cuts"), size, draw, max_copies)
-    rate = _rate(F.col("tilt"), size, max_copies)
-    store = LoopState("cuts")
-    for counted_share in [1.0] * (_ROUNDING_PASSES - 1) + [0.5]:
-        rows = _by_source(sized, plans).withColumn("taken", taken)
-        gaps = rows.groupBy("source").agg((F.max("target") - F.sum("taken")).alias("gap"))
+    rate, direction = _rate(F.col("tilt"), size, max_copies), F.signum(gap)
+    turn = (direction * _priority(rate, draw)).alias("turn")
+    # Priorities have a density of at most 1/4, which bounds these blocks and their number.
+    block = F.floor(F.col("turn") * F.sqrt("source_documents"))
+    limits = {"direction": direction, "size": "largest", "turn": "turn"}
+    cut = F.struct(*(F.max(limit).alias(name) for name, limit in limits.items()))
+    is_off = F.abs(gap) > _ROUNDING_TOLERANCE * F.col("target")
+    applied = {
+        "cuts": F.array_append("cuts", F.col("cut")),
+        "gap": gap - direction * or_zero(F.col("moved")),
+    }
+
+    no_cuts = F.array().cast("array<struct<direction:double,size:long,turn:double>>")
+    plans, store = tilts.withColumn("cuts", no_cuts), LoopState("cuts")
+    # A document is turned if it is `eligible` and this `share` of it fits what is left of the gap.
+    eligible, share = F.lit(True), (F.col("tilt") >= 0).cast("double")
+    while True:
         waiting = (
-            _by_source(rows.where(F.col("taken") < size * rate), gaps)
-            .where(counted_share * size <= gap)
-            .groupBy("source", "gap", "source_documents", _priority(rate, draw).alias("priority"))
-            .agg(F.sum("size").alias("size"))
+            _by_source(sized, plans)
+            .where(eligible & (direction * (size * rate - taken) > 0))
+            .groupBy("source", "gap", "tilt", "source_documents", turn)
+            .agg(F.sum("size").alias("size"), F.max("size").alias("largest"))
         )
-        # Priorities have a density of at most 1/4, which bounds these blocks and their number.
-        block = F.floor(F.col("priority") * F.sqrt("source_documents"))
-        queued = totals_before(waiting, ["source"], "priority", block, {"before": "size"})
-        cut = F.struct((F.max(gap) / counted_share).alias("size"), F.max("priority").alias("last"))
-        admitted = queued.where(F.col("before") + counted_share * size <= gap)
-        cuts = admitted.groupBy("source").agg(cut.alias("cut"))
-        extended = _by_source(plans, cuts).withColumn("cuts", F.array_append("cuts", F.col("cut")))
-        plans = store.advance(extended.drop("cut"))
-    return plans
+        queued = totals_before(waiting, ["source"], "turn", block, {"before": "size"})
+        turned = queued.where(F.col("before") + share * size <= F.abs(gap))
+        cuts = turned.groupBy("source").agg(cut.alias("cut"), F.sum("size").alias("moved"))
+        passed = store.advance(_by_source(plans, cuts).withColumns(applied))
+        plans = passed.drop("cut", "moved")
+        if not passed.where(is_off & (F.col("moved") > 0)).count():
+            return plans
+        eligible, share = is_off & (size < 1.5 * F.abs(gap)), F.lit(0.5)
 
 
 def plan_mix(

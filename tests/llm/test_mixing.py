@@ -7,6 +7,7 @@ from tests.comparison import assert_same_rows, table_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, table, words_of
 
 WEIGHTS = "source string, weight double"
+TARGET_COLUMNS = ("doc_id", "size", "source_size", "target")
 
 
 def reshared_targets(sizes):
@@ -35,7 +36,7 @@ def expected_rows(corpus):
 def test_the_query_meets_every_target_with_tilted_rates(spark, sample_dir):
     corpus = stored_rows(sample_dir, "documents", "doc_id", "text", "source")
     result = queries.source_mix(spark, sample_dir)
-    assert_same_rows(result.select("doc_id", "size", "source_size", "target"), expected_rows(corpus))
+    assert_same_rows(result.select(*TARGET_COLUMNS), expected_rows(corpus))
     mix = table_of(result)
     assert (mix.taken == mix.copies * mix["size"]).all()
     assert ((mix.copies - mix.rate).abs() < 1).all() and mix.copies.max() == 2
@@ -52,7 +53,7 @@ def test_odd_rows_and_reruns(spark):
     corpus = [(*row, sources[(row[0] or 0) % 7]) for row in corpus] + [(500, None, "wordless")]
     docs = documents(spark, corpus, ", source string")
     planned = plan_mix(docs, queries.source_weights(docs), 1.5)
-    assert_same_rows(planned.select("doc_id", "size", "source_size", "target"), expected_rows(corpus))
+    assert_same_rows(planned.select(*TARGET_COLUMNS), expected_rows(corpus))
     assert not planned.where("size = 0 and copies > 0 or copies > 2 or kept != 'extra'").count()
     assert_same_rows(plan_mix(docs.repartition(5), queries.source_weights(docs), 1.5), planned)
 
