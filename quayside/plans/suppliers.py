@@ -110,18 +110,22 @@ def delay_reasons(events: DataFrame) -> DataFrame:
     )
 
 
-def price_trends(events: DataFrame) -> DataFrame:
-    """The first and latest announced `unit_price_usd` per tenant, supplier and `sku`.
+def price_trends(events: DataFrame, price_history: DataFrame) -> DataFrame:
+    """The first and latest `unit_price_usd` per tenant, supplier and `sku`, from both sources.
 
-    Unreadable prices are skipped. Among equal times, the lower price counts as the earlier one.
+    A price that is stated twice for one instant counts once, and incomplete or unreadable ones are
+    skipped. Among equal times, the lower price counts as the earlier one.
     """
-    prices = of_type(events, PRICE_CHANGE, "supplier", "sku").withColumn(
-        "price", parse_amount(F.col("unit_price_usd"))
-    )
+    item = ("tenant_id", "supplier", "sku")
+    price = parse_amount(F.col("unit_price_usd")).alias("price")
+    announced = of_type(events, PRICE_CHANGE).select(*item, "event_time", price)
+    listed = price_history.select(*item, "changed_at", "unit_price_usd")
     quote = F.struct("event_time", "price")
     first, latest = F.min(quote)["price"], F.max(quote)["price"]
     return (
-        prices.where(F.col("price").isNotNull())
+        announced.union(listed)
+        .dropna()
+        .distinct()
         .groupBy("tenant_id", "supplier", "sku")
         .agg(
             F.count("*").alias("announcements"),

@@ -34,7 +34,7 @@ def delay_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the unit price that each supplier quotes a tenant for an item has moved."""
     events = common.clean_events(spark, data_dir, "supplier", "sku", "unit_price_usd")
-    return suppliers.price_trends(events)
+    return suppliers.price_trends(events, read_input(spark, data_dir, "price_history"))
 
 
 def approx_frequent_delay_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:

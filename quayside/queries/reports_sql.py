@@ -52,9 +52,12 @@ SELECT tenant_id, supplier, sku, count(*) AS announcements,
        first(price ORDER BY event_time, price) AS first_price_usd,
        last(price ORDER BY event_time, price) AS latest_price_usd, max(event_time) AS latest_at,
        CASE WHEN first_price_usd > 0 THEN latest_price_usd / first_price_usd - 1 END AS price_change
-FROM (SELECT *, payload['sku'] AS sku, {base.amount("unit_price_usd")} AS price
-      FROM ({base.SILVER}) WHERE event_type = 'supplier_price_change')
-WHERE supplier IS NOT NULL AND sku IS NOT NULL AND price IS NOT NULL
+FROM (SELECT tenant_id, supplier, payload['sku'] AS sku, event_time,
+             {base.amount("unit_price_usd")} AS price
+      FROM ({base.SILVER}) WHERE event_type = 'supplier_price_change'
+      UNION
+      SELECT tenant_id, supplier, sku, {base.utc("changed_at")}, unit_price_usd FROM price_history)
+WHERE COLUMNS(*) IS NOT NULL
 GROUP BY tenant_id, supplier, sku"""
 
 FREQUENTLY_DELAYED = f"""

@@ -29,6 +29,11 @@ SILVER = f"""{BRONZE},
     po_entity_id string"""
 DEAD_LETTER = f"{BRONZE}, validation_error string"
 
+# The tenants' price lists, most of whose changes are never sent as events.
+PRICE_HISTORY = """
+    price_id bigint, tenant_id string, supplier string, sku string, unit_price_usd decimal(12,2),
+    changed_at timestamp"""
+
 # Gold.
 DAILY_TENANT_SUMMARY = """
     tenant_id string, event_date date, event_type string, event_count bigint,

@@ -14,6 +14,7 @@ INPUT_SCHEMAS = {
     "feature_requests": schemas.FEATURE_REQUESTS,
     "model_trees": schemas.MODEL_TREES,
     "prediction_log": schemas.PREDICTION_LOG,
+    "price_history": schemas.PRICE_HISTORY,
     "scoring_requests": schemas.SCORING_REQUESTS,
     "signups": schemas.SIGNUPS,
     "supplier_scores": schemas.SUPPLIER_SCORES,

@@ -212,6 +212,17 @@ def odd_rows(seed: int = 7) -> dict[str, list]:
             (100 - number, version, _tree(generator, depth))
             for number, (version, depth) in enumerate(TREE_VERSIONS_AND_DEPTHS)
         ],
+        "price_history": [
+            (
+                number,
+                pick([*TENANTS, None]),
+                pick(SUPPLIERS),
+                pick(["a", "a", "b", "", None]),
+                pick([Decimal("100"), Decimal("12.35"), Decimal("0"), Decimal("-1"), None]),
+                pick([_instant(pick), at("2025-01-01"), None]),
+            )
+            for number in range(300)
+        ],
     }
 
 
