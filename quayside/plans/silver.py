@@ -104,8 +104,8 @@ def dead_letters_beside(
 def clean_events(bronze: DataFrame, *keys: str) -> DataFrame:
     """The silver events with only the given payload keys, as typed columns, and without the map.
 
-    For reports that start from bronze. Payload values that they do not need stay out of the
-    shuffle, and all branches of a plan share that one shuffle.
+    For reports that start from bronze. The payload crosses the shuffle once, as the text that
+    breaks ties between copies, and all branches of a plan share that one shuffle.
     """
     narrow = bronze.select(
         "event_id",
