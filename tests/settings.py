@@ -44,5 +44,7 @@ def measured(spark: SparkSession):
         return executor.totalInputBytes(), executor.totalShuffleWrite()
 
     before = so_far()
-    yield totals
+    # Vectored reads run on other threads, whose bytes Spark does not count.
+    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        yield totals
     totals["read"], totals["shuffled"] = (now - then for now, then in zip(so_far(), before))
