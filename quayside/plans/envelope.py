@@ -103,16 +103,16 @@ def _is_one_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{") & (after_first == F.array(seal))
 
 
-def _last_value_per_key(payload: Column) -> Column:
-    """A parsed map without the repeated keys that JSON allows."""
-    keys = F.array_distinct(F.map_keys(payload))
-    entries = F.map_entries(payload)
+def payload_of(keys: Column, values: Column) -> Column:
+    """The map of these keys and values. JSON allows a key to repeat; its last value counts."""
+    unique = F.array_distinct(keys)
 
     def last_value(key: Column) -> Column:
-        return F.element_at(F.filter(entries, lambda entry: entry["key"] == key), -1)["value"]
+        return F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
 
-    rebuilt = F.map_from_arrays(keys, F.transform(keys, last_value))
-    return F.when(F.size(keys) < F.size(payload), rebuilt).otherwise(payload)
+    without_repeats = F.map_from_arrays(unique, F.transform(unique, last_value))
+    has_repeats = F.size(unique) < F.size(keys)
+    return F.when(has_repeats, without_repeats).otherwise(F.map_from_arrays(keys, values))
 
 
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -127,7 +127,7 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     # A generator keeps later filters from each parsing the text again.
     return messages.select(*keep, F.inline(F.array(body))).withColumns(
         {
-            "payload": _last_value_per_key(F.col("payload")),
+            "payload": payload_of(F.map_keys("payload"), F.map_values("payload")),
             "event_time": parse_iso_time(F.col("event_time")),
         }
     )

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import parse_amount, parse_whole_number, total
 from quayside.functions.rules import first_reason
 from quayside.functions.text import payload_text
-from quayside.operators.joins import splittable_join
+from quayside.operators.joins import matching, not_matching
 from quayside.operators.ranking import first_per_key, sort_key
-from quayside.plans.envelope import envelope_rules, is_valid
+from quayside.plans.envelope import envelope_rules, is_valid, payload_of
 from quayside.schemas import ENVELOPE_COLUMNS
+from quayside.sources.scratch import materialize
 
 # The payload keys that are columns of the silver table.
 SILVER_FIELDS = ("amount_usd", "delay_days", "quantity_remaining", "supplier", "po_entity_id")
@@ -63,10 +64,15 @@ def first_copies(events: DataFrame, *aggregates: Column) -> DataFrame:
         # Payloads with the same text can still differ in their null entries.
         F.isnull("payload"),
         F.xxhash64(F.sort_array(F.map_keys("payload"))),
+        # As arrays the payload fits inside the sort key, so the envelope is shuffled only once.
+        F.map_keys("payload").alias("keys"),
+        F.map_values("payload").alias("values"),
     )
-    first = F.min_by(F.struct(*ENVELOPE_COLUMNS[1:]), "_order").alias("_first")
+    first = F.min("_order").alias("_first")
     grouped = events.withColumn("_order", order).groupBy("event_id").agg(first, *aggregates)
-    return grouped.select("event_id", "_first.*", *grouped.columns[2:])
+    restored = {name: F.col("_first")[name] for name in _ENVELOPE_ORDER}
+    restored["payload"] = payload_of(F.col("_first.keys"), F.col("_first.values"))
+    return grouped.withColumns(restored).select(*ENVELOPE_COLUMNS, *grouped.columns[2:])
 
 
 def accepted(events: DataFrame) -> DataFrame:
@@ -93,12 +99,11 @@ def dead_letters_beside(
     """The dead letters of `bronze`, given its finished silver table.
 
     An id that is missing from silver has an invalid first copy. So only the few invalid rows need
-    ordering, and the bulk of bronze is neither cached nor shuffled a second time.
+    ordering. Once stored, they have a known size and usually filter silver's ids as a broadcast.
     """
-    candidates = unique_events(bronze.where(~is_valid()), keep_null_ids)
-    kept = silver.select("event_id")
-    missing = splittable_join(candidates, kept, ["event_id"], "anti", nulls_match=not keep_null_ids)
-    return rejected(missing)
+    candidates = materialize(unique_events(bronze.where(~is_valid()), keep_null_ids), "invalid")
+    kept = matching(silver.select("event_id"), candidates.select("event_id"), nulls_match=True)
+    return rejected(not_matching(candidates, kept, nulls_match=not keep_null_ids))
 
 
 def clean_events(bronze: DataFrame, *keys: str) -> DataFrame:
