@@ -27,12 +27,19 @@ from quayside.llm import batches
 from quayside.llm.arrays import GOLDEN, Ragged, covered, mix, offsets_of, opens_run, ranges
 from quayside.llm.columns import valid_text
 from quayside.llm.texts import eight_bytes, text_bytes, true_runs
-from quayside.operators.joins import lookup, stack
+from quayside.operators.joins import lookup, matching, not_matching, stack
+from quayside.session import default_settings
+from quayside.sources.scratch import materialize
 
 # The checksum tells apart different texts that share an id or have none.
 _DOCUMENT = ("doc_id", "checksum")
 _PLACE = (*_DOCUMENT, "start")
 _PLACED = "doc_id long, checksum long, start long"
+_RUNS = f"{_PLACED}, copies long, anchor long, run long"
+_PIECES = f"{_PLACED}, copies long, anchor long, data binary"
+_CUT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept_bytes binary"
+# Each step ends in a stored table, so its shuffle files can go before the next step needs the disk.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A run of windows is one number: its first position in the document, then its length less one.
 _RUN_BITS = 8
 _PIECES_AT_ONCE = 256
@@ -157,43 +164,38 @@ def _sort_pieces(window: int, parts: Iterator[pa.RecordBatch]) -> Iterator[batch
         yield pieces.describe(*pieces.runs(unique, unique))
 
 
-def _listing(fragments: DataFrame, runs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    listed = runs.groupBy(*keys).agg(F.collect_list("run").alias("unique"))
-    return lookup(fragments, listed, keys, nulls_match=True)
-
-
 def _unique_runs(fragments: DataFrame, window: int, gram: int, bucket_size: int) -> DataFrame:
-    """The runs of windows that occur once, by document.
+    """The runs of windows that occur once, in any number of `unique` lists per document.
 
     Pieces whose anchor has more than `bucket_size` occurrences go through the same steps again with
     the whole window as the q-gram, which spreads them evenly.
     """
     copies = F.sum("copies").alias("copies")
     place = [F.min(name).alias(name) for name in _PLACE]
-    runs = batches.map_slices(
-        fragments,
-        "data",
-        partial(_list_runs, window, gram),
-        f"{_PLACED}, copies long, anchor long, run long",
-    )
+    runs = batches.map_slices(fragments, "data", partial(_list_runs, window, gram), _RUNS)
     buckets = runs.groupBy("anchor").agg(copies, *place, F.min("run").alias("run"))
-    alone = buckets.where("copies = 1")
-
-    pieces = batches.map_slices(
-        _listing(fragments, alone, (*_PLACE, "copies")),
-        "data",
-        partial(_cut_pieces, window, gram),
-        f"{_PLACED}, copies long, anchor long, data binary",
+    is_alone, is_crowded = F.col("copies") == 1, F.col("copies") > max(bucket_size, 1)
+    # One stored table has each fragment's list of lone runs, and a row for each crowded anchor.
+    notable = materialize(
+        buckets.where(is_alone | is_crowded)
+        .groupBy(*_PLACE, "copies", F.when(is_crowded, F.col("anchor")).alias("anchor"))
+        .agg(F.collect_list("run").alias("unique")),
+        "anchors",
     )
-    pieces = pieces.groupBy("anchor", "data").agg(copies, *place)
+    alone, crowded = notable.where(is_alone).drop("anchor"), notable.where(is_crowded)
+
+    listed = lookup(fragments, alone, [*_PLACE, "copies"], nulls_match=True)
+    pieces = batches.map_slices(listed, "data", partial(_cut_pieces, window, gram), _PIECES)
+    pieces = materialize(pieces.groupBy("anchor", "data").agg(copies, *place), "pieces")
     found = [alone]
     if gram < window:
-        crowded = buckets.where(F.col("copies") > bucket_size).select("anchor")
-        found.append(_unique_runs(pieces.join(crowded, "anchor", "semi"), window, window, 0))
-        pieces = pieces.join(crowded, "anchor", "anti")
+        spread = matching(pieces, crowded.select("anchor"))
+        found.append(_unique_runs(spread, window, window, bucket_size))
+        pieces = not_matching(pieces, crowded.select("anchor"))
     together = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    found.append(batches.map_batches(together, partial(_sort_pieces, window), f"{_PLACED}, run long"))
-    return stack([part.select(*_DOCUMENT, "run") for part in found])
+    refined = batches.map_batches(together, partial(_sort_pieces, window), f"{_PLACED}, run long")
+    found.append(refined.withColumn("unique", F.array("run")))
+    return stack([part.select(*_DOCUMENT, "unique") for part in found])
 
 
 def _cut_out(window: int, rows: pa.RecordBatch) -> batches.Columns:
@@ -236,8 +238,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = 40
         F.lit(1).cast("long").alias("copies"),
         data.alias("data"),
     )
-    unique = _unique_runs(documents, min_length, max(min_length // 4, 1), bucket_size)
-    schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept_bytes binary"
-    listed = _listing(documents, unique, _DOCUMENT)
-    cut = batches.map_slices(listed, "data", partial(_cut_out, min_length), schema)
+    with default_settings(docs.sparkSession, _FREE_SHUFFLES):
+        lists = _unique_runs(documents, min_length, max(min_length // 4, 1), bucket_size)
+        unique = lists.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("unique")).alias("unique"))
+        listed = lookup(documents, materialize(unique, "unique"), _DOCUMENT, nulls_match=True)
+    cut = batches.map_slices(listed, "data", partial(_cut_out, min_length), _CUT)
     return cut.withColumn("text", valid_text("kept_bytes"))
