@@ -96,14 +96,23 @@ def _winner(spark: SparkSession, parent: str, version: int, folders: list[str])
     return min(folders, key=lambda folder: (not folder.endswith(name), folder))
 
 
-def committed_versions(spark: SparkSession, parent: str, last_part: str = "") -> dict[int, str]:
-    """The finished `new_version` folders under `parent`, by ascending version.
+def _numbers_from(version: int) -> str:
+    """A glob for the eight-digit numbers from `version` on, so that earlier ones go unvisited."""
+    digits = f"{version:08d}"
+    higher = (f"{digits[:at]}[{int(own) + 1}-9]*" for at, own in enumerate(digits) if own != "9")
+    return f"{{{','.join([digits, *higher])}}}"
+
+
+def committed_versions(
+    spark: SparkSession, parent: str, last_part: str = "", since: int = 0
+) -> dict[int, str]:
+    """The finished `new_version` folders under `parent` from `since` on, by ascending version.
 
     A version is finished when Spark has committed a write to its folder, or to the subfolder
     `last_part` if it has several parts.
     """
     marker = f"{last_part}/{_COMMIT_MARKER}".lstrip("/")
-    file_system, pattern = _resolve(spark, f"{parent}/v[0-9]*-*/{marker}")
+    file_system, pattern = _resolve(spark, f"{parent}/v{_numbers_from(since)}-*/{marker}")
     attempts: dict[int, list[str]] = {}
     for status in file_system.globStatus(pattern) or ():
         folder = status.getPath().toString().removesuffix(f"/{marker}")

@@ -43,7 +43,8 @@ class KeyedTable:
 
     def version(self, spark: SparkSession) -> int:
         """The number of the newest change set, 0 before the first."""
-        return max(self._committed(spark, "changes"), default=0)
+        snapshot = max(self._committed(spark, "snapshots"), default=0)
+        return max(self._committed(spark, "changes", snapshot), default=snapshot)
 
     def read(
         self,
@@ -89,7 +90,7 @@ class KeyedTable:
 
     def changes(self, spark: SparkSession, after: int, until: int) -> DataFrame:
         """The signed rows of the change sets that lead from version `after` to version `until`."""
-        change_sets = self._committed(spark, "changes")
+        change_sets = self._committed(spark, "changes", max(after, 0))
         folders = [path for number, path in change_sets.items() if after < number <= until]
         return self._scan(spark, folders).drop(_VERSION)
 
@@ -132,8 +133,8 @@ class KeyedTable:
     def _present(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(SIGN) > 0).select(*column_names(self.schema))
 
-    def _committed(self, spark: SparkSession, kind: str) -> dict[int, str]:
-        return files.committed_versions(spark, f"{self.path}/{kind}")
+    def _committed(self, spark: SparkSession, kind: str, since: int = 0) -> dict[int, str]:
+        return files.committed_versions(spark, f"{self.path}/{kind}", since=since)
 
     def _commit(self, changes: DataFrame, version: int | None) -> None:
         spark = changes.sparkSession
@@ -157,8 +158,9 @@ class KeyedTable:
     def _folders(self, spark: SparkSession, version: int | None) -> list[str]:
         """The newest snapshot, if any, and the change sets after it, up to `version`."""
         limit = float("inf") if version is None else version
-        snapshots, change_sets = (self._committed(spark, kind) for kind in ("snapshots", "changes"))
+        snapshots = self._committed(spark, "snapshots")
         start = max((number for number in snapshots if number <= limit), default=0)
+        change_sets = self._committed(spark, "changes", start)
         later = [path for number, path in change_sets.items() if start < number <= limit]
         return [snapshots[start], *later] if start else later
 

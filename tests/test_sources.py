@@ -153,3 +153,13 @@ def test_a_loop_keeps_one_copy_and_no_other_folder_can_be_removed(spark, tmp_pat
     assert len(list(Path(spark.conf.get(scratch.CHECKPOINT_SETTING)).glob("*-counting-*"))) == 1
     files.remove_temporary_folder(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_versions_are_listed_from_any_number_on(spark, tmp_path):
+    numbers = [0, 1, 9, 10, 19, 99, 100, 109, 110, 20_000]
+    for number in numbers:
+        (tmp_path / f"v{number:08d}-attempt").mkdir()
+        (tmp_path / f"v{number:08d}-attempt" / "_SUCCESS").touch()
+    for since in (*numbers, 2, 101, 20_001):
+        listed = files.committed_versions(spark, str(tmp_path), since=since)
+        assert list(listed) == [number for number in numbers if number >= since]
