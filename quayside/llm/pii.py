@@ -71,9 +71,9 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     Of several entities that draw the same free surrogate, the smallest value keeps it.
     """
     kind, value, store = F.col("kind"), F.col("value"), LoopState("surrogates")
-    given = F.when(kind == kinds.NAME.name, F.try_element_at(kinds.given_name_surrogates(key), value))
+    given = F.try_element_at(kinds.given_name_surrogates(key), value)
     entities = mentions.where(value.isNotNull()).select(*_ENTITY).distinct()
-    entities = entities.withColumn("surrogate", given)
+    entities = entities.withColumn("surrogate", F.when(kind == kinds.NAME.name, given))
     for attempt in count():
         secret = hashlib.sha256(f"{attempt}:{key}".encode()).hexdigest()
         seed = F.sha2(F.concat(F.lit(secret), F.sha2(F.concat_ws(":", *_ENTITY), 256)), 256)

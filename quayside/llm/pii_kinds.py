@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 # Common given names that are no ordinary words, by script and gender.
 GIVEN_NAMES = {
     ("Latin", "female"): (
-        "Alice Ana Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah Jane "
-        "Jennifer Julia Laura Linda Lucía Maria María Marie Mary Olivia Patricia Priya Sarah Sofia "
-        "Sophie Susan"
+        "Alice Ana Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Hannah "
+        "Jane Jennifer Julia Laura Linda Lucía Maria María Marie Mary Olivia Patricia Priya Sarah "
+        "Sofia Sophie Susan"
     ),
     ("Latin", "male"): (
-        "Ahmed Andreas Antonio Carlos Charles Daniel David François George Hans James Jean John José "
-        "Joseph Juan Jürgen Klaus Louis Lukas Michael Miguel Mohammed Paul Peter Pierre Richard "
-        "Robert Thomas William"
+        "Ahmed Andreas Antonio Carlos Charles Daniel David François George Hans James Jean John "
+        "José Joseph Juan Jürgen Klaus Louis Lukas Michael Miguel Mohammed Paul Peter Pierre "
+        "Richard Robert Thomas William"
+    ),
+    ("Cyrillic", "female"): (
+        "Анна Екатерина Елена Ирина Мария Наталья Оксана Ольга Светлана Татьяна"
+    ),
+    ("Cyrillic", "male"): (
+        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей"
     ),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Оксана Ольга Светлана Татьяна",
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία",
     ("Greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
 }
@@ -201,6 +205,7 @@ IDENTIFIERS = (
         "secret",
         r"[^\s\"',;<>]{6,}+",
         _draw_code,
+        # The mark of a well-known kind of key, or an assignment to a name that suggests a secret.
         prefix=(
             r"A[KS]IA(?=[A-Z0-9]{16}\b)|(?:gh[pousr]_|[sp]k_(?:live|test)_|xox[abp]-)(?=[\w-]{16})"
             r"|(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?"
@@ -208,6 +213,7 @@ IDENTIFIERS = (
         ),
         significant="[A-Za-z0-9]",
         exact_case=True,
+        is_valid=lambda value: value != "",
     ),
     Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _draw_ipv4),
     Kind(
@@ -229,7 +235,11 @@ IDENTIFIERS = (
         r"(?:\(\d{3}\)[ -]?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|(?:\(\d{1,4}\) ?)?\d{1,12}+(?:[ .-]\d{2,8}+){0,4}",
         _draw_code,
-        prefix=r"\+(?:\d{1,3}[ .-]|[17]|\d\d)|(?=\(\d{3}\)[ -]?\d{3}[ .-]\d{4}|(?:\d{3}[.-]){2}\d{4})",
+        # A country code, or else the number must be written the North American way.
+        prefix=(
+            r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"
+            r"|(?=\(\d{3}\)[ -]?\d{3}[ .-]\d{4}|(?:\d{3}[.-]){2}\d{4})"
+        ),
         significant=r"\d",
         is_valid=lambda value: F.length(value) >= 7,
     ),
