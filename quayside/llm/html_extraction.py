@@ -12,7 +12,6 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.llm import batches
 from quayside.llm.arrays import Ragged, SparseRows, offsets_of, ranges
@@ -20,6 +19,7 @@ from quayside.llm.columns import valid_text
 from quayside.llm.html_blocks import Block, read_blocks
 from quayside.llm.html_examples import STOCK_PHRASES, Layouts, label_by_markup, with_roles
 from quayside.llm.lstm import BiLstm, Sequences
+from quayside.llm.sampling import sample_texts
 from quayside.llm.texts import into_buckets, term_hashes
 
 _WORD_BITS = 9
@@ -92,9 +92,8 @@ class BlockLabeller:
         cls, pages: DataFrame, max_pages: int = 300, max_page_bytes: int = 2**17, seed: int = 0
     ) -> "BlockLabeller":
         """Learn from at most `max_pages` pages of up to `max_page_bytes` each, chosen by hash."""
-        short = pages.where(F.octet_length("html").between(1, max_page_bytes))
-        drawn = short.select(F.xxhash64("page_id", "html").alias("draw"), valid_text("html"))
-        return cls.from_html([row.html for row in drawn.orderBy("draw").take(max_pages)], seed=seed)
+        sample = sample_texts(pages, "page_id", "html", max_pages, max_page_bytes)
+        return cls.from_html([row.html for row in sample.collect()], seed=seed)
 
     @classmethod
     def from_html(

@@ -1,54 +1,12 @@
-"""What the classifiers share: bounded samples of labelled rows, an optimiser and calibration."""
+"""What the classifiers share: the logistic loss, an optimiser and calibration."""
 
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quayside.llm.arrays import sigmoid
-from quayside.llm.columns import valid_text
-from quayside.operators.joins import splittable_join
-
-
-def first_by_digest(candidates: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """The rows with the lowest `digest`, as many as fit both bounds by their `size`.
-
-    The choice is as good as random, and depends on neither row order nor partitioning.
-    """
-    first = candidates.orderBy("digest").limit(max_rows).toArrow()
-    fits, room = np.zeros(len(first), bool), max_bytes
-    for index, size in enumerate(first["size"].to_pylist()):
-        if size <= room:
-            fits[index], room = True, room - size
-    chosen = first.filter(fits)
-    if not len(chosen):
-        return candidates.limit(0).drop("size")
-    return F.broadcast(candidates.sparkSession.createDataFrame(chosen).drop("size"))
-
-
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int
-) -> DataFrame:
-    """At most `max_rows` distinct labelled texts of `max_bytes` in all: `doc_id`, `text`, `label`.
-
-    Copies of a text count once, under their smallest id and with the mean of their labels. Labels
-    other than 0 and 1, and those without a document, are ignored. A null text is empty.
-    """
-    text = F.coalesce(valid_text(), F.lit(""))
-    texts = docs.select("doc_id", text.alias("text")).withColumn("digest", F.xxhash64("text"))
-    known = labels.select("doc_id", F.col(label).cast("double").alias("label"))
-    by_id = known.where("label in (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
-    sizes = texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
-    candidates = (
-        splittable_join(sizes, by_id, ["doc_id"], "inner")
-        .groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label"))
-    )
-    chosen = first_by_digest(candidates, max_rows, max_bytes)
-    return texts.join(chosen, ["doc_id", "digest"]).select("doc_id", "text", "label").distinct()
 
 
 def log_loss(margins: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:

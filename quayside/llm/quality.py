@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from quayside.llm import texts as tx
 from quayside.llm.arrays import GOLDEN, Ragged, SparseRows, covered
 from quayside.llm.batches import Columns, annotate, slices
-from quayside.llm.learning import Calibration, labelled_sample, log_loss, minimise
+from quayside.llm.learning import Calibration, log_loss, minimise
+from quayside.llm.sampling import labelled_sample
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5

@@ -17,7 +17,8 @@ from quayside.llm.arrays import KeyTable, SparseRows, offsets_of
 from quayside.llm.block_max import BlockMaxIndex
 from quayside.llm.columns import valid_text
 from quayside.llm.counts import count_keys
-from quayside.llm.learning import Calibration, labelled_sample
+from quayside.llm.learning import Calibration
+from quayside.llm.sampling import labelled_sample
 from quayside.llm.texts import term_hashes
 from quayside.sources.scratch import materialize
 

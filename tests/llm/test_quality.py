@@ -1,8 +1,8 @@
 from collections import Counter
 
 from quayside.llm import queries
-from quayside.llm.learning import labelled_sample
 from quayside.llm.quality import QualityModel, judge_quality
+from quayside.llm.sampling import labelled_sample
 from tests.comparison import assert_same_rows, rows, table_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, table, words_of
 
