@@ -5,9 +5,9 @@ columns, and replace an input column that has the name of a new one. The others
 columns that they name.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# The array code travels with the tasks, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import quayside
+
+# Models travel with their code and the helpers that it names, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(quayside)

@@ -1,9 +1,13 @@
+import subprocess
+import sys
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
-from quayside.llm import batches, texts
+from quayside.llm import batches, queries, texts
 from quayside.llm.arrays import KeyTable, Ragged, SparseRows, offsets_of
 from quayside.llm.learning import Calibration
 from tests.llm.corpora import words_of
@@ -59,3 +63,8 @@ def test_calibration_recovers_the_true_sigmoid():
     labels = (chance.random(20_000) < 1 / (1 + np.exp(1 - 3 * scores))).astype(float)
     fitted = Calibration.fit(scores, labels)
     assert np.allclose([fitted.slope, fitted.intercept], [3, -1], atol=0.1)
+
+
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    command = [sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(command, input=cloudpickle.dumps(queries), cwd=tmp_path, check=True)
