@@ -94,7 +94,8 @@ class _Reader:
             worded = [element for text, element in leaves if text.strip()]
             path = frozenset.intersection(*[element.path for element in worded])
             linked = sum(len(text) for text, element in leaves if "a" in element.path)
-            self.blocks.append(Block(text, path, worded[0].block_tag, worded[0].parent_block, linked))
+            first = worded[0]
+            self.blocks.append(Block(text, path, first.block_tag, first.parent_block, linked))
 
     def close(self, name: str) -> None:
         remaining = self.open[name]

@@ -47,15 +47,24 @@ def with_roles(path: frozenset[str]) -> frozenset[str]:
     return path | {f"role {role}" for role, marks in roles.items() if path & {*marks.split()}}
 
 
+def telling_paths(blocks: list[Block]) -> list[frozenset[str]]:
+    """The blocks' paths, less misleading marks around a whole page that has parts, like a form."""
+    paths = [block.path for block in blocks]
+    wrappers = _SURROUNDING.intersection(*paths)
+    if wrappers and any(with_roles(path - wrappers) - path for path in set(paths)):
+        return [path - wrappers for path in paths]
+    return paths
+
+
 def label_by_markup(blocks: list[Block]) -> list[float]:
     """1 for the article's blocks, 0 for the others, and NaN where the markup does not tell."""
-    everywhere = frozenset.intersection(*(block.path for block in blocks)) if blocks else ()
-    plain = [not block.path.difference(everywhere) & _SURROUNDING for block in blocks]
-    for marks in ARTICLE_MARKS:
-        inside = [free and not b.path.isdisjoint(marks.split()) for b, free in zip(blocks, plain)]
+    paths = telling_paths(blocks)
+    for marks in map(str.split, ARTICLE_MARKS):
+        inside = [path.isdisjoint(_SURROUNDING) and not path.isdisjoint(marks) for path in paths]
         if any(inside):
             # A top heading outside the article's body may be its title or the name of the site.
-            return [1.0 if own else math.nan if b.tag == "h1" else 0.0 for b, own in zip(blocks, inside)]
+            otherwise = [math.nan if block.tag == "h1" else 0.0 for block in blocks]
+            return [1.0 if own else label for own, label in zip(inside, otherwise)]
     return [math.nan] * len(blocks)
 
 
@@ -96,8 +105,8 @@ class Layouts:
             self._several("<article><h4>{1}</h4><p>{0}</p><a>Reply</a></article>", 80, 3),
             f"<ol>{self._several('<li><b>{1}</b>: {0}</li>', 80, 4)}</ol>",
         ]
-        choices = {"menu": links, "comments": comments + plain * marked}.get(part, links + plain * 2)
-        inner = self._chance.choice(choices)
+        choices = {"menu": links, "comments": comments + plain * marked}
+        inner = self._chance.choice(choices.get(part, links + plain * 2))
         if part in STOCK_PHRASES and self._maybe(0.3):
             inner += f"<p>{STOCK_PHRASES[part]}</p>"
         if self._maybe(0.3):

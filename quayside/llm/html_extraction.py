@@ -17,7 +17,13 @@ from quayside.llm import batches
 from quayside.llm.arrays import Ragged, SparseRows, offsets_of, ranges
 from quayside.llm.columns import valid_text
 from quayside.llm.html_blocks import Block, read_blocks
-from quayside.llm.html_examples import STOCK_PHRASES, Layouts, label_by_markup, with_roles
+from quayside.llm.html_examples import (
+    STOCK_PHRASES,
+    Layouts,
+    label_by_markup,
+    telling_paths,
+    with_roles,
+)
 from quayside.llm.lstm import BiLstm, Sequences
 from quayside.llm.sampling import sample_texts
 from quayside.llm.texts import into_buckets, term_hashes
@@ -50,9 +56,9 @@ def _encode(pages: list[list[Block]]) -> Sequences:
 
     roles_of = cache(with_roles)
     marks = [
-        columns_of(roles_of(block.path)) + columns_of(_shape(block, previous))
+        columns_of(roles_of(path)) + columns_of(_shape(block, previous))
         for blocks in pages
-        for block, previous in zip(blocks, blocks[:1] + blocks)
+        for block, path, previous in zip(blocks, telling_paths(blocks), blocks[:1] + blocks)
     ]
     marked = batches.from_lists(pa.array(marks, pa.list_(pa.int32())))
     terms = term_hashes(pa.array([block.text for blocks in pages for block in blocks], pa.string()))
@@ -100,7 +106,7 @@ class BlockLabeller:
         cls, pages: list[str], layouts: int = 1_500, steps: int = 400, seed: int = 0
     ) -> "BlockLabeller":
         """Learn in `steps` batches from these pages, and from their text in `layouts` others."""
-        examples = [(blocks, label_by_markup(blocks)) for blocks in map(read_blocks, pages) if blocks]
+        examples = [(own, label_by_markup(own)) for own in map(read_blocks, pages) if own]
         paragraphs = [b.text for page in examples for b, label in zip(*page) if label != 0]
         composer = Layouts(paragraphs or list(STOCK_PHRASES.values()), seed)
         examples += [composer.example() for _ in range(layouts)]
@@ -108,7 +114,8 @@ class BlockLabeller:
         sequences = _encode([blocks for blocks, _ in examples])
         labels = np.array([label for _, own in examples for label in own], np.float32)
         network = BiLstm.initial(_FEATURES, _EMBEDDING_SIZE, _STATE_SIZE, seed)
-        network.train(_random_batches(sequences, labels, seed), np.linspace(_LEARNING_RATE, 0, steps))
+        rates = np.linspace(_LEARNING_RATE, 0, steps)
+        network.train(_random_batches(sequences, labels, seed), rates)
         return cls(network)
 
     def extract(self, html: pa.Array) -> batches.Columns:

@@ -12,7 +12,7 @@ _BOTH_WAYS = np.arange(2)[:, None]
 
 @dataclass(frozen=True)
 class Sequences:
-    """One row of sparse features per step; sequence `i` has rows `offsets[i]` to `offsets[i + 1]`."""
+    """One row of sparse features per step, and the row at which each sequence starts."""
 
     features: SparseRows
     offsets: np.ndarray
@@ -85,7 +85,8 @@ class BiLstm:
         features, tape, size = sequences.features, [], self.state_weights.shape[1]
         inputs = np.tanh(features.times(self.embeddings))
         states = self._states(inputs, sequences.schedule(), tape.append)
-        errors = np.nan_to_num(sigmoid((states @ self.output_weights).sum(axis=0)) - labels[:, None])
+        chances = sigmoid((states @ self.output_weights).sum(axis=0))
+        errors = np.nan_to_num(chances - labels[:, None])
         by_state = errors @ self.output_weights.mT
 
         by_sums = np.zeros((2, len(inputs), 4 * size), inputs.dtype)
@@ -98,7 +99,8 @@ class BiLstm:
             to_gates = [to_cell * (2 * candidate - 1), to_cell * last_cell, to_state * squashed]
             to_sums = np.concatenate([*to_gates, 2 * to_cell * admit], axis=2) * gates * (1 - gates)
             by_sums[_BOTH_WAYS, rows], last_states[_BOTH_WAYS, rows] = to_sums, last_state
-            later_state[running], later_cell[running] = to_sums @ self.state_weights.mT, to_cell * keep
+            later_state[running] = to_sums @ self.state_weights.mT
+            later_cell[running] = to_cell * keep
 
         by_embedded = (by_sums @ self.input_weights.mT).sum(axis=0) * (1 - inputs**2)
         dense = np.zeros((len(self.embeddings), len(inputs)), inputs.dtype)

@@ -16,7 +16,10 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import prose, stored_rows, table
 
 PAGES = "page_id long, html string, text string"
-TITLE, FIRST, SECOND, ASIDE = (" ".join(prose(n, size).split()) for n, size in enumerate((6, 70, 45, 30)))
+TITLE, FIRST, SECOND, ASIDE = (
+    " ".join(prose(seed, words).split()) for seed, words in enumerate((6, 70, 45, 30))
+)
+FRAGMENTS = [*"<>/=\"' x&#;", "<p", "<b>", "</b>", "<li>", "</p>", "<!--", "&#1;"]
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "Sport", "About"))
 # Hand-written layouts, none of which the labeller is trained on.
 LAYOUTS = [
@@ -62,7 +65,7 @@ def test_blocks_of_awkward_markup(page, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' x&#;", "<p", "<b>", "</b>", "<li>", "</p>", "<!--", "&#1;"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_breaks_the_reader(pieces):
     assert all(block.text == block.text.strip() != "" for block in read_blocks("".join(pieces)))
 
@@ -91,10 +94,11 @@ def test_gradients_equal_finite_differences_and_context_reaches_both_ways():
     assert np.flatnonzero(network.margins(sequences) != before).tolist() == [3, 4, 5, 6]
 
 
-def test_unseen_pages_and_layouts(labeller, sample_dir):
-    pages = [page for (page,) in stored_rows(sample_dir.replace("sf0.01", "sf0.1"), "pages", "html")]
+def test_unseen_pages_and_layouts(labeller, larger_dir):
+    pages = [page for (page,) in stored_rows(larger_dir, "pages", "html")]
     assert labeller.extract(pa.array(pages))["text"] == [article_of(page) for page in pages]
-    assert labeller.extract(pa.array(LAYOUTS))["text"] == [f"{TITLE}\n{FIRST}\n{SECOND}"] * 3
+    layouts = pa.array([*LAYOUTS, f'<form><div class="with-sidebar">{LAYOUTS[0]}</div></form>'])
+    assert labeller.extract(layouts)["text"] == [f"{TITLE}\n{FIRST}\n{SECOND}"] * 4
 
 
 def test_odd_pages(spark, labeller):
