@@ -1,8 +1,8 @@
-"""Exact nearest neighbours among sparse vectors, by a block-max inverted index (Ding and Suel, 2011).
+"""Exact nearest neighbours among sparse vectors, by a block-max index (Ding and Suel, 2011).
 
 Every term's posting list is cut at the same borders into blocks of vectors, and each block records
-its largest weight. Those maxima bound a query's similarity to all vectors of a block, so blocks that
-cannot beat the neighbours found so far are never read.
+its largest weight. Those maxima bound a query's similarity to all vectors of a block, so blocks
+that cannot beat the neighbours found so far are never read.
 """
 
 from dataclasses import dataclass

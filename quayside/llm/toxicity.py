@@ -25,7 +25,7 @@ from quayside.sources.scratch import materialize
 EVIDENCE = 3
 # The likelihood-ratio statistic that an unrelated word exceeds once in 10,000 times.
 _SIGNIFICANT = 15.1
-# A vote weighs similarity / (distance + _SOFTENING), beside a vote of _PRIOR_VOTE for the base rate.
+# A vote weighs similarity / (distance + _SOFTENING), and the base rate has _PRIOR_VOTE.
 _SOFTENING = 0.05
 _PRIOR_VOTE = 0.5
 _CALIBRATION_ROWS = 4_000
@@ -76,12 +76,13 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     counts = count_keys(marked, lambda texts: term_hashes(texts).as_sets().values)
     counts = materialize(counts, "term-counts")
     share = counts.agg(F.sum("n_marked") / F.sum("n_all")).first()[0] or 0.0
-    toxic, expected = F.col("n_marked"), F.col("n_all") * share
+    toxic, both = F.col("n_marked"), F.col("n_all")
+    expected = both * share
 
     def surprise(seen: Column, usual: Column) -> Column:
         return F.coalesce(2 * seen * F.log(F.try_divide(seen, usual)), F.lit(0.0))
 
-    evidence = surprise(toxic, expected) + surprise(F.col("n_all") - toxic, F.col("n_all") - expected)
+    evidence = surprise(toxic, expected) + surprise(both - toxic, both - expected)
     telling = counts.where((toxic > expected) & (evidence > _SIGNIFICANT))
     best = telling.orderBy(evidence.desc(), "key").limit(max_terms)
     return best.toArrow()["key"].to_numpy().view(np.uint64)
@@ -121,13 +122,14 @@ class ToxicityModel:
         Those bounds and `max_terms`, the number of telling words, bound the model, which is
         broadcast. Votes are calibrated on examples that are left out of their own neighbours.
         """
-        sample = materialize(labelled_sample(docs, labels, label, max_examples, max_bytes), "sample")
+        sample = labelled_sample(docs, labels, label, max_examples, max_bytes)
+        sample = materialize(sample.withColumn("digest", F.xxhash64("text")), "sample")
         space = TermSpace.fit(docs, _telling_terms(sample, max_terms))
         listed = batches.annotate(
             sample, "text", space.as_lists, "terms array<int>, weights array<float>"
         )
         # Examples with the same leading term and a similar density share blocks.
-        order = F.get("terms", 1), F.get("weights", 0), F.xxhash64("doc_id", "weights")
+        order = F.get("terms", 1), F.get("weights", 0), "digest"
         examples = materialize(listed.drop("text"), "examples").orderBy(*order).toArrow()
         terms, weights = (
             batches.from_lists(examples[name].combine_chunks()) for name in ("terms", "weights")
@@ -161,7 +163,7 @@ class ToxicityModel:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, the chance that the whole `text` is toxic, and the nearest examples as `evidence`.
+    """Add `score`, the chance that the whole `text` is toxic, with examples as `evidence`.
 
     Only the text enters a score. One without neighbours, such as a null or empty text, gets the
     toxic share of the examples, which is 0.5 if there are none. Equal texts get equal results, also

@@ -43,7 +43,8 @@ def test_blocks_that_cannot_win_are_not_read(monkeypatch):
 def test_votes_follow_the_telling_words_on_odd_rows(spark):
     # "Grox" and "snurd" are insults made up for the test.
     corpus = [(n, prose(n, 60) + " grox, snurd grox" * (n % 5 == 0)) for n in range(200)]
-    labels = [(n, int(n % 5 == 0)) for n in range(200)] + [(9001, 0), (9008, None), (None, 1), (1, 0)]
+    labels = [(n, int(n % 5 == 0)) for n in range(200)]
+    labels += [(9001, 0), (9008, None), (None, 1), (1, 0)]
     unseen = [(500, f"GROX! {prose(500, 50)} Snurd grox."), (501, prose(501, 50))]
     docs = documents(spark, corpus + unseen + odd_rows())
     scored = records(score_toxicity(docs, ToxicityModel.fit(docs, table(spark, labels, LABELS))))
@@ -56,14 +57,13 @@ def test_votes_follow_the_telling_words_on_odd_rows(spark):
 
 def test_without_examples_every_score_is_a_half(spark):
     model = ToxicityModel.fit(documents(spark, []), table(spark, [], LABELS))
-    assert_same_rows(score_toxicity(documents(spark, [(1, "any")]), model).select("score"), [(0.5,)])
+    assert score_toxicity(documents(spark, [(1, "any")]), model).first().score == 0.5
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_the_query_is_accurate_and_calibrated_on_held_out_rows(spark, sample_dir):
-    data_dir = sample_dir.replace("sf0.01", "sf0.1")
-    labels = queries.read_table(spark, data_dir, "labels")
-    scored = table_of(queries.toxicity_scores(spark, data_dir).join(labels, "doc_id"))
+def test_the_query_is_accurate_and_calibrated_on_held_out_rows(spark, larger_dir):
+    labels = queries.read_table(spark, larger_dir, "labels")
+    scored = table_of(queries.toxicity_scores(spark, larger_dir).join(labels, "doc_id"))
     unseen = scored[scored.held_out]
     assert (unseen.predicted == unseen.toxic).mean() > 0.98
     assert ((unseen.score - unseen.toxic) ** 2).mean() < 0.02
