@@ -21,9 +21,9 @@ def _gram_times(matrix: DataFrame, directions: np.ndarray) -> np.ndarray:
 
     def partial_products(parts: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
         for part in parts:
-            columns = batches.from_lists(part["columns"])
+            columns, weights = (batches.from_lists(part[name]) for name in ("columns", "weights"))
             used, renumbered = np.unique(columns.values, return_inverse=True)
-            rows = SparseRows(columns.holding(renumbered), batches.from_lists(part["weights"]).values)
+            rows = SparseRows(columns.holding(renumbered), weights.values)
             product = rows.transposed(len(used)).times(rows.times(shared()[used]))
             offsets = np.arange(len(used) + 1) * product.shape[1]
             yield {"column": used, "part": batches.to_lists(offsets, product.ravel())}

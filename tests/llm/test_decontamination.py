@@ -11,6 +11,7 @@ from tests.comparison import records
 from tests.llm.corpora import documents, edited, odd_rows, prose, stored_rows, table
 
 ITEMS = "item_id long, text string"
+WORDS = st.integers(0, 4)
 
 
 def pairs(flagged):
@@ -23,7 +24,7 @@ def embedded(seed, passage):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 4), min_size=1), st.lists(st.integers(0, 4), min_size=32, max_size=32))
+@given(st.lists(WORDS, min_size=1), st.lists(WORDS, min_size=32, max_size=32))
 def test_bit_parallel_subsequences_equal_dynamic_programming(text, passage):
     lengths = np.zeros((len(text) + 1, 33), int)
     for i, j in np.ndindex(len(text), 32):
@@ -58,11 +59,11 @@ def test_copies_excerpts_and_paraphrases_are_found_among_odd_rows(spark):
         (None, items[4][1]),
     ]
     docs = documents(spark, planted + odd_rows() + [(n, prose(n, 200)) for n in range(100, 300)])
-    benchmark = table(spark, items, f"{ITEMS}, answer string")
+    benchmark = table(spark, items + items[:2], f"{ITEMS}, answer string")
     expected = {(1, 0), (1, 25), (2, 1), (3, 2), (4, 20), (5, 21), (7, 3), (None, 4)}
     flagged = flag_contamination(docs, benchmark, Retrieval(block_bytes=4_000))
     assert pairs(flagged) == expected
-    assert flagged.count() == docs.count()
+    assert flagged.selectExpr("count(*)", "sum(size(matches))").first() == (docs.count(), 8)
 
 
 def test_retrieval_recalls_what_checking_all_pairs_finds(spark):
