@@ -48,9 +48,9 @@ _PIECES_AT_ONCE = 256
 def refine_buckets(pieces: Ragged, depth: int) -> np.ndarray:
     """The positions of the suffixes that share their first `depth` bytes with another suffix.
 
-    `suffixes` is the unfinished part of the suffix array, and `pointers` names each suffix's bucket,
-    or is 0 once it is finished. A step sorts every bucket by the pointers at a later offset and
-    updates them in place. The next step reuses them, and so looks twice as far.
+    `suffixes` is the unfinished part of the suffix array, and `pointers` names each suffix's
+    bucket, or is 0 once it is finished. A step sorts every bucket by the pointers at a later offset
+    and updates them in place. The next step reuses them, and so looks twice as far.
     """
     room = np.repeat(pieces.offsets[1:], pieces.lengths) - np.arange(len(pieces.values))
     pointers = np.zeros(len(room), np.int64)
@@ -82,7 +82,7 @@ def _anchors(data: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.n
         step = min(width, gram - width)
         hashes, width = hashes[:-step] * GOLDEN + hashes[step:], width + step
         hashes ^= hashes >> 29
-    # Half of each hash gives way to its position, so a minimum is the leftmost and says where it is.
+    # Half of each hash gives way to its position, so a minimum says where it first occurs.
     lowest = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
     while width < window:
         step = min(width - gram + 1, window - width)
@@ -108,7 +108,7 @@ class _Fragments:
         return self.rows["start"].to_numpy() - self.data.offsets[:-1]
 
     def open_windows(self) -> np.ndarray:
-        """Whether a window starts at each position, and is in none of the runs listed as `unique`."""
+        """Whether a window starts at each position, outside the runs listed as `unique`."""
         ends = self.data.offsets[1:]
         starts = np.maximum(ends - self.window + 1, self.data.offsets[:-1])
         if "unique" in self.rows.column_names:
@@ -139,7 +139,7 @@ def _list_runs(window: int, gram: int, rows: pa.RecordBatch) -> batches.Columns:
     anchors, positions = _anchors(fragments.data.values, gram, window)
     firsts, lengths = fragments.runs(fragments.open_windows(), anchors)
     runs = fragments.describe(firsts, lengths)
-    # In periodic text the anchor recurs inside its own run, whose windows may then equal each other.
+    # In periodic text the anchor recurs inside its own run, whose windows may then be equal.
     recurs = positions[firsts] != positions[firsts + lengths - 1]
     return runs | {"anchor": anchors[firsts], "copies": runs["copies"].to_numpy() + recurs}
 
@@ -150,7 +150,8 @@ def _cut_pieces(window: int, gram: int, rows: pa.RecordBatch) -> batches.Columns
     anchors, _ = _anchors(fragments.data.values, gram, window)
     firsts, lengths = fragments.runs(fragments.open_windows(), anchors)
     runs, sizes = fragments.describe(firsts, lengths), lengths + window - 1
-    data = batches.to_binary(Ragged(fragments.data.values[ranges(firsts, sizes)], offsets_of(sizes)))
+    piece_bytes = fragments.data.values[ranges(firsts, sizes)]
+    data = batches.to_binary(Ragged(piece_bytes, offsets_of(sizes)))
     return runs | {"anchor": anchors[firsts], "start": runs["run"] >> _RUN_BITS, "data": data}
 
 

@@ -40,7 +40,8 @@ class TextbookModel:
     def events(self, text):
         spelled = "".join(f"{word} " for word in words_of(text, lower=True)).encode()
         data = b"\xff" * self.order + spelled + b"\xff"
-        return Counter((data[at - self.order : at], data[at]) for at in range(self.order, len(data)))
+        coded = range(self.order, len(data))
+        return Counter((data[at - self.order : at], data[at]) for at in coded)
 
     def probability(self, context, symbol):
         chance, excluded = 1.0, set()
@@ -54,7 +55,8 @@ class TextbookModel:
         return chance / (256 - len(excluded))
 
     def score(self, text):
-        return sum(n * math.log10(self.probability(*event)) for event, n in self.events(text).items())
+        events = self.events(text).items()
+        return sum(count * math.log10(self.probability(*event)) for event, count in events)
 
 
 def test_the_textbook_model_is_a_distribution():

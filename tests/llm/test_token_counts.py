@@ -12,7 +12,7 @@ from quayside.llm.token_counts import Vocabulary, count_tokens
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, stored_rows
 
-PIECES = [*"aab e \n\t0=.'", "'s", "'ll", "the", "  ", "é", "日", "😀", "\x1c", "\x85", "<|endoftext|>"]
+PIECES = [*"aab e \n\t0=.'é日😀\x1c\x85", "'s", "'ll", "the", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
