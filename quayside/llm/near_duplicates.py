@@ -5,8 +5,10 @@
 2. Documents with equal shingle sets continue as one.
 3. Each bucket proposes one star: its smallest id against every other member, so a bucket of n
    members costs n - 1 comparisons. Links are confirmed on the full sets.
-4. Members that a star leaves in different groups may still resemble each other. They become the
-   centres of further stars, inside tiles of bounded size that return only links which join groups.
+4. Members that a star leaves in different groups may still resemble each other. Those with too
+   many shingles of their own provably do not, which clears out pages that merely share a template.
+   The others become the centres of further stars, inside tiles of bounded size that return only
+   links which join groups.
 
 So two similar documents end in one group whenever they share a bucket.
 """
@@ -24,7 +26,7 @@ from quayside.llm.arrays import GOLDEN, Ragged, mix, offsets_of, opens_run, rang
 from quayside.llm.columns import unused_name, valid_text
 from quayside.llm.components import connected_components
 from quayside.llm.texts import lower_ascii, ngram_hashes, text_bytes, word_hashes
-from quayside.operators.joins import lookup, matching, splittable_join
+from quayside.operators.joins import lookup, matching, not_matching, splittable_join
 from quayside.operators.ranking import first_per_key
 from quayside.sources.scratch import materialize
 
@@ -110,6 +112,16 @@ class MinHash:
         common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
         return edges.filter(self.are_similar(common, own.lengths + other.lengths))
 
+    def pooled_shingles(self, members: pa.RecordBatch) -> batches.Columns:
+        """Each member's shingles, keyed by its pool, and how many a similar set can `lack`."""
+        sets = self.shingle_sets(members["text"])
+        owners, pools = sets.owners, members["host"].to_numpy().view(np.uint64)
+        return {
+            "shingle": (sets.values + (pools * GOLDEN)[owners]).view(np.int64),
+            "member": members["member"].take(owners),
+            "lack": np.ceil(sets.lengths * (1 - self.threshold)).astype(np.int64)[owners],
+        }
+
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Links that join the groups of a tile, from stars around the rows of its first part."""
         rows = tile.sort_by([("part", "ascending"), ("doc_id", "ascending")]).combine_chunks()
@@ -171,6 +183,19 @@ def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
     return hosted.groupBy("host", "doc_id", "component").agg(buckets)
 
 
+def _without_loners(members: DataFrame, method: MinHash) -> DataFrame:
+    """Drop the members that have more shingles unique in their pool than a partner could lack."""
+    schema = "shingle long, member long, lack long"
+    shingles = batches.map_slices(
+        members.select("host", "member", "text"), "text", method.pooled_shingles, schema
+    )
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("member").alias("member"), F.min("lack").alias("lack")
+    )
+    loners = holders.where("n = 1").groupBy("member", "lack").count().where("count > lack")
+    return not_matching(members, materialize(loners.select("member"), "loners")).drop("member")
+
+
 def _tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
     """Place the members of each pool, which have a `size`, in the tiles that must see them.
 
@@ -195,10 +220,7 @@ def _tiles(members: DataFrame, tile_bytes: int) -> DataFrame:
 
 def _components(docs: DataFrame, stars: DataFrame, method: MinHash, tile_bytes: int) -> DataFrame:
     involved = stars.select(F.explode(F.array("doc_id", "centre")).alias("doc_id"))
-    # Every text counts for some bytes, which bounds the rows of a tile too.
-    sized = matching(docs, involved).distinct().withColumn("size", F.octet_length("text") + 1024)
-    stored = materialize(sized, "candidates")
-    texts = stored.drop("size")
+    texts = materialize(matching(docs, involved).distinct(), "candidates")
 
     edges = stars.select("doc_id", "centre").distinct()
     edges = splittable_join(edges, texts.toDF("centre", "centre_text"), ["centre"], "inner")
@@ -206,10 +228,12 @@ def _components(docs: DataFrame, stars: DataFrame, method: MinHash, tile_bytes:
     links = batches.map_slices(edges, "text", method.confirm, "doc_id long, centre long")
     components = connected_components(links)
 
-    members = splittable_join(_unsettled(stars, components), stored.drop("text"), ["doc_id"], "inner")
-    tiles = _tiles(materialize(members, "unsettled"), tile_bytes)
-    filled = splittable_join(tiles, texts, ["doc_id"], "inner").groupBy("host", "first", "second")
-    further = filled.applyInArrow(lambda tile: method.link_tile(tile), "node long, component long")
+    members = splittable_join(_unsettled(stars, components), texts, ["doc_id"], "inner")
+    # Every text counts for some bytes, which bounds the rows of a tile too.
+    numbered = {"member": F.monotonically_increasing_id(), "size": F.octet_length("text") + 1024}
+    members = _without_loners(materialize(members.withColumns(numbered), "unsettled"), method)
+    tiles = _tiles(members, tile_bytes).groupBy("host", "first", "second")
+    further = tiles.applyInArrow(lambda tile: method.link_tile(tile), "node long, component long")
     return connected_components(components.unionByName(further))
 
 
@@ -253,5 +277,6 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     counted = lookup(docs, kept.toDF("doc_id", holder), ["doc_id"])
     single = counted.where(F.col("doc_id").isNull() | (F.col(holder) == 1)).drop(holder)
     repeated = matching(docs, kept.where("count > 1").select("doc_id"))
-    order = [name for name, kind in docs.dtypes if name not in ("doc_id", "text") and "map<" not in kind]
+    sortable = (name for name, kind in docs.dtypes if "map<" not in kind)
+    order = [name for name in sortable if name not in ("doc_id", "text")]
     return single.unionByName(first_per_key(repeated, ["doc_id"], ["text", *order]))

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quayside.llm import queries
+from quayside.llm import near_duplicates, queries
 from quayside.llm.components import connected_components
 from quayside.llm.near_duplicates import MinHash, group_near_duplicates
 from tests.comparison import assert_same_rows
@@ -32,7 +32,8 @@ def by_all_pairs(corpus, size):
     links = [
         (a, b)
         for (a, left), (b, right) in combinations(linkable, 2)
-        if 0.79 < len(left) / len(right) < 1.26 and 100 * len(left & right) >= 80 * len(left | right)
+        if 0.79 < len(left) / len(right) < 1.26
+        and 100 * len(left & right) >= 80 * len(left | right)
     ]
     labels = smallest_reachable([doc_id for doc_id, _ in sets], links)
     return [(doc_id, len(own), labels[doc_id], labels[doc_id] == doc_id) for doc_id, own in sets]
@@ -54,10 +55,26 @@ def test_groups_equal_those_from_all_pairs(spark, size, tile_bytes):
     assert_same_rows(grouped, by_all_pairs(corpus, size))
 
 
+def test_pages_that_only_share_a_template_are_not_compared_pairwise(spark, monkeypatch):
+    tiled, place = [], near_duplicates._tiles
+
+    def counting(members, tile_bytes):
+        tiled.extend(row.doc_id for row in members.collect())
+        return place(members, tile_bytes)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    corpus = [(n, f"{prose(0, 100)} {prose(n, 35)}") for n in range(1, 400)]
+    corpus.append((400, f"{corpus[-1][1]} again"))
+    grouped = group_near_duplicates(documents(spark, corpus))
+    assert_same_rows(grouped.where("not kept").select("doc_id", "component_id"), [(400, 399)])
+    assert set(tiled) <= {399, 400}
+
+
 def test_densified_signatures_estimate_similarity_without_bias():
     method = MinHash(shingle_words=1)
     for words in (3, 30, 600):
-        pairs = [range(s * 1000 + k, s * 1000 + k + words) for s in range(200) for k in (0, words // 3)]
+        firsts = (1000 * pair + shift for pair in range(200) for shift in (0, words // 3))
+        pairs = [range(first, first + words) for first in firsts]
         sets = method.shingle_sets(pa.array([" ".join(map(str, own)) for own in pairs]))
         minima = method.signatures(sets)
         assert all(np.isin(minima[index], sets.row(index)).all() for index in range(len(sets)))
