@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from quayside.llm import batches
 from quayside.llm.arrays import Ragged, SparseRows, offsets_of, ranges
-from quayside.llm.columns import valid_text
 from quayside.llm.html_blocks import Block, read_blocks
 from quayside.llm.html_examples import (
     STOCK_PHRASES,
