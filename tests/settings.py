@@ -35,16 +35,13 @@ def final_plan(result: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession):
-    """Yields a dictionary that, after the block, has the bytes that it read and shuffled."""
-    core, totals = spark.sparkContext._jsc.sc(), {}
-
-    def so_far() -> tuple[int, int]:
-        core.listenerBus().waitUntilEmpty()
-        executor = core.statusStore().executorList(True).head()
-        return executor.totalInputBytes(), executor.totalShuffleWrite()
-
-    before = so_far()
-    # Vectored reads run on other threads, whose bytes Spark does not count.
-    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
-        yield totals
-    totals["read"], totals["shuffled"] = (now - then for now, then in zip(so_far(), before))
+    """Yields a dictionary that, after the block, has the rows it read and the bytes it shuffled."""
+    core, tracker, totals = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), {}
+    first_job = core.dagScheduler().numTotalJobs()
+    yield totals
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first_job, core.dagScheduler().numTotalJobs()))
+    numbers = {number for job in jobs if job for number in job.stageIds}
+    stages = [core.statusStore().lastStageAttempt(number) for number in numbers]
+    totals["rows_read"] = sum(stage.inputRecords() for stage in stages)
+    totals["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)

@@ -107,7 +107,6 @@ STATEMENTS = {
 }
 
 
-
 def check(spark, data_dir, query) -> int:
     result = query(spark, data_dir)
     if query in STATEMENTS:

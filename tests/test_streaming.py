@@ -24,7 +24,7 @@ from quayside.streaming import alerts, ingest, matches, serving, summaries
 from quayside.streaming.runner import STATE_SETTINGS, StreamRun
 from tests.builders import arrow_table, delay, low_stock, order
 from tests.comparison import assert_matches_sql, records, rows
-from tests.settings import measured, session_settings
+from tests.settings import measured
 
 
 class Feed:
@@ -215,7 +215,7 @@ def test_predictions_share_one_log_with_batch_runs(spark, odd_dir, play, output)
 def test_a_small_batch_reads_no_more_after_ten_times_the_history(
     spark, tmp_path, start, tables, event_type
 ):
-    def bytes_read(history: int) -> int:
+    def rows_read(history: int) -> int:
         root = tmp_path / str(history)
         root.mkdir()
         feed, kept = Feed(spark, root, "erp_events"), tables(str(root / "output"))
@@ -231,8 +231,6 @@ def test_a_small_batch_reads_no_more_after_ten_times_the_history(
         feed.deliver(arrow_table(schemas.BRONZE, batch))
         with measured(spark) as work:
             feed.catch_up(lambda stream, run: start(stream, kept, run))
-        return work["read"]
+        return work["rows_read"]
 
-    # Every file's footer is read, so both histories get the same number of files.
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert 0 < bytes_read(100_000) < 1.5 * bytes_read(10_000)
+    assert 0 < rows_read(10_000) == rows_read(1_000) < 100
