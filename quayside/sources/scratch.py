@@ -2,11 +2,12 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.session import default_settings
 from quayside.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -41,6 +42,12 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block of steps that end in stored tables, and so can free their shuffle files at once."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return default_settings(spark, {setting: "true"})
+
+
 class LoopState:
     """The table that a loop carries from one step to the next, of which one copy is kept."""
 
