@@ -28,7 +28,7 @@ from quayside.llm.components import connected_components
 from quayside.llm.texts import lower_ascii, ngram_hashes, text_bytes, word_hashes
 from quayside.operators.joins import lookup, matching, not_matching, splittable_join
 from quayside.operators.ranking import first_per_key
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import freeing_shuffles, materialize
 
 _SET_KEY = ("n_shingles", "digest_low", "digest_high")
 _SIGNED = "doc_id long, n_shingles long, digest_low long, digest_high long, buckets array<long>"
@@ -272,8 +272,11 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
 
     Of rows that share an id, only the first by text and then by the other columns stays.
     """
-    kept = group_near_duplicates(docs, method).where("kept").groupBy("doc_id").count()
-    kept, holder = materialize(kept, "kept"), unused_name(docs)
+    with freeing_shuffles(docs.sparkSession):
+        grouped = group_near_duplicates(docs, method)
+        kept = materialize(grouped.where("kept").groupBy("doc_id").count(), "kept")
+    # The kept ids grow with the corpus, so they are never broadcast.
+    kept, holder = kept.hint("merge"), unused_name(docs)
     counted = lookup(docs, kept.toDF("doc_id", holder), ["doc_id"])
     single = counted.where(F.col("doc_id").isNull() | (F.col(holder) == 1)).drop(holder)
     repeated = matching(docs, kept.where("count > 1").select("doc_id"))

@@ -28,8 +28,7 @@ from quayside.llm.arrays import GOLDEN, Ragged, covered, mix, offsets_of, opens_
 from quayside.llm.columns import valid_text
 from quayside.llm.texts import eight_bytes, text_bytes, true_runs
 from quayside.operators.joins import lookup, matching, not_matching, stack
-from quayside.session import default_settings
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import freeing_shuffles, materialize
 
 # The checksum tells apart different texts that share an id or have none.
 _DOCUMENT = ("doc_id", "checksum")
@@ -38,8 +37,6 @@ _PLACED = "doc_id long, checksum long, start long"
 _RUNS = f"{_PLACED}, copies long, anchor long, run long"
 _PIECES = f"{_PLACED}, copies long, anchor long, data binary"
 _CUT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept_bytes binary"
-# Each step ends in a stored table, so its shuffle files can go before the next step needs the disk.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # A run of windows is one number: its first position in the document, then its length less one.
 _RUN_BITS = 8
 _PIECES_AT_ONCE = 256
@@ -239,7 +236,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = 40
         F.lit(1).cast("long").alias("copies"),
         data.alias("data"),
     )
-    with default_settings(docs.sparkSession, _FREE_SHUFFLES):
+    with freeing_shuffles(docs.sparkSession):
         lists = _unique_runs(documents, min_length, max(min_length // 4, 1), bucket_size)
         unique = lists.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("unique")).alias("unique"))
         listed = lookup(documents, materialize(unique, "unique"), _DOCUMENT, nulls_match=True)
