@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import SECONDS_PER_HOUR, month_start, time_slot
+from quayside.functions.dates import SECONDS_PER_MINUTE, month_start, time_slot
 from quayside.functions.numbers import or_zero, parse_amount, total
 from quayside.operators.joins import lookup, stack
 from quayside.operators.ranking import top_per_group
@@ -172,7 +172,7 @@ def risk_as_of_order(silver: DataFrame) -> DataFrame:
     )
     sums = {"prior_orders": "placed", "prior_delayed": "late"}
     known = (
-        totals_before(timeline, ["supplier"], "at", time_slot("at", SECONDS_PER_HOUR), sums)
+        totals_before(timeline, ["supplier"], "at", time_slot("at", SECONDS_PER_MINUTE), sums)
         .where(F.col("placed") > 0)
         .select("supplier", F.col("at").alias("order_time"), *sums)
     )
