@@ -103,16 +103,14 @@ def gold(spark: SparkSession, lake_root: str, table_format: str = "parquet") ->
 
 
 def orders(
-    spark: SparkSession,
-    lake_root: str,
-    table_format: str = "parquet",
-    tenant_scoped: bool = False,
-    supplier_rates: str = "",
+    spark: SparkSession, lake_root: str, table_format: str = "parquet", tenant_scoped: bool = False
 ) -> None:
-    """Rebuild the labelled order table from silver, and store or preview the suppliers' rates."""
-    built = lake.rebuild_order_level(spark, Lake(lake_root, table_format), tenant_scoped)
+    """Rebuild the labelled order table and the suppliers' delay rates from silver."""
+    target = Lake(lake_root, table_format)
+    built = lake.rebuild_order_level(spark, target, tenant_scoped)
     print(f"wrote {built.rows_written} rows with a delay rate of {built.overall_delay_rate}")
-    _deliver(built.delay_rate_by_supplier.orderBy("order_rows", ascending=False), supplier_rates)
+    print(f"all suppliers are in {target.supplier_rates.path}; the busiest:")
+    built.delay_rate_by_supplier.orderBy("order_rows", ascending=False).show(truncate=False)
 
 
 def export(spark: SparkSession, lake_root: str, table_format: str = "parquet") -> None:

@@ -40,7 +40,7 @@ class GoldReport:
 
 @dataclass(frozen=True)
 class OrderLevelReport:
-    """The size and delay rates of the order table. Suppliers can be many, so theirs stay lazy."""
+    """The size and delay rates of the order table. Suppliers can be many, so theirs are stored."""
 
     rows_written: int
     overall_delay_rate: float | None
@@ -87,16 +87,16 @@ def rebuild_gold(spark: SparkSession, lake: Lake) -> GoldReport:
 def rebuild_order_level(
     spark: SparkSession, lake: Lake, tenant_scoped: bool = False
 ) -> OrderLevelReport:
-    """Replace the labelled order table from the stored silver table."""
-    events = lake.read_silver(spark)
-    counts = lake.gold("order_level").replace_counting(
+    """Replace the labelled order table and its supplier rates from the stored silver table."""
+    events, table = lake.read_silver(spark), lake.gold("order_level")
+    counts = table.replace_counting(
         orders.order_level(events, tenant_scoped),
         {"written": F.lit(True), "delayed": F.col("was_delayed") == 1},
     )
     rate = counts["delayed"] / counts["written"] if counts["written"] else None
     log.info("order_level: %d rows, delay rate %s", counts["written"], rate)
-    by_supplier = orders.delay_rate_by_supplier(events, tenant_scoped)
-    return OrderLevelReport(counts["written"], rate, by_supplier)
+    lake.supplier_rates.replace(orders.stored_delay_rates(table.read(spark), rate))
+    return OrderLevelReport(counts["written"], rate, lake.supplier_rates.read(spark))
 
 
 def export_gold(

@@ -127,6 +127,16 @@ def supplier_delay_totals(silver: DataFrame, tenant_scoped: bool = False) -> Dat
     )
 
 
+def stored_delay_rates(order_table: DataFrame, overall: float | None) -> DataFrame:
+    """`delay_rate_by_supplier` from a stored `order_level`, whose `overall` rate is known."""
+    return order_table.groupBy("supplier").agg(
+        F.count("*").alias("order_rows"),
+        F.sum("was_delayed").alias("delayed_rows"),
+        F.avg("was_delayed").alias("delay_rate"),
+        F.lit(overall).cast("double").alias("overall_delay_rate"),
+    )
+
+
 def delay_rate_by_supplier(silver: DataFrame, tenant_scoped: bool = False) -> DataFrame:
     """Each supplier's delay rate in `order_level`, beside the rate of that whole table."""
     rates = supplier_delay_totals(silver, tenant_scoped).drop("total_delay_days")

@@ -50,6 +50,9 @@ DAILY_SUPPLIER_DELAY = """
 ORDER_LEVEL = """
     tenant_id string, po_entity_id string, supplier string, amount_usd decimal(12,2),
     order_date date, was_delayed int, delay_days int"""
+SUPPLIER_RATES = """
+    supplier string, order_rows bigint, delayed_rows bigint, delay_rate double,
+    overall_delay_rate double"""
 LABELLED_ORDERS = f"event_id string, {ORDER_LEVEL}, delay_reports bigint"
 
 # Features, models and predictions.

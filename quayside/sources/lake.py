@@ -71,6 +71,11 @@ class Lake:
         """One of the tables in `GOLD_SCHEMAS`."""
         return Table(f"{self.root}/gold/{name}", GOLD_SCHEMAS[name], self.format)
 
+    @property
+    def supplier_rates(self) -> Table:
+        """Each supplier's delay rate in the order table, stored whenever that is rebuilt."""
+        return Table(f"{self.root}/gold/supplier_rates", schemas.SUPPLIER_RATES, self.format)
+
     def export(self, name: str) -> Table:
         """The plain Parquet export of a gold table."""
         return Table(f"{self.root}/exports/{name}")
