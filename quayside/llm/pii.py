@@ -130,5 +130,6 @@ def replace_pii(docs: DataFrame, key: str) -> DataFrame:
         "text": F.when(edits["n_replaced"] > 0, rewritten).otherwise(text),
         "n_replaced": F.coalesce(edits["n_replaced"], F.lit(0)),
     }
-    joined = docs.join(packed, _text_key(text) == edits["text_key"], "left")
+    # The replacements grow with the corpus, so they are never broadcast.
+    joined = docs.join(packed.hint("merge"), _text_key(text) == edits["text_key"], "left")
     return joined.withColumns(changed).drop(holder)
