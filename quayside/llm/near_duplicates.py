@@ -30,6 +30,7 @@ from quayside.operators.joins import lookup, matching, not_matching, splittable_
 from quayside.operators.ranking import first_per_key
 from quayside.sources.scratch import freeing_shuffles, materialize
 
+_PROBES_AT_ONCE = 2**20
 _SET_KEY = ("n_shingles", "digest_low", "digest_high")
 _SIGNED = "doc_id long, n_shingles long, digest_low long, digest_high long, buckets array<long>"
 
@@ -74,16 +75,17 @@ class MinHash:
         minima[cells[smallest]], filled[cells[smallest]] = sets.values[smallest], True
 
         # Every bin has its own random sequence of bins, the same for all sets, and takes the value
-        # of the first that is filled. Each step tries twice as many as the one before.
+        # of the first that is filled. Steps try ever more at once, as far as memory allows.
         empty = np.flatnonzero(~filled & np.repeat(sets.lengths > 0, size))
         seeds, tried = mix(np.arange(1, size + 1, dtype=np.uint64))[:, None], 0
         while len(empty):
-            attempts = np.arange(tried, 2 * tried + 4, dtype=np.uint64)
+            until = tried + min(tried + 4, _PROBES_AT_ONCE // len(empty) + 1)
+            attempts = np.arange(tried, until, dtype=np.uint64)
             bins = empty % size
             donors = (empty - bins)[:, None] + _scaled(mix(seeds + attempts * GOLDEN), size)[bins]
             donors = donors[np.arange(len(empty)), filled[donors].argmax(axis=1)]
             minima[empty] = minima[donors]
-            empty, tried = empty[~filled[donors]], 2 * tried + 4
+            empty, tried = empty[~filled[donors]], until
         return minima.reshape(len(sets), size)
 
     def sign(self, docs: pa.RecordBatch) -> batches.Columns:
