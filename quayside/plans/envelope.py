@@ -115,6 +115,13 @@ def payload_of(keys: Column, values: Column) -> Column:
     return F.when(has_repeats, without_repeats).otherwise(F.map_from_arrays(keys, values))
 
 
+def _without_added_exponent(value: Column, text: Column) -> Column:
+    """Undo the parser's spelling of 12345678.9 as 1.23456789E7, and of 0.0005 as 5.0E-4."""
+    respelled = value.rlike(r"^-?\d\.\d+E(-[4-6]|[7-9]|1[0-5])\z") & ~text.contains(value)
+    digits = value.try_cast("decimal(38,22)").cast("string")
+    return F.when(respelled, F.regexp_replace(digits, r"(?<=\d)0+\z", "")).otherwise(value)
+
+
 def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse `msg_value` into the six envelope columns, after the columns in `keep`.
 
@@ -125,12 +132,15 @@ def decode_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     text = F.col("msg_value")
     body = F.when(_is_one_object(text), F.from_json(text, _BODY_SCHEMA, _DECODING))
     # A generator keeps later filters from each parsing the text again.
-    return messages.select(*keep, F.inline(F.array(body))).withColumns(
-        {
-            "payload": payload_of(F.map_keys("payload"), F.map_values("payload")),
-            "event_time": parse_iso_time(F.col("event_time")),
-        }
+    parsed = messages.select(*keep, text.alias("_text"), F.inline(F.array(body)))
+    values = F.transform(
+        F.map_values("payload"), lambda value: _without_added_exponent(value, F.col("_text"))
     )
+    finished = {
+        "payload": payload_of(F.map_keys("payload"), values),
+        "event_time": parse_iso_time(F.col("event_time")),
+    }
+    return parsed.withColumns(finished).drop("_text")
 
 
 def unusable_messages(messages: DataFrame) -> DataFrame:

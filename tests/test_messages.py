@@ -118,3 +118,17 @@ def test_a_replay_adds_each_repaired_event_once_and_changes_no_stored_one(spark,
         assert_same_rows(outcomes, list(enumerate(expected)))
     stored = silver.read(spark).select("event_id", "entity_id")
     assert_same_rows(stored, [("old", "P1"), ("new", "key1")])
+
+
+def test_plain_numbers_gain_no_exponent_and_strings_keep_theirs(spark):
+    spellings = {
+        "12.50": "12.5",
+        "7.0": "7.0",
+        "12345678.9": "12345678.9",
+        "-10000000.00": "-10000000.0",
+        "0.0005": "0.0005",
+        '"1.5E7"': "1.5E7",
+    }
+    bodies = [(f'{{"payload":{{"n":{number}}}}}', number) for number in spellings]
+    decoded = envelope.decode_messages(frame(spark, "msg_value string, n string", bodies), ["n"])
+    assert_same_rows(decoded.selectExpr("n", "payload.n AS stored"), list(spellings.items()))
