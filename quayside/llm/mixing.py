@@ -137,6 +137,7 @@ def _plan_rounding(sized: DataFrame, tilts: DataFrame, max_copies: int) -> DataF
     plans, store = tilts.withColumn("cuts", no_cuts), LoopState("cuts")
     # A document is turned if it is `eligible` and this `share` of it fits what is left of the gap.
     eligible, share = F.lit(True), (F.col("tilt") >= 0).cast("double")
+    unfinished = is_off
     while True:
         waiting = (
             _by_source(sized, plans)
@@ -149,9 +150,10 @@ def _plan_rounding(sized: DataFrame, tilts: DataFrame, max_copies: int) -> DataF
         cuts = turned.groupBy("source").agg(cut.alias("cut"), F.sum("size").alias("moved"))
         passed = store.advance(_by_source(plans, cuts).withColumns(applied))
         plans = passed.drop("cut", "moved")
-        if not passed.where(is_off & (F.col("moved") > 0)).count():
+        if not passed.where(unfinished).count():
             return plans
         eligible, share = is_off & (size < 1.5 * F.abs(gap)), F.lit(0.5)
+        unfinished = is_off & (F.col("moved") > 0)
 
 
 def plan_mix(

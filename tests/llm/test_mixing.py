@@ -64,3 +64,9 @@ def test_sources_are_taken_whole_or_not_at_all_at_the_extremes(spark):
     mix = expand_copies(plan_mix(docs, weights, total_share=9, max_copies=3))
     assert_same_rows(mix.select("doc_id", "copy"), [(1, 1), (1, 2), (1, 3)])
     assert plan_mix(docs.limit(0), queries.source_weights(docs.limit(0))).collect() == []
+
+
+def test_short_documents_fill_a_gap_that_the_first_in_line_is_too_long_for(spark):
+    corpus = [(doc_id, prose(doc_id, 5 if doc_id else 950), "x") for doc_id in range(11)]
+    docs, weights = documents(spark, corpus, ", source string"), table(spark, [("x", 1.0)], WEIGHTS)
+    assert table_of(plan_mix(docs, weights, total_share=1.03)).taken.sum() == 1030
