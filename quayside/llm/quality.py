@@ -1,6 +1,9 @@
 """Telling prose from junk: fixed rules, then a calibrated logistic regression on hashed n-grams."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
+from functools import partial
+from math import prod
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm import texts as tx
 from quayside.llm.arrays import GOLDEN, Ragged, SparseRows, covered
-from quayside.llm.batches import Columns, annotate, slices
+from quayside.llm.batches import Columns, annotate, map_batches, slices
 from quayside.llm.learning import Calibration, log_loss, minimise
 from quayside.llm.sampling import labelled_sample
 
@@ -20,7 +23,9 @@ CHARACTER_GRAMS = (2, 3)
 # Each kind of n-gram has 2^16 weights of its own.
 _BUCKET_BITS = 16
 _WEIGHTS_SHAPE = (len(WORD_GRAMS) + len(CHARACTER_GRAMS), 2**_BUCKET_BITS)
+_PARAMETERS = prod(_WEIGHTS_SHAPE) + 1
 _CALIBRATION_SHARE = 5
+_TRAINED = "parameters array<double>, slope double, intercept double"
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "quality double"
@@ -69,6 +74,36 @@ def _margins(features: list[SparseRows], parameters: np.ndarray) -> np.ndarray:
     return sum(rows.dot(own) for rows, own in zip(features, weights)) + intercept
 
 
+def _train(penalty: float, sample: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """One row with the parameters and the calibration that a non-empty sample gives."""
+    if not (received := list(sample)):
+        return
+    table = pa.Table.from_batches(received).sort_by("digest")
+    texts, targets = table["text"].combine_chunks(), table["label"].to_numpy()
+    calibrates = np.arange(1, len(table) + 1) % _CALIBRATION_SHARE == 0
+    chunks = ((part, tx.text_bytes(texts[part])) for part in slices(texts))
+    examples = [(part, _features(data, tx.word_hashes(data))) for part, data in chunks]
+
+    def all_margins(parameters: np.ndarray) -> np.ndarray:
+        return np.concatenate([[], *(_margins(rows, parameters) for _, rows in examples)])
+
+    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        errors, fits = np.zeros(len(targets)), ~calibrates
+        loss, errors[fits] = log_loss(all_margins(parameters)[fits], targets[fits])
+        gradient = penalty * parameters
+        gradient[-1] += errors.sum()
+        for part, features in examples:
+            for rows, own in zip(features, gradient[:-1].reshape(_WEIGHTS_SHAPE)):
+                pulls = rows.weights * np.repeat(errors[part], rows.columns.lengths)
+                own += np.bincount(rows.columns.values, pulls, len(own))
+        return loss + penalty * (parameters @ parameters) / 2, gradient
+
+    parameters = minimise(objective, _PARAMETERS)
+    unseen = all_margins(parameters)[calibrates]
+    slope, intercept = astuple(Calibration.fit(unseen, targets[calibrates]))
+    yield {"parameters": [parameters], "slope": [slope], "intercept": [intercept]}
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """The chance that a text is good: 2 MB of weights, then an intercept, and their calibration."""
@@ -92,29 +127,13 @@ class QualityModel:
         labelled row, every text has the quality 0.5.
         """
         sample = labelled_sample(docs, labels, label, max_examples, max_bytes)
-        table = sample.withColumn("digest", F.xxhash64("text")).toArrow().sort_by("digest")
-        texts, targets = table["text"].combine_chunks(), table["label"].to_numpy()
-        calibrates = np.arange(1, len(table) + 1) % _CALIBRATION_SHARE == 0
-        chunks = ((part, tx.text_bytes(texts[part])) for part in slices(texts))
-        examples = [(part, _features(data, tx.word_hashes(data))) for part, data in chunks]
-
-        def all_margins(parameters: np.ndarray) -> np.ndarray:
-            return np.concatenate([[], *(_margins(rows, parameters) for _, rows in examples)])
-
-        def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-            errors, fits = np.zeros(len(targets)), ~calibrates
-            loss, errors[fits] = log_loss(all_margins(parameters)[fits], targets[fits])
-            gradient = penalty * parameters
-            gradient[-1] += errors.sum()
-            for part, features in examples:
-                for rows, own in zip(features, gradient[:-1].reshape(_WEIGHTS_SHAPE)):
-                    pulls = rows.weights * np.repeat(errors[part], rows.columns.lengths)
-                    own += np.bincount(rows.columns.values, pulls, len(own))
-            return loss + penalty * (parameters @ parameters) / 2, gradient
-
-        parameters = minimise(objective, np.prod(_WEIGHTS_SHAPE) + 1)
-        unseen = all_margins(parameters)[calibrates]
-        return cls(parameters, Calibration.fit(unseen, targets[calibrates]))
+        # The features take ten times the sample's size, which an executor spares more easily.
+        gathered = sample.withColumn("digest", F.xxhash64("text")).repartition(1)
+        fitted = map_batches(gathered, partial(_train, penalty), _TRAINED).toArrow()
+        if not len(fitted):
+            return cls(np.zeros(_PARAMETERS), Calibration(1.0, 0.0))
+        calibration = Calibration(fitted["slope"][0].as_py(), fitted["intercept"][0].as_py())
+        return cls(fitted["parameters"][0].values.to_numpy(), calibration)
 
     def measure(self, batch: pa.Array) -> Columns:
         """The rule measures and the calibrated quality of each text."""
