@@ -6,6 +6,7 @@ leave the array. What survives of a sequence is its token count.
 """
 
 import json
+import sys
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,13 +14,17 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from quayside.llm.arrays import KeyTable, Ragged, offsets_of, opens_run
 from quayside.llm.batches import Columns, annotate, slices
 from quayside.llm.texts import text_bytes
 
 # The split into pre-tokens that byte-level vocabularies are trained with.
-PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRE_TOKEN = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 _NO_MERGE = np.iinfo(np.int32).max
 # A larger slice repeats more of its pre-tokens, and each is merged only once.
 _SLICE_BYTES = 4 * 2**20
@@ -31,6 +36,13 @@ def _byte_spellings() -> list[str]:
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
+def _recent_letters() -> frozenset[str]:
+    """The letters and numbers that are newer than the tokenizer library's Unicode tables."""
+    letters = r"[\p{L}\p{N}]+"
+    known = "".join(regex.findall(letters, "".join(map(chr, range(sys.maxunicode + 1)))))
+    return frozenset(Replace(Regex(letters), "").normalize_str(known))
+
+
 def _is_plain_byte_bpe(spec: dict) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -56,6 +68,7 @@ class Vocabulary:
     ranks: KeyTable
     merged_symbols: np.ndarray
     special_tokens: tuple[str, ...]
+    recent_letters: frozenset[str]
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -73,8 +86,16 @@ class Vocabulary:
             KeyTable.of(_pair_keys(rules[:, 0], rules[:, 1]), ranks, _NO_MERGE),
             rules[:, 2].copy(),
             tuple(sorted(specials, key=len, reverse=True)),
+            _recent_letters(),
         )
 
+    def pre_tokens(self, text: str) -> list[str]:
+        """The pieces that no token spans. Letters unknown to the tokenizer split like symbols."""
+        if text.isascii() or self.recent_letters.isdisjoint(text):
+            return PRE_TOKEN.findall(text)
+        masked = "".join("#" if letter in self.recent_letters else letter for letter in text)
+        return [text[piece.start() : piece.end()] for piece in PRE_TOKEN.finditer(masked)]
+
     def merged_lengths(self, sequences: Ragged) -> np.ndarray:
         """The number of tokens in each non-empty byte sequence."""
         result = np.zeros(len(sequences), np.int64)
@@ -110,7 +131,6 @@ class Vocabulary:
 
     def count(self, texts: pa.Array) -> Columns:
         """The bytes and tokens of each text."""
-        pre_tokens = regex.compile(PRE_TOKEN).findall
         specials = regex.compile("|".join(map(regex.escape, self.special_tokens)) or "(?!)")
         chunks, piece_counts, special_counts = [], [], []
         for part in slices(texts):
@@ -118,7 +138,7 @@ class Vocabulary:
             for text in texts[part].to_pylist():
                 stretches, before = specials.split(text or ""), len(pieces)
                 for stretch in stretches:
-                    pieces += pre_tokens(stretch)
+                    pieces += self.pre_tokens(stretch)
                 piece_counts.append(len(pieces) - before)
                 special_counts.append(len(stretches) - 1)
             chunks.append(pa.array(pieces, pa.large_string()))

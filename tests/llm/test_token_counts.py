@@ -1,7 +1,9 @@
 import os
+import sys
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -47,6 +49,12 @@ def test_overlapping_pairs_merge_from_the_left(vocabulary, sizes):
     assert vocabulary.count(pa.array(texts))["n_tokens"].tolist() == [sizes(t)[1] for t in texts]
 
 
+def test_letters_of_every_unicode_version_split_as_in_the_library(vocabulary, sizes):
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = [f"{letter}'s" for letter in letters]
+    assert vocabulary.count(pa.array(texts))["n_tokens"].tolist() == [sizes(t)[1] for t in texts]
+
+
 def test_odd_rows_and_empty_tables(spark, vocabulary, sizes):
     counted = count_tokens(documents(spark, odd_rows()), vocabulary)
     expected = [(doc_id, *sizes(text), "extra") for doc_id, text in odd_rows()]
