@@ -66,6 +66,25 @@ def test_copies_excerpts_and_paraphrases_are_found_among_odd_rows(spark):
     assert flagged.selectExpr("count(*)", "sum(size(matches))").first() == (docs.count(), 8)
 
 
+def test_a_short_question_counts_word_for_word_and_with_its_answer(spark):
+    # The questions are made up for the test.
+    items = [
+        (1, "Which river flows through Vienna?", "Danube"),
+        (2, "Is tin or lead denser?", "lead"),
+    ]
+    planted = [
+        "Which river flows through Vienna? The Danube.",
+        "Which river flows through Vienna? Guess.",
+        "The Danube, which as a river flows right through Vienna.",
+        "Is tin or lead denser?",
+        "Is tin or lead denser? Lead.",
+    ]
+    corpus = [(n, embedded(50 + n, text)) for n, text in enumerate(planted)]
+    docs = documents(spark, corpus + [(n, prose(n, 200)) for n in range(100, 300)])
+    benchmark = table(spark, items, f"{ITEMS}, answer string")
+    assert pairs(flag_contamination(docs, benchmark)) == {(0, 1), (4, 2)}
+
+
 def test_retrieval_recalls_what_checking_all_pairs_finds(spark):
     chance = random.Random(0)
     items = [(n, prose(7000 + n, chance.randint(15, 60))) for n in range(250)]
