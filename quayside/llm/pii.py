@@ -68,7 +68,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """A `surrogate` for each `kind` and `value`, which equals no other surrogate and no value.
 
-    Of several entities that draw the same free surrogate, the smallest value keeps it.
+    Of several entities that draw the same free surrogate, the smallest value keeps it. Known given
+    names swap among themselves instead, so theirs stay distinct but may be another one's value.
     """
     kind, value, store = F.col("kind"), F.col("value"), LoopState("surrogates")
     given = F.try_element_at(kinds.given_name_surrogates(key), value)

@@ -35,6 +35,11 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra"
 # Endings of family names that show gender.
 GENDERED_ENDING = "sk[ia]|ová|[ое]ва?|ина?|ский|ская|ος|ης|ας|ου|η"
+# Words for a street: after its name, before it, before a name and a number, and joined to it.
+ENGLISH_STREETS = "Avenue|Boulevard|Drive|Lane|Road|Street|Ave|Blvd|Rd"
+FRENCH_STREETS = "allée|avenue|boulevard|chemin|impasse|quai|rue"
+SPANISH_STREETS = "Avenida|Calle|Paseo"
+GERMAN_STREETS = "allee|gasse|strasse|straße|weg"
 # The consonants and vowels from which words of each script are made up.
 SOUNDS = {
     "Latin": ("bdfgklmnprstvz", "aeiou"),
@@ -54,6 +59,7 @@ FULL_NAME = (
     rf"({NAME_WORD}(?:{_NEXT_NAME}){{0,2}})"
 )
 
+_STREET_NAME = rf"(?:(?:de la|de los|del|des|de|du) )?{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = r"\p{XDigit}{1,4}"
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
@@ -157,6 +163,16 @@ def _draw_name(value: Column, seed: Column, attempt: int) -> Column:
     return F.concat(_speakable(_widened(stem, attempt), seed), ending)
 
 
+def _draw_street(value: Column, seed: Column, attempt: int) -> Column:
+    """Keeps the word for a street, and gives the house number no leading zero."""
+    leading = rf"(?<=^\d{{0,5}})(?:{FRENCH_STREETS}|{SPANISH_STREETS})"
+    trailing = rf"(?:{ENGLISH_STREETS}|{GERMAN_STREETS})(?=\d*$)"
+    word = F.lit(f"{trailing}|{leading}(?!.*{trailing})".lower())
+    drawn = _speakable(_widened(value, attempt), seed)
+    named = F.overlay(drawn, F.regexp_substr(value, word), F.regexp_instr(value, word))
+    return F.regexp_replace(F.coalesce(named, drawn), r"(?<!\d)0", "1")
+
+
 def _draw_ipv4(value: Column, seed: Column, attempt: int) -> Column:
     """Keeps the digits per octet; failing that takes any address, and at last one of version 6."""
 
@@ -250,6 +266,15 @@ IDENTIFIERS = (
         significant="[A-Z0-9]",
         exact_case=True,
     ),
+    Kind(
+        "street",
+        rf"\d{{1,5}}+ (?:(?:{NAME_WORD} ){{1,3}}(?:{ENGLISH_STREETS})"
+        rf"|(?:{FRENCH_STREETS}) {_STREET_NAME})"
+        rf"|(?:(?:{SPANISH_STREETS}) {_STREET_NAME},?|{NAME_WORD}(?= \d)(?<={GERMAN_STREETS}))"
+        r" \d{1,3}",
+        _draw_street,
+        significant=r"[\p{L}\d]",
+    ),
 )
 # One word of a person's name. Which words those are differs from text to text.
 NAME = Kind("name", NAME_WORD, _draw_name)
