@@ -19,6 +19,8 @@ from quayside.sources.scratch import LoopState, materialize
 
 _ENTITY = ("kind", "value")
 _IDENTIFIER = "|".join(kind.pattern for kind in kinds.IDENTIFIERS)
+# No mention starts with a lower-case word that another word follows. That rules out most words.
+_MENTION_START = kinds.WORD_START + r"(?!\s|\p{Ll}++[,.]?\s\p{L})"
 
 
 def _by_kind(result: Callable[[kinds.Kind], Column | str | bool]) -> Column:
@@ -30,7 +32,7 @@ def _mention_pattern(text: Column) -> Column:
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(kinds.FULL_NAME), 1), " ")
     words = F.array_distinct(F.regexp_extract_all(full_names, F.lit(kinds.NAME_WORD), 0))
     choices = F.concat_ws("|", F.lit(_IDENTIFIER), words)
-    return F.concat(F.lit(f"{kinds.WORD_START}(?:"), choices, F.lit(f"){kinds.WORD_END}"))
+    return F.concat(F.lit(f"{_MENTION_START}(?:"), choices, F.lit(f"){kinds.WORD_END}"))
 
 
 def _interleaved(gaps: Column, fillings: Column) -> Column:
