@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import lookup
 from quayside.operators.ranking import number_rows
 from quayside.operators.splits import flag_earliest
+from quayside.operators.weights import weighted_count, weighted_mean
 
 FEATURES = ("supplier_risk_score", "amount_usd")
 LABEL = "was_delayed"
@@ -40,13 +41,16 @@ def fit_supplier_scores(train: DataFrame) -> DataFrame:
     return (
         train.where(F.col("supplier").isNotNull())
         .groupBy("supplier")
-        .agg(F.count("*").alias("train_rows"), F.avg(LABEL).alias("risk_score"))
+        .agg(
+            weighted_count(train).alias("train_rows"),
+            weighted_mean(train, F.col(LABEL)).alias("risk_score"),
+        )
     )
 
 
 def overall_delay_rate(orders: DataFrame) -> Column:
     """The mean label of `orders`, as a scalar for use in any other table."""
-    return orders.agg(F.avg(LABEL)).scalar()
+    return orders.agg(weighted_mean(orders, F.col(LABEL))).scalar()
 
 
 def with_features(split: DataFrame, scores: DataFrame | None = None) -> DataFrame:
@@ -70,9 +74,9 @@ def with_features(split: DataFrame, scores: DataFrame | None = None) -> DataFram
 def split_profile(split: DataFrame) -> DataFrame:
     """The size, positive rate and date range of both sides of a split."""
     return split.groupBy(split_name()).agg(
-        F.count("*").alias("row_count"),
-        F.sum(LABEL).alias("delayed_rows"),
-        F.avg(LABEL).alias("positive_rate"),
+        weighted_count(split).alias("row_count"),
+        weighted_count(split, F.col(LABEL) == 1).alias("delayed_rows"),
+        weighted_mean(split, F.col(LABEL)).alias("positive_rate"),
         F.min("order_date").alias("first_date"),
         F.max("order_date").alias("last_date"),
     )

@@ -13,6 +13,7 @@ from quayside.ml.metrics import roc_area
 from quayside.ml.scoring import HIGH_RISK_THRESHOLD, DelayModel, served, with_probability
 from quayside.ml.trees import Ensemble
 from quayside.operators.joins import stack
+from quayside.operators.weights import weight, weighted_count
 from quayside.sources.scratch import materialize, scratch_folder
 from quayside.sources.tables import Table
 
@@ -36,7 +37,7 @@ def compare_versions(
     Equal examples are merged once. Each group of versions then scores one row per cell of its own
     thresholds and is forgotten, so neither memory nor the plan grows with the number of versions.
     """
-    merged = examples.groupBy(*latest.features, LABEL).agg(F.count("*").alias("rows"))
+    merged = examples.groupBy(*latest.features, LABEL).agg(weighted_count(examples).alias("rows"))
     latest_flag = (F.col("delay_probability") >= threshold).alias("latest_flag")
     flagged = with_probability(merged, latest).select(*merged.columns, latest_flag)
     weighted = materialize(flagged, "examples")
@@ -98,7 +99,7 @@ def _compare_group(
 
 def loss_curve(examples: DataFrame, ensemble: Ensemble) -> DataFrame:
     """The log loss after each tree. Rows that no tree tells apart are scored as one."""
-    cells = _cells(examples.withColumn("rows", F.lit(1)), [ensemble], LABEL)
+    cells = _cells(examples.withColumn("rows", weight(examples)), [ensemble], LABEL)
     staged = apply_trees(cells, ensemble, Ensemble.staged_margins).select(
         "rows", LABEL, F.posexplode("margins").alias("tree", "margin")
     )

@@ -1,4 +1,7 @@
-"""Exact quality figures for rows that have a `delay_probability` and a `was_delayed` label."""
+"""Exact quality figures for rows that have a `delay_probability` and a `was_delayed` label.
+
+Rows may be weighted, as described in `quayside.operators.weights`.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,6 +12,7 @@ from quayside.functions.dates import month_start
 from quayside.functions.numbers import or_zero, probability_band, share, total
 from quayside.ml.dataset import LABEL
 from quayside.operators.running import earlier_rows
+from quayside.operators.weights import weighted_count, weighted_mean
 
 # A row is predicted delayed above this probability. Alerts use a lower threshold of their own.
 CLASS_CUT = 0.5
@@ -35,8 +39,8 @@ def roc_area(
     so no task sorts more than one block. `sums` are additive aggregates to take in the same pass.
     """
     sums = {
-        "positives": F.count_if(F.col(LABEL) == 1),
-        "negatives": F.count_if(F.col(LABEL) == 0),
+        "positives": weighted_count(scored, F.col(LABEL) == 1),
+        "negatives": weighted_count(scored, F.col(LABEL) == 0),
         **(sums or {}),
     }
     positives, negatives = F.col("positives").cast("double"), F.col("negatives")
@@ -72,8 +76,8 @@ def _wins_across(blocks: Column) -> Column:
 def classification_metrics(scored: DataFrame) -> DataFrame:
     """One row: confusion counts, accuracy, precision and recall at `CLASS_CUT`, and ROC area."""
     alarms = {
-        "true_positives": F.count_if(predicted_delayed() & (F.col(LABEL) == 1)),
-        "false_positives": F.count_if(predicted_delayed() & (F.col(LABEL) == 0)),
+        "true_positives": weighted_count(scored, predicted_delayed() & (F.col(LABEL) == 1)),
+        "false_positives": weighted_count(scored, predicted_delayed() & (F.col(LABEL) == 0)),
     }
     hits, false_alarms = F.col("true_positives"), F.col("false_positives")
     positives, negatives = F.col("positives"), F.col("negatives")
@@ -109,12 +113,13 @@ def threshold_sweep(scored: DataFrame, percents: Sequence[int] = range(5, 100, 5
         flagged = F.col("delay_probability") >= percent / 100
         return F.struct(
             F.lit(percent).alias("threshold_pct"),
-            F.count_if(flagged).alias("flagged_rows"),
-            F.count_if(flagged & delayed).alias("true_positives"),
+            weighted_count(scored, flagged).alias("flagged_rows"),
+            weighted_count(scored, flagged & delayed).alias("true_positives"),
         )
 
     sweep = scored.agg(
-        F.array(*map(counts_at, percents)).alias("counts"), F.count_if(delayed).alias("delayed")
+        F.array(*map(counts_at, percents)).alias("counts"),
+        weighted_count(scored, delayed).alias("delayed"),
     )
     return sweep.select(F.inline("counts"), "delayed").select(
         "threshold_pct",
@@ -129,9 +134,9 @@ def threshold_sweep(scored: DataFrame, percents: Sequence[int] = range(5, 100, 5
 def calibration_table(scored: DataFrame, bands: int = 10) -> DataFrame:
     """Predicted against observed delay rates, per band of probability."""
     return scored.groupBy(probability_band(F.col("delay_probability"), bands).alias("band")).agg(
-        F.count("*").alias("row_count"),
-        F.sum(LABEL).alias("delayed_rows"),
-        F.avg("delay_probability").alias("mean_probability"),
-        F.avg(LABEL).alias("observed_rate"),
-        F.avg(squared_error(F.col("delay_probability"))).alias("brier_score"),
+        weighted_count(scored).alias("row_count"),
+        weighted_count(scored, F.col(LABEL) == 1).alias("delayed_rows"),
+        weighted_mean(scored, F.col("delay_probability")).alias("mean_probability"),
+        weighted_mean(scored, F.col(LABEL)).alias("observed_rate"),
+        weighted_mean(scored, squared_error(F.col("delay_probability"))).alias("brier_score"),
     )

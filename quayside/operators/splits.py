@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.ranking import number_rows
+from quayside.operators.running import totals_before
+from quayside.operators.weights import WEIGHT, weighted_count
 
 
 def flag_earliest(
@@ -17,10 +19,12 @@ def flag_earliest(
     Rows are ordered by the date column `day`, then by `tie_breakers`, all ascending with nulls
     last. One count per calendar day finds the day that holds the cut. Only that day is sorted; all
     other rows are flagged by a comparison. `rows` is scanned repeatedly, so pass a stored table.
+
+    A row with a `WEIGHT` counts that often, and becomes two rows if the cut runs through it.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must lie from 0 to 1, not {fraction}")
-    counts = dict(rows.groupBy(F.unix_date(day)).count().collect())
+    counts = dict(rows.groupBy(F.unix_date(day)).agg(weighted_count(rows)).collect())
     quota = int(sum(counts.values()) * Fraction(str(fraction)))
     for cut in sorted(counts, key=lambda number: (number is None, number)):
         if quota < counts[cut]:
@@ -33,9 +37,20 @@ def flag_earliest(
     on_cut_day = F.col(day).eqNullSafe(cut_day)
     before_cut_day = F.col(day).isNotNull() & (cut_day.isNull() | (F.col(day) < cut_day))
     order = [F.asc_nulls_last(name) for name in (day, *tie_breakers)]
-    divided = number_rows(rows.where(on_cut_day), order, "_number")
+    divided = _divide(number_rows(rows.where(on_cut_day), order, "_number"), day, quota, flag)
+    return rows.where(~on_cut_day).withColumn(flag, before_cut_day).unionByName(divided)
+
+
+def _divide(numbered: DataFrame, day: str, quota: int, flag: str) -> DataFrame:
+    """Flag the first `quota` of one day's numbered rows."""
+    if WEIGHT not in numbered.columns:
+        return numbered.withColumn(flag, F.col("_number") <= quota).drop("_number")
+    block = F.shiftright("_number", 16)
+    placed = totals_before(numbered, [day], "_number", block, {"_before": WEIGHT})
+    early = F.least(F.col(WEIGHT), F.greatest(quota - F.col("_before"), F.lit(0)))
     return (
-        rows.where(~on_cut_day)
-        .withColumn(flag, before_cut_day)
-        .unionByName(divided.withColumn(flag, F.col("_number") <= quota).drop("_number"))
+        placed.withColumn(flag, F.explode(F.lit([True, False])))
+        .withColumn(WEIGHT, F.when(F.col(flag), early).otherwise(F.col(WEIGHT) - early))
+        .where(F.col(WEIGHT) > 0)
+        .drop("_number", "_before")
     )

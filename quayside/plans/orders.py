@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import utc_day
 from quayside.functions.numbers import or_zero, total
 from quayside.operators.joins import lookup, not_matching, splittable_join, stack
+from quayside.operators.weights import WEIGHT
 from quayside.plans.silver import of_type
 from quayside.schemas import ORDER_CREATED, SHIPMENT_DELAYED
 
@@ -52,6 +53,17 @@ def order_level(silver: DataFrame, tenant_scoped: bool = False) -> DataFrame:
     return _labelled(stack([reported, not_matching(orders, reports.select(*keys))]))
 
 
+def weighted_order_level(silver: DataFrame, tenant_scoped: bool = False) -> DataFrame:
+    """`order_level` for counting: an order's reports of equal days are one row with a `WEIGHT`.
+
+    Reports are counted before the join, so a flood of them on one id adds no rows.
+    """
+    keys = _match_keys(tenant_scoped)
+    reports = of_type(silver, SHIPMENT_DELAYED).groupBy(*keys, "delay_days").count()
+    joined = splittable_join(purchase_orders(silver).drop("event_id"), reports, keys, "left")
+    return _labelled(joined.withColumn(WEIGHT, F.coalesce("count", F.lit(1))).drop("count"))
+
+
 def labelled_orders(silver: DataFrame) -> DataFrame:
     """Exactly one row per order event, labelled by its own tenant's longest reported delay."""
     delays = (

@@ -61,6 +61,12 @@ def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.time_split(materialize(order_level(spark, data_dir), "order-level"))
 
 
+def weighted_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`split_orders` with equal pairs as one weighted row, for queries that only count."""
+    weighted = orders.weighted_order_level(clean_events(spark, data_dir, *orders.ORDER_FIELDS))
+    return dataset.time_split(materialize(weighted, "order-level"))
+
+
 def served_model(spark: SparkSession, data_dir: str) -> DelayModel:
     """The latest registered trees with the hand-kept supplier scores."""
     trees = read_input(spark, data_dir, "model_trees")

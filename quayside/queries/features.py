@@ -87,10 +87,10 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, positive rate and date range of the train and test splits."""
-    return dataset.split_profile(common.split_orders(spark, data_dir))
+    return dataset.split_profile(common.weighted_split(spark, data_dir))
 
 
 def supplier_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All suppliers, ranked by their delay rate in the training period."""
-    train = dataset.train_rows(common.split_orders(spark, data_dir))
+    train = dataset.train_rows(common.weighted_split(spark, data_dir))
     return dataset.risk_ranking(dataset.fit_supplier_scores(train))

@@ -19,7 +19,7 @@ def _purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset.holdout_rows(common.split_orders(spark, data_dir))
+    return dataset.holdout_rows(common.weighted_split(spark, data_dir))
 
 
 def _scored_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +123,6 @@ def serving_score_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept supplier scores against the fitted ones, with the requests affected."""
     return evaluation.serving_score_skew(
         read_input(spark, data_dir, "supplier_scores"),
-        dataset.train_rows(common.split_orders(spark, data_dir)),
+        dataset.train_rows(common.weighted_split(spark, data_dir)),
         read_input(spark, data_dir, "scoring_requests"),
     )
