@@ -3,6 +3,7 @@
 import re
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +34,16 @@ def final_plan(result: DataFrame) -> str:
     return plan
 
 
+def _recorded_stages(store, numbers: set[int]):
+    """A full status store forgets skipped stages first, even new ones. They did no work."""
+    for number in numbers:
+        try:
+            yield store.lastStageAttempt(number)
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
+
+
 @contextmanager
 def measured(spark: SparkSession):
     """Yields a dictionary that, after the block, has the rows it read and the bytes it shuffled."""
@@ -42,6 +53,6 @@ def measured(spark: SparkSession):
     core.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first_job, core.dagScheduler().numTotalJobs()))
     numbers = {number for job in jobs if job for number in job.stageIds}
-    stages = [core.statusStore().lastStageAttempt(number) for number in numbers]
+    stages = list(_recorded_stages(core.statusStore(), numbers))
     totals["rows_read"] = sum(stage.inputRecords() for stage in stages)
     totals["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
