@@ -14,8 +14,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from tokenizers import Regex
-from tokenizers.normalizers import Replace
 
 from quayside.llm.arrays import KeyTable, Ragged, offsets_of, opens_run
 from quayside.llm.batches import Columns, annotate, slices
@@ -38,6 +36,10 @@ def _byte_spellings() -> list[str]:
 
 def _recent_letters() -> frozenset[str]:
     """The letters and numbers that are newer than the tokenizer library's Unicode tables."""
+    # Imported here, because this code travels to executors that may lack the library.
+    from tokenizers import Regex
+    from tokenizers.normalizers import Replace
+
     letters = r"[\p{L}\p{N}]+"
     known = "".join(regex.findall(letters, "".join(map(chr, range(sys.maxunicode + 1)))))
     return frozenset(Replace(Regex(letters), "").normalize_str(known))
