@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -96,6 +97,24 @@ def test_retrieval_recalls_what_checking_all_pairs_finds(spark):
     assert retrieved <= everything and len(retrieved) >= 0.98 * len(everything)
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+def test_a_short_item_is_found_though_a_third_of_the_rows_quote_it(spark, edits):
+    items = [(n, prose(7000 + n, 15)) for n in range(200)]
+    quote = edited(items[0][1], 1, edits)
+    docs = documents(spark, [(n, embedded(n, "" if n % 3 else quote)) for n in range(1_500)])
+    found = pairs(flag_contamination(docs, table(spark, items, ITEMS)))
+    assert found == {(n, 0) for n in range(0, 1_500, 3)}
+
+
+def test_word_for_word_copies_need_no_cosine(spark):
+    items = [(n, prose(7000 + n, n), "Forty-two") for n in (3, 7, 8, 15, 33, 90)]
+    quotes = dict(enumerate(items * 20))
+    corpus = [(n, embedded(n, f"{text} {answer}")) for n, (_, text, answer) in quotes.items()]
+    benchmark = table(spark, items, f"{ITEMS}, answer string")
+    flagged = flag_contamination(documents(spark, corpus), benchmark, Retrieval(min_cosine=np.inf))
+    assert pairs(flagged) == {(n, item[0]) for n, item in quotes.items()}
+
+
 def test_empty_tables_flag_nothing(spark):
     assert not pairs(flag_contamination(documents(spark, odd_rows()), table(spark, [], ITEMS)))
     benchmark = table(spark, [(1, prose(1, 20))], ITEMS)
