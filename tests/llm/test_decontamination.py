@@ -115,6 +115,17 @@ def test_word_for_word_copies_need_no_cosine(spark):
     assert pairs(flagged) == {(n, item[0]) for n, item in quotes.items()}
 
 
+def test_thirteen_words_in_a_row_match_anywhere_in_a_long_item(spark):
+    words = [f"term{n}" for n in range(100)]
+    excerpts = [words[n : n + 13] for n in range(88)]
+    shorter = [words[n : n + 12] for n in range(80)]
+    broken = [[*words[n : n + 9], "gap", *words[n + 9 : n + 13]] for n in range(80)]
+    corpus = [(n, embedded(n, " ".join(run))) for n, run in enumerate(excerpts + shorter + broken)]
+    benchmark = table(spark, [(1, " ".join(words))], ITEMS)
+    found = pairs(flag_contamination(documents(spark, corpus), benchmark))
+    assert found == {(n, 1) for n in range(len(excerpts))}
+
+
 def test_empty_tables_flag_nothing(spark):
     assert not pairs(flag_contamination(documents(spark, odd_rows()), table(spark, [], ITEMS)))
     benchmark = table(spark, [(1, prose(1, 20))], ITEMS)
