@@ -3,44 +3,97 @@
 Every term's posting list is cut at the same borders into blocks of vectors, and each block records
 its largest weight. Those maxima bound a query's similarity to all vectors of a block, so blocks
 that cannot beat the neighbours found so far are never read.
+
+Only the longest lists are worth cutting. The others are read whole, and their exact products enter
+both the bounds and the similarities, so the index grows with the postings, not the vocabulary.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from quayside.llm.arrays import SparseRows
+from quayside.llm.arrays import Ragged, SparseRows, offsets_of, opens_run, ranges
 
 BLOCK = 64
-_BLOCKS_AT_ONCE = 16
+_LONG_LISTS = 768
+_QUERIES_AT_ONCE = 128
 _LAST_ROW = 2**32 - 1
 
 
+def _only(vectors: SparseRows, wanted: np.ndarray) -> SparseRows:
+    return SparseRows(vectors.columns.where(wanted), vectors.weights[wanted])
+
+
+@dataclass(frozen=True)
+class _Queries:
+    """Some `rows` of queries: their weights for the long lists, their products over the short."""
+
+    weights: np.ndarray
+    products: np.ndarray
+    rows: np.ndarray
+
+
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Row `term * blocks + block` of `postings` has that term's weights inside that block."""
+    """Row `block` of `tiles` has that block of the long lists, in `BLOCK` columns for each.
 
-    postings: SparseRows
+    `places` numbers the terms with long lists. The others have -1 there, and a row in `postings`.
+    """
+
+    places: np.ndarray
+    tiles: SparseRows
     maxima: np.ndarray
+    postings: SparseRows
 
     @classmethod
     def of(cls, vectors: SparseRows, terms: int) -> "BlockMaxIndex":
         """Index vectors with positive weights. Bounds are tighter if similar ones are adjacent."""
-        blocks, rows = -(-len(vectors) // BLOCK), vectors.columns.owners
-        cells = vectors.columns.holding(vectors.columns.values * np.int64(blocks) + rows // BLOCK)
-        postings = SparseRows(cells, vectors.weights).transposed(terms * blocks)
-        maxima = np.zeros(terms * blocks, np.float32)
-        np.maximum.at(maxima, cells.values, vectors.weights)
-        return cls(postings, maxima.reshape(terms, blocks))
-
-    def _similarities(self, queries: SparseRows, blocks: np.ndarray) -> np.ndarray:
+        lengths = np.bincount(vectors.columns.values, minlength=terms)
+        longest = np.argsort(-lengths, kind="stable")[:_LONG_LISTS]
+        places = np.full(terms, -1, np.int32)
+        places[longest] = np.arange(len(longest))
+        is_long = places[vectors.columns.values] >= 0
+        short = _only(vectors, ~is_long).transposed(terms)
+        rows = short.columns.holding(short.columns.values.astype(np.min_scalar_type(len(vectors))))
+        short = SparseRows(rows, short.weights)
+
+        long = _only(vectors, is_long)
+        lists, (blocks, slots) = places[long.columns.values], np.divmod(long.columns.owners, BLOCK)
+        sizes = np.bincount(blocks, minlength=-(-len(vectors) // BLOCK))
+        cells = (lists * BLOCK + slots).astype(np.min_scalar_type(_LONG_LISTS * BLOCK))
+        maxima = np.zeros((len(longest), len(sizes)), np.float32)
+        np.maximum.at(maxima, (lists, blocks), long.weights)
+        tiles = SparseRows(Ragged(cells, offsets_of(sizes)), long.weights)
+        return cls(places, tiles, maxima, short)
+
+    def _tile(self, block: int) -> np.ndarray:
+        cells, tile = self.tiles.columns, np.zeros(len(self.maxima) * BLOCK)
+        tile[cells.row(block)] = cells.holding(self.tiles.weights).row(block)
+        return tile.reshape(-1, BLOCK)
+
+    def _prepare(self, queries: SparseRows) -> _Queries:
+        places = self.places[queries.columns.values]
+        long, short = _only(queries, places >= 0), _only(queries, places < 0)
+        weights = np.zeros((len(queries), len(self.maxima)))
+        weights[long.columns.owners, places[places >= 0]] = long.weights
+        products = np.empty((len(queries), len(self.tiles), BLOCK))
+        factors = short.columns.holding(short.weights.astype(np.float64))
+        lists = self.postings.columns
+        for row, totals in enumerate(products):
+            terms = short.columns.row(row)
+            lengths = lists.offsets[terms + 1] - lists.offsets[terms]
+            entries = ranges(lists.offsets[terms], lengths)
+            parts = np.repeat(factors.row(row), lengths) * self.postings.weights.take(entries)
+            totals.ravel()[:] = np.bincount(lists.values.take(entries), parts, totals.size)
+        return _Queries(weights, products, np.arange(len(queries)))
+
+    def _similarities(self, queries: _Queries, blocks: np.ndarray) -> np.ndarray:
         """The dot products of each query with all vectors of its own block."""
-        owners, terms = queries.columns.owners, queries.columns.values.astype(np.int64)
-        lists = self.postings.take(terms * self.maxima.shape[1] + blocks[owners])
-        lengths = lists.columns.lengths
-        slots = np.repeat(owners * BLOCK, lengths) + lists.columns.values % BLOCK
-        products = np.repeat(queries.weights, lengths) * lists.weights
-        return np.bincount(slots, products, len(queries) * BLOCK).reshape(-1, BLOCK)
+        products = queries.products[queries.rows, blocks]
+        order = np.argsort(blocks, kind="stable")
+        for own in np.split(order, np.flatnonzero(opens_run(blocks[order])))[1:]:
+            products[own] += queries.weights[queries.rows[own]] @ self._tile(blocks[own[0]])
+        return products
 
     def nearest(self, queries: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The row numbers and dot products of each query's `count` best vectors, best first.
@@ -48,18 +101,24 @@ class BlockMaxIndex:
         Places that no vector with a common term fills have the row -1 and the product 0. Ties are
         settled by the index and the query alone, never by the other queries.
         """
-        bounds = queries.times(self.maxima)
+        portions = np.array_split(np.arange(len(queries)), 1 + len(queries) // _QUERIES_AT_ONCE)
+        found = (self._search(self._prepare(queries.take(rows)), count) for rows in portions)
+        rows, products = map(np.concatenate, zip(*found))
+        return rows, products
+
+    def _search(self, queries: _Queries, count: int) -> tuple[np.ndarray, np.ndarray]:
+        bounds = (queries.weights @ self.maxima + queries.products.max(axis=2)).astype(np.float32)
         visits = np.argsort(-bounds, axis=1, kind="stable")
         bounds = np.take_along_axis(bounds, visits, axis=1).view(np.int32)
         # Positive floats sort like their bits, so one integer orders by product and then by row.
-        best = np.zeros((len(queries), count), np.int64)
-        active, done = np.arange(len(queries)), 0
+        best = np.zeros((len(bounds), count), np.int64)
+        active, done = queries.rows, 0
         while done < visits.shape[1] and len(active):
-            turn = slice(done, done + min(done + 1, _BLOCKS_AT_ONCE))
+            turn = slice(done, 8 * done + 1)
             promising = bounds[active, turn] > best[active, :1] >> 32
             active, promising = active[promising[:, 0]], promising[promising[:, 0]]
             askers, blocks = active[np.nonzero(promising)[0]], visits[active, turn][promising]
-            products = self._similarities(queries.take(askers), blocks).astype(np.float32)
+            products = self._similarities(replace(queries, rows=askers), blocks).astype(np.float32)
             rows = blocks[:, None] * BLOCK + np.arange(BLOCK)
             found = np.zeros((*promising.shape, BLOCK), np.int64)
             found[promising] = products.view(np.int32).astype(np.int64) << 32 | _LAST_ROW - rows

@@ -1,8 +1,9 @@
 """Toxicity scores from the votes of a text's nearest labelled examples, which are its evidence.
 
-Over all words, the nearest texts are those on the same topic, toxic or not. So the TF-IDF space
-gives a dimension only to words that the labels tie to toxicity, and pools all others in one more.
-Two texts are then close if they use the same telling words about as densely.
+Over all words, the nearest texts are those on the same topic, toxic or not. So every word of the
+examples has its own TF-IDF dimension, weighed by how firmly the labels tie it to toxicity. Two more
+hold a text's length and the joint weight of its words. Two texts are then close if they use telling
+words about as densely, and closest if those are the same.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import batches
-from quayside.llm.arrays import KeyTable, SparseRows, offsets_of
+from quayside.llm.arrays import KeyTable, Ragged, SparseRows, offsets_of
 from quayside.llm.block_max import BlockMaxIndex
 from quayside.llm.columns import valid_text
 from quayside.llm.counts import count_keys
@@ -25,6 +26,8 @@ from quayside.sources.scratch import materialize
 EVIDENCE = 3
 # The likelihood-ratio statistic that an unrelated word exceeds once in 10,000 times.
 _SIGNIFICANT = 15.1
+# What a word weighs without any evidence, so that it still tells otherwise equal examples apart.
+_LEAST_WEIGHT = 0.004
 # A vote weighs similarity / (distance + _SOFTENING), and the base rate has _PRIOR_VOTE.
 _SOFTENING = 0.05
 _PRIOR_VOTE = 0.5
@@ -34,15 +37,20 @@ _SCORED = "score double, evidence array<struct<doc_id:long,similarity:double,lab
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The column of each telling word, with 0 for all others, and each column's IDF."""
+    """The column of each word of the examples, and each column's weight.
+
+    Column 0 counts all words of a text, also those that no example has. A last column holds the
+    norm of all word columns; without it, texts with different insults would be no closer to each
+    other than to a clean one.
+    """
 
     columns: KeyTable
-    idf: np.ndarray
+    weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, terms: np.ndarray) -> "TermSpace":
-        """Weigh the terms by their document frequencies in all of `docs`."""
-        columns = KeyTable.of(terms, np.arange(1, len(terms) + 1), 0)
+    def fit(cls, docs: DataFrame, terms: np.ndarray, evidence: np.ndarray) -> "TermSpace":
+        """Weigh the terms by their `evidence` and their document frequencies in all of `docs`."""
+        columns = KeyTable.of(terms, np.arange(1, len(terms) + 1, dtype=np.int32), 0)
 
         def present(texts: pa.Array) -> np.ndarray:
             return _term_counts(columns, texts).columns.values.astype(np.int64)
@@ -50,13 +58,21 @@ class TermSpace:
         texts = docs.select(valid_text(), F.lit(False).alias("marked"))
         counts, frequencies = count_keys(texts, present).toArrow(), np.ones(len(terms) + 1)
         frequencies[counts["key"].to_numpy()] += counts["n_all"].to_numpy()
-        return cls(columns, np.log1p((1 + docs.count()) / frequencies).astype(np.float32))
+        weights = np.log1p((1 + docs.count()) / frequencies)
+        # Cubed, as the many rare words that meet one toxic example by chance would else prevail.
+        odds = _LEAST_WEIGHT + (evidence / _SIGNIFICANT) ** 3
+        weights[1:] *= odds / (1 + odds)
+        return cls(columns, weights.astype(np.float32))
 
     def vectors(self, texts: pa.Array) -> SparseRows:
         """The unit TF-IDF vector of each text, with square roots of the term frequencies."""
         counts = _term_counts(self.columns, texts)
-        weights = np.sqrt(counts.weights) * self.idf[counts.columns.values]
-        return SparseRows(counts.columns, weights).normalised()
+        weights = np.sqrt(counts.weights) * self.weights[counts.columns.values]
+        joint = np.sqrt(counts.columns.holding(weights**2 * (counts.columns.values > 0)).sums())
+        ends = counts.columns.offsets[1:][joint > 0]
+        columns = np.insert(counts.columns.values, ends, len(self.weights))
+        entries = Ragged(columns, counts.columns.offsets + offsets_of(joint > 0))
+        return SparseRows(entries, np.insert(weights, ends, joint[joint > 0])).normalised()
 
     def as_lists(self, texts: pa.Array) -> batches.Columns:
         """The same as two list columns."""
@@ -67,11 +83,14 @@ class TermSpace:
 
 def _term_counts(columns: KeyTable, texts: pa.Array) -> SparseRows:
     terms = term_hashes(texts)
-    return SparseRows.counting(terms.holding(columns.get(terms.values)))
+    own = columns.get(terms.values)
+    known = terms.holding(own).where(own > 0)
+    with_length = np.insert(known.values, np.repeat(known.offsets[:-1], terms.lengths), 0)
+    return SparseRows.counting(Ragged(with_length, known.offsets + terms.offsets))
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The words that are most significantly more common in toxic texts than in others."""
+def _term_evidence(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All words, and the likelihood-ratio statistic of each one's excess in toxic texts, or 0."""
     marked = sample.withColumn("marked", F.col("label") >= 0.5)
     counts = count_keys(marked, lambda texts: term_hashes(texts).as_sets().values)
     counts = materialize(counts, "term-counts")
@@ -83,9 +102,9 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
         return F.coalesce(2 * seen * F.log(F.try_divide(seen, usual)), F.lit(0.0))
 
     evidence = surprise(toxic, expected) + surprise(both - toxic, both - expected)
-    telling = counts.where((toxic > expected) & (evidence > _SIGNIFICANT))
-    best = telling.orderBy(evidence.desc(), "key").limit(max_terms)
-    return best.toArrow()["key"].to_numpy().view(np.uint64)
+    evidence = F.when(toxic > expected, evidence).otherwise(0.0).alias("evidence")
+    words = counts.select("key", evidence).toArrow().sort_by("key")
+    return words["key"].to_numpy().view(np.uint64), words["evidence"].to_numpy()
 
 
 def _log_odds(labels: np.ndarray, rows: np.ndarray, similarities: np.ndarray) -> np.ndarray:
@@ -115,27 +134,26 @@ class ToxicityModel:
         neighbours: int = 15,
         max_examples: int = 20_000,
         max_bytes: int = 128 * 2**20,
-        max_terms: int = 4_096,
     ) -> "ToxicityModel":
         """Index a `labelled_sample` of at most `max_examples` texts and `max_bytes` bytes.
 
-        Those bounds and `max_terms`, the number of telling words, bound the model, which is
-        broadcast. Votes are calibrated on examples that are left out of their own neighbours.
+        Those also bound the vocabulary and so the model, which is broadcast. Votes are calibrated
+        on examples that are left out of their own neighbours.
         """
         sample = labelled_sample(docs, labels, label, max_examples, max_bytes)
         sample = materialize(sample.withColumn("digest", F.xxhash64("text")), "sample")
-        space = TermSpace.fit(docs, _telling_terms(sample, max_terms))
+        space = TermSpace.fit(docs, *_term_evidence(sample))
         listed = batches.annotate(
             sample, "text", space.as_lists, "terms array<int>, weights array<float>"
         )
-        # Examples with the same leading term and a similar density share blocks.
-        order = F.get("terms", 1), F.get("weights", 0), "digest"
-        examples = materialize(listed.drop("text"), "examples").orderBy(*order).toArrow()
+        # Examples with a similar density of telling words share blocks.
+        examples = listed.drop("text").withColumn("length_weight", F.get("weights", 0)).toArrow()
+        examples = examples.sort_by([("length_weight", "ascending"), ("digest", "ascending")])
         terms, weights = (
             batches.from_lists(examples[name].combine_chunks()) for name in ("terms", "weights")
         )
         vectors, targets = SparseRows(terms, weights.values), examples["label"].to_numpy()
-        index = BlockMaxIndex.of(vectors, len(space.idf))
+        index = BlockMaxIndex.of(vectors, len(space.weights) + 1)
         votes = np.append(targets, (targets.sum() + 1) / (len(targets) + 2))
 
         probes = np.arange(0, len(targets), 1 + len(targets) // _CALIBRATION_ROWS)

@@ -27,6 +27,18 @@ def test_the_index_finds_the_same_neighbours_as_all_products(size):
     assert np.allclose(products, np.take_along_axis(everything, rows, axis=1))
 
 
+def test_the_index_is_exact_over_long_and_short_posting_lists():
+    chance, shares = np.random.default_rng(0), 8 / np.arange(8, 3_008)
+    stored, asked = (
+        chance.random((n, 3_000)) * (chance.random((n, 3_000)) < shares) for n in (1_000, 300)
+    )
+    index, everything = BlockMaxIndex.of(sparse(stored), 3_000), asked @ stored.T
+    rows, products = index.nearest(sparse(asked), 7)
+    assert np.allclose(products, -np.sort(-everything, axis=1)[:, :7])
+    assert np.allclose(products, np.take_along_axis(everything, rows, axis=1))
+    assert np.array_equal(index.nearest(sparse(asked[:1]), 7), (rows[:1], products[:1]))
+
+
 def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     read, original = [], BlockMaxIndex._similarities
 
@@ -55,6 +67,19 @@ def test_votes_follow_the_telling_words_on_odd_rows(spark):
     assert (by_id[9001]["score"], by_id[9001]["evidence"]) == (41 / 203, [])
 
 
+def test_words_with_few_or_no_toxic_examples_still_choose_the_neighbours(spark):
+    # "Grox" and "blarn" are insults made up for the test.
+    insults = [" grox" * 4] * 30 + [" blarn" * 4] * 3 + [""] * 167
+    corpus = [(n, prose(n, 60) + insult) for n, insult in enumerate(insults)]
+    labels = table(spark, [(n, int(bool(insult))) for n, insult in enumerate(insults)], LABELS)
+    docs = documents(spark, [*corpus, (500, prose(500, 60) + " blarn" * 4)])
+    scored = records(score_toxicity(docs, ToxicityModel.fit(docs, labels)))
+    by_id = {row["doc_id"]: row for row in scored}
+    assert {example["doc_id"] for example in by_id[500]["evidence"]} == {30, 31, 32}
+    assert by_id[500]["score"] > 10 * max(by_id[n]["score"] for n in range(33, 200))
+    assert all(by_id[n]["evidence"][0]["doc_id"] == n for n in range(200))
+
+
 def test_without_examples_every_score_is_a_half(spark):
     model = ToxicityModel.fit(documents(spark, []), table(spark, [], LABELS))
     assert score_toxicity(documents(spark, [(1, "any")]), model).first().score == 0.5
