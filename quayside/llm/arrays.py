@@ -36,6 +36,21 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The order of 64-bit keys that are not negative.
+
+    Short keys leave room for their own index, and sorting numbers is faster than sorting indices.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)) >> 63 - bits:
+        return np.argsort(keys)
+    numbered = keys.view(np.int64) << bits
+    numbered |= np.arange(len(keys))
+    numbered.sort()
+    numbered &= 2**bits - 1
+    return numbered
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether each position below `size` lies in any of the half-open intervals."""
     steps = np.zeros(size + 1, np.int32)

@@ -23,23 +23,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm import batches
-from quayside.llm.arrays import GOLDEN, Ragged, covered, mix, offsets_of, opens_run, ranges
+from quayside.llm import batches, parcels
+from quayside.llm.arrays import Ragged, offsets_of, opens_run, ranges, sort_order
 from quayside.llm.columns import valid_text
-from quayside.llm.texts import eight_bytes, text_bytes, true_runs
-from quayside.operators.joins import lookup, matching, not_matching, stack
+from quayside.llm.texts import Spans, eight_bytes, span_hashes, text_bytes, true_runs
+from quayside.operators.joins import flag_matching, lookup, stack
 from quayside.sources.scratch import freeing_shuffles, materialize
 
 # The checksum tells apart different texts that share an id or have none.
-_DOCUMENT = ("doc_id", "checksum")
+_DOCUMENT = ("document", "checksum")
 _PLACE = (*_DOCUMENT, "start")
-_PLACED = "doc_id long, checksum long, start long"
-_RUNS = f"{_PLACED}, copies long, anchor long, run long"
-_PIECES = f"{_PLACED}, copies long, anchor long, data binary"
+# Copies of a fragment are counted up to two, which is enough to make all its windows repeated.
+_FRAGMENT = (*_PLACE, "copies")
+_PLACED = "document long, checksum long, start long, copies long"
+_RUN = np.dtype([(name, np.int64) for name in ("anchor", *_FRAGMENT, "run")])
+_NOTABLE = f"{_PLACED}, anchor long, unique array<long>"
+_PIECES = f"{_PLACED}, anchor long, data binary"
+_JUDGED = f"{_PLACED}, run long, data binary"
 _CUT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept_bytes binary"
 # A run of windows is one number: its first position in the document, then its length less one.
 _RUN_BITS = 8
-_PIECES_AT_ONCE = 256
+_PIECES_AT_ONCE = 1024
+_WINDOWS_AT_ONCE = 2**15
 
 
 def refine_buckets(pieces: Ragged, depth: int) -> np.ndarray:
@@ -50,42 +55,54 @@ def refine_buckets(pieces: Ragged, depth: int) -> np.ndarray:
     and updates them in place. The next step reuses them, and so looks twice as far.
     """
     room = np.repeat(pieces.offsets[1:], pieces.lengths) - np.arange(len(pieces.values))
-    pointers = np.zeros(len(room), np.int64)
+    pointers = np.zeros(len(room), np.int32)
     depths = [depth]
     while depths[0] > 8:
         depths.insert(0, (depths[0] + 1) // 2)
     suffixes = np.flatnonzero(room >= depths[0])
     keys = eight_bytes(pieces.values)[suffixes].byteswap() >> 8 * (8 - depths[0])
     for reached, wanted in zip(depths, [*depths[1:], depth]):
-        order = np.argsort(keys)
+        order = sort_order(keys)
         opens = opens_run(keys[order])
         shared = ~(opens & np.roll(opens, -1))
-        suffixes = suffixes[order[shared]]
         pointers[:] = 0
-        pointers[suffixes] = np.cumsum(opens[shared])
-        offset = wanted - reached
-        suffixes = suffixes[room[suffixes] >= wanted]
-        suffixes = suffixes[pointers[suffixes + offset] > 0]
-        keys = pointers[suffixes] << 32 | pointers[suffixes + offset]
+        pointers[suffixes.take(order)] = np.cumsum(opens, dtype=np.int32) * shared
+        later = np.roll(pointers, reached - wanted)
+        suffixes = np.flatnonzero((pointers > 0) & (later > 0) & (room >= wanted))
+        keys = pointers.take(suffixes) * np.int64(len(order) + 1) + later.take(suffixes)
     return suffixes
 
 
 def _anchors(data: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the position of the anchor of the window that starts at each position."""
-    width = min(gram, 8)
-    padded = np.concatenate([data, np.zeros(window, np.uint8)])
-    hashes = mix(eight_bytes(padded) & (256**width - 1))
-    while width < gram:
-        step = min(width, gram - width)
-        hashes, width = hashes[:-step] * GOLDEN + hashes[step:], width + step
-        hashes ^= hashes >> 29
-    # Half of each hash gives way to its position, so a minimum says where it first occurs.
-    lowest = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
-    while width < window:
-        step = min(width - gram + 1, window - width)
-        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
-    positions = (lowest[: len(data)] & 2**32 - 1).view(np.int64)
-    return hashes.take(positions).view(np.int64), positions
+    """The windows whose anchor is not that of the window before, and that anchor's position."""
+    kind, half = (np.uint32, 16) if _WINDOWS_AT_ONCE + window <= 2**16 else (np.uint64, 32)
+    factor, changes, positions = 0x9E3779B97F4A7C15, [np.zeros(0, int)], [np.zeros(0, int)]
+    for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
+        hashes, width = data[first : first + _WINDOWS_AT_ONCE + window - 1].astype(kind), 1
+        hashes *= factor % 4**half
+        while width < gram:
+            step = min(width, gram - width)
+            hashes = hashes[:-step] * pow(factor, step, 4**half) + hashes[step:]
+            width += step
+        # Half of each hash gives way to its position, so a minimum says where it first occurs.
+        lowest = hashes >> half << half | np.arange(len(hashes), dtype=kind)
+        while width < window:
+            step = min(width - gram + 1, window - width)
+            lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+        changed = np.flatnonzero(opens_run(lowest))
+        changes.append(first + changed)
+        positions.append(first + (lowest[changed] % 2**half).astype(np.int64))
+    changes, positions = np.concatenate(changes), np.concatenate(positions)
+    moved = opens_run(positions)
+    return changes[moved], positions[moved]
+
+
+def _short_runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of windows cut to the length that a run can have, and the stretch of each part."""
+    cuts = ((ends - starts - 1) >> _RUN_BITS) + 1
+    stretches = np.repeat(np.arange(len(cuts)), cuts)
+    firsts = starts[stretches] + (ranges(0, cuts) << _RUN_BITS)
+    return firsts, np.minimum(ends[stretches], firsts + 2**_RUN_BITS), stretches
 
 
 @dataclass(frozen=True)
@@ -104,113 +121,206 @@ class _Fragments:
         """What turns a position in the batch into one in the document, for each fragment."""
         return self.rows["start"].to_numpy() - self.data.offsets[:-1]
 
-    def open_windows(self) -> np.ndarray:
-        """Whether a window starts at each position, outside the runs listed as `unique`."""
+    def outside(self, *intervals: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends of the stretches of each fragment that lie in no interval."""
+        starts, ends = (np.sort(np.hstack([self.data.offsets, *side])) for side in zip(*intervals))
+        gaps = np.flatnonzero(ends[:-1] < starts[1:])
+        return ends[gaps], starts[gaps + 1]
+
+    def open_windows(self, *closed: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches where windows start, outside `closed` and the runs listed as `unique`."""
         ends = self.data.offsets[1:]
-        starts = np.maximum(ends - self.window + 1, self.data.offsets[:-1])
+        closed += ((np.maximum(ends - self.window + 1, self.data.offsets[:-1]), ends),)
         if "unique" in self.rows.column_names:
             runs = batches.from_lists(self.rows["unique"])
             firsts = (runs.values >> _RUN_BITS) - self._shifts()[runs.owners]
-            starts = np.concatenate([starts, firsts])
-            ends = np.concatenate([ends, firsts + runs.values % 2**_RUN_BITS + 1])
-        return ~covered(len(self.data.values), starts, ends)
-
-    def runs(self, windows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first position and length of each run of flagged windows with equal keys."""
-        borders = np.concatenate([self.data.offsets, np.flatnonzero(opens_run(keys))])
-        spans = true_runs(Ragged(windows, np.sort(borders)))
-        cuts = ((spans.ends - spans.starts - 1) >> _RUN_BITS) + 1
-        firsts = np.repeat(spans.starts, cuts) + (ranges(0, cuts) << _RUN_BITS)
-        return firsts, np.minimum(np.repeat(spans.ends, cuts) - firsts, 2**_RUN_BITS)
-
-    def describe(self, firsts: np.ndarray, lengths: np.ndarray) -> dict:
+            closed += ((firsts, firsts + runs.values % 2**_RUN_BITS + 1),)
+        return self.outside(*closed)
+
+    def runs(self, gram: int) -> tuple[np.ndarray, ...]:
+        """Each run of windows with equal anchors: start, end, anchor, and whether that recurs."""
+        starts, ends = self.open_windows()
+        changes, positions = _anchors(self.data.values, gram, self.window)
+        firsts = np.sort(np.concatenate([starts, changes]))
+        stretches = np.searchsorted(ends, firsts, "right")
+        inside = opens_run(firsts) & (np.searchsorted(starts, firsts, "right") > stretches)
+        firsts, ends = firsts[inside], ends[stretches[inside]]
+        positions = positions[np.searchsorted(changes, firsts, "right") - 1]
+        grams = Spans(positions, positions + gram, np.searchsorted(firsts, self.data.offsets))
+        anchors = span_hashes(self.data, grams).values.view(np.int64)
+        opens = opens_run(anchors) | opens_run(ends)
+        firsts, ends = firsts[opens], ends[opens]
+        ends[:-1] = np.minimum(ends[:-1], firsts[1:])
+        firsts, ends, whole = _short_runs(firsts, ends)
+        return firsts, ends, anchors[opens][whole], ~np.roll(opens, -1)[opens][whole]
+
+    def describe(self, starts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
         """Each run in the coordinates of its document, with the place of its fragment."""
-        owners = np.searchsorted(self.data.offsets, firsts, "right") - 1
-        columns = {name: self.rows[name].take(owners) for name in (*_PLACE, "copies")}
-        return columns | {"run": (firsts + self._shifts()[owners]) << _RUN_BITS | lengths - 1}
-
-
-def _list_runs(window: int, gram: int, rows: pa.RecordBatch) -> batches.Columns:
-    """The runs of windows that have equal anchors."""
-    fragments = _Fragments.of(rows, window)
-    anchors, positions = _anchors(fragments.data.values, gram, window)
-    firsts, lengths = fragments.runs(fragments.open_windows(), anchors)
-    runs = fragments.describe(firsts, lengths)
-    # In periodic text the anchor recurs inside its own run, whose windows may then be equal.
-    recurs = positions[firsts] != positions[firsts + lengths - 1]
-    return runs | {"anchor": anchors[firsts], "copies": runs["copies"].to_numpy() + recurs}
-
-
-def _cut_pieces(window: int, gram: int, rows: pa.RecordBatch) -> batches.Columns:
+        columns, firsts = self._locate(starts)
+        return columns | {"run": firsts << _RUN_BITS | ends - starts - 1}
+
+    def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+        """Stretches of windows as fragments of their own."""
+        columns, firsts = self._locate(starts)
+        data = self.between(starts, ends + self.window - 1)
+        return pa.record_batch(columns | {"start": firsts, "data": data})
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The bytes of each interval."""
+        data = self.data.values.tobytes()
+        return pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+
+    def _locate(self, starts: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        owners = np.searchsorted(self.data.offsets, starts, "right") - 1
+        columns = {name: self.rows[name].to_numpy()[owners] for name in _FRAGMENT}
+        return columns, starts + self._shifts()[owners]
+
+
+def _one_per_anchor(runs: np.ndarray) -> np.ndarray:
+    """One run of each anchor, with the copies of all."""
+    order = np.argsort(runs["anchor"])
+    firsts = np.flatnonzero(opens_run(runs["anchor"][order]))
+    combined = runs.take(order[firsts])
+    combined["copies"] = np.add.reduceat(runs["copies"][order], firsts)
+    return combined
+
+
+def _list_runs(
+    window: int, gram: int, lanes: int, parts: Iterator[pa.RecordBatch]
+) -> Iterator[batches.Columns]:
+    """The runs of windows that have equal anchors, in parcels by anchor."""
+
+    def listed(rows: pa.RecordBatch) -> np.ndarray:
+        fragments = _Fragments.of(rows, window)
+        starts, ends, anchors, recurs = fragments.runs(gram)
+        runs = np.empty(len(starts), _RUN)
+        for name, values in (fragments.describe(starts, ends) | {"anchor": anchors}).items():
+            runs[name] = values
+        # In periodic text the anchor recurs inside its own run, whose windows may then be equal.
+        runs["copies"] += recurs
+        return runs
+
+    sliced = (rows[part] for rows in parts for part in batches.slices(rows["data"]))
+    for runs in map(_one_per_anchor, parcels.gathered(map(listed, sliced))):
+        yield parcels.pack(runs, runs["anchor"], lanes)
+
+
+def _pick_notable(
+    bucket_size: int, lanes: int, parts: Iterator[np.ndarray]
+) -> Iterator[batches.Columns]:
+    """The runs that are alone with their anchor, and one of each crowded anchor, by document."""
+    for runs in parcels.gathered(map(_one_per_anchor, parts)):
+        alone = runs["copies"] == 1
+        runs["anchor"][alone] = 0
+        runs = runs.compress(alone | (runs["copies"] > bucket_size))
+        yield parcels.pack(runs, runs["checksum"], lanes)
+
+
+def _list_notable(parts: Iterator[np.ndarray]) -> Iterator[batches.Columns]:
+    """Each fragment's list of lone runs, and a row for each crowded anchor."""
+    names = (*_FRAGMENT, "anchor")
+    for runs in parts:
+        runs = runs.take(np.lexsort([runs[name] for name in names]))
+        firsts = np.flatnonzero(np.any([opens_run(runs[name]) for name in names], axis=0))
+        lists = batches.to_lists(np.append(firsts, len(runs)), runs["run"].copy())
+        yield {name: runs[name][firsts] for name in names} | {"unique": lists}
+
+
+def _distinct(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """One of each set of equal pieces, with the copies of all."""
+    numbers = pieces["data"].dictionary_encode().indices.to_numpy()
+    copies = np.minimum(np.bincount(numbers, pieces["copies"].to_numpy()), 2).astype(np.int64)
+    firsts = np.unique(numbers, return_index=True)[1]
+    return pieces.drop_columns("copies").take(firsts).append_column("copies", pa.array(copies))
+
+
+def _cut_pieces(window: int, gram: int, rows: pa.RecordBatch) -> pa.RecordBatch:
     """Those runs that are still open, as fragments of their own."""
     fragments = _Fragments.of(rows, window)
-    anchors, _ = _anchors(fragments.data.values, gram, window)
-    firsts, lengths = fragments.runs(fragments.open_windows(), anchors)
-    runs, sizes = fragments.describe(firsts, lengths), lengths + window - 1
-    piece_bytes = fragments.data.values[ranges(firsts, sizes)]
-    data = batches.to_binary(Ragged(piece_bytes, offsets_of(sizes)))
-    return runs | {"anchor": anchors[firsts], "start": runs["run"] >> _RUN_BITS, "data": data}
+    fragments = _Fragments.of(fragments.cut(*fragments.open_windows()), window)
+    starts, ends, anchors, _ = fragments.runs(gram)
+    return _distinct(fragments.cut(starts, ends).append_column("anchor", pa.array(anchors)))
 
 
 def _sort_pieces(window: int, parts: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
-    """The runs of unique windows in pieces that are sorted by anchor."""
-    for rows in batches.whole_groups(parts, "anchor", _PIECES_AT_ONCE):
-        pieces = _Fragments.of(rows, window)
-        single = np.repeat(rows["copies"].to_numpy() == 1, pieces.data.lengths)
-        unique = pieces.open_windows() & single
-        unique[refine_buckets(pieces.data, window)] = False
-        yield pieces.describe(*pieces.runs(unique, unique))
-
-
-def _unique_runs(fragments: DataFrame, window: int, gram: int, bucket_size: int) -> DataFrame:
+    """The runs of unique windows in pieces that are sorted by anchor. Crowded pieces pass on."""
+    for rows in map(_distinct, batches.whole_groups(parts, "anchor", _PIECES_AT_ONCE)):
+        crowded = rows["crowded"].to_numpy(zero_copy_only=False)
+        if crowded.any():
+            yield rows.filter(crowded).append_column("run", pa.nulls(crowded.sum()))
+        anchors, single = rows["anchor"].to_numpy(), rows["copies"].to_numpy() == 1
+        # Where every piece of an anchor has a copy, no window is left to decide.
+        pieces = _Fragments.of(rows.filter(~crowded & np.isin(anchors, anchors[single])), window)
+        shared = np.repeat(pieces.rows["copies"].to_numpy() > 1, pieces.data.lengths)
+        shared[refine_buckets(pieces.data, window)] = True
+        repeats = true_runs(pieces.data.holding(shared))
+        starts, ends, _ = _short_runs(*pieces.open_windows((repeats.starts, repeats.ends)))
+        yield pieces.describe(starts, ends) | {"data": pa.nulls(len(starts))}
+
+
+def _notable_anchors(fragments: DataFrame, window: int, gram: int, bucket_size: int) -> DataFrame:
+    """The stored rows of `_list_notable`."""
+    size = fragments.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    # An anchor lasts, on average, for half as many windows as a window has q-grams.
+    lanes = parcels.count_lanes(fragments, 2 * size // (window - gram + 2))
+    runs = batches.map_batches(fragments, partial(_list_runs, window, gram, lanes), parcels.ROWS)
+    runs = parcels.map_lanes(runs, _RUN, partial(_pick_notable, bucket_size, lanes), parcels.ROWS)
+    return materialize(parcels.map_lanes(runs, _RUN, _list_notable, _NOTABLE), "anchors")
+
+
+def _combined(pieces: DataFrame, *keys: str) -> DataFrame:
+    """`_distinct` across all tasks. The place matters only for a piece without a copy."""
+    copies = F.least(F.sum("copies"), F.lit(2)).alias("copies")
+    return pieces.groupBy(*keys).agg(copies, *(F.min(name).alias(name) for name in _PLACE))
+
+
+def _unique_runs(fragments: DataFrame, window: int, bucket_size: int) -> Iterator[DataFrame]:
     """The runs of windows that occur once, in any number of `unique` lists per document.
 
     Pieces whose anchor has more than `bucket_size` occurrences go through the same steps again with
-    the whole window as the q-gram, which spreads them evenly.
+    a longer q-gram, and at last with the whole window, which spreads them evenly.
     """
-    copies = F.sum("copies").alias("copies")
-    place = [F.min(name).alias(name) for name in _PLACE]
-    runs = batches.map_slices(fragments, "data", partial(_list_runs, window, gram), _RUNS)
-    buckets = runs.groupBy("anchor").agg(copies, *place, F.min("run").alias("run"))
-    is_alone, is_crowded = F.col("copies") == 1, F.col("copies") > max(bucket_size, 1)
-    # One stored table has each fragment's list of lone runs, and a row for each crowded anchor.
-    notable = materialize(
-        buckets.where(is_alone | is_crowded)
-        .groupBy(*_PLACE, "copies", F.when(is_crowded, F.col("anchor")).alias("anchor"))
-        .agg(F.collect_list("run").alias("unique")),
-        "anchors",
-    )
-    alone, crowded = notable.where(is_alone).drop("anchor"), notable.where(is_crowded)
-
-    listed = lookup(fragments, alone, [*_PLACE, "copies"], nulls_match=True)
-    pieces = batches.map_slices(listed, "data", partial(_cut_pieces, window, gram), _PIECES)
-    pieces = materialize(pieces.groupBy("anchor", "data").agg(copies, *place), "pieces")
-    found = [alone]
-    if gram < window:
-        spread = matching(pieces, crowded.select("anchor"))
-        found.append(_unique_runs(spread, window, window, bucket_size))
-        pieces = not_matching(pieces, crowded.select("anchor"))
-    together = pieces.repartition("anchor").sortWithinPartitions("anchor")
-    refined = batches.map_batches(together, partial(_sort_pieces, window), f"{_PLACED}, run long")
-    found.append(refined.withColumn("unique", F.array("run")))
-    return stack([part.select(*_DOCUMENT, "unique") for part in found])
+    for gram in sorted({max(window // 4, 1), window - window // 8, window}):
+        notable = _notable_anchors(fragments, window, gram, bucket_size)
+        alone = notable.where("copies = 1").drop("anchor")
+        yield alone.select(*_DOCUMENT, "unique")
+
+        listed = lookup(fragments, alone, _FRAGMENT, nulls_match=True)
+        pieces = batches.map_slices(listed, "data", partial(_cut_pieces, window, gram), _PIECES)
+        if gram == window:
+            pieces = _combined(pieces, "anchor", "data").withColumn("crowded", F.lit(False))
+        else:
+            # Stored apart, these anchors have a known size, and a few of them cost no shuffle.
+            crowded = notable.where("copies > 1").select("anchor").hint("rebalance")
+            pieces = flag_matching(pieces, materialize(crowded, "crowded"), "crowded")
+        spread = F.when(F.col("crowded"), F.xxhash64(*_PLACE)).otherwise(F.col("anchor"))
+        together = pieces.withColumn("anchor", spread).repartition("anchor")
+        together = together.sortWithinPartitions("anchor")
+        judged = batches.map_batches(together, partial(_sort_pieces, window), _JUDGED)
+        judged = materialize(judged, "pieces")
+        yield judged.where("run is not null").select(*_DOCUMENT, F.array("run").alias("unique"))
+
+        passed_on = judged.where("run is null")
+        if not passed_on.count():
+            return
+        fragments = materialize(_combined(passed_on, "data"), "fragments")
 
 
 def _cut_out(window: int, rows: pa.RecordBatch) -> batches.Columns:
     """Each document without the bytes of the windows that are not listed as unique."""
     documents = _Fragments.of(rows, window)
     data = documents.data
-    repeats = true_runs(data.holding(documents.open_windows()))
-    removed = covered(len(data.values), repeats.starts, repeats.ends + window - 1)
-    spans = true_runs(data.holding(removed))
-    origins = np.repeat(data.offsets[:-1], np.diff(spans.offsets))
-    n_removed = Ragged(spans.ends - spans.starts, spans.offsets).sums()
-    bounds = {"start": spans.starts - origins, "end": spans.ends - origins}
-    kept = Ragged(data.values[~removed], offsets_of(data.lengths - n_removed))
+    starts, ends = documents.open_windows()
+    left = documents.outside((starts, ends + window - 1))
+    starts, ends = documents.outside(left)
+    offsets = np.searchsorted(starts, data.offsets)
+    origins = np.repeat(data.offsets[:-1], np.diff(offsets))
+    n_kept = data.lengths - Ragged(ends - starts, offsets).sums()
+    kept = Ragged(text_bytes(documents.between(*left)).values, offsets_of(n_kept))
     return {
         "doc_id": rows["doc_id"],
         "n_bytes": data.lengths,
-        "spans": batches.to_lists(spans.offsets, bounds),
+        "spans": batches.to_lists(offsets, {"start": starts - origins, "end": ends - origins}),
         "kept_bytes": batches.to_binary(kept),
     }
 
@@ -228,16 +338,17 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, bucket_size: int = 40
     """
     if min_length < 1:
         raise ValueError(f"min_length must be positive, not {min_length}")
-    data = F.col("text").cast("binary")
+    doc_id, data = F.col("doc_id").cast("long"), F.col("text").cast("binary")
     documents = docs.select(
-        F.col("doc_id").cast("long"),
+        doc_id,
+        F.coalesce(doc_id, F.lit(0)).alias("document"),
         F.xxhash64(data).alias("checksum"),
         F.lit(0).cast("long").alias("start"),
         F.lit(1).cast("long").alias("copies"),
         data.alias("data"),
     )
     with freeing_shuffles(docs.sparkSession):
-        lists = _unique_runs(documents, min_length, max(min_length // 4, 1), bucket_size)
+        lists = stack(list(_unique_runs(documents.drop("doc_id"), min_length, bucket_size)))
         unique = lists.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("unique")).alias("unique"))
         listed = lookup(documents, materialize(unique, "unique"), _DOCUMENT, nulls_match=True)
     cut = batches.map_slices(listed, "data", partial(_cut_out, min_length), _CUT)

@@ -12,6 +12,7 @@ from quayside.llm.repeated_spans import refine_buckets, remove_repeats
 from quayside.llm.texts import text_bytes
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, stored_rows
+from tests.settings import measured
 
 
 def windows(data, length):
@@ -58,6 +59,16 @@ def test_removal_equals_counting_all_windows(spark, length, bucket_size):
     assert_same_rows(result.drop("text"), list(by_counting_windows(corpus, length)))
 
 
+def test_a_passage_in_every_document_is_not_shuffled_window_by_window(spark):
+    passage = prose(1, 400)
+    corpus = [(n, f"{prose(n, 40)} {passage} {prose(n + 10**6, 40)}") for n in range(10, 1_010)]
+    docs = documents(spark, corpus).checkpoint()
+    with measured(spark) as work:
+        result = remove_repeats(docs, bucket_size=100).drop("text").toArrow()
+    assert_same_rows(result, list(by_counting_windows(corpus, 200)))
+    assert 0 < work["shuffled"] < 2 * sum(len(text) for _, text in corpus)
+
+
 def test_a_cut_character_leaves_valid_text_and_an_empty_table_stays_empty(spark):
     result = remove_repeats(documents(spark, [(1, "sharedé1"), (2, "sharedè2")]), 5)
     assert_same_rows(result.select("doc_id", "text"), [(1, "�1"), (2, "�2")])
