@@ -20,17 +20,17 @@ from quayside.llm import batches
 from quayside.llm.arrays import KeyTable, Ragged, SparseRows, offsets_of, ranges
 from quayside.llm.columns import unused_name, valid_text
 from quayside.llm.counts import count_keys
-from quayside.llm.latent import SPARSE_ROWS, right_singular_vectors
-from quayside.llm.sampling import sample_texts
+from quayside.llm.latent import right_singular_vectors
 from quayside.llm.texts import into_buckets, ngram_hashes, term_hashes
-from quayside.sources.scratch import LoopState, materialize
+from quayside.sources.scratch import LoopState
 
 # A passage fills the bits of one 32-bit number, and the next starts halfway through it.
 PASSAGE_WORDS = 32
 CLOSING_WORDS = 5
 _STRIDE = PASSAGE_WORDS // 2
 _TERM_BITS = 18
-_SAMPLE_DOCUMENT_BYTES = 2**16
+# A task of the SVD reads at least this much text for each number of the sum that it sends.
+_BYTES_PER_NUMBER = 32
 _AT_ONCE = 1024
 _MATCH = pa.struct(
     {
@@ -61,8 +61,8 @@ class Retrieval:
     whatever the overlap. Up to 17, such a run lies in one passage wherever it starts in the item.
 
     The SVD keeps `rank` dimensions. It is fitted on the benchmark and, with equal total weight, on
-    `sample_documents` documents of up to 64 KiB. The benchmark is indexed and broadcast in blocks
-    of about `block_bytes`, with two passes over the corpus each.
+    every passage of every document. The benchmark is indexed and broadcast in blocks of about
+    `block_bytes`, with three passes over the corpus each.
     """
 
     rank: int = 128
@@ -70,7 +70,6 @@ class Retrieval:
     min_overlap: float = 0.55
     min_answered_overlap: float = 0.35
     min_words: int = 8
-    sample_documents: int = 256
     block_bytes: int = 2**20
     excerpt_words: int = 13
 
@@ -155,13 +154,13 @@ class _TermWeights:
         used = (columns >= 0) & (weights > 0)
         return SparseRows(Ragged(columns[used], offsets_of(used.sum(axis=1))), weights[used]), norms
 
-    def matrix_rows(self, rows: pa.RecordBatch) -> batches.Columns:
-        """The passages of each `text` as `SPARSE_ROWS`, multiplied by its `scale`."""
-        passages = _Passages.of(rows["text"])
-        vectors, _ = self.vectors(passages)
-        scales = rows["scale"].to_numpy()[passages.owners][vectors.columns.owners]
-        parts = {"columns": vectors.columns.values, "weights": vectors.weights * scales}
-        return {name: batches.to_lists(vectors.columns.offsets, v) for name, v in parts.items()}
+    def matrix_rows(self, rows: pa.RecordBatch) -> Iterator[SparseRows]:
+        """The vectors of the passages of each `text`, multiplied by its `scale`."""
+        for part in batches.slices(rows["text"]):
+            passages = _Passages.of(rows["text"][part])
+            vectors, _ = self.vectors(passages)
+            scales = rows["scale"][part].to_numpy().astype(np.float32)[passages.owners]
+            yield SparseRows(vectors.columns, vectors.weights * scales[vectors.columns.owners])
 
 
 def common_subsequences(equal: np.ndarray) -> np.ndarray:
@@ -200,7 +199,7 @@ class _BenchmarkIndex:
 
     @classmethod
     def build(
-        cls, items: DataFrame, sample: DataFrame, corpus: DataFrame, settings: Retrieval
+        cls, items: DataFrame, corpus: DataFrame, corpus_bytes: int, settings: Retrieval
     ) -> "_BenchmarkIndex":
         table = items.toArrow().sort_by([(name, "ascending") for name in items.columns])
         passages = _Passages.of(table["text"].combine_chunks())
@@ -210,12 +209,12 @@ class _BenchmarkIndex:
         columns[used] = np.arange(len(used))
         weights = _TermWeights(idf, columns)
 
-        sample_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-        scale = min(math.sqrt(table["text"].nbytes / sample_bytes), 1.0)
-        texts = items.select("text", F.lit(1.0).alias("scale"))
-        texts = texts.union(sample.select("text", F.lit(scale)))
-        rows = batches.map_slices(texts, "text", weights.matrix_rows, SPARSE_ROWS)
-        basis = right_singular_vectors(materialize(rows, "passages"), len(used), settings.rank)
+        scale = min(math.sqrt(table["text"].nbytes / max(corpus_bytes, 1)), 1.0)
+        tasks = corpus_bytes // max(_BYTES_PER_NUMBER * len(used) * settings.rank, 1)
+        tasks = max(tasks, corpus.sparkSession.sparkContext.defaultParallelism)
+        texts = corpus.select("text", F.lit(scale).alias("scale")).coalesce(tasks)
+        texts = texts.union(items.select("text", F.lit(1.0)).coalesce(1))
+        basis = right_singular_vectors(texts, len(used), settings.rank, rows_of=weights.matrix_rows)
 
         vectors, norms = weights.vectors(passages)
         # Scaled so that a passage has the cosine 1 with itself, however little the basis holds.
@@ -344,8 +343,7 @@ def flag_contamination(
     benchmark flags nothing, and an empty corpus stays empty.
     """
     texts = docs.select(valid_text())
-    drawn = sample_texts(docs, "doc_id", "text", settings.sample_documents, _SAMPLE_DOCUMENT_BYTES)
-    sample = materialize(drawn, "sample")
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     if "answer" not in benchmark.columns:
         benchmark = benchmark.withColumn("answer", F.lit(None))
@@ -360,7 +358,7 @@ def flag_contamination(
         if block:
             searched = store.advance(searched)
         own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block)
-        index = _BenchmarkIndex.build(own_items, sample, texts, settings)
+        index = _BenchmarkIndex.build(own_items, texts, corpus_bytes, settings)
         searched = batches.annotate(searched, "text", index.search, f"matches {_MATCHES}")
         searched = searched.withColumn(earlier, F.concat(earlier, "matches"))
     added = {"matches": F.array_sort(earlier), "contaminated": F.size(earlier) > 0}

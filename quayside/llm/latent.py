@@ -1,6 +1,6 @@
 """Randomised singular value decomposition of a distributed sparse matrix (Halko et al., 2011)."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,43 +13,80 @@ from quayside.llm.arrays import SparseRows
 
 SPARSE_ROWS = "columns array<int>, weights array<float>"
 _OVERSAMPLING = 10
+_BLOCK_COLUMNS = 64
+# A column that more than this share of a batch's rows use is multiplied as a dense one.
+_DENSE_SHARE = 1 / 64
 
+RowReader = Callable[[pa.RecordBatch], Iterator[SparseRows]]
 
-def _gram_times(matrix: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """The product of the matrix's transpose, the matrix and `directions`, in one pass."""
-    shared = batches.share(matrix.sparkSession, directions.astype(np.float32))
+
+def _stored_rows(part: pa.RecordBatch) -> Iterator[SparseRows]:
+    columns, weights = (batches.from_lists(part[name]) for name in ("columns", "weights"))
+    yield SparseRows(columns, weights.values)
+
+
+def _add_product(total: np.ndarray, rows: SparseRows, directions: np.ndarray) -> None:
+    """Add what some rows give to `_gram_times`."""
+    columns = rows.columns.values
+    counts = np.bincount(columns, minlength=len(total))
+    frequent = counts > _DENSE_SHARE * len(rows)
+    rare, is_dense = (counts > 0) & ~frequent, frequent[columns]
+    renumbered = np.where(frequent, np.cumsum(frequent), np.cumsum(rare))[columns] - 1
+    dense = np.zeros((len(rows), frequent.sum()), np.float32)
+    cells = rows.columns.owners * dense.shape[1] + renumbered
+    np.add.at(dense.reshape(-1), cells[is_dense], rows.weights[is_dense])
+    sparse = SparseRows(rows.columns.holding(renumbered).where(~is_dense), rows.weights[~is_dense])
+    latent = dense @ directions[frequent] + sparse.times(directions[rare])
+    total[frequent] += dense.T @ latent
+    total[rare] += sparse.transposed(rare.sum()).times(latent)
+
+
+def _gram_times(matrix: DataFrame, rows_of: RowReader, directions: np.ndarray) -> np.ndarray:
+    """The product of the matrix's transpose, the matrix and `directions`, in one pass.
+
+    Each task sends one sum, however many rows it reads.
+    """
+    shared = batches.share(matrix.sparkSession, np.ascontiguousarray(directions, np.float32))
 
     def partial_products(parts: Iterator[pa.RecordBatch]) -> Iterator[batches.Columns]:
+        factor = shared()
+        total = np.zeros_like(factor)
         for part in parts:
-            columns, weights = (batches.from_lists(part[name]) for name in ("columns", "weights"))
-            used, renumbered = np.unique(columns.values, return_inverse=True)
-            rows = SparseRows(columns.holding(renumbered), weights.values)
-            product = rows.transposed(len(used)).times(rows.times(shared()[used]))
-            offsets = np.arange(len(used) + 1) * product.shape[1]
-            yield {"column": used, "part": batches.to_lists(offsets, product.ravel())}
-
-    parts = batches.map_batches(matrix, partial_products, "column int, part array<float>")
+            for rows in rows_of(part):
+                _add_product(total, rows, factor)
+        firsts = np.arange(0, total.size, _BLOCK_COLUMNS * total.shape[1])
+        blocks = batches.to_lists(np.append(firsts, total.size), total.ravel())
+        yield {"first": firsts, "part": blocks}
+
+    parts = batches.map_batches(matrix, partial_products, "first long, part array<float>")
     total = vector_to_array(Summarizer.sum(array_to_vector("part")), "float32").alias("total")
-    totals = parts.groupBy("column").agg(total).toArrow()
-    result = np.zeros(directions.shape, np.float32)
-    values = batches.from_lists(totals["total"].combine_chunks()).values
-    result[totals["column"].to_numpy()] = values.reshape(-1, directions.shape[1])
-    return result
+    totals = parts.groupBy("first").agg(total).toArrow().sort_by("first")
+    return batches.from_lists(totals["total"].combine_chunks()).values.reshape(directions.shape)
 
 
 def right_singular_vectors(
-    matrix: DataFrame, width: int, rank: int, power_steps: int = 1, seed: int = 0
+    matrix: DataFrame,
+    width: int,
+    rank: int,
+    power_steps: int = 1,
+    seed: int = 0,
+    rows_of: RowReader = _stored_rows,
 ) -> np.ndarray:
-    """Up to `rank` leading right singular vectors, as columns, of stored `SPARSE_ROWS`.
+    """Up to `rank` leading right singular vectors, as columns, of a matrix of any height.
 
-    Rows stay on the executors, and are read `power_steps + 1` times. The application holds only
-    matrices of `width` rows and a few more than `rank` columns.
+    `matrix` holds `SPARSE_ROWS`, or whatever `rows_of` makes rows of. Those stay on the executors,
+    and are read once per power step: the Nyström form of the method needs no closing pass. The
+    application holds only matrices of `width` rows and a few more than `rank` columns.
     """
     if not width:
         return np.zeros((0, 0), np.float32)
     shape = (width, min(width, rank + _OVERSAMPLING))
-    directions = np.random.default_rng(seed).standard_normal(shape, np.float32)
+    directions = np.linalg.qr(np.random.default_rng(seed).standard_normal(shape, np.float32)).Q
     for _ in range(max(power_steps, 1)):
-        directions = np.linalg.qr(_gram_times(matrix, directions)).Q
-    rotation = np.linalg.eigh(directions.T @ _gram_times(matrix, directions)).eigenvectors
+        product = _gram_times(matrix, rows_of, directions)
+        core = (directions.T @ product).astype(np.float64)
+        directions, triangle = np.linalg.qr(product)
+    # The sums have single precision, so anything weaker than this is rounding.
+    inverse = np.linalg.pinv(core + core.T, 1e-6, hermitian=True)
+    rotation = np.linalg.eigh(triangle @ inverse @ triangle.T).eigenvectors.astype(np.float32)
     return directions @ rotation[:, ::-1][:, :rank]

@@ -126,6 +126,24 @@ def test_thirteen_words_in_a_row_match_anywhere_in_a_long_item(spark):
     assert found == {(n, 1) for n in range(len(excerpts))}
 
 
+def test_every_document_shapes_the_latent_space_whatever_its_id_or_length(spark):
+    items = [(n, prose(7000 + n, 30)) for n in range(200)]
+    benchmark = table(spark, items, ITEMS)
+    texts = [embedded(n, items[n][1] if n < 20 else "") for n in range(600)]
+
+    def cosines(first_id, long_text):
+        docs = documents(spark, list(enumerate([*texts, long_text], first_id)))
+        found = flag_contamination(docs, benchmark).selectExpr("inline(matches)")
+        return [row["cosine"] for row in sorted(records(found), key=lambda row: row["item_id"])]
+
+    # Both long texts have the same words and size, so only the decomposition can tell them apart.
+    words = [f"{word} and" for word in prose(1, 12_000).split()]
+    plain = cosines(0, " ".join(words))
+    assert len(plain) == 20
+    assert cosines(10_000, " ".join(words)) == pytest.approx(plain, abs=1e-3)
+    assert cosines(0, " ".join(sorted(words))) != pytest.approx(plain, abs=1e-3)
+
+
 def test_empty_tables_flag_nothing(spark):
     assert not pairs(flag_contamination(documents(spark, odd_rows()), table(spark, [], ITEMS)))
     benchmark = table(spark, [(1, prose(1, 20))], ITEMS)
