@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from quayside.llm import decontamination
 from tests.comparison import records, table_of
 from tests.llm.corpora import documents, edited, odd_rows, prose, stored_rows
 
@@ -51,6 +52,21 @@ def test_each_stage_acts_on_odd_rows_and_on_none(spark, side_tables, name, stage
     assert stage(spark, documents(spark, [], OTHER_COLUMNS), side_tables).collect() == []
 
 
+def test_decontamination_learns_from_every_document(spark, side_tables, monkeypatch):
+    decompose, fitted_on = decontamination.right_singular_vectors, []
+
+    def watched(matrix, *arguments, **options):
+        fitted_on.extend(row.get("text") for row in records(matrix))
+        return decompose(matrix, *arguments, **options)
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", watched)
+    texts = [*(prose(n, 20) for n in range(600)), prose(600, 20_000), f"{prose(601, 50)} {ITEM}"]
+    docs = documents(spark, list(enumerate(texts)), OTHER_COLUMNS)
+    kept = records(corpus_pipeline.keep_uncontaminated(spark, docs, side_tables))
+    assert sorted(row["doc_id"] for row in kept) == list(range(601))
+    assert len(fitted_on) == 603 and set(fitted_on) == {*texts, ITEM}
+
+
 def test_the_whole_run_leaves_a_clean_mix(spark, sample_dir):
     mix = table_of(corpus_pipeline.run(spark, sample_dir))
     once = mix[mix["copy"] == 1]
