@@ -9,7 +9,13 @@ from quayside import schemas
 from quayside.operators.joins import fetch_matching, stack
 from quayside.plans.changes import ADDITIVE_SUMMARY, add_up_summary, summary_terms
 from quayside.plans.orders import ORDER_KEYS, labelled_orders
-from quayside.plans.silver import accepted, dead_letters_beside, first_copies, rejected
+from quayside.plans.silver import (
+    accepted,
+    dead_letters_beside,
+    first_copies,
+    rejected,
+    stored_first_copies,
+)
 from quayside.plans.summaries import SUMMARY_KEYS
 from quayside.sources.keyed import KeyedTable
 from quayside.sources.lake import Lake
@@ -79,7 +85,7 @@ class LiveLake:
         """
         spark = events.sparkSession
         if not self.silver.version(spark):
-            self.silver.upsert(accepted(first_copies(events)))
+            self.silver.upsert(accepted(stored_first_copies(events)))
             self.dead_letter.upsert(dead_letters_beside(events, self.silver.read(spark)))
             return
         with cached(events) as incoming:

@@ -68,7 +68,11 @@ def rebuild_silver(bronze: DataFrame, lake: Lake, keep_null_ids: bool = False) -
 
 def rebuild_gold(spark: SparkSession, lake: Lake) -> GoldReport:
     """Replace the four summary tables from the stored silver table."""
-    events = lake.read_silver(spark)
+    return _replace_summaries(lake.read_silver(spark), lake)
+
+
+def _replace_summaries(events: DataFrame, lake: Lake) -> GoldReport:
+    spark = events.sparkSession
     # The tenant as last sort key lets a busy day span several files.
     daily = summaries.daily_tenant_summary(events).orderBy("event_date", "event_type", "tenant_id")
     tables = {
@@ -88,7 +92,13 @@ def rebuild_order_level(
     spark: SparkSession, lake: Lake, tenant_scoped: bool = False
 ) -> OrderLevelReport:
     """Replace the labelled order table and its supplier rates from the stored silver table."""
-    events, table = lake.read_silver(spark), lake.gold("order_level")
+    return _replace_order_level(lake.read_silver(spark), lake, tenant_scoped)
+
+
+def _replace_order_level(
+    events: DataFrame, lake: Lake, tenant_scoped: bool = False
+) -> OrderLevelReport:
+    spark, table = events.sparkSession, lake.gold("order_level")
     counts = table.replace_counting(
         orders.order_level(events, tenant_scoped),
         {"written": F.lit(True), "delayed": F.col("was_delayed") == 1},
@@ -99,6 +109,12 @@ def rebuild_order_level(
     return OrderLevelReport(counts["written"], rate, lake.supplier_rates.read(spark))
 
 
+def rebuild_all_gold(spark: SparkSession, lake: Lake) -> tuple[GoldReport, OrderLevelReport]:
+    """`rebuild_gold` beside `rebuild_order_level`, from one reading of the stored silver table."""
+    events, rebuilds = lake.read_silver(spark), (_replace_summaries, _replace_order_level)
+    return tuple(map_concurrently(spark, lambda rebuild: rebuild(events, lake), rebuilds))
+
+
 def export_gold(
     spark: SparkSession, lake: Lake, names: tuple[str, ...] = EXPORTED_TABLES
 ) -> dict[str, int]:

@@ -54,14 +54,36 @@ def matching(rows: DataFrame, wanted: DataFrame, *, nulls_match: bool = False) -
     return splittable_join(rows, wanted.distinct(), wanted.columns, "semi", nulls_match=nulls_match)
 
 
+def _shared_hashes(stored: DataFrame, other: DataFrame) -> DataFrame:
+    """The hashes of the rows of `other` that occur in the same columns of `stored`, as `_hit`."""
+    digest = F.xxhash64(*other.columns).alias("_hit")
+    return materialize(matching(stored.select(digest), other.select(digest)).distinct(), "hits")
+
+
+def _split_by_hashes(
+    stored: DataFrame, keys: Sequence[str], hits: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Rows whose key hash is no hit, and the rest. With too many hits, all rows are the rest."""
+    if hits.count() > BROADCAST_HASHES:
+        return stored.limit(0), stored
+    hits, is_hit = F.broadcast(hits), F.xxhash64(*keys) == F.col("_hit")
+    return stored.join(hits, is_hit, "anti"), stored.join(hits, is_hit, "semi")
+
+
+def split_repeated(stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that surely have their `keys` to themselves, and the rest. Only hashes are shuffled."""
+    counts = stored.groupBy(F.xxhash64(*keys).alias("_hit")).count()
+    hits = materialize(counts.where("count > 1").select("_hit"), "hits")
+    return _split_by_hashes(stored, keys, hits)
+
+
 def fetch_matching(stored: DataFrame, wanted: DataFrame, *, nulls_match: bool = False) -> DataFrame:
     """`matching` for a large stored table, whose other rows are never shuffled.
 
     A probe that moves only key hashes finds those that occur on both sides. The hits then filter
     the scan as a broadcast; if they are many, in several portions with one scan each.
     """
-    digest = F.xxhash64(*wanted.columns).alias("_hit")
-    hits = materialize(matching(stored.select(digest), wanted.select(digest)).distinct(), "hits")
+    digest, hits = F.xxhash64(*wanted.columns), _shared_hashes(stored, wanted)
     portions, fetched = hits.count() // BROADCAST_HASHES + 1, []
     for portion in range(portions):
         own_hits = F.broadcast(hits.where(F.pmod("_hit", F.lit(portions)) == portion))
@@ -74,6 +96,15 @@ def not_matching(rows: DataFrame, known: DataFrame, *, nulls_match: bool = False
     return splittable_join(rows, known.distinct(), known.columns, "anti", nulls_match=nulls_match)
 
 
+def skip_matching(stored: DataFrame, known: DataFrame, *, nulls_match: bool = False) -> DataFrame:
+    """`not_matching` for a large stored table, as a frame that can be read often without a shuffle.
+
+    The rows that a probe of key hashes hits are compared once, and those that stay are stored.
+    """
+    clear, rest = _split_by_hashes(stored, known.columns, _shared_hashes(stored, known))
+    return stack([clear, materialize(not_matching(rest, known, nulls_match=nulls_match), "rest")])
+
+
 def flag_matching(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     """Add a boolean that tells whether a row equals some row of `known` in all of its columns."""
     found = lookup(rows, known.distinct().withColumn(flag, F.lit(True)), known.columns)

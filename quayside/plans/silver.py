@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.numbers import parse_amount, parse_whole_number, total
 from quayside.functions.rules import first_reason
 from quayside.functions.text import payload_text
-from quayside.operators.joins import matching, not_matching
+from quayside.operators.joins import matching, not_matching, split_repeated
 from quayside.operators.ranking import first_per_key, sort_key
 from quayside.plans.envelope import envelope_rules, is_valid, payload_of
 from quayside.schemas import ENVELOPE_COLUMNS
@@ -75,6 +75,13 @@ def first_copies(events: DataFrame, *aggregates: Column) -> DataFrame:
     return grouped.withColumns(restored).select(*ENVELOPE_COLUMNS, *grouped.columns[2:])
 
 
+def stored_first_copies(bronze: DataFrame) -> DataFrame:
+    """`first_copies` for a large stored table, whose events without a copy need no shuffle."""
+    single, repeated = split_repeated(bronze.select(*ENVELOPE_COLUMNS), ["event_id"])
+    payload = payload_of(F.map_keys("payload"), F.map_values("payload"))
+    return single.withColumn("payload", payload).unionByName(first_copies(repeated))
+
+
 def accepted(events: DataFrame) -> DataFrame:
     """The valid events, as rows of the silver table."""
     return with_fields(events.where(is_valid()), *SILVER_FIELDS)

@@ -106,8 +106,7 @@ def stored_lake_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(scratch_folder(spark, "lake"))
     for events in (common.bronze(spark, data_dir), common.waiting_events(spark, data_dir)):
         LiveLake(lake.root).merge_events(events)
-    rebuilds = (jobs.rebuild_gold, jobs.rebuild_order_level)
-    map_concurrently(spark, lambda rebuild: rebuild(spark, lake), rebuilds)
+    jobs.rebuild_all_gold(spark, lake)
     return jobs.tenant_report(read_input(spark, data_dir, "tenants"), lake)
 
 

@@ -7,8 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import fetch_matching, matching, splittable_join
+from quayside.operators.joins import (
+    fetch_matching,
+    matching,
+    skip_matching,
+    split_repeated,
+    splittable_join,
+)
 from quayside.sources import files
+from quayside.sources.scratch import materialize
 from quayside.sources.tables import column_names, no_rows
 
 SIGN = "change_sign"
@@ -65,6 +72,20 @@ class KeyedTable:
             rows = untouched.unionByName(only(self._newest(later)))
         return self._present(rows)
 
+    def read_resolved(self, spark: SparkSession) -> DataFrame:
+        """`read` for jobs that go through the rows several times.
+
+        The later changes are resolved here, once, into scratch tables, so no pass shuffles a row.
+        """
+        folders = self._folders(spark, None)
+        rows = self._scan(spark, folders[:1])
+        if len(folders) > 1:
+            single, repeated = split_repeated(self._scan(spark, folders[1:]), self.keys)
+            later = single.unionByName(materialize(self._newest(repeated), "newest"))
+            untouched = skip_matching(rows, later.select(*self.keys), nulls_match=True)
+            rows = untouched.unionByName(later)
+        return self._present(rows)
+
     def read_part(
         self,
         spark: SparkSession,

@@ -65,7 +65,7 @@ class Lake:
             return self.silver.read_committed(spark)
         if self.silver.exists(spark):
             raise RuntimeError(f"{self.root} has both a rebuilt and a live silver table; keep one")
-        return self.live_silver.read(spark)
+        return self.live_silver.read_resolved(spark)
 
     def gold(self, name: str) -> Table:
         """One of the tables in `GOLD_SCHEMAS`."""

@@ -12,10 +12,11 @@ from quayside.jobs.incremental import LiveLake
 from quayside.operators import joins
 from quayside.plans import changes, summaries
 from quayside.plans.features import TENANT_FEATURES
-from quayside.plans.silver import with_payload_text
+from quayside.plans.silver import first_copies, stored_first_copies, with_payload_text
 from quayside.queries import common
 from quayside.queries import common_sql as base
 from quayside.sources.keyed import KeyedTable
+from quayside.sources.lake import Lake
 from quayside.sources.tables import Table
 from tests.builders import at, delay, frame, order
 from tests.comparison import assert_matches_sql, assert_same_rows, rows
@@ -120,3 +121,31 @@ def test_a_merge_shuffles_no_payload_of_untouched_rows(spark, tmp_path, monkeypa
         lake.merge_events(frame(spark, schemas.BRONZE, batch))
     assert 0 < work["shuffled"] < 500 * 5_000 / 10
     assert rows(lake.silver.read(spark).groupBy("entity_id").count()) == [("P1", 497), ("P2", 4)]
+
+
+def test_loading_and_reading_merged_silver_shuffle_no_untouched_rows(spark, tmp_path):
+    note = random.Random(0).randbytes
+    stored = [order(f"e{n}", "P1", "2026-01-05", note=note(5_000).hex()) for n in range(500)]
+    batch = [order(event_id, "P2", "2026-01-01") for event_id in ("e1", "new")]
+    lake = LiveLake(str(tmp_path))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with measured(spark) as loading:
+            lake.merge_events(frame(spark, schemas.BRONZE, stored + stored[:3]))
+        lake.merge_events(frame(spark, schemas.BRONZE, batch))
+        with measured(spark) as reading:
+            merged = Lake(lake.root).read_silver(spark).toArrow()
+    assert max(loading["shuffled"], reading["shuffled"]) < 500 * 5_000 / 10
+    assert sorted(merged["entity_id"].to_pylist()) == ["P1"] * 499 + ["P2"] * 2
+
+
+@pytest.mark.parametrize("hashes", [0, joins.BROADCAST_HASHES])
+def test_probing_by_hash_changes_no_row(spark, odd_dir, tmp_path, monkeypatch, hashes):
+    monkeypatch.setattr(joins, "BROADCAST_HASHES", hashes)
+    bronze = common.bronze(spark, odd_dir)
+    assert_same_rows(stored_first_copies(bronze), first_copies(bronze))
+
+    table = KeyedTable(str(tmp_path), "key string, value int", ("key",))
+    table.upsert(frame(spark, table.schema, [("a", 1), ("b", 1), ("c", 1), (None, 1)]))
+    for added, removed in ([("a", 2), ("d", 2)], [("b", 1)]), ([("a", 3), (None, 3)], [("d", 2)]):
+        table.upsert(frame(spark, table.schema, added), frame(spark, table.schema, removed))
+    assert_same_rows(table.read_resolved(spark), [("a", 3), ("c", 1), (None, 3)])
