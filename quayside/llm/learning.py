@@ -1,12 +1,20 @@
 """What the classifiers share: the logistic loss, an optimiser and calibration."""
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayside.llm.arrays import sigmoid
+from quayside.llm.batches import Columns, from_lists, map_batches, to_lists
+
+_BLOCK_NUMBERS = 2**13
 
 
 def log_loss(margins: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
@@ -14,6 +22,31 @@ def log_loss(margins: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray
     return float(np.sum(np.logaddexp(0, margins) - labels * margins)), sigmoid(margins) - labels
 
 
+def sum_partitions(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch], np.ndarray], np.ndarray],
+    parameters: np.ndarray,
+) -> np.ndarray:
+    """The sum of the vectors that `work` makes of each partition's batches and the `parameters`.
+
+    The executors add them up in blocks, so the application receives one vector in all.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(parameters)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        vector = work(batches, sent.value)
+        firsts = np.arange(0, len(vector), _BLOCK_NUMBERS)
+        yield {"first": firsts, "part": to_lists(np.append(firsts, len(vector)), vector)}
+
+    parts = map_batches(rows, blocks, "first long, part array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("total")
+    try:
+        totals = parts.groupBy("first").agg(total).toArrow().sort_by("first")
+    finally:
+        sent.destroy()
+    return from_lists(totals["total"].combine_chunks()).values
+
+
 def minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, max_steps: int = 60
 ) -> np.ndarray:
@@ -44,6 +77,13 @@ def minimise(
     return point
 
 
+def _softened(
+    labels: np.ndarray | Column, positives: float, negatives: float
+) -> np.ndarray | Column:
+    """Platt's targets, which keep the further from 0 and 1, the fewer examples a class has."""
+    return labels * (positives + 1) / (positives + 2) + (1 - labels) / (negatives + 2)
+
+
 @dataclass(frozen=True)
 class Calibration:
     """Platt's sigmoid, which turns raw scores into probabilities."""
@@ -54,12 +94,39 @@ class Calibration:
     @classmethod
     def fit(cls, scores: np.ndarray, labels: np.ndarray) -> "Calibration":
         """Fit to scores that were made without their labels. With few, scores stay log-odds."""
-        positives, negatives = labels.sum(), (1 - labels).sum()
-        targets = labels * (positives + 1) / (positives + 2) + (1 - labels) / (negatives + 2)
+        targets = _softened(labels, labels.sum(), (1 - labels).sum())
+
+        def sums(slope: float, intercept: float) -> list[float]:
+            loss, errors = log_loss(slope * scores + intercept, targets)
+            return [loss, errors @ scores, errors.sum()]
+
+        return cls._minimising(sums)
+
+    @classmethod
+    def fit_table(cls, scored: DataFrame) -> "Calibration":
+        """The same `fit` to stored rows of `score` and `label`, which stay on the executors."""
+
+        def totals(*terms: Column) -> list[float]:
+            return [total or 0.0 for total in scored.agg(*map(F.sum, terms)).first()]
+
+        score, label = F.col("score"), F.col("label")
+        target = _softened(label, *totals(label, 1 - label))
+
+        def sums(slope: float, intercept: float) -> list[float]:
+            margin = slope * score + intercept
+            loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - target * margin
+            error = 0.5 + 0.5 * F.tanh(0.5 * margin) - target
+            return totals(loss, error * score, error)
+
+        return cls._minimising(sums)
+
+    @classmethod
+    def _minimising(cls, sums: Callable[[float, float], list[float]]) -> "Calibration":
+        """The best sigmoid, given the loss and its two derivatives at any slope and intercept."""
 
         def objective(change: np.ndarray) -> tuple[float, np.ndarray]:
-            loss, errors = log_loss((1 + change[0]) * scores + change[1], targets)
-            return loss + change @ change / 2, np.array([errors @ scores, errors.sum()]) + change
+            loss, *derivatives = sums(1 + float(change[0]), float(change[1]))
+            return loss + change @ change / 2, np.array(derivatives) + change
 
         slope_change, intercept = minimise(objective, 2)
         return cls(1 + float(slope_change), float(intercept))

@@ -1,8 +1,7 @@
 """Telling prose from junk: fixed rules, then a calibrated logistic regression on hashed n-grams."""
 
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
-from functools import partial
+from dataclasses import dataclass
 from math import prod
 
 import numpy as np
@@ -11,10 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import texts as tx
-from quayside.llm.arrays import GOLDEN, Ragged, SparseRows, covered
-from quayside.llm.batches import Columns, annotate, map_batches, slices
-from quayside.llm.learning import Calibration, log_loss, minimise
-from quayside.llm.sampling import labelled_sample
+from quayside.llm.arrays import GOLDEN, Ragged, SparseRows, covered, opens_run, sort_order
+from quayside.llm.batches import Columns, annotate, map_batches, map_slices, slices, to_binary
+from quayside.llm.examples import digested_texts, labelled_digests, with_texts
+from quayside.llm.learning import Calibration, log_loss, minimise, sum_partitions
+from quayside.operators.ranking import number_rows
+from quayside.session import default_settings
+from quayside.sources.scratch import LoopState, freeing_shuffles
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -25,7 +27,20 @@ _BUCKET_BITS = 16
 _WEIGHTS_SHAPE = (len(WORD_GRAMS) + len(CHARACTER_GRAMS), 2**_BUCKET_BITS)
 _PARAMETERS = prod(_WEIGHTS_SHAPE) + 1
 _CALIBRATION_SHARE = 5
-_TRAINED = "parameters array<double>, slope double, intercept double"
+# Every task of the fit sends a gradient of 2 MB, so it gets the examples of this much text.
+_TASK_BYTES = 128 * 2**20
+# Stored features are buckets in the order of their weights, and the runs of equal weights.
+_BUCKET = np.min_scalar_type(2**_BUCKET_BITS - 1)
+_RUN = np.dtype([("weight", np.float32), ("length", np.int32)])
+_STORED = [(f"buckets_{kind}", f"runs_{kind}") for kind in range(_WEIGHTS_SHAPE[0])]
+_EXAMPLES = "label double, calibrates boolean, " + ", ".join(
+    f"{buckets} binary, {runs} binary" for buckets, runs in _STORED
+)
+# An example takes kilobytes, so batches of the usual thousands of rows would crowd an executor.
+_SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20),
+}
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "quality double"
@@ -74,34 +89,70 @@ def _margins(features: list[SparseRows], parameters: np.ndarray) -> np.ndarray:
     return sum(rows.dot(own) for rows, own in zip(features, weights)) + intercept
 
 
-def _train(penalty: float, sample: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """One row with the parameters and the calibration that a non-empty sample gives."""
-    if not (received := list(sample)):
-        return
-    table = pa.Table.from_batches(received).sort_by("digest")
-    texts, targets = table["text"].combine_chunks(), table["label"].to_numpy()
-    calibrates = np.arange(1, len(table) + 1) % _CALIBRATION_SHARE == 0
-    chunks = ((part, tx.text_bytes(texts[part])) for part in slices(texts))
-    examples = [(part, _features(data, tx.word_hashes(data))) for part, data in chunks]
+def _pack(labelled: pa.RecordBatch) -> Columns:
+    """Labelled texts as `_EXAMPLES`, which hold all their features in about a third of the room."""
+    texts = tx.text_bytes(labelled["text"])
+    examples = {"label": labelled["label"], "calibrates": labelled["calibrates"]}
+    for names, rows in zip(_STORED, _features(texts, tx.word_hashes(texts))):
+        keys = rows.columns.owners << 32 | rows.weights.view(np.int32)
+        order, offsets = sort_order(keys), rows.columns.offsets
+        firsts = np.flatnonzero(opens_run(keys[order]))
+        runs = np.empty(len(firsts), _RUN)
+        runs["weight"] = rows.weights[order[firsts]]
+        runs["length"] = np.diff(firsts, append=len(order))
+        buckets = Ragged(rows.columns.values[order].astype(_BUCKET), offsets)
+        for name, own in zip(names, (buckets, Ragged(runs, np.searchsorted(firsts, offsets)))):
+            data = Ragged(own.values.view(np.uint8), own.offsets * own.values.itemsize)
+            examples[name] = to_binary(data)
+    return examples
+
+
+def _unpack(examples: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[SparseRows], np.ndarray]]:
+    """The features and labels of `_EXAMPLES`, in slices of bounded size."""
+
+    def rows_of(buckets: Ragged, runs: Ragged) -> SparseRows:
+        columns = Ragged(buckets.values.view(_BUCKET), buckets.offsets // _BUCKET.itemsize)
+        equal = runs.values.view(_RUN)
+        return SparseRows(columns, np.repeat(equal["weight"], equal["length"]))
+
+    widest, _ = _STORED[-1]
+    for batch in examples:
+        for part in slices(batch[widest]):
+            stored = ([tx.text_bytes(batch[name][part]) for name in names] for names in _STORED)
+            yield [rows_of(*kind) for kind in stored], batch["label"][part].to_numpy()
+
+
+def _loss_and_gradient(examples: Iterator[pa.RecordBatch], parameters: np.ndarray) -> np.ndarray:
+    """The summed loss of some examples, followed by its derivative by each parameter."""
+    total, gradient = 0.0, np.zeros(_PARAMETERS)
+    for features, targets in _unpack(examples):
+        loss, errors = log_loss(_margins(features, parameters), targets)
+        total += loss
+        gradient[-1] += errors.sum()
+        for rows, own in zip(features, gradient[:-1].reshape(_WEIGHTS_SHAPE)):
+            pulls = rows.weights * np.repeat(errors, rows.columns.lengths)
+            own += np.bincount(rows.columns.values, pulls, len(own))
+    return np.append(total, gradient)
+
 
-    def all_margins(parameters: np.ndarray) -> np.ndarray:
-        return np.concatenate([[], *(_margins(rows, parameters) for _, rows in examples)])
+def _train(examples: DataFrame, penalty: float) -> np.ndarray:
+    """The parameters with the least penalised loss. Each step is one pass over all `examples`."""
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        errors, fits = np.zeros(len(targets)), ~calibrates
-        loss, errors[fits] = log_loss(all_margins(parameters)[fits], targets[fits])
-        gradient = penalty * parameters
-        gradient[-1] += errors.sum()
-        for part, features in examples:
-            for rows, own in zip(features, gradient[:-1].reshape(_WEIGHTS_SHAPE)):
-                pulls = rows.weights * np.repeat(errors[part], rows.columns.lengths)
-                own += np.bincount(rows.columns.values, pulls, len(own))
-        return loss + penalty * (parameters @ parameters) / 2, gradient
+        sums = sum_partitions(examples, _loss_and_gradient, parameters)
+        return sums[0] + penalty * (parameters @ parameters) / 2, sums[1:] + penalty * parameters
+
+    return minimise(objective, _PARAMETERS)
+
+
+def _scored(examples: DataFrame, parameters: np.ndarray) -> DataFrame:
+    """The uncalibrated `score` and the `label` of each example."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for features, targets in _unpack(batches):
+            yield {"score": _margins(features, parameters), "label": targets}
 
-    parameters = minimise(objective, _PARAMETERS)
-    unseen = all_margins(parameters)[calibrates]
-    slope, intercept = astuple(Calibration.fit(unseen, targets[calibrates]))
-    yield {"parameters": [parameters], "slope": [slope], "intercept": [intercept]}
+    return map_batches(examples, work, "score double, label double")
 
 
 @dataclass(frozen=True)
@@ -113,27 +164,30 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        label: str = "quality",
-        max_examples: int = 5_000,
-        max_bytes: int = 16 * 2**20,
-        penalty: float = 1.0,
+        cls, docs: DataFrame, labels: DataFrame, label: str = "quality", penalty: float = 1.0
     ) -> "QualityModel":
-        """Learn from a `labelled_sample` of at most `max_examples` texts and `max_bytes` bytes.
+        """Learn from every distinct labelled text, whole, as `labelled_digests` counts them.
 
         Four fifths fit the weights, under an L2 `penalty`; the rest calibrates them. Without any
         labelled row, every text has the quality 0.5.
         """
-        sample = labelled_sample(docs, labels, label, max_examples, max_bytes)
-        # The features take ten times the sample's size, which an executor spares more easily.
-        gathered = sample.withColumn("digest", F.xxhash64("text")).repartition(1)
-        fitted = map_batches(gathered, partial(_train, penalty), _TRAINED).toArrow()
-        if not len(fitted):
-            return cls(np.zeros(_PARAMETERS), Calibration(1.0, 0.0))
-        calibration = Calibration(fitted["slope"][0].as_py(), fitted["intercept"][0].as_py())
-        return cls(fitted["parameters"][0].values.to_numpy(), calibration)
+        spark, texts, store = docs.sparkSession, digested_texts(docs), LoopState("quality")
+        with freeing_shuffles(spark), default_settings(spark, _SMALL_BATCHES):
+            known = store.advance(labelled_digests(texts, labels, label))
+            count, size = known.agg(F.count("*"), F.sum("size")).first()
+            if not count:
+                return cls(np.zeros(_PARAMETERS), Calibration(1.0, 0.0))
+            calibrates = (F.col("place") % _CALIBRATION_SHARE == 0).alias("calibrates")
+            numbered = number_rows(known, [F.asc("digest"), F.asc("size")], "place")
+            known = store.advance(numbered.select("doc_id", "digest", "label", calibrates))
+            # Stored on their own, so that their shuffle is freed before the features are written.
+            labelled = store.advance(with_texts(known, texts))
+            examples = store.advance(map_slices(labelled, "text", _pack, _EXAMPLES))
+
+            tasks = max(size // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+            parameters = _train(examples.where("not calibrates").coalesce(tasks), penalty)
+            unseen = _scored(examples.where("calibrates").coalesce(tasks), parameters)
+            return cls(parameters, Calibration.fit_table(store.advance(unseen)))
 
     def measure(self, batch: pa.Array) -> Columns:
         """The rule measures and the calibrated quality of each text."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.columns import valid_text
-from quayside.operators.joins import splittable_join
+from quayside.llm.examples import digested_texts, labelled_digests
 from quayside.sources.scratch import materialize
 
 
@@ -34,17 +34,8 @@ def labelled_sample(
     Copies of a text count once, under their smallest id and with the mean of their labels. Labels
     other than 0 and 1, and those without a document, are ignored. A null text is empty.
     """
-    text = F.coalesce(valid_text(), F.lit(""))
-    texts = docs.select("doc_id", text.alias("text")).withColumn("digest", F.xxhash64("text"))
-    known = labels.select("doc_id", F.col(label).cast("double").alias("label"))
-    by_id = known.where("label in (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label"))
-    sizes = texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
-    candidates = materialize(
-        splittable_join(sizes, by_id, ["doc_id"], "inner")
-        .groupBy("digest", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.avg("label").alias("label")),
-        "labelled",
-    )
+    texts = digested_texts(docs)
+    candidates = materialize(labelled_digests(texts, labels, label), "labelled")
     first = _lowest_digests(candidates, max_rows, candidates.count()).toArrow()
     fits, room = np.zeros(len(first), bool), max_bytes
     for index, size in enumerate(first["size"].to_pylist()):

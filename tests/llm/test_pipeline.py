@@ -52,6 +52,19 @@ def test_each_stage_acts_on_odd_rows_and_on_none(spark, side_tables, name, stage
     assert stage(spark, documents(spark, [], OTHER_COLUMNS), side_tables).collect() == []
 
 
+def test_quality_learns_from_every_label(spark, tmp_path):
+    good = documents(spark, [(n, prose(n, 12)) for n in range(6000)], OTHER_COLUMNS)
+    # The adverts are made up for the test. They come last by hash, where a sample leaves them out.
+    advert = "WIN $$$ NOW !!! CLICK >>> FREE ### PRIZE *** {}"
+    adverts = documents(spark, [(n, advert.format(n)) for n in range(6000, 8000)], OTHER_COLUMNS)
+    adverts = adverts.where("xxhash64(text) > 0.8 * pow(2, 63)")
+    labels = {"doc_id": list(range(8000)), "quality": [1] * 6000 + [0] * 2000}
+    pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
+    kept = records(corpus_pipeline.keep_good_quality(spark, good.union(adverts), str(tmp_path)))
+    assert adverts.count() > 100
+    assert sorted(row["doc_id"] for row in kept) == list(range(6000))
+
+
 def test_decontamination_learns_from_every_document(spark, side_tables, monkeypatch):
     decompose, fitted_on = decontamination.right_singular_vectors, []
 

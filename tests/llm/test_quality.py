@@ -1,8 +1,13 @@
 from collections import Counter
 
-from quayside.llm import queries
+import numpy as np
+import pyarrow as pa
+
+from quayside.llm import quality, queries
+from quayside.llm.learning import Calibration, log_loss, minimise
 from quayside.llm.quality import QualityModel, judge_quality
 from quayside.llm.sampling import labelled_sample
+from quayside.llm.texts import text_bytes, word_hashes
 from tests.comparison import assert_same_rows, rows, table_of
 from tests.llm.corpora import documents, odd_rows, prose, stored_rows, table, words_of
 
@@ -58,6 +63,43 @@ def test_the_sample_is_bounded_repeatable_and_free_of_copies(spark):
     assert len(smaller) == 9 and set(smaller) < set(sample)
 
 
+def fitted_in_memory(texts, targets):
+    data = text_bytes(pa.array(texts))
+    kinds = quality._features(data, word_hashes(data))
+    owners = np.concatenate([kind.columns.owners for kind in kinds])
+    columns = np.concatenate([kind.columns.values + n * 2**16 for n, kind in enumerate(kinds)])
+    weights = np.concatenate([kind.weights for kind in kinds])
+    fits = np.arange(len(texts)) % 5 != 4
+
+    def margins(point):
+        return np.bincount(owners, weights * point[columns], len(texts)) + point[-1]
+
+    def objective(point):
+        errors = np.zeros(len(texts))
+        loss, errors[fits] = log_loss(margins(point)[fits], targets[fits])
+        gradient = np.append(np.bincount(columns, weights * errors[owners], 2**18), errors.sum())
+        return loss + point @ point / 2, gradient + point
+
+    point = minimise(objective, 2**18 + 1)
+    return point, Calibration.fit(margins(point)[~fits], targets[~fits])
+
+
+def test_the_model_equals_one_fitted_on_all_labelled_texts_in_memory(spark):
+    texts = ["", "é", "ab" * 70_000, *(prose(n, 80) for n in range(6000))]
+    corpus = [(n, text.upper() if n % 4 == 0 else text) for n, text in enumerate(texts)]
+    marks = {n: int(n % 4 != 0 and n % 23 != 0) for n, _ in corpus}
+    ordered = table_of(documents(spark, corpus).selectExpr("*", "xxhash64(text) as digest"))
+    ordered = ordered.sort_values("digest")
+    targets = ordered.doc_id.map(marks).to_numpy(float)
+    parameters, calibration = fitted_in_memory(list(ordered.text), targets)
+
+    docs = documents(spark, corpus + corpus[:50]).repartition(7)
+    model = QualityModel.fit(docs, table(spark, list(marks.items()), LABELS))
+    np.testing.assert_allclose(model.parameters, parameters, atol=1e-7)
+    scores = np.linspace(-5, 5, 11)
+    np.testing.assert_allclose(model.calibration(scores), calibration(scores), atol=1e-7)
+
+
 def test_the_classifier_is_accurate_and_calibrated_on_unseen_rows(spark, sample_dir):
     docs, labels = (queries.read_table(spark, sample_dir, n) for n in ("documents", "labels"))
     model = QualityModel.fit(docs, labels.where(~queries.in_fold(0)))
