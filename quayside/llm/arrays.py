@@ -133,6 +133,13 @@ class SparseRows:
         offsets = np.searchsorted(keys, np.arange(len(columns) + 1) << 32)
         return cls(Ragged(keys.astype(np.int32), offsets), counts.astype(np.float32))
 
+    @classmethod
+    def stacked(cls, parts: list["SparseRows"]) -> "SparseRows":
+        """The rows of one or more matrices, in that order."""
+        arrays = ((part.columns.values, part.columns.lengths, part.weights) for part in parts)
+        columns, lengths, weights = map(np.concatenate, zip(*arrays))
+        return cls(Ragged(columns, offsets_of(lengths)), weights)
+
     def __len__(self) -> int:
         return len(self.columns)
 

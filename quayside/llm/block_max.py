@@ -6,13 +6,17 @@ that cannot beat the neighbours found so far are never read.
 
 Only the longest lists are worth cutting. The others are read whole, and their exact products enter
 both the bounds and the similarities, so the index grows with the postings, not the vocabulary.
+
+Unpacking a block costs far more than comparing one query with it. So queries that are likely to
+read the same blocks are searched together, and the more come in one call, the less each costs.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from quayside.llm.arrays import Ragged, SparseRows, offsets_of, opens_run, ranges
+from quayside.llm.arrays import Ragged, SparseRows, offsets_of, opens_run
 
 BLOCK = 64
 _LONG_LISTS = 768
@@ -24,12 +28,35 @@ def _only(vectors: SparseRows, wanted: np.ndarray) -> SparseRows:
     return SparseRows(vectors.columns.where(wanted), vectors.weights[wanted])
 
 
+def _portions(queries: SparseRows, order: np.ndarray) -> Iterator[SparseRows]:
+    return map(queries.take, np.array_split(order, 1 + len(order) // _QUERIES_AT_ONCE))
+
+
+def _joined(values: np.ndarray, runs: list[slice]) -> np.ndarray:
+    """The runs laid end to end. Copying each whole is faster than indexing its values."""
+    memory = memoryview(values)
+    return np.frombuffer(b"".join([memory[run] for run in runs]), values.dtype)
+
+
+def _merged(best: np.ndarray, owners: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """The largest of each row's numbers and of those found for it, ascending."""
+    rows, count = best.shape
+    pool, owners = np.append(best, found), np.append(np.arange(rows).repeat(count), owners)
+    order = np.argsort(pool)
+    order = order[np.argsort(owners[order].astype(np.min_scalar_type(rows)), kind="stable")]
+    return pool[order[np.bincount(owners).cumsum()[:, None] + np.arange(-count, 0)]]
+
+
 @dataclass(frozen=True)
 class _Queries:
-    """Some `rows` of queries: their weights for the long lists, their products over the short."""
+    """Some `rows` of queries: their weights for the long lists, their products over the short.
+
+    `bounds` has the most that each query can reach in each block.
+    """
 
     weights: np.ndarray
     products: np.ndarray
+    bounds: np.ndarray
     rows: np.ndarray
 
 
@@ -47,45 +74,75 @@ class BlockMaxIndex:
 
     @classmethod
     def of(cls, vectors: SparseRows, terms: int) -> "BlockMaxIndex":
-        """Index vectors with positive weights. Bounds are tighter if similar ones are adjacent."""
-        lengths = np.bincount(vectors.columns.values, minlength=terms)
+        """Index vectors with positive weights. Bounds are tighter if similar ones are adjacent.
+
+        Entries go straight to their places, so this needs little more memory than the index.
+        """
+        lengths = np.zeros(terms, np.int64)
+        np.add.at(lengths, vectors.columns.values, 1)
         longest = np.argsort(-lengths, kind="stable")[:_LONG_LISTS]
         places = np.full(terms, -1, np.int32)
         places[longest] = np.arange(len(longest))
-        is_long = places[vectors.columns.values] >= 0
-        short = _only(vectors, ~is_long).transposed(terms)
-        rows = short.columns.holding(short.columns.values.astype(np.min_scalar_type(len(vectors))))
-        short = SparseRows(rows, short.weights)
-
-        long = _only(vectors, is_long)
-        lists, (blocks, slots) = places[long.columns.values], np.divmod(long.columns.owners, BLOCK)
-        sizes = np.bincount(blocks, minlength=-(-len(vectors) // BLOCK))
-        cells = (lists * BLOCK + slots).astype(np.min_scalar_type(_LONG_LISTS * BLOCK))
-        maxima = np.zeros((len(longest), len(sizes)), np.float32)
-        np.maximum.at(maxima, (lists, blocks), long.weights)
-        tiles = SparseRows(Ragged(cells, offsets_of(sizes)), long.weights)
-        return cls(places, tiles, maxima, short)
+        weights = vectors.columns.holding(vectors.weights)
+        maxima = np.zeros((len(longest), -(-len(vectors) // BLOCK)), np.float32)
+
+        def unfilled(sizes: np.ndarray, width: int) -> SparseRows:
+            columns = Ragged(np.empty(sizes.sum(), np.min_scalar_type(width)), offsets_of(sizes))
+            return SparseRows(columns, np.empty(sizes.sum(), vectors.weights.dtype))
+
+        sizes = np.zeros(maxima.shape[1], np.int64)
+        for row in range(len(vectors)):
+            sizes[row // BLOCK] += np.count_nonzero(places[vectors.columns.row(row)] >= 0)
+        tiles, filled = unfilled(sizes, _LONG_LISTS * BLOCK), 0
+        postings = unfilled(lengths * (places < 0), len(vectors))
+        free = postings.columns.offsets.copy()
+        for row in range(len(vectors)):
+            own, (block, slot) = vectors.columns.row(row), divmod(row, BLOCK)
+            is_long = places[own] >= 0
+            lists, short, long = places[own[is_long]], own[~is_long], weights.row(row)[is_long]
+            postings.columns.values[free[short]] = row
+            postings.weights[free[short]] = weights.row(row)[~is_long]
+            free[short] += 1
+            cells, filled = slice(filled, filled + len(lists)), filled + len(lists)
+            tiles.columns.values[cells], tiles.weights[cells] = lists * BLOCK + slot, long
+            maxima[lists, block] = np.maximum(maxima[lists, block], long)
+        return cls(places, tiles, maxima, postings)
 
     def _tile(self, block: int) -> np.ndarray:
-        cells, tile = self.tiles.columns, np.zeros(len(self.maxima) * BLOCK)
-        tile[cells.row(block)] = cells.holding(self.tiles.weights).row(block)
+        cells, weights = self.tiles.columns, self.tiles.columns.holding(self.tiles.weights)
+        tile = np.bincount(cells.row(block), weights.row(block), len(self.maxima) * BLOCK)
         return tile.reshape(-1, BLOCK)
 
-    def _prepare(self, queries: SparseRows) -> _Queries:
-        places = self.places[queries.columns.values]
-        long, short = _only(queries, places >= 0), _only(queries, places < 0)
+    def _long_weights(self, queries: SparseRows) -> np.ndarray:
+        long = _only(queries, self.places[queries.columns.values] >= 0)
         weights = np.zeros((len(queries), len(self.maxima)))
-        weights[long.columns.owners, places[places >= 0]] = long.weights
-        products = np.empty((len(queries), len(self.tiles), BLOCK))
+        weights[long.columns.owners, self.places[long.columns.values]] = long.weights
+        return weights
+
+    def _search_order(self, queries: SparseRows) -> np.ndarray:
+        """The queries, ordered by the block where the long lists promise each the most."""
+        rows = np.arange(len(queries))
+        if not len(self.tiles):
+            return rows
+        bounds = (self._long_weights(part) @ self.maxima for part in _portions(queries, rows))
+        return np.argsort(np.concatenate([part.argmax(axis=1) for part in bounds]), kind="stable")
+
+    def _prepare(self, queries: SparseRows) -> _Queries:
+        weights, lists = self._long_weights(queries), self.postings.columns
+        short = _only(queries, self.places[queries.columns.values] < 0)
         factors = short.columns.holding(short.weights.astype(np.float64))
-        lists = self.postings.columns
-        for row, totals in enumerate(products):
-            terms = short.columns.row(row)
-            lengths = lists.offsets[terms + 1] - lists.offsets[terms]
-            entries = ranges(lists.offsets[terms], lengths)
-            parts = np.repeat(factors.row(row), lengths) * self.postings.weights.take(entries)
-            totals.ravel()[:] = np.bincount(lists.values.take(entries), parts, totals.size)
-        return _Queries(weights, products, np.arange(len(queries)))
+        products, bounds = np.empty((len(queries), len(self.tiles), BLOCK)), weights @ self.maxima
+        borders = np.arange(len(self.tiles)) * BLOCK
+        for row in range(len(queries)):
+            terms, totals = short.columns.row(row), products[row].ravel()
+            starts, ends = lists.offsets[terms], lists.offsets[terms + 1]
+            runs = list(map(slice, starts.tolist(), ends.tolist()))
+            parts = np.repeat(factors.row(row), ends - starts)
+            parts *= _joined(self.postings.weights, runs)
+            totals.fill(0)
+            np.add.at(totals, _joined(lists.values, runs).astype(np.intp), parts)
+            bounds[row] += np.maximum.reduceat(totals, borders)
+        return _Queries(weights, products, bounds.astype(np.float32), np.arange(len(queries)))
 
     def _similarities(self, queries: _Queries, blocks: np.ndarray) -> np.ndarray:
         """The dot products of each query with all vectors of its own block."""
@@ -101,30 +158,30 @@ class BlockMaxIndex:
         Places that no vector with a common term fills have the row -1 and the product 0. Ties are
         settled by the index and the query alone, never by the other queries.
         """
-        portions = np.array_split(np.arange(len(queries)), 1 + len(queries) // _QUERIES_AT_ONCE)
-        found = (self._search(self._prepare(queries.take(rows)), count) for rows in portions)
+        order = self._search_order(queries)
+        found = (self._search(self._prepare(part), count) for part in _portions(queries, order))
         rows, products = map(np.concatenate, zip(*found))
-        return rows, products
+        as_asked = np.argsort(order)
+        return rows[as_asked], products[as_asked]
 
     def _search(self, queries: _Queries, count: int) -> tuple[np.ndarray, np.ndarray]:
-        bounds = (queries.weights @ self.maxima + queries.products.max(axis=2)).astype(np.float32)
-        visits = np.argsort(-bounds, axis=1, kind="stable")
-        bounds = np.take_along_axis(bounds, visits, axis=1).view(np.int32)
+        visits = np.argsort(-queries.bounds, axis=1, kind="stable")
+        bounds = np.take_along_axis(queries.bounds, visits, axis=1).view(np.int32)
         # Positive floats sort like their bits, so one integer orders by product and then by row.
         best = np.zeros((len(bounds), count), np.int64)
-        active, done = queries.rows, 0
-        while done < visits.shape[1] and len(active):
-            turn = slice(done, 8 * done + 1)
-            promising = bounds[active, turn] > best[active, :1] >> 32
-            active, promising = active[promising[:, 0]], promising[promising[:, 0]]
-            askers, blocks = active[np.nonzero(promising)[0]], visits[active, turn][promising]
-            products = self._similarities(replace(queries, rows=askers), blocks).astype(np.float32)
-            rows = blocks[:, None] * BLOCK + np.arange(BLOCK)
-            found = np.zeros((*promising.shape, BLOCK), np.int64)
-            found[promising] = products.view(np.int32).astype(np.int64) << 32 | _LAST_ROW - rows
-            pool = np.hstack([best[active], found.reshape(len(active), promising.shape[1] * BLOCK)])
-            best[active] = np.sort(np.partition(pool, -count, axis=1)[:, -count:], axis=1)
-            done = turn.stop
+        done = 0
+        while done < visits.shape[1]:
+            turn, least = slice(done, 8 * done + 1), (best[:, :1] >> 32).astype(np.int32)
+            promising = bounds[:, turn] > least
+            if not promising.any():
+                break
+            askers, blocks = np.nonzero(promising)[0], visits[:, turn][promising]
+            products = self._similarities(replace(queries, rows=askers), blocks)
+            bits = products.astype(np.float32).view(np.int32)
+            pairs, slots = np.divmod(np.flatnonzero(bits >= least[askers]), BLOCK)
+            rows = blocks[pairs] * BLOCK + slots
+            found = bits[pairs, slots].astype(np.int64) << 32 | _LAST_ROW - rows
+            best, done = _merged(best, askers[pairs], found), turn.stop
         best = best[:, ::-1]
         products = (best >> 32).astype(np.int32).view(np.float32).astype(np.float64)
         return np.where(products > 0, _LAST_ROW - (best & _LAST_ROW), -1), products

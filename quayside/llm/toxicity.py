@@ -32,6 +32,8 @@ _LEAST_WEIGHT = 0.004
 _SOFTENING = 0.05
 _PRIOR_VOTE = 0.5
 _CALIBRATION_ROWS = 4_000
+# Texts of this many bytes are searched in one call, so that many share each block that is read.
+_SEARCH_BYTES = 16 * 2**20
 _SCORED = "score double, evidence array<struct<doc_id:long,similarity:double,label:double>>"
 
 
@@ -84,9 +86,11 @@ class TermSpace:
 def _term_counts(columns: KeyTable, texts: pa.Array) -> SparseRows:
     terms = term_hashes(texts)
     own = columns.get(terms.values)
-    known = terms.holding(own).where(own > 0)
-    with_length = np.insert(known.values, np.repeat(known.offsets[:-1], terms.lengths), 0)
-    return SparseRows.counting(Ragged(with_length, known.offsets + terms.offsets))
+    known, has_words = SparseRows.counting(terms.holding(own).where(own > 0)), terms.lengths > 0
+    starts = known.columns.offsets[:-1][has_words]
+    offsets = known.columns.offsets + offsets_of(has_words)
+    entries = Ragged(np.insert(known.columns.values, starts, 0), offsets)
+    return SparseRows(entries, np.insert(known.weights, starts, terms.lengths[has_words]))
 
 
 def _term_evidence(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -107,6 +111,20 @@ def _term_evidence(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return words["key"].to_numpy().view(np.uint64), words["evidence"].to_numpy()
 
 
+def _examples(sample: DataFrame, space: TermSpace) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The vector, id and label of each example, in the order of the index."""
+    lists = "terms array<int>, weights array<float>"
+    listed = batches.annotate(sample, "text", space.as_lists, lists)
+    # Examples with a similar density of telling words share blocks.
+    examples = listed.drop("text").withColumn("length_weight", F.get("weights", 0)).toArrow()
+    examples = examples.sort_by([("length_weight", "ascending"), ("digest", "ascending")])
+    terms, weights = (
+        batches.from_lists(examples[name].combine_chunks()) for name in ("terms", "weights")
+    )
+    doc_ids, labels = (examples[name].to_numpy() for name in ("doc_id", "label"))
+    return SparseRows(terms, weights.values), doc_ids, labels
+
+
 def _log_odds(labels: np.ndarray, rows: np.ndarray, similarities: np.ndarray) -> np.ndarray:
     """The weighted vote of each text's neighbours. The last of `labels` is the base rate."""
     weights = similarities / (1 + _SOFTENING - similarities)
@@ -143,16 +161,9 @@ class ToxicityModel:
         sample = labelled_sample(docs, labels, label, max_examples, max_bytes)
         sample = materialize(sample.withColumn("digest", F.xxhash64("text")), "sample")
         space = TermSpace.fit(docs, *_term_evidence(sample))
-        listed = batches.annotate(
-            sample, "text", space.as_lists, "terms array<int>, weights array<float>"
-        )
-        # Examples with a similar density of telling words share blocks.
-        examples = listed.drop("text").withColumn("length_weight", F.get("weights", 0)).toArrow()
-        examples = examples.sort_by([("length_weight", "ascending"), ("digest", "ascending")])
-        terms, weights = (
-            batches.from_lists(examples[name].combine_chunks()) for name in ("terms", "weights")
-        )
-        vectors, targets = SparseRows(terms, weights.values), examples["label"].to_numpy()
+        vectors, doc_ids, targets = _examples(sample, space)
+        # Arrow would else hold on to the memory of the copies that sorting made.
+        pa.default_memory_pool().release_unused()
         index = BlockMaxIndex.of(vectors, len(space.weights) + 1)
         votes = np.append(targets, (targets.sum() + 1) / (len(targets) + 2))
 
@@ -162,11 +173,13 @@ class ToxicityModel:
         is_self[~is_self.any(axis=1), -1] = True
         odds = _log_odds(votes, rows, similarities * ~is_self)
         calibration = Calibration.fit(odds, targets[probes])
-        return cls(space, index, examples["doc_id"].to_numpy(), votes, neighbours, calibration)
+        return cls(space, index, doc_ids, votes, neighbours, calibration)
 
     def score(self, texts: pa.Array) -> batches.Columns:
         """The calibrated vote on each text, and its nearest examples."""
-        rows, similarities = self.index.nearest(self.space.vectors(texts), self.neighbours)
+        parts = [texts[part] for part in batches.slices(texts)] or [texts]
+        vectors = SparseRows.stacked([self.space.vectors(part) for part in parts])
+        rows, similarities = self.index.nearest(vectors, self.neighbours)
         scores = self.calibration(_log_odds(self.labels, rows, similarities))
         shown = (rows >= 0) & (np.arange(self.neighbours) < EVIDENCE)
         evidence = {
@@ -187,4 +200,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     toxic share of the examples, which is 0.5 if there are none. Equal texts get equal results, also
     where neighbours tie. Repeated rows and null ids pass through, and an empty table stays empty.
     """
-    return batches.annotate(docs, "text", model.score, _SCORED)
+    return batches.annotate(docs, "text", model.score, _SCORED, _SEARCH_BYTES)

@@ -1,7 +1,10 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quayside.llm import queries
+from quayside.llm import batches, queries
 from quayside.llm.arrays import Ragged, SparseRows, offsets_of
 from quayside.llm.block_max import BLOCK, BlockMaxIndex
 from quayside.llm.toxicity import ToxicityModel, score_toxicity
@@ -52,6 +55,47 @@ def test_blocks_that_cannot_win_are_not_read(monkeypatch):
     assert rows.tolist() == [[50 * BLOCK - 1, 50 * BLOCK - 2]] and read == [49]
 
 
+def test_queries_that_need_the_same_block_share_its_unpacking(monkeypatch):
+    unpacked, original = [], BlockMaxIndex._tile
+
+    def recording(self, block):
+        unpacked.append(block)
+        return original(self, block)
+
+    monkeypatch.setattr(BlockMaxIndex, "_tile", recording)
+    index = BlockMaxIndex.of(sparse(np.eye(50).repeat(BLOCK, axis=0)), 50)
+    needed = np.arange(2_000) % 50
+    rows, _ = index.nearest(sparse(np.eye(50)[needed]), 2)
+    assert np.array_equal(rows, needed[:, None] * BLOCK + [0, 1])
+    assert len(unpacked) < 2 * 50
+
+
+def test_building_the_index_takes_little_more_memory_than_its_vectors():
+    vectors = sparse(np.random.default_rng(0).random((2_000, 3_000)) < 0.1)
+    tracemalloc.start()
+    try:
+        BlockMaxIndex.of(vectors, 3_000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 10 * len(vectors.weights)
+
+
+def test_texts_score_the_same_together_as_alone(spark):
+    # "Grox" is an insult made up for the test.
+    corpus = [(n, prose(n, 300) + " grox" * 9 * (n % 5 == 0)) for n in range(400)]
+    corpus += [(400, None), (401, "unheard"), (402, ""), (403, "grox")]
+    assert len(list(batches.slices(pa.array([text for _, text in corpus])))) > 1
+    docs = documents(spark, corpus).coalesce(1)
+    labels = table(spark, [(n, int(n % 5 == 0)) for n in range(300)], LABELS)
+    model = ToxicityModel.fit(docs, labels)
+    by_id = {row["doc_id"]: row for row in records(score_toxicity(docs, model))}
+    for doc_id, text in corpus:
+        alone = model.score(pa.array([text], pa.string()))
+        assert by_id[doc_id]["score"] == alone["score"][0]
+        assert by_id[doc_id]["evidence"] == alone["evidence"][0].as_py()
+
+
 def test_votes_follow_the_telling_words_on_odd_rows(spark):
     # "Grox" and "snurd" are insults made up for the test.
     corpus = [(n, prose(n, 60) + " grox, snurd grox" * (n % 5 == 0)) for n in range(200)]
